@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planlens import codes
 from planlens.quality import rules
 from planlens.sinks.files import write_parquet
 from planlens.sources import extraction, search_requests
@@ -58,3 +59,18 @@ def extract_from_live_service(
     checked = write_parquet(rules.validate_searches(searches), f"{out_dir}/checked_searches")
     accepted = rules.searches_with_status(checked, "accepted")
     return extraction.extract(accepted, service.transport(), out_dir, landing_dir).summary
+
+
+def extract_place(
+    spark: SparkSession,
+    fips: str,
+    state: str,
+    zipcode: str,
+    service: PlanSearchService,
+    out_dir: str,
+    year: int = codes.DEFAULT_YEAR,
+) -> DataFrame:
+    """Extract the plans of one place and year from the live service."""
+    place = (fips, state, zipcode, year)
+    done = extraction.extract_place(spark, *place, transport=service.transport(), out_dir=out_dir)
+    return done.summary

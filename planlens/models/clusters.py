@@ -1,6 +1,7 @@
 """Segments of plans by the share of mental-health costs that their members bear."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +39,19 @@ def mental_health_plan_clusters(searches: DataFrame, benefits: DataFrame, k: int
     profiles = in_fixed_layout(plans.groupBy(*PROFILE).count(), *PROFILE)
     if profiles is None:
         return plans.withColumn("cluster_no", F.lit(0))
-    k_means = KMeans(k=k, seed=1, weightCol="count", tol=1e-3)
-    model = k_means.fit(profiles.withColumn("features", F.array(*PROFILE)))
-    centres = _fill_empty_clusters(profiles, [c.tolist() for c in model.clusterCenters()], k)
+    centres = _fill_empty_clusters(profiles, _k_means(profiles, k), k)
     return plans.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
 
+def _k_means(profiles: DataFrame, k: int) -> list[list[float]]:
+    # MLlib fails if its seeding finds fewer than k points, hence this check and the k steps.
+    if len(few := profiles.select(*PROFILE).take(k + 1)) <= k:
+        return [list(profile) for profile in few]
+    k_means = KMeans(k=k, initSteps=k, seed=1, weightCol="count", tol=1e-3)
+    model = k_means.fit(profiles.withColumn("features", array_to_vector(F.array(*PROFILE))))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     def candidate(centre: Column, number: Column) -> Column:
         distance = sum((F.col(name) - centre[i]) ** 2 for i, name in enumerate(PROFILE))

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 
 from planlens.schemas import TABLES
+from planlens.sql_definitions import with_shared_terms
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,7 +23,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def sql_result(data_dir: str, statement: str) -> pa.Table:
     with connect(data_dir) as connection:
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared terms."""
+    return _tuples(sql_result(data_dir, with_shared_terms(statement)))
 
 
 def _plain_type(kind: pa.DataType) -> str:
@@ -32,8 +42,7 @@ def _plain_type(kind: pa.DataType) -> str:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that is decided by the exact columns before the floating-point ones."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in fields])
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return _tuples(table.sort_by([(field.name, "ascending") for field in fields]))
 
 
 def _same(left: object, right: object) -> bool:
