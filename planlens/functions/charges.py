@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from planlens import codes
 
+TYPE_BITS = {name: 1 << position for position, name in enumerate(codes.MENTAL_HEALTH_TYPES)}
+
 
 def is_mental_health() -> Column:
     """Whether the row is about one of the four mental-health benefit types."""
@@ -24,8 +26,8 @@ def covered_type_bit() -> Column:
     the map side into one number per group.
     """
     bit = F.lit(0)
-    for position, benefit_type in enumerate(codes.MENTAL_HEALTH_TYPES):
-        bit = F.when(F.col("benefit_type") == benefit_type, 1 << position).otherwise(bit)
+    for benefit_type, value in TYPE_BITS.items():
+        bit = F.when(F.col("benefit_type") == benefit_type, value).otherwise(bit)
     return F.when(F.col("covered"), bit).otherwise(0)
 
 

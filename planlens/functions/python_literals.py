@@ -1,6 +1,9 @@
 """Nested values that were written as Python literals, such as ``[{'covered': True}]``."""
 
 import ast
+import json
+from collections.abc import Callable
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,6 +14,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from planlens.schemas import FLAG, NUMBER
 from planlens.session import ship_with_tasks
 
+JSON_SPELLINGS = {"True": "true", "False": "false", "None": "null"}
+ONLY_IN_JSON = (*JSON_SPELLINGS.values(), "NaN", "Infinity")
+
 
 def parse_list_literal(text: Column, kind: ArrayType) -> Column:
     """Read a list literal into ``kind``, as data only: nothing in it is ever executed.
@@ -19,33 +25,48 @@ def parse_list_literal(text: Column, kind: ArrayType) -> Column:
     the list, absent and mistyped values are null.
     """
     ship_with_tasks()
-    arrow_type = to_arrow_type(kind)
+    arrow_type, fit = to_arrow_type(kind), _fitter(kind)
+
+    def read(cell: str | None) -> list | None:
+        try:
+            value = _literal(cell or "None")
+            return [] if value is None else fit(value)
+        except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
+            return None
 
     @F.arrow_udf(kind)
     def parse(cells: pa.Array) -> pa.Array:
-        return pa.array([_read(cell, kind) for cell in cells.to_pylist()], arrow_type)
+        return pa.array(map(read, cells.to_pylist()), arrow_type, size=len(cells))
 
     return parse(text)
 
 
-def _read(cell: str | None, kind: ArrayType) -> list | None:
-    try:
-        value = ast.literal_eval(cell or "None")
-        return [] if value is None else _fit(value, kind)
-    except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
-        return None
+def _literal(text: str) -> object:
+    """Text with only plain single-quoted strings is JSON but for its spelling, and far faster so."""
+    if "\\" not in text and '"' not in text:
+        pieces = text.split("'")
+        outside = "'".join(pieces[::2])
+        if not any(word in outside for word in ONLY_IN_JSON):
+            for word, spelling in JSON_SPELLINGS.items():
+                outside = outside.replace(word, spelling)
+            pieces[::2] = outside.split("'")
+            with suppress(ValueError):
+                return json.loads('"'.join(pieces))
+    return ast.literal_eval(text)
 
 
-def _fit(value: object, kind: DataType) -> object:
+def _fitter(kind: DataType) -> Callable[[object], object]:
+    """A function that keeps what fits ``kind`` of a value, and puts None for the rest."""
     if isinstance(kind, ArrayType):
-        return [_fit(item, kind.elementType) for item in value] if type(value) is list else None
+        fit_item = _fitter(kind.elementType)
+        return lambda value: list(map(fit_item, value)) if type(value) is list else None
     if isinstance(kind, StructType):
-        members = value if type(value) is dict else {}
-        return {field.name: _fit(members.get(field.name), field.dataType) for field in kind}
-    if type(value) in (int, float):
-        return float(value) if kind == NUMBER else None
-    if type(value) is bool:
-        return value if kind == FLAG else None
-    if type(value) is str and kind not in (NUMBER, FLAG):
-        return value.encode(errors="replace")
-    return None
+        fields = [(field.name, _fitter(field.dataType)) for field in kind]
+        return lambda value: (
+            {name: fit(value.get(name)) for name, fit in fields} if type(value) is dict else None
+        )
+    if kind == NUMBER:
+        return lambda value: float(value) if type(value) in (int, float) else None
+    if kind == FLAG:
+        return lambda value: value if type(value) is bool else None
+    return lambda value: value.encode(errors="replace") if type(value) is str else None

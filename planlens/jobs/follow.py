@@ -4,6 +4,8 @@ Each processes the files that have landed since it last ran on the same ``out_di
 keep one running, see :meth:`planlens.streaming.base.PageJob.start`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planlens.sources.tables import read_table, table_path
@@ -39,8 +41,8 @@ def stream_county_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep count of each county's plans with full mental-health coverage."""
-    searches = read_table(spark, data_dir, "searches")
-    job = CountyCoverage(spark, output_folder(spark, out_dir), searches)
+    read_searches = partial(read_table, spark, data_dir, "searches")
+    job = CountyCoverage(spark, output_folder(spark, out_dir), read_searches)
     return job.catch_up(_pages(spark, data_dir))
 
 

@@ -31,12 +31,12 @@ def greedy_cover(
     picks = []
     while has_large_group(remaining, *scope):
         sizes = remaining.groupBy(*scope).count()
-        large = sizes.where(F.col("count") > max_group_rows(members.sparkSession))
-        small_problems = join_null_safe(remaining, large, scope, "left_anti")
+        # Each of these rows stands for more than max_group_rows members, so there are few.
+        large = F.broadcast(sizes.where(F.col("count") > max_group_rows(members.sparkSession)))
+        small_problems = remaining.join(large, list(scope), "left_anti")
+        large_problems = remaining.join(large, list(scope), "left_semi")
         picks.append(_finish_in_tasks(small_problems, scope, set_key, item))
-        certain, remaining = _take_certain_picks(
-            join_null_safe(remaining, large, scope, "left_semi"), scope, set_key, item
-        )
+        certain, remaining = _take_certain_picks(large_problems, scope, set_key, item)
         picks.append(certain)
     split = bool(picks)
     picks.append(_finish_in_tasks(remaining, scope, set_key, item))

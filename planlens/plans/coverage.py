@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens import codes
-from planlens.functions.charges import cents, covered_type_bit, covers_all, is_mental_health
+from planlens.functions.charges import (
+    TYPE_BITS,
+    cents,
+    covered_type_bit,
+    covers_all,
+    is_mental_health,
+)
 from planlens.functions.json_text import string_value
 from planlens.operators.keyed import first_n
 from planlens.operators.ordered import count_below, has_large_group
@@ -62,44 +68,39 @@ def mental_health_report(searches: DataFrame, raw_pages: DataFrame) -> DataFrame
     Each plan counts once, with its lowest in-network copay and rate. Only minima are taken from
     the pages, so copies are harmless and no body is ever shuffled.
     """
-    plans = (
+    in_network = F.col("network_tier") == codes.IN_NETWORK
+    rows = (
         plan_rows(decode_pages(raw_pages, REPORT_FIELDS))
-        .withColumn("plan_id", string_value(F.col("id")))
-        .dropna(subset="plan_id")
+        .select("search_id", string_value(F.col("id")).alias("plan_id"), "benefits")
+        .select(*LISTING, F.inline_outer("benefits").alias("benefit_type", "covered", "sharings"))
+        .select("*", F.inline_outer(F.when(is_mental_health() & F.col("covered"), F.col("sharings"))))
     )
-    terms = F.array(*map(_terms_of, codes.MENTAL_HEALTH_TYPES))
-    return (
-        with_search(plans.select(*LISTING, terms.alias("terms")), searches, "state", "year")
-        .select("state", *PLAN_YEAR, F.inline("terms"))
-        .groupBy("state", "year", "benefit_type", "plan_id")
-        .agg(
-            F.bool_or("covered").alias("covered"),
-            F.min("copay").alias("copay"),
-            F.min("rate").alias("rate"),
-        )
-        .groupBy("state", "year", "benefit_type")
-        .agg(
-            F.count("*").alias("n_plans"),
-            F.count_if("covered").alias("n_covering"),
-            (F.count_if("covered") / F.count("*")).alias("covered_share"),
-            F.avg("copay").alias("avg_copay"),
-            F.avg("rate").alias("avg_coinsurance"),
-        )
+    lowest = {
+        f"{name}_{value}": F.when(in_network & (F.col("benefit_type") == benefit_type), F.col(value))
+        for benefit_type, name in codes.MENTAL_HEALTH_COLUMNS.items()
+        for value in ("copay_amount", "coinsurance_rate")
+    }
+    listed = per_listing(rows, _type_bits(), *(F.min(v).alias(name) for name, v in lowest.items()))
+    plans = (
+        with_search(listed, searches, "state", "year")
+        .groupBy("state", *PLAN_YEAR)
+        .agg(F.bit_or("type_bits").alias("type_bits"), *(F.min(name).alias(name) for name in lowest))
     )
 
+    def line(benefit_type: str) -> Column:
+        name = codes.MENTAL_HEALTH_COLUMNS[benefit_type]
+        n_covering = F.count_if(F.col("type_bits").bitwiseAND(TYPE_BITS[benefit_type]) > 0)
+        return F.struct(
+            F.lit(benefit_type).alias("benefit_type"),
+            F.count("*").alias("n_plans"),
+            n_covering.alias("n_covering"),
+            (n_covering / F.count("*")).alias("covered_share"),
+            F.avg(f"{name}_copay_amount").alias("avg_copay"),
+            F.avg(f"{name}_coinsurance_rate").alias("avg_coinsurance"),
+        )
 
-def _terms_of(benefit_type: str) -> Column:
-    covering = F.filter("benefits", lambda b: (b["type"] == benefit_type) & b["covered"])
-    in_network = F.filter(
-        F.flatten(F.array_compact(covering["cost_sharings"])),
-        lambda sharing: sharing["network_tier"] == codes.IN_NETWORK,
-    )
-    return F.struct(
-        F.lit(benefit_type).alias("benefit_type"),
-        F.coalesce(F.size(covering) > 0, F.lit(False)).alias("covered"),
-        F.array_min(in_network["copay_amount"]).alias("copay"),
-        F.array_min(in_network["coinsurance_rate"]).alias("rate"),
-    )
+    lines = F.array(*map(line, codes.MENTAL_HEALTH_TYPES)).alias("lines")
+    return plans.groupBy("state", "year").agg(lines).select("state", "year", F.inline("lines"))
 
 
 def county_coverage_gaps(searches: DataFrame, benefits: DataFrame) -> DataFrame:

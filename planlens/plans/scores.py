@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens import codes
-from planlens.functions.charges import clip, covered_type_bit, has_charge, member_share
+from planlens.functions.charges import TYPE_BITS, clip, covered_type_bit, has_charge, member_share
 from planlens.operators.keyed import join_null_safe
 from planlens.plans.listings import individual_deductibles, listings, per_listing
 
@@ -70,7 +70,7 @@ def _benefit_parts(benefits: DataFrame) -> DataFrame:
     rows = benefits.withColumns(
         {"bit": covered_type_bit(), "paid": F.when(has_charge() & plausible, 1 - member_share())}
     )
-    bits = [1 << position for position in range(len(codes.MENTAL_HEALTH_TYPES))]
+    bits = TYPE_BITS.values()
 
     def share_paid(tier: str) -> Column:
         """A type without covered rows in the tier pays nothing; one without a charge is unknown."""

@@ -1,5 +1,7 @@
 """Checks on the fields of plan documents, whose schema the service doesn't guarantee."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,98 +38,80 @@ def check_required_fields(raw_pages: DataFrame) -> DataFrame:
     A field is needed only where it would reach a benefit or deductible row, so a plan without cost
     sharings needs no name. An explicit null is fine.
     """
-    plans = decode_pages(raw_pages, REQUIRED_FIELDS).select(
-        *PAGE, F.posexplode("plans").alias("plan_pos", "plan")
+    plan, item, i, j = F.col("plan"), F.col("item"), F.col("i"), F.col("j")
+    # Benefits and deductibles are walked side by side, which takes one pass for both.
+    items = F.arrays_zip(*(or_empty(plan[key]).alias(key) for key in ("benefits", "deductibles")))
+    rows = (
+        decode_pages(raw_pages, REQUIRED_FIELDS)
+        .select(*PAGE, F.posexplode("plans").alias("plan_pos", "plan"))
+        .select("*", F.posexplode(items).alias("i", "item"))
+        .select("*", F.posexplode_outer("item.benefits.cost_sharings").alias("j", "sharing"))
     )
-    plan_id = F.col("plan.id").cast("string").alias("plan_id")
-    return plans.select(*PAGE, "plan_pos", plan_id, F.inline(_plan_faults(F.col("plan")))).distinct()
-
-
-def _plan_faults(plan: Column) -> Column:
-    def has_sharings(benefit: Column) -> Column:
-        return F.size(or_empty(benefit["cost_sharings"])) > 0
-
-    def of_benefit(benefit: Column, i: Column) -> Column:
-        def of_sharing(sharing: Column, j: Column) -> Column:
-            return _faults(sharing, SHARING_KEYS, "benefits[%d].cost_sharings[%d].", i, j)
-
-        own = _faults(benefit, BENEFIT_KEYS, "benefits[%d].", i)
-        nested = F.flatten(F.transform(benefit["cost_sharings"], of_sharing))
-        return or_empty(F.when(has_sharings(benefit), F.concat(own, nested)))
-
-    def of_deductible(deductible: Column, i: Column) -> Column:
-        return _faults(deductible, DEDUCTIBLE_KEYS, "deductibles[%d].", i)
-
-    benefits, deductibles = or_empty(plan["benefits"]), or_empty(plan["deductibles"])
-    has_benefit_rows = F.exists(benefits, has_sharings)
-    has_rows = has_benefit_rows | (F.size(deductibles) > 0)
-    return F.concat(
-        or_empty(F.when(has_rows, _faults(plan, {"id": None}))),
-        or_empty(F.when(has_benefit_rows, _faults(plan, PLAN_KEYS))),
-        F.flatten(F.transform(benefits, of_benefit)),
-        F.flatten(F.transform(deductibles, of_deductible)),
+    at_deductible = (F.zeroifnull(j) == 0) & (i < F.size(plan["deductibles"]))
+    faults = [
+        *_faults((j == 0) | at_deductible, plan, {"id": None}),
+        *_faults(j == 0, plan, PLAN_KEYS),
+        *_faults(j == 0, item["benefits"], BENEFIT_KEYS, "benefits[%d].", i),
+        *_faults(j >= 0, F.col("sharing"), SHARING_KEYS, "benefits[%d].cost_sharings[%d].", i, j),
+        *_faults(at_deductible, item["deductibles"], DEDUCTIBLE_KEYS, "deductibles[%d].", i),
+    ]
+    plan_id = plan["id"].cast("string").alias("plan_id")
+    return (
+        rows.select(*PAGE, "plan_pos", plan_id, F.explode(F.array(*faults)).alias("fault"))
+        .where(F.isnotnull("fault"))
+        .select(*PAGE, "plan_pos", "plan_id", "fault.*")
+        .distinct()
     )
 
 
-def _faults(item: Column, keys: dict[str, str | None], prefix: str = "", *indexes: Column) -> Column:
-    """The ``path`` and ``problem`` of each of one object's ``keys`` that is at fault."""
-
-    def fault(key: str, expected: str | None) -> Column:
-        def report(problem: str) -> Column:
-            path = F.format_string(prefix + key, *indexes)
-            return F.struct(path.alias("path"), F.lit(problem).alias("problem"))
-
-        missing = F.when(item[key].isNull(), report("missing"))
-        if expected is None:
-            return missing
-        return missing.when(~json_type(item[key]).isin(expected, "null"), report("wrong_type"))
-
-    return F.array_compact(F.array(*(fault(key, expected) for key, expected in keys.items())))
+def _faults(
+    needed: Column, item: Column, keys: dict[str, str | None], prefix: str = "", *indexes: Column
+) -> Iterator[Column]:
+    """For each of an object's ``keys``: its ``path`` and ``problem``, or null if it is fine."""
+    for key, expected in keys.items():
+        value = item[key]
+        at_fault = value.isNull()
+        if expected:
+            at_fault |= ~json_type(value).isin(expected, "null")
+        path = F.format_string(prefix + key, *indexes).alias("path")
+        problem = F.when(value.isNull(), "missing").otherwise("wrong_type").alias("problem")
+        yield F.when(needed & at_fault, F.struct(path, problem))
 
 
 def response_schema_drift(raw_pages: DataFrame) -> DataFrame:
     """Every key and JSON type seen at each level of the plan documents, how often and since when."""
-    pages = decode_pages(raw_pages.dropDuplicates(list(PAGE)))
-    plans = pages.select("fetched_at", F.explode(plan_cells(ANY)).alias("plan"))
-    objects = (
-        plans.where(F.col("plan").isNotNull())
-        .select("fetched_at", F.explode(_objects_by_level(F.col("plan"))).alias("level", "objects"))
-        .select("fetched_at", "level", F.explode("objects").alias("members"))
+    plans = decode_pages(raw_pages.dropDuplicates(list(PAGE))).select(
+        "fetched_at", F.lit("plan").alias("level"), F.explode(plan_cells(ANY)).alias("members")
     )
-    # Each object adds one null entry, so that the same pass also counts the objects of a level.
-    members = F.array_append(F.map_entries("members"), F.lit(None))
+    objects = _with_children(plans, "plan", benefit="benefits", deductible="deductibles")
+    objects = _with_children(objects, "benefit", cost_sharing="cost_sharings")
     counts = materialize(
-        objects.select("fetched_at", "level", F.explode(members).alias("member"))
-        .groupBy(
-            "level",
-            F.col("member.key").alias("key_name"),
-            json_type(F.col("member.value")).alias("json_type"),
-        )
+        objects.select("*", F.posexplode_outer("members").alias("key_pos", "key_name", "value"))
+        .groupBy("level", "key_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("n_objects"),
+            F.count_if(F.zeroifnull("key_pos") == 0).alias("n_as_first_key"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
     )
-    four_levels = counts.where(F.isnull("key_name")).select("level", F.col("n_objects").alias("n"))
+    four_levels = counts.groupBy("level").agg(F.sum("n_as_first_key").alias("n_of_level"))
     return (
         counts.dropna(subset="key_name")
         .join(F.broadcast(four_levels), "level")
-        .withColumn("share", F.col("n_objects") / F.col("n"))
+        .withColumn("share", F.col("n_objects") / F.col("n_of_level"))
         .select("level", "key_name", "json_type", "n_objects", "share", "first_seen", "last_seen")
     )
 
 
-def _objects_by_level(plan: Column) -> Column:
-    def children(parent: Column, key: str) -> Column:
-        items = F.try_element_at(parent, F.lit(key)).try_cast("array<map<string,variant>>")
-        return F.array_compact(or_empty(items))
-
-    benefits = children(plan, "benefits")
-    levels = {
-        "plan": F.array(plan),
-        "benefit": benefits,
-        "cost_sharing": F.flatten(F.transform(benefits, lambda b: children(b, "cost_sharings"))),
-        "deductible": children(plan, "deductibles"),
-    }
-    return F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
+def _with_children(objects: DataFrame, parent_level: str, **arrays: str) -> DataFrame:
+    """The objects, and under new level names those in the given arrays of one level's objects."""
+    parent = F.when(F.col("level") == parent_level, F.col("members"))
+    groups = [F.col("level"), F.array("members")]
+    for level, key in arrays.items():
+        groups += [F.lit(level), parent[key].try_cast("array<map<string,variant>>")]
+    return (
+        objects.select("fetched_at", F.explode(F.create_map(*groups)).alias("level", "objects"))
+        .select("fetched_at", "level", F.explode("objects").alias("members"))
+        .where(F.isnotnull("members"))
+    )

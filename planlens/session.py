@@ -1,6 +1,9 @@
-"""A Spark session with settings that suit this data. The library works in any other, too."""
+"""The Spark session. Its settings suit this data, but the library works in any other, too."""
 
-from pyspark import cloudpickle
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 import planlens
@@ -16,7 +19,7 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression triples the time to build a query.
+    # Recording the Python call site of every column expression doubles the time to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -28,6 +31,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
+
+    All of them end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def ship_with_tasks() -> None:
     """Send this package's few Python task functions by value, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(planlens)

@@ -6,11 +6,13 @@ invisible to readers, and the next attempt replaces it. A table has one writer a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from planlens.schemas import INT, record
+from planlens.session import run_together
 from planlens.storage import find_paths
 
 
@@ -70,3 +72,9 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
+
+
+def write_together(tables: dict[str, BatchTable], rows: dict[str, DataFrame], batch: int) -> None:
+    """Write the same batch of several tables."""
+    spark = next(iter(tables.values())).spark
+    run_together(spark, *(partial(table.write, rows[name], batch) for name, table in tables.items()))

@@ -23,7 +23,9 @@ STORED, PAGES = "stored", "pages"
 
 
 def _in_years_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    return rows.join(changes.select("year").distinct(), "year", "left_semi")
+    """Only the folders of the plan years that ``changes`` touches."""
+    years = [row.year for row in changes.select("year").distinct().collect()]
+    return rows.where(F.col("year").isin(years))
 
 
 class CurrentPlans:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from planlens.functions.json_text import string_value
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
-from planlens.sinks.batches import BatchTable
-from planlens.sources.pages import decode_pages, page_facts, search_outcomes
+from planlens.sinks.batches import BatchTable, write_together
+from planlens.sources.flatten import plan_rows
+from planlens.sources.pages import decode_pages, page_facts, plan_documents, search_outcomes
 from planlens.sources.tables import with_search
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
-from planlens.storage import cached, materialize
+from planlens.storage import materialize
 
 REJECTED_PLANS = record(search_id=LONG, page_no=INT, plan_pos=INT, reason=TEXT, plan_json=TEXT)
 LEDGER = record(
@@ -26,6 +28,27 @@ def _state_folder(state: Column) -> Column:
     return F.when(state.rlike(r"\A[A-Z]{2}\z"), state).otherwise("other")
 
 
+def _checked_plans(pages: DataFrame) -> DataFrame:
+    """One row per whole plan; one that can't be loaded has the ``reason`` and its ``plan_json``."""
+
+    def reason(plan: Column) -> Column:
+        no_id, no_premium = string_value(plan["id"]).isNull(), plan["premium"].isNull()
+        return F.when(no_id, "id_not_a_string").when(no_premium, "premium_not_a_number")
+
+    reasons = F.transform("plans", reason)
+    checked = decode_pages(pages, PLAN_FIELDS).withColumns(
+        {
+            "plans": whole_plans(),
+            "reason": reasons,
+            "plan_json": F.when(F.exists(reasons, F.isnotnull), plan_documents()),
+        }
+    )
+    own_reason = F.get("reason", "plan_pos")
+    own_json = F.when(own_reason.isNotNull(), F.get("plan_json", "plan_pos"))
+    plans = plan_rows(checked, *LOCATION.names, "reason", "plan_json")
+    return plans.withColumns({"reason": own_reason, "plan_json": own_json})
+
+
 class Warehouse:
     """The tables ``plans``, ``benefits``, ``deductibles`` and ``rejected_plans`` under one folder.
 
@@ -47,19 +70,16 @@ class Warehouse:
         if due.isEmpty():
             return
         located = due.where(F.col("n_plans") > 0).select(*PAGE, "state", "year")
-        pages = (
-            raw_pages.join(located, list(PAGE))
-            .dropDuplicates(list(PAGE))
-            .withColumn("state_folder", _state_folder(F.col("state")))
+        pages = raw_pages.join(located, list(PAGE)).dropDuplicates(list(PAGE))
+        plans = materialize(
+            _checked_plans(pages.withColumn("state_folder", _state_folder(F.col("state"))))
             # Few files per partition, while a large state is still split over many tasks.
             .hint("rebalance", *PARTITIONS)
         )
+        rows = typed_tables(plans.where(F.isnull("reason")), *LOCATION.names)
+        rows["rejected_plans"] = plans.where(F.isnotnull("reason"))
         batch = self.ledger.next_batch()
-        with cached(whole_plans(decode_pages(pages, PLAN_FIELDS), *LOCATION.names)) as plans:
-            rows = typed_tables(plans.where(F.isnull("reason")), *LOCATION.names)
-            rows["rejected_plans"] = plans.where(F.isnotnull("reason"))
-            for name, table in self.tables.items():
-                table.write(rows[name], batch)
+        write_together(self.tables, rows, batch)
         self.ledger.write(due, batch)
 
     def _due_pages(self, searches: DataFrame, raw_pages: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The extraction from end to end: fetch, land, flatten and write."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from planlens.functions.columns import lookup
 from planlens.operators.keyed import latest
 from planlens.quality.fields import check_required_fields
 from planlens.schemas import SLOT
+from planlens.session import run_together
 from planlens.sinks.batches import BatchTable
 from planlens.sinks.files import write_csv, write_parquet
 from planlens.sources.flatten import ROW_SHAPE, flatten_benefits, flatten_deductibles, row_counts
@@ -50,16 +53,23 @@ def extract(
         landing_dir = f"{out_dir}/landing/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     landed = crawl(as_searches(searches), transport, landing_dir)
 
-    benefits, deductibles = flatten_benefits(landed), flatten_deductibles(landed)
-    write_csv(benefits, f"{out_dir}/{codes.BENEFITS_CSV}")
-    write_csv(deductibles, f"{out_dir}/{codes.DEDUCTIBLES_CSV}")
-    plans = plans_table(landed)
-    write_csv(plans, f"{out_dir}/{codes.PLANS_CSV}")
-
-    failed = decode_pages(landed.where(F.col("stop_reason") == "error"))
-    write_parquet(error_rows(failed), f"{out_dir}/errors")
-    write_parquet(check_required_fields(landed), f"{out_dir}/violations")
-    summary = write_parquet(_summarise(landed), f"{out_dir}/summary")
+    def export(flatten: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+        rows = flatten(landed)
+        write_csv(rows, f"{out_dir}/{name}")
+        return rows
+
+    def report(describe: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+        return write_parquet(describe(landed), f"{out_dir}/{name}")
+
+    plans, benefits, deductibles, summary, *_ = run_together(
+        searches.sparkSession,
+        partial(export, plans_table, codes.PLANS_CSV),
+        partial(export, flatten_benefits, codes.BENEFITS_CSV),
+        partial(export, flatten_deductibles, codes.DEDUCTIBLES_CSV),
+        partial(report, _summarise, "summary"),
+        partial(report, _failures, "errors"),
+        partial(report, check_required_fields, "violations"),
+    )
     return Extraction(benefits, deductibles, plans, summary, landing_dir)
 
 
@@ -150,6 +160,10 @@ def request_log(landed: DataFrame) -> DataFrame:
     )
 
 
+def _failures(landed: DataFrame) -> DataFrame:
+    return error_rows(decode_pages(landed.where(F.col("stop_reason") == "error")))
+
+
 def _summarise(landed: DataFrame) -> DataFrame:
     return (
         decode_pages(landed, ROW_SHAPE)

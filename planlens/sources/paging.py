@@ -42,6 +42,9 @@ class Transport(Protocol):
     def serve(self, rows: Iterator[dict]) -> Iterator[tuple[dict, Send]]:
         """Inside a task: pair each search's request with the function that sends it."""
 
+    def finish(self, answers: DataFrame) -> DataFrame:
+        """Complete the ``LANDED`` rows that the tasks have produced."""
+
 
 @dataclass(frozen=True)
 class ClientTransport:
@@ -62,6 +65,9 @@ class ClientTransport:
             for row in rows:
                 yield row, send
 
+    def finish(self, answers: DataFrame) -> DataFrame:
+        return answers
+
 
 def fetch_pages(
     requests: DataFrame, transport: Transport, max_pages: int | None = None
@@ -89,7 +95,8 @@ def fetch_pages(
         while chunk := list(islice(answers, ANSWERS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return transport.distribute(requests.withColumns(start)).mapInArrow(fetch, LANDED)
+    distributed = transport.distribute(requests.withColumns(start))
+    return transport.finish(distributed.mapInArrow(fetch, LANDED))
 
 
 def page_through(search: dict, send: Send) -> Iterator[dict]:

@@ -8,21 +8,39 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlens.operators.keyed import first_n
+from planlens.operators.ordered import count_below, has_large_group
 from planlens.schemas import PAGE
-from planlens.sources.paging import Send
+from planlens.sources.pages import is_good, page_facts
+from planlens.sources.paging import LANDED, Send
+from planlens.storage import materialize
+
+REQUEST = ["search_id", "page_offset", "attempt"]
 
 
 class ReplayTransport:
     """Gives the nth request for a search and offset the nth answer recorded for them.
 
-    A request without a recorded answer fails like a lost connection. The recording is neither
-    collected nor broadcast: Spark sorts each search's answers in behind its request, and because
-    offsets only grow, the task reads them as a stream.
+    A request without a recorded answer fails like a lost connection.
+
+    The recording is neither collected nor broadcast, and its bodies stay out of the paging, where
+    all those of one search would meet in one task. Tasks page through outlines, which have only
+    the total and the number of plans of each answer; a join then puts the real answers in.
     """
 
     def __init__(self, raw_pages: DataFrame):
         self.raw_pages = raw_pages
+        same_request = ["search_id", "page_offset"]
+        split = has_large_group(raw_pages, *same_request)
+        numbered = count_below(page_facts(raw_pages), same_request, F.col("page_no"), "n", split=split)
+        plans = F.array_repeat(F.lit(0), F.col("n_plans").cast("int")).alias("plans")
+        self.outlines = materialize(
+            numbered.select(
+                *PAGE,
+                "page_offset",
+                (F.col("n") + 1).cast("int").alias("attempt"),
+                F.when(is_good(), F.to_json(F.struct(plans, "total"))).alias("outline"),
+            )
+        )
 
     def __getstate__(self) -> dict:
         # Tasks get their part of the recording as rows.
@@ -30,43 +48,40 @@ class ReplayTransport:
 
     def recorded(self, searches: DataFrame) -> DataFrame:
         """Those of ``searches`` that the recording knows."""
-        return searches.join(self.raw_pages.select("search_id").distinct(), "search_id", "left_semi")
+        return searches.join(self.outlines.select("search_id").distinct(), "search_id", "left_semi")
 
     def distribute(self, requests: DataFrame) -> DataFrame:
-        answers = (
-            self.raw_pages.join(self._due_pages(requests), list(PAGE), "left_semi")
-            .dropDuplicates(list(PAGE))
-            .select("search_id", "page_offset", "http_status", "body")
-        )
+        """Sort each search's outlines in behind its request, in the order that paging needs them."""
         return (
-            requests.unionByName(answers, allowMissingColumns=True)
+            requests.unionByName(self.outlines, allowMissingColumns=True)
             .repartition("search_id")
-            .sortWithinPartitions("search_id", F.col("request").isNull(), "page_offset")
+            .sortWithinPartitions("search_id", F.isnull("request"), "page_offset", "attempt")
         )
 
-    def _due_pages(self, requests: DataFrame) -> DataFrame:
-        """The one recorded page per search and offset that this run could be given."""
-        most_attempts = requests.agg(F.max("attempt")).first()[0] or 1
-        recorded = self.raw_pages.select(*PAGE, "page_offset").distinct()
-        numbered = first_n(recorded, ["search_id", "page_offset"], ["page_no"], most_attempts, "nth")
-        starts = requests.select("search_id", F.col("page_offset").alias("start"), "attempt")
-        due = F.when(F.col("page_offset") == F.col("start"), F.col("attempt")).when(
-            F.col("page_offset") > F.col("start"), 1
-        )
-        return numbered.join(starts, "search_id").where(F.col("nth") == due).select(*PAGE)
-
     def serve(self, rows: Iterator[dict]) -> Iterator[tuple[dict, Send]]:
         for _, of_search in groupby(rows, itemgetter("search_id")):
-            request = next(of_search)
-            yield request, _play(of_search)
+            first = next(of_search)
+            if first["request"] is not None:
+                yield first, _play(first, of_search)
+
+    def finish(self, answers: DataFrame) -> DataFrame:
+        sent = answers.drop("http_status", "body")
+        recorded = (
+            self.raw_pages.select(*PAGE, "http_status", "body")
+            .dropDuplicates(list(PAGE))
+            .join(self.outlines, list(PAGE))
+            .drop("page_no")
+        )
+        return sent.join(recorded.hint("merge"), REQUEST, "left").select(*LANDED.names)
 
 
-def _play(answers: Iterator[dict]) -> Send:
+def _play(start: dict, outlines: Iterator[dict]) -> Send:
     def send(request: str) -> tuple[int | None, str | None]:
         offset = json.loads(request)["offset"]
-        for answer in answers:
-            if answer["page_offset"] == offset:
-                return answer["http_status"], answer["body"]
+        attempt = start["attempt"] if offset == start["page_offset"] else 1
+        for row in outlines:
+            if (row["page_offset"], row["attempt"]) == (offset, attempt):
+                return 200, row["outline"]
         return None, None
 
     return send

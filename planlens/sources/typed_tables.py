@@ -3,12 +3,10 @@
 The warehouse load and the streaming ingest both write these.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from planlens.functions.columns import or_empty
-from planlens.functions.json_text import string_value
 from planlens.schemas import (
     ANY,
     BENEFIT_COLUMNS,
@@ -21,7 +19,7 @@ from planlens.schemas import (
     record,
 )
 from planlens.sources.flatten import BENEFITS, DEDUCTIBLES, benefit_rows, deductible_rows
-from planlens.sources.pages import plan_cells, plan_documents
+from planlens.sources.pages import plan_cells
 
 # The plan columns that are named differently from their JSON key.
 JSON_KEYS = {"plan_id": "id", "plan_name": "name", "plan_type": "type"}
@@ -41,38 +39,19 @@ TYPED_TABLES = {
 }
 
 
-def whole_plans(pages: DataFrame, *keep: str) -> DataFrame:
-    """One row per plan of pages decoded with ``PLAN_FIELDS``, with all that the tables need.
+def whole_plans() -> Column:
+    """For a page decoded with ``PLAN_FIELDS``: its plans, with the rest of each in ``other_keys``."""
 
-    Keys without a column of their own are kept in ``other_keys``. A plan without a string id or a
-    numeric premium also has a ``reason`` to reject it, and its ``plan_json``.
-    """
-    reasons = F.transform(
-        "plans",
-        lambda plan: F.when(string_value(plan["id"]).isNull(), "id_not_a_string").when(
-            plan["premium"].isNull(), "premium_not_a_number"
-        ),
-    )
-    documents = or_empty(F.when(F.exists(reasons, F.isnotnull), plan_documents()))
-    aligned = F.arrays_zip("plans", plan_cells(TEXT), reasons, documents)
-    parts = pages.select(*PAGE, *keep, F.posexplode(aligned).alias("plan_pos", "part"))
-    plans = parts.select(*PAGE, *keep, "plan_pos", "part.*").toDF(
-        *PAGE, *keep, "plan_pos", "plan", "cells", "reason", "plan_json"
-    )
-    other_keys = F.map_filter("cells", lambda key, _: ~key.isin(*PLAN_FIELDS.names))
-    return plans.select(
-        *PAGE,
-        *keep,
-        "plan_pos",
-        "plan.*",
-        other_keys.alias("other_keys"),
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("plan_json")).alias("plan_json"),
-    ).withColumn("id", F.col("id").cast("string"))
+    def complete(plan: Column, cells: Column) -> Column:
+        others = F.map_filter(cells, lambda key, _: ~key.isin(*PLAN_FIELDS.names))
+        return plan.withField("other_keys", others)
+
+    return F.zip_with("plans", plan_cells(TEXT), complete)
 
 
 def typed_tables(plans: DataFrame, *keep: str) -> dict[str, DataFrame]:
-    """The ``TYPED_TABLES`` of :func:`whole_plans`, each with the ``keep`` columns added."""
+    """The ``TYPED_TABLES`` from one row per whole plan, each with the ``keep`` columns added."""
+    plans = plans.withColumn("id", F.col("id").cast("string"))
     columns = (F.col(JSON_KEYS.get(name, name)).alias(name) for name in PLAN_COLUMNS)
     return {
         "plans": plans.select(*PAGE, *keep, "plan_pos", *columns, "other_keys"),

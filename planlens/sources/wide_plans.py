@@ -29,24 +29,24 @@ OVERVIEW_COLUMNS = {
 }
 
 
-def _keys_of_plans(pages: DataFrame, value_type: DataType) -> DataFrame:
-    """One row per key of every plan, with its ``value`` and a sortable ``place``."""
-    plans = pages.select(*PAGE, F.posexplode(plan_cells(value_type)).alias("plan_pos", "cells"))
+def _keys_of_plans(plans: DataFrame) -> DataFrame:
+    """One row per key in the ``cells`` of every plan, with its ``value`` and a sortable ``place``."""
     keys = plans.select(*POSITION, F.posexplode("cells").alias("key_pos", "column_name", "value"))
     return keys.select("column_name", "value", F.struct(*POSITION, "key_pos").alias("place"))
 
 
 def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     """Every top-level plan key, numbered by first appearance, and how well it is filled."""
-    keys = _keys_of_plans(decode_pages(raw_pages.dropDuplicates(list(PAGE))), ANY)
+    types = F.transform(plan_cells(ANY), lambda cells: F.transform_values(cells, lambda _, v: json_type(v)))
+    pages = once_per_page(decode_pages(raw_pages), types.alias("types"))
     columns = materialize(
-        keys.withColumn("kind", json_type(F.col("value")))
+        _keys_of_plans(pages.select(*PAGE, F.posexplode("types").alias("plan_pos", "cells")))
         .groupBy("column_name")
         .agg(
             F.min("place").alias("first_place"),
             F.count("*").alias("n_present"),
-            F.count_if(F.col("kind") == "null").alias("n_null"),
-            F.count_if(F.col("kind").isin("array", "object")).alias("n_nested"),
+            F.count_if(F.col("value") == "null").alias("n_null"),
+            F.count_if(F.col("value").isin("array", "object")).alias("n_nested"),
         )
     )
     split = has_large_group(columns)
@@ -59,33 +59,35 @@ def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def plan_column_names(raw_pages: DataFrame) -> list[str]:
-    """The keys of all plans in order of first appearance. Only the names leave the executors."""
-    keys = _keys_of_plans(decode_pages(raw_pages), TEXT)
-    in_order = keys.groupBy("column_name").agg(F.min("place").alias("place")).orderBy("place")
-    names = [row.column_name for row in in_order.take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The plans have more than {MAX_COLUMNS} distinct keys")
-    return names
-
-
 def plans_table(raw_pages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per plan and one column per plan key; giving ``columns`` saves the discovery pass.
+    """One row per plan and one column per plan key, in order of first appearance.
 
     ``premium`` is a number. Other cells are text: strings as they are, anything else as JSON.
+    Giving ``columns`` saves the pass that finds them.
     """
-    columns = plan_column_names(raw_pages) if columns is None else columns
-    _refuse_clashes(columns)
     decoded = decode_pages(raw_pages, record(premium=NUMBER)).where(F.col("n_plans") > 0)
-    pages = once_per_page(decoded, "plans.premium", plan_cells(TEXT).alias("cells"))
-    plans = F.posexplode(F.arrays_zip("premium", "cells")).alias("plan_pos", "plan")
+    plans = (
+        once_per_page(decoded, "plans.premium", plan_cells(TEXT).alias("of_plans"))
+        .select(*PAGE, "premium", F.posexplode("of_plans").alias("plan_pos", "cells"))
+        .withColumn("premium", F.get("premium", "plan_pos"))
+    )
+    if columns is None:
+        plans = materialize(plans)
+        columns = _column_names(plans)
+    _refuse_clashes(columns)
 
     def cell(key: str) -> Column:
-        if key == "premium":
-            return F.col("plan.premium")
-        return F.try_element_at("plan.cells", F.lit(key))
+        return F.col(key) if key == "premium" else F.try_element_at("cells", F.lit(key))
+
+    return plans.select(*POSITION, *(cell(key).alias(key) for key in columns))
+
 
-    return pages.select(*PAGE, plans).select(*POSITION, *(cell(key).alias(key) for key in columns))
+def _column_names(plans: DataFrame) -> list[str]:
+    first_places = _keys_of_plans(plans).groupBy("column_name").agg(F.min("place").alias("place"))
+    names = [row.column_name for row in first_places.orderBy("place").take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The plans have more than {MAX_COLUMNS} distinct keys")
+    return names
 
 
 def _refuse_clashes(columns: Sequence[str]) -> None:

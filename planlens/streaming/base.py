@@ -1,18 +1,18 @@
 """What the streaming jobs share: the page source, the life cycle and a table for updates.
 
 Pages can land days late and still count, so no job sets a watermark. State is kept small instead:
-keys and a few numbers, never a body or a list.
+keys and a few numbers, never a body or a list. Spark doesn't split hot keys in the joins of a
+stateful query, so jobs that join do their work batch by batch and keep their state in a table.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from planlens.operators.keyed import latest
 from planlens.schemas import TABLES
 from planlens.sinks.batches import BatchTable
 from planlens.storage import is_file
@@ -35,15 +35,13 @@ class PageJob(ABC):
     folders of its own number, so one that is run again replaces its rows and repeats none.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
 
-    @abstractmethod
     def transform(self, pages: DataFrame) -> DataFrame:
-        """The streaming computation."""
+        """The part of the job that keeps state in Spark's state store, if any."""
+        return pages
 
     @abstractmethod
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -58,7 +56,7 @@ class PageJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(pages)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.out_dir}/progress/{type(self).__name__}")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
@@ -72,37 +70,56 @@ class PageJob(ABC):
 
 
 class LiveTable:
-    """The newest row for each key, out of the changed rows that each micro-batch writes.
+    """The current row for each key, out of the rows that each micro-batch writes.
 
-    Every ``SNAPSHOT_EVERY``-th batch holds all rows, so a reader never needs more folders than that.
+    The row with the highest ``rank`` is current; by default that is the one written last. Every
+    ``SNAPSHOT_EVERY``-th batch holds all current rows, so no reader needs more folders than that.
     """
 
     SNAPSHOT_EVERY = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        rank: Column | str = "batch",
+    ):
         self.batches = BatchTable(spark, path, schema)
         self.keys = list(keys)
+        self.rank = rank
 
-    def update(self, changes: DataFrame, batch: int) -> None:
-        """Write one micro-batch's changed rows."""
+    def update(self, rows: DataFrame, batch: int) -> None:
+        """Write one micro-batch's rows."""
         if batch > 0 and batch % self.SNAPSHOT_EVERY == 0:
-            numbered = changes.select(*self.batches.schema.names).withColumn("batch", F.lit(batch))
-            changes = self._newest(numbered.unionByName(self._history(before=batch)))
-        self.batches.write(changes, batch)
+            numbered = rows.select(*self.batches.schema.names).withColumn("batch", F.lit(batch))
+            everything = numbered.unionByName(self._history(until=batch - 1))
+            rows = self._current(everything).sortWithinPartitions(*self.keys)
+        self.batches.write(rows, batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._history())
+        return self._current(self._history())
+
+    def read_like(self, wanted: DataFrame, until: int) -> DataFrame:
+        """As of batch ``until``, the rows that match ``wanted`` in its columns, which start the key.
+
+        The range of the first column reaches the scan, which thus skips most of a long history.
+        """
+        lowest, highest = wanted.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        in_range = self._history(until).where(F.col(self.keys[0]).between(lowest, highest))
+        return self._current(in_range.join(wanted.distinct(), wanted.columns, "left_semi"))
 
-    def read_groups_changed_in(self, batch: int, group: Sequence[str]) -> DataFrame:
-        """All current rows of those groups, named by part of the key, that a batch has touched."""
-        touched = self.batches.read([batch]).select(*group).distinct()
-        return self._newest(self._history().join(touched, list(group), "left_semi"))
+    def read_groups_of(self, batch: int, group: Sequence[str]) -> DataFrame:
+        """All current rows of the groups that a batch has touched."""
+        return self.read_like(self.batches.read([batch]).select(*group), until=batch)
 
-    def _history(self, before: int | None = None) -> DataFrame:
-        finished = [n for n in self.batches.finished() if before is None or n < before]
+    def _history(self, until: int | None = None) -> DataFrame:
+        finished = [n for n in self.batches.finished() if until is None or n <= until]
         snapshot = max((n for n in finished if n % self.SNAPSHOT_EVERY == 0), default=0)
         return self.batches.read([n for n in finished if n >= snapshot])
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        return latest(history, self.keys, ["batch"]).select(*self.batches.schema.names)
+    def _current(self, history: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*self.batches.schema.names), self.rank)
+        return history.groupBy(*self.keys).agg(row.alias("row")).select("row.*")

@@ -1,5 +1,7 @@
 """Live views of mental-health coverage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from planlens import codes
 from planlens.functions.charges import is_mental_health
 from planlens.functions.columns import or_empty
 from planlens.functions.json_text import string_value
-from planlens.schemas import ANY, FLAG, INSTANT, INT, LISTING, LONG, NUMBER, PAGE, TEXT, record, records
+from planlens.operators.keyed import latest
+from planlens.schemas import ANY, FLAG, INSTANT, INT, LONG, NUMBER, PAGE, TEXT, record, records
 from planlens.sinks.files import write_parquet
 from planlens.sources.flatten import plan_rows
 from planlens.sources.pages import decode_pages
@@ -16,46 +19,47 @@ from planlens.streaming.base import LiveTable, PageJob
 
 COVERAGE = records(type=TEXT, covered=FLAG)
 COUNTY = ("fips", "year")
+OFFER = (*COUNTY, "plan_id")
+BENEFIT = ["plan_id", "benefit_type"]
+
+
+def _sightings(pages: DataFrame) -> DataFrame:
+    """Each plan on the pages: when it was ``seen``, its premium, and whether it is ``full``."""
+    covered = F.filter(or_empty(F.col("benefits")), lambda benefit: benefit["covered"])
+    lacking = F.array_except(F.lit(list(codes.MENTAL_HEALTH_TYPES)), covered["type"])
+    decoded = decode_pages(pages, record(id=ANY, premium=NUMBER, benefits=COVERAGE))
+    return plan_rows(decoded, "fetched_at").select(
+        "search_id",
+        string_value(F.col("id")).alias("plan_id"),
+        F.struct("fetched_at", *PAGE, "plan_pos").alias("seen"),
+        (F.size(lacking) == 0).alias("full"),
+        "premium",
+    )
 
 
 class CountyCoverage(PageJob):
     """Keeps ``county_coverage``: each county's plans, and those that cover all four types.
 
-    The state is the last sighting of each plan in each county, by the time it was fetched, so a
-    page that lands late never replaces a newer one. Only the counties in a batch are recounted.
+    ``last_sightings`` has the last sighting of each plan in each county, by the time it was
+    fetched, so a page that lands late never replaces a newer one. Only the counties in a batch are
+    recounted. ``read_searches`` is called for every batch, since searches are added as pages are.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, searches: DataFrame):
+    def __init__(self, spark: SparkSession, out_dir: str, read_searches: Callable[[], DataFrame]):
         super().__init__(spark, out_dir)
-        self.searches = searches
-        sightings = record(fips=TEXT, year=INT, plan_id=TEXT, full=FLAG, premium=NUMBER)
+        self.read_searches = read_searches
+        seen = record(fetched_at=INSTANT, search_id=LONG, page_no=INT, plan_pos=INT)
+        sightings = record(fips=TEXT, year=INT, plan_id=TEXT, seen=seen, full=FLAG, premium=NUMBER)
         counties = record(fips=TEXT, year=INT, n_plans=LONG, n_full=LONG, min_full_premium=NUMBER)
-        self.sightings = LiveTable(spark, f"{out_dir}/last_sightings", sightings, [*COUNTY, "plan_id"])
+        self.sightings = LiveTable(spark, f"{out_dir}/last_sightings", sightings, OFFER, "seen")
         self.counties = LiveTable(spark, f"{out_dir}/county_coverage", counties, COUNTY)
 
-    def transform(self, pages: DataFrame) -> DataFrame:
-        covered = F.filter(or_empty(F.col("benefits")), lambda benefit: benefit["covered"])
-        lacking = F.array_except(F.lit(list(codes.MENTAL_HEALTH_TYPES)), covered["type"])
-        decoded = decode_pages(pages, record(id=ANY, premium=NUMBER, benefits=COVERAGE))
-        sightings = plan_rows(decoded, "fetched_at").select(
-            "search_id",
-            string_value(F.col("id")).alias("plan_id"),
-            F.struct("fetched_at", *PAGE, "plan_pos").alias("seen"),
-            F.struct((F.size(lacking) == 0).alias("full"), "premium").alias("offer"),
-        )
-        return (
-            with_search(sightings, self.searches, *COUNTY)
-            .dropna(subset=["fips", "plan_id"])
-            .groupBy(*COUNTY, "plan_id")
-            .agg(F.max_by("offer", "seen").alias("offer"))
-            .select(*COUNTY, "plan_id", "offer.*")
-        )
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.sightings.update(rows, batch)
+        located = with_search(_sightings(rows), self.read_searches(), *COUNTY).dropna(subset=OFFER)
+        self.sightings.update(latest(located, OFFER, ["seen"]), batch)
         full_premium = F.when(F.col("full") & (F.col("premium") > 0), F.col("premium"))
         recounted = (
-            self.sightings.read_groups_changed_in(batch, COUNTY)
+            self.sightings.read_groups_of(batch, COUNTY)
             .groupBy(*COUNTY)
             .agg(
                 F.count("*").alias("n_plans"),
@@ -74,28 +78,24 @@ class CoverageLossAlerts(PageJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, stored_benefits: DataFrame):
         super().__init__(spark, out_dir)
-        self.stored_benefits = stored_benefits
         schema = record(search_id=LONG, plan_id=TEXT, benefit_type=TEXT, first_seen=INSTANT)
-        self.alerts = LiveTable(spark, f"{out_dir}/alerts", schema, [*LISTING, "benefit_type"])
-
-    def transform(self, pages: DataFrame) -> DataFrame:
-        benefit = ["plan_id", "benefit_type"]
-        # Written once per start; every micro-batch would otherwise scan all stored benefits.
-        covering = self.stored_benefits.where(is_mental_health() & F.col("covered"))
-        known = write_parquet(covering.select(*benefit).distinct(), f"{self.out_dir}/known_coverage")
+        earliest = -F.unix_micros("first_seen")
+        self.alerts = LiveTable(spark, f"{out_dir}/alerts", schema, ["search_id", *BENEFIT], earliest)
+        # Written once; every micro-batch would otherwise scan all stored benefits.
+        covering = stored_benefits.where(is_mental_health() & F.col("covered"))
+        self.known = write_parquet(covering.select(*BENEFIT).distinct(), f"{out_dir}/known_coverage")
 
-        plans = plan_rows(decode_pages(pages, record(id=TEXT, benefits=COVERAGE)), "fetched_at")
-        return (
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        plans = plan_rows(decode_pages(rows, record(id=TEXT, benefits=COVERAGE)), "fetched_at")
+        losses = (
             plans.select("*", F.inline("benefits"))
             .withColumnsRenamed({"id": "plan_id", "type": "benefit_type"})
             .where(is_mental_health() & ~F.col("covered"))
-            .join(known, benefit)
-            .groupBy(*LISTING, "benefit_type")
+            .join(self.known, BENEFIT, "left_semi")
+            .groupBy("search_id", *BENEFIT)
             .agg(F.min("fetched_at").alias("first_seen"))
         )
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.alerts.update(rows, batch)
+        self.alerts.update(losses, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

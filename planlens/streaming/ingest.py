@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
-from planlens.sinks.batches import BatchTable
-from planlens.sources.pages import decode_pages, error_rows
+from planlens.sinks.batches import BatchTable, write_together
+from planlens.sources.flatten import plan_rows
+from planlens.sources.pages import decode_pages, error_rows, is_good, once_per_page
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
 from planlens.storage import cached
-from planlens.streaming.base import PageJob
+from planlens.streaming.base import LiveTable, PageJob
 
 ERRORS = record(search_id=LONG, page_no=INT, http_status=INT, error_kind=TEXT, body=TEXT)
 COUNT_COLUMNS = {
@@ -22,25 +23,33 @@ COUNT_COLUMNS = {
 
 
 class PageIngest(PageJob):
-    """Adds each page once to the tables ``plans``, ``benefits``, ``deductibles`` and ``errors``."""
+    """Adds each page once to the tables ``plans``, ``benefits``, ``deductibles`` and ``errors``.
 
-    output_mode = "append"
+    The keys of the pages taken so far are kept in ``ingested_pages``.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
+        keys = record(search_id=LONG, page_no=INT)
+        self.ingested = LiveTable(spark, f"{out_dir}/ingested_pages", keys, PAGE)
         self.tables = {
             name: BatchTable(spark, f"{out_dir}/{name}", schema)
             for name, schema in (TYPED_TABLES | {"errors": ERRORS}).items()
         }
 
-    def transform(self, pages: DataFrame) -> DataFrame:
-        return pages.dropDuplicates(list(PAGE))
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as pages, cached(whole_plans(decode_pages(pages, PLAN_FIELDS))) as plans:
-            outputs = typed_tables(plans) | {"errors": error_rows(decode_pages(pages))}
-            for name, table in self.tables.items():
-                table.write(outputs[name], batch)
+        decoded = once_per_page(
+            decode_pages(rows, PLAN_FIELDS),
+            "http_status",
+            "error_kind",
+            F.when(~is_good(), F.col("body")).alias("body"),
+            whole_plans().alias("plans"),
+        )
+        taken = self.ingested.read_like(rows.select(*PAGE), until=batch - 1)
+        with cached(decoded.join(taken, list(PAGE), "left_anti")) as pages:
+            outputs = typed_tables(plan_rows(pages)) | {"errors": error_rows(pages)}
+            self.ingested.update(pages, batch)
+            write_together(self.tables, outputs, batch)
 
     def read(self, table: str) -> DataFrame:
         """One of the four tables."""

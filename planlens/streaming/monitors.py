@@ -82,7 +82,7 @@ class SearchCompletion(PageJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.blocks.update(rows, batch)
-        touched = self.blocks.read_groups_changed_in(batch, ["search_id"])
+        touched = self.blocks.read_groups_of(batch, ["search_id"])
         self.statuses.update(_statuses(touched), batch)
 
     def result(self) -> DataFrame:
