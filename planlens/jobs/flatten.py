@@ -36,6 +36,11 @@ def discover_plan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_plans.discover_plan_columns(read_table(spark, data_dir, "raw_pages"))
 
 
+def plans_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every plan a row with a column for each key seen, nested values as JSON."""
+    return wide_plans.plans_table(read_table(spark, data_dir, "raw_pages"))
+
+
 def export_benefits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV row per plan, benefit and cost sharing, and return those rows."""
     benefits = flatten.flatten_benefits(read_table(spark, data_dir, "raw_pages"))

@@ -12,7 +12,6 @@ from planlens.functions.charges import (
     is_mental_health,
     lowest_charge,
 )
-from planlens.functions.columns import once
 from planlens.operators.ordered import count_below, has_large_group, look_back, minimum
 from planlens.operators.quantiles import aggregate_with_quantiles
 from planlens.plans.listings import (
@@ -24,7 +23,7 @@ from planlens.plans.listings import (
 )
 from planlens.schemas import LISTING, PLAN_YEAR
 from planlens.sources.tables import with_search
-from planlens.storage import materialize
+from planlens.storage import materialize, measured
 
 
 def mental_health_cost_matrix(searches: DataFrame, benefits: DataFrame) -> DataFrame:
@@ -210,26 +209,41 @@ def extract_benefit_limits(benefits: DataFrame) -> DataFrame:
     """The limits and conditions in the cost text of mental-health benefits, English or Spanish.
 
     One row per plan, benefit type, tier and text that states any. A limit without a unit counts
-    days for inpatient care and visits for outpatient care.
+    days for inpatient care and visits for outpatient care. Each distinct text is read only once.
     """
-    benefit = ("plan_id", "benefit_type", "network_tier", "display_string")
     text = F.col("display_string")
-    inpatient = F.col("benefit_type").isin(*codes.INPATIENT_TYPES)
-    unitless = cost_text.bare_limit(text)
+    rows = benefits.where(is_mental_health() & text.isNotNull())
     findings = {
-        "visit_limit": F.coalesce(cost_text.limit_on(text, cost_text.VISITS), F.when(~inpatient, unitless)),
-        "day_limit": F.coalesce(cost_text.limit_on(text, cost_text.DAYS), F.when(inpatient, unitless)),
+        "visits": cost_text.limit_on(text, cost_text.VISITS),
+        "days": cost_text.limit_on(text, cost_text.DAYS),
+        "unitless": cost_text.bare_limit(text),
         "limit_period": cost_text.limit_period(text),
         "review_lifts_limit": cost_text.review_lifts_limit(text),
         "needs_approval": cost_text.requires(text, cost_text.APPROVAL),
         "needs_referral": cost_text.requires(text, cost_text.REFERRAL),
     }
-    limited = F.coalesce("visit_limit", "day_limit").isNotNull()
+    limited = F.coalesce("visits", "days", "unitless").isNotNull()
+    restrictive_texts = measured(
+        rows.select(text)
+        .distinct()
+        .select(text, F.inline(F.array(F.struct(*findings.values()))).alias(*findings))
+        .where(limited | F.col("needs_approval") | F.col("needs_referral"))
+    )
+
+    inpatient = F.col("benefit_type").isin(*codes.INPATIENT_TYPES)
     return (
-        benefits.where(is_mental_health() & text.isNotNull())
-        .groupBy(*benefit)
+        rows.join(restrictive_texts, "display_string")
+        .groupBy(
+            "plan_id",
+            "benefit_type",
+            "network_tier",
+            "display_string",
+            F.coalesce("visits", F.when(~inpatient, F.col("unitless"))).alias("visit_limit"),
+            F.coalesce("days", F.when(inpatient, F.col("unitless"))).alias("day_limit"),
+            "limit_period",
+            "review_lifts_limit",
+            "needs_approval",
+            "needs_referral",
+        )
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("found", once(F.struct(*(c.alias(name) for name, c in findings.items()))))
-        .select(*benefit, "found.*", "n_rows")
-        .where(limited | F.col("needs_approval") | F.col("needs_referral"))
     )

@@ -8,7 +8,7 @@ from planlens.operators.keyed import join_null_safe
 from planlens.operators.neighbours import nearest_sets
 from planlens.plans.listings import latest_per_plan_year, per_listing
 from planlens.schemas import LISTING, PLAN_YEAR
-from planlens.storage import materialize
+from planlens.storage import materialize, measured
 
 TERM = ("benefit_type", "network_tier", "covered", "copay", "coinsurance_rate")
 DESIGN = ("year", "n_terms", *FINGERPRINT)
@@ -16,7 +16,7 @@ DESIGN = ("year", "n_terms", *FINGERPRINT)
 
 def _terms(searches: DataFrame, benefits: DataFrame) -> DataFrame:
     """One row per plan, year and distinct term, which is reduced to its fingerprint."""
-    current = latest_per_plan_year(per_listing(benefits), searches)
+    current = measured(latest_per_plan_year(per_listing(benefits), searches))
     return benefits.join(current, list(LISTING)).select(*PLAN_YEAR, *fingerprint(*TERM)).distinct()
 
 

@@ -9,6 +9,8 @@ from planlens.operators.keyed import first_n, map_side_limit
 from planlens.operators.ordered import has_large_group, look_back, total
 from planlens.sources.tables import with_plan_year
 
+MAX_FILTER_IDS = 1000
+
 
 def filter_by_search(
     rows: DataFrame,
@@ -18,13 +20,19 @@ def filter_by_search(
     zipcode: str,
     year: int = codes.DEFAULT_YEAR,
 ) -> DataFrame:
-    """The rows of all searches for exactly this place and year."""
+    """The rows of all searches for exactly this place and year.
+
+    Up to ``MAX_FILTER_IDS`` matching searches become a filter on the scan; more are joined.
+    """
     matching = with_plan_year(searches).where(
         (F.col("fips") == fips)
         & (F.col("state") == state)
         & (F.col("zipcode") == zipcode)
         & (F.col("year") == year)
     )
+    ids = [row.search_id for row in matching.select("search_id").take(MAX_FILTER_IDS + 1)]
+    if len(ids) <= MAX_FILTER_IDS:
+        return rows.where(F.col("search_id").isin(ids))
     return rows.join(matching, "search_id", "left_semi")
 
 

@@ -1,6 +1,8 @@
 """Checks on the fields of plan documents, whose schema the service doesn't guarantee."""
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from planlens.sources.pages import decode_pages, plan_cells
 from planlens.storage import materialize
 
 # The keys that flattening needs at each level, with the JSON type where only one will do.
+ID_KEY = {"id": None}
 PLAN_KEYS = {"name": None, "premium": "number"}
 BENEFIT_KEYS = {"type": None, "name": None, "covered": "boolean"}
 SHARING_KEYS = {
@@ -23,8 +26,7 @@ SHARING_KEYS = {
 DEDUCTIBLE_KEYS = {"network_tier": None, "type": None, "amount": "number", "family_cost": None}
 
 REQUIRED_FIELDS = record(
-    id=ANY,
-    **dict.fromkeys(PLAN_KEYS, ANY),
+    **dict.fromkeys(ID_KEY | PLAN_KEYS, ANY),
     benefits=records(
         **dict.fromkeys(BENEFIT_KEYS, ANY), cost_sharings=records(**dict.fromkeys(SHARING_KEYS, ANY))
     ),
@@ -44,12 +46,13 @@ def check_required_fields(raw_pages: DataFrame) -> DataFrame:
     rows = (
         decode_pages(raw_pages, REQUIRED_FIELDS)
         .select(*PAGE, F.posexplode("plans").alias("plan_pos", "plan"))
+        .where(_has_any_fault(plan))
         .select("*", F.posexplode(items).alias("i", "item"))
         .select("*", F.posexplode_outer("item.benefits.cost_sharings").alias("j", "sharing"))
     )
     at_deductible = (F.zeroifnull(j) == 0) & (i < F.size(plan["deductibles"]))
     faults = [
-        *_faults((j == 0) | at_deductible, plan, {"id": None}),
+        *_faults((j == 0) | at_deductible, plan, ID_KEY),
         *_faults(j == 0, plan, PLAN_KEYS),
         *_faults(j == 0, item["benefits"], BENEFIT_KEYS, "benefits[%d].", i),
         *_faults(j >= 0, F.col("sharing"), SHARING_KEYS, "benefits[%d].cost_sharings[%d].", i, j),
@@ -64,18 +67,36 @@ def check_required_fields(raw_pages: DataFrame) -> DataFrame:
     )
 
 
+def _at_fault(value: Column, expected: str | None) -> Column:
+    mistyped = ~json_type(value).isin(expected, "null") if expected else F.lit(False)
+    return value.isNull() | mistyped
+
+
+def _has_any_fault(plan: Column) -> Column:
+    """A quick test that spares the many sound plans from being taken apart."""
+
+    def faulty(item: Column, keys: dict[str, str | None]) -> Column:
+        return reduce(or_, (_at_fault(item[key], expected) for key, expected in keys.items()))
+
+    def faulty_benefit(benefit: Column) -> Column:
+        in_sharings = F.exists(benefit["cost_sharings"], lambda item: faulty(item, SHARING_KEYS))
+        return faulty(benefit, BENEFIT_KEYS) | in_sharings
+
+    return (
+        faulty(plan, ID_KEY | PLAN_KEYS)
+        | F.exists(plan["benefits"], faulty_benefit)
+        | F.exists(plan["deductibles"], lambda item: faulty(item, DEDUCTIBLE_KEYS))
+    )
+
+
 def _faults(
     needed: Column, item: Column, keys: dict[str, str | None], prefix: str = "", *indexes: Column
 ) -> Iterator[Column]:
     """For each of an object's ``keys``: its ``path`` and ``problem``, or null if it is fine."""
     for key, expected in keys.items():
-        value = item[key]
-        at_fault = value.isNull()
-        if expected:
-            at_fault |= ~json_type(value).isin(expected, "null")
         path = F.format_string(prefix + key, *indexes).alias("path")
-        problem = F.when(value.isNull(), "missing").otherwise("wrong_type").alias("problem")
-        yield F.when(needed & at_fault, F.struct(path, problem))
+        problem = F.when(item[key].isNull(), "missing").otherwise("wrong_type").alias("problem")
+        yield F.when(needed & _at_fault(item[key], expected), F.struct(path, problem))
 
 
 def response_schema_drift(raw_pages: DataFrame) -> DataFrame:

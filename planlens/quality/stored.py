@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.functions import cost_text
@@ -12,7 +12,7 @@ from planlens.operators.quantiles import aggregate_with_quantiles
 from planlens.plans.listings import listings
 from planlens.schemas import LISTING
 from planlens.sources.tables import with_search
-from planlens.storage import materialize
+from planlens.storage import materialize, measured
 
 TEXT_TOLERANCE = 0.001
 
@@ -59,7 +59,7 @@ def cost_sharing_conflicts(searches: DataFrame, benefits: DataFrame) -> DataFram
 
     variants = materialize(rows.groupBy(*benefit, *terms).agg(F.min("requested_at").alias("seen")))
     counts = variants.groupBy(*benefit).agg(F.count("*").alias("n_variants"))
-    conflicts = (
+    conflicts = measured(
         first_n(variants, benefit, ["seen"], 2, "nth")
         .where(F.col("nth") == 2)
         .join(counts, benefit)
@@ -67,17 +67,22 @@ def cost_sharing_conflicts(searches: DataFrame, benefits: DataFrame) -> DataFram
     )
 
     conflict = [*benefit, "n_variants", "second_seen"]
-    variant = F.struct(*terms)
     return (
-        join_null_safe(rows, conflicts, benefit)
+        rows.join(conflicts, benefit)
         .groupBy(*conflict, "search_id")
-        .agg((F.min(variant) != F.max(variant)).alias("contradicts_itself"))
+        .agg(F.greatest(*map(_varies, terms)).alias("contradicts_itself"))
         .groupBy(*conflict)
         .agg(F.count("*").alias("n_searches"), F.bool_or("contradicts_itself").alias("within_search"))
         .select(*benefit, "n_variants", "n_searches", "within_search", "second_seen")
     )
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: whether a column has two values, null being one, without a distinct count."""
+    known = F.count(column)
+    return (known > 0) & ((known < F.count("*")) | (F.min(column) != F.max(column)))
+
+
 def premium_outliers(searches: DataFrame, plans: DataFrame, factor: float = 3) -> DataFrame:
     """Listings priced more than ``factor`` times above or below their peers' median.
 
@@ -93,7 +98,7 @@ def premium_outliers(searches: DataFrame, plans: DataFrame, factor: float = 3) -
     premium, median = F.col("premium"), F.col("peer_median")
     direction = F.when(premium > factor * median, "high").when(premium < median / factor, "low")
     return (
-        join_null_safe(rows, medians, peer)
+        join_null_safe(rows, measured(medians), peer)
         .select(*LISTING, "premium", "peer_median", "n_peers", direction.alias("direction"))
         .dropna(subset="direction")
     )

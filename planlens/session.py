@@ -15,9 +15,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and CSV files run to 100 kB a row, so the default of 4096 rows is too large a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The tables compress twentyfold, so even a small file is worth several tasks.
+    # The tables compress ten- to fortyfold, so files are far larger than they look.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Keep a few thousand sketches per task in memory before falling back to a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams remember every page's key, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # As in from_json, the last of two equal keys in an object counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression doubles the time to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

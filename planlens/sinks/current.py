@@ -14,7 +14,7 @@ from planlens.sinks.batches import BatchTable
 from planlens.sources.flatten import ROW_SHAPE, flatten_benefits, plan_rows, row_counts
 from planlens.sources.pages import decode_pages, once_per_page, search_outcomes
 from planlens.sources.tables import with_search
-from planlens.storage import materialize
+from planlens.storage import materialize, measured
 
 SLOT_COLUMNS = {"fips": TEXT, "state": TEXT, "zipcode": TEXT, "year": INT}
 
@@ -145,7 +145,7 @@ class CurrentBenefits:
         )
         tie_break = F.struct(F.col("origin") == PAGES, ~F.col("is_new"))
         order = ("requested_at", "search_id", "tie_break")
-        return materialize(latest(rivals.withColumn("tie_break", tie_break), SLOT, order))
+        return measured(latest(rivals.withColumn("tie_break", tie_break), SLOT, order))
 
     def _rewrite(self, holders: DataFrame, benefits: DataFrame) -> None:
         newcomers = holders.where("is_new")

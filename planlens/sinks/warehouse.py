@@ -13,7 +13,7 @@ from planlens.sources.flatten import plan_rows
 from planlens.sources.pages import decode_pages, page_facts, plan_documents, search_outcomes
 from planlens.sources.tables import with_search
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
-from planlens.storage import materialize
+from planlens.storage import materialize, measured
 
 REJECTED_PLANS = record(search_id=LONG, page_no=INT, plan_pos=INT, reason=TEXT, plan_json=TEXT)
 LEDGER = record(
@@ -86,7 +86,7 @@ class Warehouse:
         loaded = self.ledger.read().drop("batch")
         new = materialize(page_facts(raw_pages.join(loaded, list(PAGE), "left_anti")))
         full = search_outcomes(new.unionByName(loaded)).where("full").select("search_id")
-        return materialize(new.join(with_search(full, searches, "state", "year"), "search_id"))
+        return measured(new.join(with_search(full, searches, "state", "year"), "search_id"))
 
     def read(self, table: str, year: int | None = None, state: str | None = None) -> DataFrame:
         """A table, or only the folders of one year or state."""

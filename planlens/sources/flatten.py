@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from planlens.functions.columns import or_empty
 from planlens.operators.ordered import has_large_group, look_back, total
 from planlens.schemas import ANY, FLAG, NUMBER, PAGE, TEXT, record, records
-from planlens.sources.pages import decode_pages, once_per_page, plan_documents
+from planlens.sources.pages import decode_pages, once_per_page, plan_documents, with_bodies
 
 BENEFITS = records(
     type=TEXT,
@@ -111,12 +111,20 @@ def flatten_deductibles(raw_pages: DataFrame) -> DataFrame:
 def collect_plans(raw_pages: DataFrame) -> DataFrame:
     """Every plan as a JSON document, with ``arrival_no`` counting from 0 through its search."""
     decoded = decode_pages(raw_pages, record(id=TEXT)).where(F.col("n_plans") > 0)
-    pages = once_per_page(
-        decoded, "n_plans", F.col("plans.id").alias("plan_id"), plan_documents().alias("plan_json")
+    numbered = look_back(
+        once_per_page(decoded, "n_plans", "plans"),
+        ["search_id"],
+        ["page_no"],
+        split=has_large_group(raw_pages, "search_id"),
+        n_before=total("n_plans"),
     )
-    split = has_large_group(raw_pages, "search_id")
-    numbered = look_back(pages, ["search_id"], ["page_no"], split=split, n_before=total("n_plans"))
-    plans = F.posexplode(F.arrays_zip("plan_id", "plan_json")).alias("plan_pos", "plan")
-    return numbered.select(*PAGE, "n_before", plans).select(
-        *PAGE, "plan_pos", (F.col("n_before") + F.col("plan_pos")).alias("arrival_no"), "plan.*"
+    plans = with_bodies(numbered, raw_pages).select(
+        *PAGE, "n_before", "plans.id", F.posexplode(plan_documents()).alias("plan_pos", "plan_json")
+    )
+    return plans.select(
+        *PAGE,
+        "plan_pos",
+        (F.col("n_before") + F.col("plan_pos")).alias("arrival_no"),
+        F.get("id", "plan_pos").alias("plan_id"),
+        "plan_json",
     )

@@ -4,6 +4,8 @@ The old loader left the last page out of its benefit and deductible files and re
 ones. Its plan files are complete, with the benefits nested in one cell.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -13,6 +15,7 @@ from planlens.functions import csv_text
 from planlens.functions.columns import once
 from planlens.functions.python_literals import parse_list_literal
 from planlens.schemas import BENEFIT_COLUMNS, DEDUCTIBLE_COLUMNS, NUMBER, TEXT
+from planlens.session import run_together
 from planlens.sinks.files import write_parquet
 from planlens.sources.flatten import BENEFITS, benefit_rows
 from planlens.storage import cached
@@ -73,10 +76,12 @@ def import_old_csv_files(csv_files: DataFrame, out_dir: str) -> tuple[DataFrame,
             rows = _sound(records).select("search_id", *columns).distinct()
             return write_parquet(rows, f"{out_dir}/{table}")
 
-    return (
-        load(codes.BENEFITS_CSV, BENEFIT_COLUMNS, "benefits"),
-        load(codes.DEDUCTIBLES_CSV, DEDUCTIBLE_COLUMNS, "deductibles"),
+    benefits, deductibles = run_together(
+        csv_files.sparkSession,
+        partial(load, codes.BENEFITS_CSV, BENEFIT_COLUMNS, "benefits"),
+        partial(load, codes.DEDUCTIBLES_CSV, DEDUCTIBLE_COLUMNS, "deductibles"),
     )
+    return benefits, deductibles
 
 
 def recover_benefits_from_plans_csv(csv_files: DataFrame, out_dir: str) -> DataFrame:

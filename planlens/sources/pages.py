@@ -54,6 +54,13 @@ def once_per_page(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select(*PAGE, *columns).dropDuplicates(list(PAGE))
 
 
+def with_bodies(rows: DataFrame, raw_pages: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``http_status`` and ``body`` to narrow rows that name a page, in one shuffle of bodies."""
+    # Bodies compress so well that Spark might otherwise take them for small enough to broadcast.
+    answers = once_per_page(raw_pages, "http_status", "body").hint("merge")
+    return rows.join(answers, list(PAGE), how)
+
+
 def page_facts(raw_pages: DataFrame) -> DataFrame:
     """One narrow row per distinct answer: how it went, its offset, its size and its total."""
     return once_per_page(decode_pages(raw_pages), "page_offset", "error_kind", "n_plans", "total")

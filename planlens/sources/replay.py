@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from planlens.operators.ordered import count_below, has_large_group
 from planlens.schemas import PAGE
-from planlens.sources.pages import is_good, page_facts
+from planlens.sources.pages import is_good, page_facts, with_bodies
 from planlens.sources.paging import LANDED, Send
-from planlens.storage import materialize
+from planlens.storage import measured
 
 REQUEST = ["search_id", "page_offset", "attempt"]
 
@@ -33,7 +33,7 @@ class ReplayTransport:
         split = has_large_group(raw_pages, *same_request)
         numbered = count_below(page_facts(raw_pages), same_request, F.col("page_no"), "n", split=split)
         plans = F.array_repeat(F.lit(0), F.col("n_plans").cast("int")).alias("plans")
-        self.outlines = materialize(
+        self.outlines = measured(
             numbered.select(
                 *PAGE,
                 "page_offset",
@@ -65,14 +65,9 @@ class ReplayTransport:
                 yield first, _play(first, of_search)
 
     def finish(self, answers: DataFrame) -> DataFrame:
-        sent = answers.drop("http_status", "body")
-        recorded = (
-            self.raw_pages.select(*PAGE, "http_status", "body")
-            .dropDuplicates(list(PAGE))
-            .join(self.outlines, list(PAGE))
-            .drop("page_no")
-        )
-        return sent.join(recorded.hint("merge"), REQUEST, "left").select(*LANDED.names)
+        sent = answers.drop("http_status", "body").withColumnRenamed("page_no", "request_no")
+        answered = with_bodies(sent.join(self.outlines, REQUEST, "left"), self.raw_pages, "left")
+        return answered.withColumn("page_no", F.col("request_no")).select(*LANDED.names)
 
 
 def _play(start: dict, outlines: Iterator[dict]) -> Send:

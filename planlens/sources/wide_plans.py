@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from planlens.functions.columns import exact_column
 from planlens.functions.json_text import json_type

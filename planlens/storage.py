@@ -35,6 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size Spark then knows.
+
+    A later join broadcasts it if it is small and shuffles it if not. Left to its estimates, Spark
+    would shuffle the large side before it learned how small this one is.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_root(spark)}/planlens-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` among several writes. Lost blocks are recomputed from their lineage."""

@@ -29,7 +29,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Tables of a realistic shape, large enough to judge estimates and models."""
+    """Tables of a realistic shape, large enough to test estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
