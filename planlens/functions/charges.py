@@ -65,6 +65,15 @@ def lowest_charge(among: Column) -> Column:
     return cents(F.min(F.when(among, exact_charge())))
 
 
+def lowest_terms() -> dict[str, Column]:
+    """Aggregates: each type's lowest in-network copay and rate, named like ``mental_in_copay``."""
+    return {
+        f"{prefix}_{suffix}": F.min(F.when(covered_in_network(benefit_type), F.col(source)))
+        for benefit_type, prefix in codes.MENTAL_HEALTH_COLUMNS.items()
+        for source, suffix in (("copay", "copay"), ("coinsurance_rate", "rate"))
+    }
+
+
 def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
     """``value`` limited to a range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

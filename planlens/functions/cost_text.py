@@ -46,12 +46,16 @@ _CEILING = (
     r"\b(?:up to|no more than|not to exceed|at most|first|limit(?:ed to| of)?|max(?:imum)?(?: of)?"
     r"|hasta|primer[oa]s|l[ií]mite(?: de)?|m[aá]ximo(?: de)?)[.:]?\s+"
 )
-_PERIOD = r"\s*(?:/|a|per|each|every|por|al)\s*(?:plan |calendar |benefit )?(year|month|stay|año|mes)\b"
+_PERIOD = (
+    r"\s*(?:/|a|per|each|every|por|al)\s*(?:plan |calendar |benefit )?(year|month|stay|año|mes)\b"
+)
 PERIOD_NAMES = {"year": "year", "año": "year", "month": "month", "mes": "month", "stay": "stay"}
 
 VISITS = r"(?:visits?|sessions?|visitas?|sesi[oó]n(?:es)?)\b"
 DAYS = r"(?:days?|nights?|d[ií]as?)\b"
-APPROVAL = r"(?:pre-?|prior )?(?:approval|authori[sz]ation|certification)|(?:autoriza|aproba)ci[oó]n"
+APPROVAL = (
+    r"(?:pre-?|prior )?(?:approval|authori[sz]ation|certification)|(?:autoriza|aproba)ci[oó]n"
+)
 REFERRAL = r"referral|referido|(?:remisi|derivaci)[oó]n"
 
 
@@ -105,9 +109,8 @@ def limit_period(text: Column) -> Column:
 
 def review_lifts_limit(text: Column) -> Column:
     """Whether care goes on beyond the limit after a review: ``twelve sessions without review``."""
-    return F.lower(text).rlike(
-        rf"{_COUNT}\s+(?:{VISITS}|{DAYS})\s+(?:without|before|sin) (?:a )?(?:review|revisi|{APPROVAL})"
-    )
+    review = rf"(?:without|before|sin) (?:a )?(?:review|revisi[oó]n|{APPROVAL})"
+    return F.lower(text).rlike(rf"{_COUNT}\s+(?:{VISITS}|{DAYS})\s+{review}")
 
 
 def requires(text: Column, subject: str) -> Column:

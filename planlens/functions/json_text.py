@@ -32,7 +32,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
         for field in schema:
             if _holds_objects(field.dataType):
                 mended = mended.withField(field.name, _read_around_strays(text, field))
-        return F.when(first["misfit"].isNull() | only_leaves_misfit, value).when(well_formed, mended)
+        in_shape = first["misfit"].isNull() | only_leaves_misfit
+        return F.when(in_shape, value).when(well_formed, mended)
 
     return bind(_attempt(text, schema), settle)
 

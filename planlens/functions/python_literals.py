@@ -42,7 +42,7 @@ def parse_list_literal(text: Column, kind: ArrayType) -> Column:
 
 
 def _literal(text: str) -> object:
-    """Text with only plain single-quoted strings is JSON but for its spelling, and far faster so."""
+    """A literal with only plain single-quoted strings is read as JSON, which is far faster."""
     if "\\" not in text and '"' not in text:
         pieces = text.split("'")
         outside = "'".join(pieces[::2])

@@ -33,7 +33,9 @@ def filter_by_search(
 ) -> DataFrame:
     """Answer a search for one place and year from the stored plans."""
     plans, searches = read_tables(spark, data_dir, PLANS, SEARCHES)
-    return lookups.filter_by_search(plans.select(*LISTED_COLUMNS), searches, fips, state, zipcode, year)
+    return lookups.filter_by_search(
+        plans.select(*LISTED_COLUMNS), searches, fips, state, zipcode, year
+    )
 
 
 def page_by_premium(
@@ -50,7 +52,9 @@ def filter_mental_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_standard_designs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the plans that follow a standard design."""
-    return lookups.filter_standard_designs(read_table(spark, data_dir, PLANS).select(*LISTED_COLUMNS))
+    return lookups.filter_standard_designs(
+        read_table(spark, data_dir, PLANS).select(*LISTED_COLUMNS)
+    )
 
 
 def lookup_plan(spark: SparkSession, data_dir: str, plan_id: str = "99990ZZ0010001") -> DataFrame:
@@ -63,8 +67,10 @@ def mental_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.mental_health_summary(*read_tables(spark, data_dir, PLANS, BENEFITS))
 
 
-def mental_health_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the CSV report of mental-health coverage and cost per state and year, from the pages."""
+def mental_health_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn pages into the CSV report of mental-health coverage and cost per state and year."""
     searches, raw_pages = read_tables(spark, data_dir, SEARCHES, "raw_pages")
     report = materialize(coverage.mental_health_report(searches, raw_pages))
     write_csv(report, f"{output_folder(spark, out_dir)}/mental_health_report")
@@ -124,7 +130,9 @@ def premium_visit_cost_frontier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def standard_design_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare standard designs with the other plans of their metal level."""
-    return costs.standard_design_comparison(*read_tables(spark, data_dir, SEARCHES, PLANS, BENEFITS))
+    return costs.standard_design_comparison(
+        *read_tables(spark, data_dir, SEARCHES, PLANS, BENEFITS)
+    )
 
 
 def extract_benefit_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +157,9 @@ def plan_premium_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deductible_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the spread of deductibles by year, metal level, tier and kind."""
-    return premiums.deductible_percentiles(*read_tables(spark, data_dir, SEARCHES, PLANS, DEDUCTIBLES))
+    return premiums.deductible_percentiles(
+        *read_tables(spark, data_dir, SEARCHES, PLANS, DEDUCTIBLES)
+    )
 
 
 def premium_deductible_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +190,9 @@ def identical_benefit_designs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_benefit_design(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Find for each plan the other plan with the most similar benefits."""
-    return designs.nearest_benefit_design(*read_tables(spark, data_dir, SEARCHES, BENEFITS), threshold)
+    return designs.nearest_benefit_design(
+        *read_tables(spark, data_dir, SEARCHES, BENEFITS), threshold
+    )
 
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:

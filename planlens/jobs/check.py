@@ -84,9 +84,13 @@ def parse_cost_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_sharing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find benefits for which one plan shows different terms within a plan year."""
-    return stored.cost_sharing_conflicts(*read_tables(spark, data_dir, "searches", "stored_benefits"))
+    return stored.cost_sharing_conflicts(
+        *read_tables(spark, data_dir, "searches", "stored_benefits")
+    )
 
 
 def premium_outliers(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
     """Flag premiums far from those of comparable plans."""
-    return stored.premium_outliers(*read_tables(spark, data_dir, "searches", "stored_plans"), factor)
+    return stored.premium_outliers(
+        *read_tables(spark, data_dir, "searches", "stored_plans"), factor
+    )

@@ -28,7 +28,9 @@ def fetch_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return extraction.request_log(extraction.crawl(*_replay(spark, data_dir), landing_dir))
 
 
-def extract_plan_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_plan_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replay the whole extraction, write its tables and summarise each search."""
     return extraction.extract(*_replay(spark, data_dir), output_folder(spark, out_dir)).summary
 

@@ -10,7 +10,7 @@ from planlens.storage import output_folder
 def premium_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save the premium to expect of a plan, and predict the held-out plans."""
     tables = read_tables(spark, data_dir, "searches", *STORED_TABLES)
-    return premium.premium_model(*tables, f"{output_folder(spark, out_dir)}/premium_model")
+    return premium.premium_model(*tables, output_folder(spark, out_dir))
 
 
 def metal_level_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,13 @@ def load_plan_warehouse(
     return warehouse.contents()
 
 
-def upsert_current_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_current_plans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge stored and newly fetched plans into the latest name and premium per place and year."""
-    searches, plans, raw_pages = read_tables(spark, data_dir, "searches", "stored_plans", "raw_pages")
+    searches, plans, raw_pages = read_tables(
+        spark, data_dir, "searches", "stored_plans", "raw_pages"
+    )
     current = CurrentPlans(spark, f"{output_folder(spark, out_dir)}/current_plans")
     current.merge_stored(searches, plans)
     current.merge_pages(searches, raw_pages)
@@ -42,7 +46,9 @@ def replace_place_benefits(
     return current.slots()
 
 
-def import_old_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_old_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Import old benefit and deductible files as typed tables, and return the benefits."""
     files = read_table(spark, data_dir, "csv_files")
     benefits, _ = old_csv.import_old_csv_files(files, output_folder(spark, out_dir))

@@ -60,8 +60,10 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.transform(F.lit(centres), candidate))
 
 
-def _fill_empty_clusters(profiles: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
-    """K-means can end with fewer than ``k`` clusters in use; the worst-fitting profile opens one."""
+def _fill_empty_clusters(
+    profiles: DataFrame, centres: list[list[float]], k: int
+) -> list[list[float]]:
+    """While fewer than ``k`` clusters are in use, the worst-fitting profile opens a new one."""
     while True:
         centres = sorted(centres, key=sum)
         in_use = (

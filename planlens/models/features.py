@@ -14,7 +14,7 @@ EXAMPLES_PER_PARTITION = 250_000
 
 
 def is_held_out() -> Column:
-    """About a fifth of the plans, in all their years and places, is kept for judging a model."""
+    """About a fifth of the plans, in all their years and places, is kept for testing a model."""
     return F.col("plan_id").endswith("0") | F.col("plan_id").endswith("5")
 
 

@@ -11,6 +11,7 @@ from planlens.schemas import PLAN_YEAR
 from planlens.sources.tables import with_search
 from planlens.storage import materialize
 
+RESULT = (*PLAN_YEAR, "metal_level", "predicted_level")
 FEATURES = [*COST_FEATURES, "lowest_premium"]
 # No feature is negative, so a tree can split unknown values off like any others.
 UNKNOWN = -1.0
@@ -31,6 +32,8 @@ def metal_level_model(
         .join(cost_features(searches, benefits, deductibles), list(PLAN_YEAR), "left")
         .fillna(UNKNOWN, subset=FEATURES)
     )
+    if examples.isEmpty():
+        return examples.withColumn("predicted_level", F.col("metal_level")).select(*RESULT)
     trains = F.isnotnull("metal_level") & ~is_held_out()
     training = in_fixed_layout(examples.where(trains), *PLAN_YEAR)
     if training is None:
@@ -43,4 +46,4 @@ def metal_level_model(
         IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels.labels),
     ]
     model = Pipeline(stages=stages).fit(levels.transform(training))
-    return model.transform(examples.where(~trains)).select(*PLAN_YEAR, "metal_level", "predicted_level")
+    return model.transform(examples.where(~trains)).select(*RESULT)

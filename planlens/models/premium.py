@@ -24,7 +24,9 @@ def premium_examples(
     searches: DataFrame, plans: DataFrame, benefits: DataFrame, deductibles: DataFrame
 ) -> DataFrame:
     """One row per plan, county and year: its latest ``premium``, and features that don't use it."""
-    offers = county_premiums(searches, plans.withColumn("issuer_id", F.col("issuer.id")), *PLAN_TRAITS)
+    offers = county_premiums(
+        searches, plans.withColumn("issuer_id", F.col("issuer.id")), *PLAN_TRAITS
+    )
     features = cost_features(searches, benefits, deductibles)
     unknown = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in COST_FEATURES))
     return (
@@ -57,14 +59,22 @@ def train_premium_model(examples: DataFrame) -> PipelineModel:
 def predict_premiums(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each example's ``premium`` beside the ``predicted_premium``."""
     predicted = cents(F.exp(clip(F.col("prediction"), -MAX_LOG_PREMIUM, MAX_LOG_PREMIUM)))
-    return model.transform(examples).select(*EXAMPLE, "premium", predicted.alias("predicted_premium"))
+    return model.transform(examples).select(
+        *EXAMPLE, "premium", predicted.alias("predicted_premium")
+    )
 
 
 def premium_model(
-    searches: DataFrame, plans: DataFrame, benefits: DataFrame, deductibles: DataFrame, model_dir: str
+    searches: DataFrame, plans: DataFrame, benefits: DataFrame, deductibles: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Train on the plans that aren't held out, save the model, and predict those that are."""
+    """Train on the plans that aren't held out, and predict those that are.
+
+    The model is saved as ``out_dir/premium_model``. To score later plans, pass it from
+    ``PipelineModel.load`` to :func:`predict_premiums` with their :func:`premium_examples`.
+    """
     examples = materialize(premium_examples(searches, plans, benefits, deductibles))
+    if examples.isEmpty():
+        return examples.select(*EXAMPLE, "premium", F.col("premium").alias("predicted_premium"))
     model = train_premium_model(examples.where(~is_held_out()))
-    model.write().overwrite().save(model_dir)
+    model.write().overwrite().save(f"{out_dir}/premium_model")
     return predict_premiums(model, examples.where(is_held_out()))

@@ -34,7 +34,8 @@ def nearest_sets(
     if not 0.5 < threshold <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
     sets = materialize(_rarest_first(members, scope))
-    guesses = materialize(_best(_measure(_bucket_mates(sets, scope), sets, scope), scope, threshold))
+    mates = _bucket_mates(sets, scope)
+    guesses = materialize(_best(_measure(mates, sets, scope), scope, threshold))
 
     to_beat = F.coalesce(F.col("similarity") + tolerance + SLACK, F.lit(threshold - SLACK))
     seekers = sets.join(guesses, [*scope, "set_id"], "left").withColumn("to_beat", to_beat)

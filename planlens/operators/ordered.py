@@ -97,7 +97,9 @@ def _look_back_by_range(
     ranged = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
+        .withColumns(
+            {"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+        )
     )
     stretch = (*keys, "range_no")
     stretches = ranged.groupBy(*stretch).agg(

@@ -11,6 +11,7 @@ from planlens.functions.charges import (
     has_charge,
     is_mental_health,
     lowest_charge,
+    lowest_terms,
 )
 from planlens.operators.ordered import count_below, has_large_group, look_back, minimum
 from planlens.operators.quantiles import aggregate_with_quantiles
@@ -28,11 +29,7 @@ from planlens.storage import materialize, measured
 
 def mental_health_cost_matrix(searches: DataFrame, benefits: DataFrame) -> DataFrame:
     """Per plan and year, as last seen: the lowest in-network copay and rate of the four types."""
-    cells = (
-        F.min(F.when(covered_in_network(benefit_type), F.col(source))).alias(f"{prefix}_{suffix}")
-        for benefit_type, prefix in codes.MENTAL_HEALTH_COLUMNS.items()
-        for source, suffix in (("copay", "copay"), ("coinsurance_rate", "rate"))
-    )
+    cells = (lowest.alias(name) for name, lowest in lowest_terms().items())
     return latest_per_plan_year(per_listing(benefits, *cells), searches)
 
 
@@ -183,7 +180,7 @@ def premium_visit_cost_frontier(plans: DataFrame, benefits: DataFrame) -> DataFr
 def standard_design_comparison(
     searches: DataFrame, plans: DataFrame, benefits: DataFrame
 ) -> DataFrame:
-    """Premiums and therapy charges of each standard design, next to the other plans of its level."""
+    """Premiums and therapy charges of each standard design, beside the rest of its level."""
     group = ("year", "metal_level", "design")
     standard = F.col("design_type").isin(*codes.STANDARD_DESIGNS)
     charged = priced_listings(plans, "metal_level", "design_type").join(
@@ -202,7 +199,9 @@ def standard_design_comparison(
         F.max("charge").alias("max_charge"),
     ]
     groups = aggregate_with_quantiles(per_plan, group, "charge", {"median_charge": 0.5}, aggregates)
-    return groups.select(*group, "n_plans", "avg_premium", "min_charge", "median_charge", "max_charge")
+    return groups.select(
+        *group, "n_plans", "avg_premium", "min_charge", "median_charge", "max_charge"
+    )
 
 
 def extract_benefit_limits(benefits: DataFrame) -> DataFrame:

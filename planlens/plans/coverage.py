@@ -12,6 +12,7 @@ from planlens.functions.charges import (
     covered_type_bit,
     covers_all,
     is_mental_health,
+    lowest_terms,
 )
 from planlens.functions.json_text import string_value
 from planlens.operators.keyed import first_n
@@ -45,7 +46,7 @@ def _full_share() -> Column:
 
 def listing_coverage(benefits: DataFrame) -> DataFrame:
     """For each listing with benefit rows: whether it is ``full``."""
-    return per_listing(benefits, _type_bits()).select(*LISTING, covers_all("type_bits").alias("full"))
+    return per_listing(benefits, covers_all(F.bit_or(covered_type_bit())).alias("full"))
 
 
 def mental_health_summary(plans: DataFrame, benefits: DataFrame) -> DataFrame:
@@ -68,23 +69,19 @@ def mental_health_report(searches: DataFrame, raw_pages: DataFrame) -> DataFrame
     Each plan counts once, with its lowest in-network copay and rate. Only minima are taken from
     the pages, so copies are harmless and no body is ever shuffled.
     """
-    in_network = F.col("network_tier") == codes.IN_NETWORK
+    relevant = F.when(is_mental_health() & F.col("covered"), F.col("sharings"))
     rows = (
         plan_rows(decode_pages(raw_pages, REPORT_FIELDS))
         .select("search_id", string_value(F.col("id")).alias("plan_id"), "benefits")
         .select(*LISTING, F.inline_outer("benefits").alias("benefit_type", "covered", "sharings"))
-        .select("*", F.inline_outer(F.when(is_mental_health() & F.col("covered"), F.col("sharings"))))
+        .select("*", F.inline_outer(relevant).alias("network_tier", "copay", "coinsurance_rate"))
     )
-    lowest = {
-        f"{name}_{value}": F.when(in_network & (F.col("benefit_type") == benefit_type), F.col(value))
-        for benefit_type, name in codes.MENTAL_HEALTH_COLUMNS.items()
-        for value in ("copay_amount", "coinsurance_rate")
-    }
-    listed = per_listing(rows, _type_bits(), *(F.min(v).alias(name) for name, v in lowest.items()))
+    terms = lowest_terms()
+    listed = per_listing(rows, _type_bits(), *(low.alias(name) for name, low in terms.items()))
     plans = (
         with_search(listed, searches, "state", "year")
         .groupBy("state", *PLAN_YEAR)
-        .agg(F.bit_or("type_bits").alias("type_bits"), *(F.min(name).alias(name) for name in lowest))
+        .agg(F.bit_or("type_bits").alias("type_bits"), *(F.min(name).alias(name) for name in terms))
     )
 
     def line(benefit_type: str) -> Column:
@@ -95,8 +92,8 @@ def mental_health_report(searches: DataFrame, raw_pages: DataFrame) -> DataFrame
             F.count("*").alias("n_plans"),
             n_covering.alias("n_covering"),
             (n_covering / F.count("*")).alias("covered_share"),
-            F.avg(f"{name}_copay_amount").alias("avg_copay"),
-            F.avg(f"{name}_coinsurance_rate").alias("avg_coinsurance"),
+            F.avg(f"{name}_copay").alias("avg_copay"),
+            F.avg(f"{name}_rate").alias("avg_coinsurance"),
         )
 
     lines = F.array(*map(line, codes.MENTAL_HEALTH_TYPES)).alias("lines")
@@ -172,7 +169,8 @@ def coverage_rollup(searches: DataFrame, plans: DataFrame, benefits: DataFrame)
     whose value is null; see ``ROLLUP_LEVELS``.
     """
     dimensions = list(ROLLUP_LEVELS)
-    known = listings(plans, "metal_level", "plan_type").join(listing_coverage(benefits), list(LISTING))
+    listed = listings(plans, "metal_level", "plan_type")
+    known = listed.join(listing_coverage(benefits), list(LISTING))
     subsets = [
         [*PLAN_YEAR, *subset]
         for size in range(len(dimensions) + 1)

@@ -59,6 +59,5 @@ def nearest_benefit_design(
     members = terms.join(plans.where(leads_group), list(PLAN_YEAR), "left_semi").select(
         "year", F.col("plan_id").alias("set_id"), F.col(FINGERPRINT[0]).alias("token")
     )
-    nearest = nearest_sets(members, ["year"], threshold, tolerance)
-    others = nearest.withColumnRenamed("set_id", "plan_id").join(twins, list(PLAN_YEAR), "left_anti")
-    return twins.unionByName(others)
+    nearest = nearest_sets(members, ["year"], threshold, tolerance).toDF(*twins.columns)
+    return twins.unionByName(nearest.join(twins, list(PLAN_YEAR), "left_anti"))

@@ -19,7 +19,9 @@ def approx_distinct_offers(searches: DataFrame, benefits: DataFrame) -> DataFram
     which merges the states' sketches instead of reading the rows again.
     """
     places = searches.dropna(subset=PLACE).withColumn("place", F.xxhash64(*PLACE))
-    covered = benefits.where(F.col("covered") & F.isnotnull("plan_id") & F.isnotnull("benefit_type"))
+    covered = benefits.where(
+        F.col("covered") & F.isnotnull("plan_id") & F.isnotnull("benefit_type")
+    )
     per_state = (
         with_search(covered, places, "place", "state", "year")
         .groupBy("year", "benefit_type", "state")

@@ -24,6 +24,7 @@ def plan_entries_and_exits(searches: DataFrame, plans: DataFrame) -> DataFrame:
     pair = ("search_id", "previous_search_id")
     sides = pairs.select(*pair, F.explode(F.array(*pair)).alias("listed_by"))
     in_later = F.col("listed_by") == F.col("search_id")
+    change = F.when(F.col("in_later"), "entered").otherwise("left")
     return (
         plans.where(F.isnotnull("plan_id"))
         .select(F.col("search_id").alias("listed_by"), "plan_id")
@@ -31,12 +32,12 @@ def plan_entries_and_exits(searches: DataFrame, plans: DataFrame) -> DataFrame:
         .groupBy(*pair, "plan_id")
         .agg(F.bool_or(in_later).alias("in_later"), F.bool_or(~in_later).alias("in_earlier"))
         .where(F.col("in_later") != F.col("in_earlier"))
-        .select(*pair, "plan_id", F.when(F.col("in_later"), "entered").otherwise("left").alias("change"))
+        .select(*pair, "plan_id", change.alias("change"))
     )
 
 
 def market_regions(searches: DataFrame, plans: DataFrame) -> DataFrame:
-    """Counties grouped into markets: those linked, directly or not, by plans sold in one state only.
+    """Markets: the counties that are linked, directly or not, by plans sold in one state only.
 
     A region is named after its lowest county. Each plan links its counties to just the lowest of
     them, which connects the same counties as all their pairs would.
@@ -49,7 +50,9 @@ def market_regions(searches: DataFrame, plans: DataFrame) -> DataFrame:
         .where("local")
     )
     links = materialize(
-        join_null_safe(sales, local_plans, PLAN_YEAR, "left").groupBy("year", "fips", "home").count()
+        join_null_safe(sales, local_plans, PLAN_YEAR, "left")
+        .groupBy("year", "fips", "home")
+        .count()
     )
 
     roots = component_roots(links.withColumnsRenamed({"fips": "a", "home": "b"}), ["year"])
@@ -70,6 +73,6 @@ def market_regions(searches: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def covering_search_places(searches: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per state and year: a short list of places whose searches together return every known plan."""
+    """Per state and year: a few places whose searches together return every known plan."""
     offers = with_search(plans.where(F.isnotnull("plan_id")), searches.dropna(subset=PLACE), *SLOT)
     return greedy_cover(offers, ("state", "year"), ("fips", "zipcode"), "plan_id")

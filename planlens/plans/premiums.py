@@ -32,10 +32,12 @@ def premium_history(searches: DataFrame, plans: DataFrame) -> DataFrame:
 
     # A series has at most one reading per search of its slot.
     split = has_large_group(with_plan_year(searches), *SLOT)
-    readings = look_back(readings, series, ["requested_at"], split=split, before=previous("premium"))
-    readings = readings.withColumn("opens", (~F.col("premium").eqNullSafe(F.col("before"))).cast("int"))
+    in_time = ["requested_at"]
+    compared = look_back(readings, series, in_time, split=split, before=previous("premium"))
+    changed = ~F.col("premium").eqNullSafe(F.col("before"))
+    marked = compared.withColumn("opens", changed.cast("int"))
     versions = (
-        look_back(readings, series, ["requested_at"], split=split, n_opened=total("opens"))
+        look_back(marked, series, in_time, split=split, n_opened=total("opens"))
         .withColumn("version", (F.col("n_opened") + F.col("opens")).cast("int"))
         .groupBy(*series, "version", "premium")
         .agg(F.min("requested_at").alias("valid_from"), F.count("*").alias("n_seen"))
@@ -83,7 +85,9 @@ def plan_premium_spread(searches: DataFrame, plans: DataFrame) -> DataFrame:
         F.min(F.struct("premium", "fips"))["fips"].alias("cheapest_fips"),
         F.min(F.struct(-F.col("premium"), "fips"))["fips"].alias("dearest_fips"),
     ]
-    spread = aggregate_with_quantiles(offers, PLAN_YEAR, "premium", {"median_premium": 0.5}, aggregates)
+    spread = aggregate_with_quantiles(
+        offers, PLAN_YEAR, "premium", {"median_premium": 0.5}, aggregates
+    )
     return spread.select(
         *PLAN_YEAR,
         "n_counties",

@@ -75,7 +75,9 @@ def _benefit_parts(benefits: DataFrame) -> DataFrame:
     def share_paid(tier: str) -> Column:
         """A type without covered rows in the tier pays nothing; one without a charge is unknown."""
         offered = [(F.col("bit") == bit) & F.col("network_tier").eqNullSafe(tier) for bit in bits]
-        shares = [F.when(F.bool_or(o), F.max(F.when(o, F.col("paid")))).otherwise(0) for o in offered]
+        shares = [
+            F.when(F.bool_or(o), F.max(F.when(o, F.col("paid")))).otherwise(0) for o in offered
+        ]
         n_known = sum(share.isNotNull().cast("int") for share in shares)
         return F.try_divide(sum(map(F.zeroifnull, shares)), n_known)
 

@@ -110,11 +110,13 @@ def refetch_worklist(searches: DataFrame, raw_pages: DataFrame) -> DataFrame:
 def worklist_as_searches(worklist: DataFrame, searches: DataFrame) -> DataFrame:
     """The worklist with a new ``search_id`` and ``requested_at``, ready to be extracted.
 
-    The ids lie above all those in ``searches``, so that new pages never pass for copies of old ones.
+    The ids lie above all in ``searches``, so that new pages never pass for copies of old ones.
     """
     highest = searches.agg(F.max("search_id")).first()[0] or 0
     worklist = materialize(worklist)
-    numbered = count_below(worklist, [], F.col("last_search_id"), "n", split=has_large_group(worklist))
+    numbered = count_below(
+        worklist, [], F.col("last_search_id"), "n", split=has_large_group(worklist)
+    )
     return numbered.select(
         (F.col("n") + highest + 1).alias("search_id"),
         F.current_timestamp().alias("requested_at"),

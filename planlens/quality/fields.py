@@ -28,7 +28,8 @@ DEDUCTIBLE_KEYS = {"network_tier": None, "type": None, "amount": "number", "fami
 REQUIRED_FIELDS = record(
     **dict.fromkeys(ID_KEY | PLAN_KEYS, ANY),
     benefits=records(
-        **dict.fromkeys(BENEFIT_KEYS, ANY), cost_sharings=records(**dict.fromkeys(SHARING_KEYS, ANY))
+        **dict.fromkeys(BENEFIT_KEYS, ANY),
+        cost_sharings=records(**dict.fromkeys(SHARING_KEYS, ANY)),
     ),
     deductibles=records(**dict.fromkeys(DEDUCTIBLE_KEYS, ANY)),
 )
@@ -100,7 +101,7 @@ def _faults(
 
 
 def response_schema_drift(raw_pages: DataFrame) -> DataFrame:
-    """Every key and JSON type seen at each level of the plan documents, how often and since when."""
+    """Every key and JSON type at each level of the plan documents: how often, and since when."""
     plans = decode_pages(raw_pages.dropDuplicates(list(PAGE))).select(
         "fetched_at", F.lit("plan").alias("level"), F.explode(plan_cells(ANY)).alias("members")
     )

@@ -72,7 +72,9 @@ def cost_sharing_conflicts(searches: DataFrame, benefits: DataFrame) -> DataFram
         .groupBy(*conflict, "search_id")
         .agg(F.greatest(*map(_varies, terms)).alias("contradicts_itself"))
         .groupBy(*conflict)
-        .agg(F.count("*").alias("n_searches"), F.bool_or("contradicts_itself").alias("within_search"))
+        .agg(
+            F.count("*").alias("n_searches"), F.bool_or("contradicts_itself").alias("within_search")
+        )
         .select(*benefit, "n_variants", "n_searches", "within_search", "second_seen")
     )
 

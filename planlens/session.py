@@ -34,7 +34,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session; ``settings`` take precedence over the defaults above."""
     builder = SparkSession.builder.appName("planlens").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

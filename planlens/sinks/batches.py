@@ -77,4 +77,6 @@ class BatchTable:
 def write_together(tables: dict[str, BatchTable], rows: dict[str, DataFrame], batch: int) -> None:
     """Write the same batch of several tables."""
     spark = next(iter(tables.values())).spark
-    run_together(spark, *(partial(table.write, rows[name], batch) for name, table in tables.items()))
+    run_together(
+        spark, *(partial(table.write, rows[name], batch) for name, table in tables.items())
+    )

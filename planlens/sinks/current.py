@@ -57,7 +57,7 @@ class CurrentPlans:
         self._merge(searches, plans.withColumns({"origin": F.lit(STORED), "page_no": F.lit(0)}))
 
     def merge_pages(self, searches: DataFrame, raw_pages: DataFrame) -> None:
-        """Update and insert from landed answers. Copies of a page tie, so they needn't be removed."""
+        """Update and insert from landed answers. Copies of a page merely tie with each other."""
         plans = plan_rows(decode_pages(raw_pages, record(id=TEXT, name=TEXT, premium=NUMBER)))
         named = plans.withColumnsRenamed({"id": "plan_id", "name": "plan_name"})
         self._merge(searches, named.withColumn("origin", F.lit(PAGES)))
@@ -76,7 +76,11 @@ class CurrentPlans:
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Per key, the latest search's first mention of the plan."""
         standing = F.struct(
-            "last_seen", "search_id", F.col("origin") == PAGES, -F.col("page_no"), -F.col("plan_pos")
+            "last_seen",
+            "search_id",
+            F.col("origin") == PAGES,
+            -F.col("page_no"),
+            -F.col("plan_pos"),
         )
         values = [name for name in self.SCHEMA.names if name not in (*self.KEY, "first_seen")]
         return (
@@ -128,9 +132,9 @@ class CurrentBenefits:
         full = materialize(search_outcomes(facts, F.sum("n_rows").alias("n_rows")).where("full"))
 
         if stored_benefits is not None:
-            offered = stored_benefits.select("search_id").distinct().join(full, "search_id", "left_anti")
-            holders = self._slot_holders(searches, offered, STORED)
-            self._rewrite(holders, stored_benefits)
+            stored = stored_benefits.select("search_id").distinct()
+            offered = stored.join(full, "search_id", "left_anti")
+            self._rewrite(self._slot_holders(searches, offered, STORED), stored_benefits)
 
         holders = self._slot_holders(searches, full.where(F.col("n_rows") > 0), PAGES)
         winning_pages = raw_pages.join(holders.where("is_new"), "search_id", "left_semi")

@@ -1,10 +1,11 @@
 """Plain CSV and Parquet outputs. Each is a folder of part files and replaces the one before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from planlens.functions.columns import exact_column
+from planlens.storage import find_paths, is_file
 
 # By default Spark escapes quotes with a backslash and trims values. Most readers expect neither.
 CSV_DIALECT = {
@@ -15,6 +16,15 @@ CSV_DIALECT = {
 }
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but nothing else."""
+    spark = rows.sparkSession
+    names = (entry.rpartition("/")[2] for entry in find_paths(spark, f"{path}/*"))
+    if is_file(spark, path) or not all(name.startswith(("part-", "_", ".")) for name in names):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    return rows.write.mode("overwrite")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header, even without rows; quotes are doubled and nested cells are JSON."""
     nested = (ArrayType, MapType, StructType, VariantType)
@@ -23,10 +33,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
         for field in rows.schema
         if isinstance(field.dataType, nested)
     }
-    rows.withColumns(as_json).write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    _replacing(rows.withColumns(as_json), path).options(**CSV_DIALECT).csv(path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as written, so that nothing is computed again."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,10 +10,17 @@ from planlens.functions.json_text import string_value
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
 from planlens.sources.flatten import plan_rows
-from planlens.sources.pages import decode_pages, page_facts, plan_documents, search_outcomes
+from planlens.sources.pages import (
+    decode_pages,
+    once_per_page,
+    page_facts,
+    plan_documents,
+    search_outcomes,
+    with_bodies,
+)
 from planlens.sources.tables import with_search
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
-from planlens.storage import materialize, measured
+from planlens.storage import materialize
 
 REJECTED_PLANS = record(search_id=LONG, page_no=INT, plan_pos=INT, reason=TEXT, plan_json=TEXT)
 LEDGER = record(
@@ -70,7 +77,7 @@ class Warehouse:
         if due.isEmpty():
             return
         located = due.where(F.col("n_plans") > 0).select(*PAGE, "state", "year")
-        pages = raw_pages.join(located, list(PAGE)).dropDuplicates(list(PAGE))
+        pages = with_bodies(located, raw_pages)
         plans = materialize(
             _checked_plans(pages.withColumn("state_folder", _state_folder(F.col("state"))))
             # Few files per partition, while a large state is still split over many tasks.
@@ -84,9 +91,12 @@ class Warehouse:
 
     def _due_pages(self, searches: DataFrame, raw_pages: DataFrame) -> DataFrame:
         loaded = self.ledger.read().drop("batch")
-        new = materialize(page_facts(raw_pages.join(loaded, list(PAGE), "left_anti")))
+        if self.ledger.finished():
+            unseen = once_per_page(raw_pages, "page_offset").join(loaded, list(PAGE), "left_anti")
+            raw_pages = with_bodies(unseen, raw_pages)
+        new = materialize(page_facts(raw_pages))
         full = search_outcomes(new.unionByName(loaded)).where("full").select("search_id")
-        return measured(new.join(with_search(full, searches, "state", "year"), "search_id"))
+        return materialize(new.join(with_search(full, searches, "state", "year"), "search_id"))
 
     def read(self, table: str, year: int | None = None, state: str | None = None) -> DataFrame:
         """A table, or only the folders of one year or state."""

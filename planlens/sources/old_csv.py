@@ -37,14 +37,18 @@ def read_records(csv_files: DataFrame, name: str, columns: dict[str, DataType])
     records = (
         files.withColumns({"place": F.struct(*places), "n_fields": F.size("header")})
         .select(
-            "*", F.posexplode(csv_text.split_records(F.col("csv_text"))).alias("record_no", "record")
+            "*",
+            F.posexplode(csv_text.split_records(F.col("csv_text"))).alias("record_no", "record"),
         )
         .where(F.col("record_no") > 0)
         .withColumn("fields", once(csv_text.split_fields(F.col("record"))))
         .withColumn("problem", F.when(F.size("fields") != F.col("n_fields"), "wrong_field_count"))
     )
     cells = records.withColumns(
-        {column: csv_text.unquote(F.get("fields", F.col("place")[column] - 1)) for column in columns}
+        {
+            column: csv_text.unquote(F.get("fields", F.col("place")[column] - 1))
+            for column in columns
+        }
     )
     return cells.select(
         *QUARANTINE_COLUMNS,

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from planlens.functions.columns import once, or_empty
 from planlens.functions.json_text import STRICT, json_type, parse_object
 from planlens.schemas import ANY, LONG, PAGE, TEXT, record
+from planlens.storage import measured
 
 NO_FIELDS = record()
 
@@ -54,11 +55,15 @@ def once_per_page(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select(*PAGE, *columns).dropDuplicates(list(PAGE))
 
 
-def with_bodies(rows: DataFrame, raw_pages: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``http_status`` and ``body`` to narrow rows that name a page, in one shuffle of bodies."""
+def with_bodies(rows: DataFrame, raw_pages: DataFrame) -> DataFrame:
+    """Add ``http_status`` and ``body`` to narrow rows that name a page; null if there is none.
+
+    Bodies are shuffled once. If the rows are few, only the bodies that they name are.
+    """
+    rows = measured(rows)
+    named = once_per_page(raw_pages, "http_status", "body").join(rows, list(PAGE), "left_semi")
     # Bodies compress so well that Spark might otherwise take them for small enough to broadcast.
-    answers = once_per_page(raw_pages, "http_status", "body").hint("merge")
-    return rows.join(answers, list(PAGE), how)
+    return rows.join(named.hint("merge"), list(PAGE), "left")
 
 
 def page_facts(raw_pages: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def search_outcomes(facts: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def split_error_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct answers in two parts: good pages as they landed, and failures with their kind."""
+    """The distinct good pages as they landed, and the distinct failures with their kind."""
     pages = decode_pages(raw_pages)
     good = pages.where(is_good()).select(*raw_pages.columns).dropDuplicates(list(PAGE))
     return good, error_rows(pages).dropDuplicates(list(PAGE))

@@ -31,7 +31,8 @@ class ReplayTransport:
         self.raw_pages = raw_pages
         same_request = ["search_id", "page_offset"]
         split = has_large_group(raw_pages, *same_request)
-        numbered = count_below(page_facts(raw_pages), same_request, F.col("page_no"), "n", split=split)
+        facts = page_facts(raw_pages)
+        numbered = count_below(facts, same_request, F.col("page_no"), "n", split=split)
         plans = F.array_repeat(F.lit(0), F.col("n_plans").cast("int")).alias("plans")
         self.outlines = measured(
             numbered.select(
@@ -51,7 +52,7 @@ class ReplayTransport:
         return searches.join(self.outlines.select("search_id").distinct(), "search_id", "left_semi")
 
     def distribute(self, requests: DataFrame) -> DataFrame:
-        """Sort each search's outlines in behind its request, in the order that paging needs them."""
+        """Sort each search's outlines in behind its request, in the order of paging."""
         return (
             requests.unionByName(self.outlines, allowMissingColumns=True)
             .repartition("search_id")
@@ -66,7 +67,7 @@ class ReplayTransport:
 
     def finish(self, answers: DataFrame) -> DataFrame:
         sent = answers.drop("http_status", "body").withColumnRenamed("page_no", "request_no")
-        answered = with_bodies(sent.join(self.outlines, REQUEST, "left"), self.raw_pages, "left")
+        answered = with_bodies(sent.join(self.outlines, REQUEST, "left"), self.raw_pages)
         return answered.withColumn("page_no", F.col("request_no")).select(*LANDED.names)
 
 

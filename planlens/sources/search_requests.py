@@ -24,7 +24,9 @@ def build_search_requests(searches: DataFrame, limit: int = codes.PAGE_SIZE) ->
     """
     body = _json_object(
         household=_json_object(people=F.array(_json_object(**APPLICANT)), has_married_couple=False),
-        place=_json_object(countyfips=F.col("fips"), state=F.col("state"), zipcode=F.col("zipcode")),
+        place=_json_object(
+            countyfips=F.col("fips"), state=F.col("state"), zipcode=F.col("zipcode")
+        ),
         **LISTING_OPTIONS,
         year=F.col("year"),
         limit=limit,

@@ -40,7 +40,7 @@ TYPED_TABLES = {
 
 
 def whole_plans() -> Column:
-    """For a page decoded with ``PLAN_FIELDS``: its plans, with the rest of each in ``other_keys``."""
+    """For a page decoded with ``PLAN_FIELDS``: its plans, each with its ``other_keys``."""
 
     def complete(plan: Column, cells: Column) -> Column:
         others = F.map_filter(cells, lambda key, _: ~key.isin(*PLAN_FIELDS.names))

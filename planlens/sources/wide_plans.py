@@ -29,14 +29,16 @@ OVERVIEW_COLUMNS = {
 
 
 def _keys_of_plans(plans: DataFrame) -> DataFrame:
-    """One row per key in the ``cells`` of every plan, with its ``value`` and a sortable ``place``."""
+    """One row per key in each plan's ``cells``, with its ``value`` and a sortable ``place``."""
     keys = plans.select(*POSITION, F.posexplode("cells").alias("key_pos", "column_name", "value"))
     return keys.select("column_name", "value", F.struct(*POSITION, "key_pos").alias("place"))
 
 
 def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     """Every top-level plan key, numbered by first appearance, and how well it is filled."""
-    types = F.transform(plan_cells(ANY), lambda cells: F.transform_values(cells, lambda _, v: json_type(v)))
+    types = F.transform(
+        plan_cells(ANY), lambda cells: F.transform_values(cells, lambda _, v: json_type(v))
+    )
     pages = once_per_page(decode_pages(raw_pages), types.alias("types"))
     columns = materialize(
         _keys_of_plans(pages.select(*PAGE, F.posexplode("types").alias("plan_pos", "cells")))
@@ -94,7 +96,9 @@ def _refuse_clashes(columns: Sequence[str]) -> None:
     taken = {name: name for name in POSITION}
     for name in columns:
         if name.lower() in taken:
-            raise ValueError(f"The plan key {name!r} clashes with the column {taken[name.lower()]!r}")
+            raise ValueError(
+                f"The plan key {name!r} clashes with the column {taken[name.lower()]!r}"
+            )
         taken[name.lower()] = name
 
 

@@ -103,7 +103,7 @@ class LiveTable:
         return self._current(self._history())
 
     def read_like(self, wanted: DataFrame, until: int) -> DataFrame:
-        """As of batch ``until``, the rows that match ``wanted`` in its columns, which start the key.
+        """As of batch ``until``, the rows whose first key columns match a row of ``wanted``.
 
         The range of the first column reaches the scan, which thus skips most of a long history.
         """

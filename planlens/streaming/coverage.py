@@ -80,10 +80,14 @@ class CoverageLossAlerts(PageJob):
         super().__init__(spark, out_dir)
         schema = record(search_id=LONG, plan_id=TEXT, benefit_type=TEXT, first_seen=INSTANT)
         earliest = -F.unix_micros("first_seen")
-        self.alerts = LiveTable(spark, f"{out_dir}/alerts", schema, ["search_id", *BENEFIT], earliest)
+        self.alerts = LiveTable(
+            spark, f"{out_dir}/alerts", schema, ["search_id", *BENEFIT], earliest
+        )
         # Written once; every micro-batch would otherwise scan all stored benefits.
         covering = stored_benefits.where(is_mental_health() & F.col("covered"))
-        self.known = write_parquet(covering.select(*BENEFIT).distinct(), f"{out_dir}/known_coverage")
+        self.known = write_parquet(
+            covering.select(*BENEFIT).distinct(), f"{out_dir}/known_coverage"
+        )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         plans = plan_rows(decode_pages(rows, record(id=TEXT, benefits=COVERAGE)), "fetched_at")

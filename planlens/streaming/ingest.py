@@ -58,5 +58,7 @@ class PageIngest(PageJob):
     def result(self) -> DataFrame:
         """How many rows each page has added to each table."""
         rows = (self.read(name).select(*PAGE, F.lit(name).alias("table")) for name in self.tables)
-        counts = (F.count_if(F.col("table") == table).alias(n) for table, n in COUNT_COLUMNS.items())
+        counts = (
+            F.count_if(F.col("table") == table).alias(n) for table, n in COUNT_COLUMNS.items()
+        )
         return reduce(DataFrame.unionByName, rows).groupBy(*PAGE).agg(*counts)

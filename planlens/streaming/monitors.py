@@ -24,13 +24,14 @@ class ErrorRates(PageJob):
         self.hours = LiveTable(spark, f"{out_dir}/error_rates", schema, ["hour_start"])
 
     def transform(self, pages: DataFrame) -> DataFrame:
+        failure = F.col("error_kind")
         return (
             once_per_page(decode_pages(pages), "fetched_at", "error_kind")
             .groupBy(F.window("fetched_at", "1 hour"))
             .agg(
                 F.count("*").alias("n_answers"),
-                *(F.count_if(F.col("error_kind") == kind).alias(f"n_{kind}") for kind in ERROR_KINDS),
-                (F.count("error_kind") / F.count("*")).alias("error_share"),
+                *(F.count_if(failure == kind).alias(f"n_{kind}") for kind in ERROR_KINDS),
+                (F.count(failure) / F.count("*")).alias("error_share"),
             )
             .withColumn("hour_start", F.col("window.start"))
         )
@@ -100,7 +101,9 @@ def _statuses(blocks: DataFrame) -> DataFrame:
     def of_search(name: str) -> Column:
         return F.max(F.when(F.col("block") == 0, F.col(name))).alias(name)
 
-    gaps = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1)), lambda i: F.bit_get("held", i) == 0)
+    gaps = F.filter(
+        F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1)), lambda i: F.bit_get("held", i) == 0
+    )
     searches = blocks.groupBy("search_id").agg(
         F.min(F.col("block") * BLOCK_SIZE + F.get(gaps, 0)).alias("next_offset"),
         *map(of_search, ("total", "halted", "last_fetched_at")),

@@ -53,7 +53,9 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
-    columns = [[(f.name, _plain_type(f.type)) for f in table.schema] for table in (actual, expected)]
+    columns = [
+        [(f.name, _plain_type(f.type)) for f in table.schema] for table in (actual, expected)
+    ]
     assert columns[0] == columns[1], f"columns {columns[0]}, expected {columns[1]}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"got {got}, expected {wanted}"

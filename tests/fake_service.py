@@ -43,7 +43,7 @@ def fake_service(answer: Callable[..., requests.Response], **options) -> PlanSea
 
 
 def list_plans(request: requests.PreparedRequest, timeout: float) -> requests.Response:
-    """Lists as many plans as the ZIP code says; an unknown state gets an error that echoes the URL."""
+    """Lists as many plans as the ZIP code says. The error for state XX echoes the URL."""
     asked = json.loads(request.body)
     if asked["place"]["state"] == "XX":
         return response(404, f"No such place: {request.url}")

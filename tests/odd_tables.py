@@ -172,7 +172,9 @@ def _answers(random: Random, search_id: int) -> list[dict]:
             status, plans = random.choice([200] * 6 + [302, 400, 503, None]), []
             text = random.choice(BROKEN_BODIES)
         fetched_at = at(random.choice([0, 59, 60, 61, 200]))
-        rows.append(page(search_id, page_no, text, offset, http_status=status, fetched_at=fetched_at))
+        rows.append(
+            page(search_id, page_no, text, offset, http_status=status, fetched_at=fetched_at)
+        )
         offset += random.choice([len(plans)] * 8 + [0, 1])
     return rows
 

@@ -59,7 +59,9 @@ def test_unknown_places_and_plans_give_no_rows(spark, odd_dir):
 def test_limits_are_read_from_cost_text(spark):
     texts = [text for text, *_ in LIMITS] + NO_LIMITS
     rows = [benefit_row(f"{i:02}", display_string=text) for i, text in enumerate(texts)]
-    rows.append(benefit_row("inpatient", codes.MENTAL_INPATIENT, display_string="limit: 8 per stay"))
+    rows.append(
+        benefit_row("inpatient", codes.MENTAL_INPATIENT, display_string="limit: 8 per stay")
+    )
     rows.append(benefit_row("medical", codes.PRIMARY_CARE, display_string="up to 3 visits"))
     found = rows_of(costs.extract_benefit_limits(table(spark, "stored_benefits", rows + rows)))
     in_days = ("limit: 8 per stay", None, 8, "stay", False, False, False)
@@ -86,7 +88,9 @@ def test_each_shortcoming_lowers_a_plans_score(spark):
     names = sorted({row["plan_id"] for row in benefits} | {"no benefit rows"})
     listed = [{"search_id": 1, "plan_pos": i, "plan_id": name} for i, name in enumerate(names)]
     plans = [row | {"premium": 600.0 if "premium" in row["plan_id"] else 300.0} for row in listed]
-    kind = {"network_tier": codes.IN_NETWORK, "deductible_type": "Medical", "family_cost": "Individual"}
+    kind = {
+        "network_tier": codes.IN_NETWORK, "deductible_type": "Medical", "family_cost": "Individual"
+    }
     deductibles = [
         row | kind | {"deductible_amount": 8000.0 if "deductible" in row["plan_id"] else 500.0}
         for row in listed
@@ -138,7 +142,9 @@ def test_nearest_designs_are_the_best_of_all_pairs(spark, data_dir):
         for plan_id, similarity in best_similarities(of_year, 0.7).items()
     ]
     found = rows_of(analyse.nearest_benefit_design(spark, data_dir))
-    assert [(year, plan_id, similarity) for year, plan_id, _, similarity in found] == sorted(expected)
+    assert [
+        (year, plan_id, similarity) for year, plan_id, _, similarity in found
+    ] == sorted(expected)
     for year, plan_id, neighbour_id, similarity in found:
         assert plan_id != neighbour_id
         assert similarity == jaccard(designs[year][plan_id], designs[year][neighbour_id])
@@ -153,7 +159,9 @@ def test_distinct_offers_are_estimated_closely(spark, data_dir):
            WHERE covered AND benefit_type || fips || state || zipcode IS NOT NULL
            GROUP BY year, benefit_type, ROLLUP (state)""",
     )
-    estimates = {row[:3]: row[3:] for row in rows_of(analyse.approx_distinct_offers(spark, data_dir))}
+    estimates = {
+        row[:3]: row[3:] for row in rows_of(analyse.approx_distinct_offers(spark, data_dir))
+    }
     assert estimates.keys() == {row[:3] for row in exact}
     for row in exact:
         assert estimates[row[:3]] == pytest.approx(row[3:], rel=0.05, abs=2)

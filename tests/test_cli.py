@@ -14,7 +14,9 @@ def shared_session(spark, monkeypatch):
 
 
 def test_options_reach_the_job_and_the_result_is_written(odd_dir, out_dir):
-    cli.main(["page_by_premium", "--data-dir", odd_dir, "--limit=1", "--offset=2", "--csv", out_dir])
+    cli.main(
+        ["page_by_premium", "--data-dir", odd_dir, "--limit=1", "--offset=2", "--csv", out_dir]
+    )
     header, records = read_csv(out_dir)
     assert {record[header.index("premium_rank")] for record in records} == {"3"}
 

@@ -11,7 +11,9 @@ from planlens.sources import wide_plans
 from planlens.sources.wide_plans import drop_columns, plans_table
 from tests.builders import body, page, plan, read_csv, read_rows, rows_of, table, write_tables
 
-AWKWARD = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "\r", "back\\slash\\", '\\"', " pad ", "#", "安"]
+AWKWARD = [
+    "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "\r", "back\\slash\\", '\\"', " pad ", "#", "安"
+]
 
 
 def pages_of(spark, *pages_of_plans):
@@ -30,6 +32,15 @@ def test_awkward_text_survives_csv(spark, out_dir):
     assert read_csv(out_dir) == (["text", "n"], sorted([text, "1"] for text in AWKWARD))
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_nested_cells_are_written_as_json(spark, out_dir):
     rows = spark.sql("SELECT array(1, 2) AS `a.b`, named_struct('id', 'x') AS issuer, 3 AS `c.d`")
     write_csv(rows, out_dir)

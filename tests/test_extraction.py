@@ -86,7 +86,9 @@ def test_many_places_are_extracted_with_one_request_per_page(spark, tmp_path, ou
         (1, 3, 3, 3, True),
         (3, 60, 60, 60, True),
     ]
-    outputs = {"benefit_info": done.benefits, "deductibles_df": done.deductibles, "plans_df": done.plans}
+    outputs = {
+        "benefit_info": done.benefits, "deductibles_df": done.deductibles, "plans_df": done.plans
+    }
     for name, returned in outputs.items():
         header, records = read_csv(f"{out_dir}/{name}")
         assert (header, len(records), returned.count()) == (returned.columns, 63, 63)
@@ -117,7 +119,11 @@ def test_one_place_is_fetched_afresh_and_replaces_the_outputs(spark, out_dir):
 
 def test_the_summary_counts_the_rows_that_were_written(spark, odd_dir, out_dir):
     summary = collect.extract_plan_tables(spark, odd_dir, out_dir)
-    counts = {"plans_df": "n_plans", "benefit_info": "n_benefit_rows", "deductibles_df": "n_deductible_rows"}
+    counts = {
+        "plans_df": "n_plans",
+        "benefit_info": "n_benefit_rows",
+        "deductibles_df": "n_deductible_rows",
+    }
     for name, column in counts.items():
         written = [int(record[0]) for record in read_csv(f"{out_dir}/{name}")[1]]
         counted = [key for key, n in rows_of(summary, "search_id", column) for _ in range(n)]

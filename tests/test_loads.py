@@ -46,7 +46,9 @@ def test_the_warehouse_takes_a_search_once_it_is_whole(spark, out_dir, stop_whil
     warehouse = Warehouse(spark, out_dir)
 
     warehouse.load(searches, table(spark, "raw_pages", early))
-    assert rows_of(warehouse.read("plans"), "plan_id", "other_keys") == [("A", [("telehealth", "true")])]
+    assert rows_of(warehouse.read("plans"), "plan_id", "other_keys") == [
+        ("A", [("telehealth", "true")])
+    ]
     rejected = rows_of(warehouse.read("rejected_plans"), "reason", "plan_json")
     assert [(reason, text[:9]) for reason, text in rejected] == [
         ("id_not_a_string", '{"id":7,"'),

@@ -11,7 +11,7 @@ from planlens.jobs import learn
 from planlens.models import clusters, metal_level, premium
 from planlens.models.features import is_held_out
 from planlens.sources.tables import STORED_TABLES, read_tables
-from tests.builders import rows_of, search, settings, table
+from tests.builders import rows_of, search, settings, table, write_tables
 from tests.comparing import sql_rows
 
 OTHER_PARTITIONING = {
@@ -20,7 +20,8 @@ OTHER_PARTITIONING = {
 }
 COUNTY_PREMIUMS = """
     SELECT year, fips, plan_id, arg_max(premium, (requested_at, search_id))
-    FROM listings JOIN slots USING (search_id) WHERE premium > 0 AND fips IS NOT NULL GROUP BY ALL"""
+    FROM listings JOIN slots USING (search_id)
+    WHERE premium > 0 AND fips IS NOT NULL GROUP BY ALL"""
 
 
 def held_out(plan_id: str) -> bool:
@@ -34,9 +35,13 @@ def test_every_held_out_offer_gets_a_finite_premium(spark, odd_dir):
     assert all(math.isfinite(row[4]) for row in found)
 
 
-def test_the_premium_model_is_accurate_saved_and_blind_to_held_out_premiums(spark, sample_dir, out_dir):
+def test_the_premium_model_is_accurate_saved_and_blind_to_held_out_premiums(
+    spark, sample_dir, out_dir
+):
     found = rows_of(learn.premium_model(spark, sample_dir, out_dir))
-    typical = median(row[3] for row in sql_rows(sample_dir, COUNTY_PREMIUMS) if not held_out(row[2]))
+    typical = median(
+        row[3] for row in sql_rows(sample_dir, COUNTY_PREMIUMS) if not held_out(row[2])
+    )
     error = median(abs(actual - predicted) for *_, actual, predicted in found)
     assert len(found) >= 200
     assert error <= 0.6 * median(abs(actual - typical) for *_, actual, _ in found)
@@ -93,8 +98,9 @@ def test_clusters_are_tight_ordered_and_repeatable(spark, sample_dir):
 
 
 def test_profiles_are_the_lowest_shares_of_the_year(spark, data_dir):
+    share = "coalesce(copay, 0) / price + coalesce(coinsurance_rate, 0)"
     shares = ", ".join(
-        f"""coalesce(min(least(1, greatest(0, coalesce(copay, 0) / price + coalesce(coinsurance_rate, 0))))
+        f"""coalesce(min(least(1, greatest(0, {share})))
             FILTER (covered AND network_tier = 'In-Network' AND benefit_type = '{kind}'), 1)"""
         for kind in codes.MENTAL_HEALTH_TYPES
     )
@@ -106,7 +112,9 @@ def test_profiles_are_the_lowest_shares_of_the_year(spark, data_dir):
 
 @pytest.mark.parametrize("n_profiles", [0, 1, 3, 5, 6])
 def test_there_are_fewer_clusters_only_with_fewer_profiles(spark, n_profiles):
-    terms = {"benefit_type": codes.MENTAL_OUTPATIENT, "covered": True, "network_tier": codes.IN_NETWORK}
+    terms = {
+        "benefit_type": codes.MENTAL_OUTPATIENT, "covered": True, "network_tier": codes.IN_NETWORK
+    }
     rates = [0.1, 0.100001, 0.100002, 0.100003, 0.9, 0.900001][:n_profiles]
     rows = [
         terms | {"search_id": 1, "plan_id": str(i), "coinsurance_rate": rate}
@@ -121,6 +129,10 @@ def test_there_are_fewer_clusters_only_with_fewer_profiles(spark, n_profiles):
 
 
 @pytest.mark.parametrize("job", [learn.premium_model, learn.metal_level_model])
-def test_nothing_to_learn_from_is_an_error(spark, job, empty_dir):
+def test_nothing_to_learn_from_is_an_error_unless_there_is_nothing_to_predict(
+    spark, job, empty_dir, tmp_path
+):
+    assert job(spark, empty_dir).isEmpty()
+    only_held_out = [{"search_id": 1, "plan_pos": 0, "plan_id": "A5", "premium": 100.0}]
     with pytest.raises(ValueError, match="to learn from"):
-        job(spark, empty_dir)
+        job(spark, write_tables(tmp_path, {"searches": [search(1)], "stored_plans": only_held_out}))

@@ -13,7 +13,9 @@ from tests.builders import benefit, read_rows, rows_of, sharing, table
 
 
 def files(spark, name: str, *texts: str):
-    rows = [{"search_id": i, "file_name": f"{name}.csv", "csv_text": t} for i, t in enumerate(texts)]
+    rows = [
+        {"search_id": i, "file_name": f"{name}.csv", "csv_text": t} for i, t in enumerate(texts)
+    ]
     return table(spark, "csv_files", rows)
 
 
@@ -64,12 +66,20 @@ def test_recovery_equals_a_plain_reading_of_the_files(spark, data_dir):
             benefits = ast.literal_eval(cells.get("benefits") or "[]")
         except ValueError:
             continue
-        of_plan = (cells.get("id") or None, cells.get("name") or None, typed(cells.get("premium"), NUMBER))
+        of_plan = (
+            cells.get("id") or None, cells.get("name") or None, typed(cells.get("premium"), NUMBER)
+        )
         for item in benefits if isinstance(benefits, list) else []:
-            named = (member(item, "type", str), member(item, "name", str), member(item, "covered", bool))
+            named = (
+                member(item, "type", str), member(item, "name", str), member(item, "covered", bool)
+            )
             for terms in member(item, "cost_sharings", list) or []:
-                amounts = (member(terms, key, int, float) for key in ("copay_amount", "coinsurance_rate"))
-                tier, shown = member(terms, "network_tier", str), member(terms, "display_string", str)
+                amounts = (
+                    member(terms, key, int, float) for key in ("copay_amount", "coinsurance_rate")
+                )
+                tier, shown = member(terms, "network_tier", str), member(
+                    terms, "display_string", str
+                )
                 expected.append((search_id, *of_plan, *named, tier, *amounts, shown))
     found = load.recover_benefits_from_plans_csv(spark, data_dir)
     assert expected and Counter(rows_of(found)) == Counter(expected)

@@ -71,7 +71,9 @@ def test_count_below(spark, skewed, split):
 def test_quantiles(spark, skewed, limit):
     fractions = {"lowest": 0.0, "p25": 0.25, "median": 0.5, "highest": 1.0}
     with settings(spark, {MAX_GROUP_ROWS: limit}):
-        found = aggregate_with_quantiles(frame(spark, skewed), ["key"], "value", fractions, [F.count("*")])
+        found = aggregate_with_quantiles(
+            frame(spark, skewed), ["key"], "value", fractions, [F.count("*")]
+        )
     rows = rows_of(found)
     assert len(rows) == len({key for _, key, _ in skewed})
     for key, n_rows, *quantiles in rows:
@@ -123,7 +125,9 @@ def family_of_sets(random: Random, n_sets: int, n_families: int, most_changes: i
 @pytest.mark.parametrize(
     ("threshold", "tolerance", "bands"), [(0.7, 0, None), (0.6, 0.05, None), (0.7, 0, (500,))]
 )
-def test_nearest_sets_are_right_whatever_the_guesses(spark, monkeypatch, threshold, tolerance, bands):
+def test_nearest_sets_are_right_whatever_the_guesses(
+    spark, monkeypatch, threshold, tolerance, bands
+):
     if bands:
         monkeypatch.setattr(neighbours, "BAND_LENGTHS", bands)
     sets = family_of_sets(Random(2), n_sets=400, n_families=25, most_changes=3)

@@ -24,7 +24,9 @@ def test_valid_and_quarantined_rows_together_are_the_input(spark, odd_dir, out_d
 
 def test_a_wrong_schema_is_refused_with_all_its_faults(spark):
     rows = table(spark, "stored_benefits", []).drop("covered").withColumn("copay", F.lit("free"))
-    with pytest.raises(ValueError, match="covered .* is missing; copay should be double but is string"):
+    with pytest.raises(
+        ValueError, match="covered .* is missing; copay should be double but is string"
+    ):
         split_benefit_rows(rows)
 
 

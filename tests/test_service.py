@@ -37,7 +37,9 @@ def test_a_request_is_a_json_post_with_key_and_timeout():
     with fake_service(echo, timeout=7).connect() as send:
         status, text = send('{"state":"Ñ"}')
     url = f"{ENDPOINT}/plans/search?apikey=[redacted]"
-    assert (status, json.loads(text)) == (200, ["POST", url, "application/json", 7, '{"state":"Ñ"}'])
+    assert (status, json.loads(text)) == (
+        200, ["POST", url, "application/json", 7, '{"state":"Ñ"}']
+    )
 
 
 def test_transient_failures_are_retried_with_growing_or_requested_pauses(pauses):

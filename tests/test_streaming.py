@@ -38,7 +38,9 @@ def land(tmp_path):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_late_pages_copies_and_restarts_change_nothing(spark, job, odd_dir, tmp_path, land, out_dir):
+def test_late_pages_copies_and_restarts_change_nothing(
+    spark, job, odd_dir, tmp_path, land, out_dir
+):
     for name in ("searches", "stored_benefits"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
     pages = read_rows(odd_dir, "raw_pages")
