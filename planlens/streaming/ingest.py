@@ -46,7 +46,9 @@ class PageIngest(PageJob):
             whole_plans().alias("plans"),
         )
         taken = self.ingested.read_like(rows.select(*PAGE), until=batch - 1)
-        with cached(decoded.join(taken, list(PAGE), "left_anti")) as pages:
+        new = decoded.join(taken, list(PAGE), "left_anti")
+        # As many output files as the batch had input splits, not one per shuffle partition.
+        with cached(new.coalesce(max(rows.rdd.getNumPartitions(), 1))) as pages:
             outputs = typed_tables(plan_rows(pages)) | {"errors": error_rows(pages)}
             self.ingested.update(pages, batch)
             write_together(self.tables, outputs, batch)

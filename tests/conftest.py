@@ -12,8 +12,9 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

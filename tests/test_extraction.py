@@ -144,6 +144,21 @@ def test_a_paused_crawl_goes_on_without_repeating_a_request(spark, tmp_path, out
     assert len(sent) == len(set(sent)) == 4
 
 
+def test_a_task_that_dies_half_way_lands_each_answer_once(spark, tmp_path, out_dir):
+    crashed = tmp_path / "crashed"
+
+    def crash_once(request, timeout):
+        if json.loads(request.body)["offset"] == 2000 and not crashed.exists():
+            crashed.touch()
+            raise MemoryError
+        return list_plans(request, timeout)
+
+    searches = table(spark, "searches", [search(1, zipcode="02500")])
+    landed = crawl(searches, fake_service(crash_once).transport(), out_dir)
+    assert crashed.exists()
+    assert rows_of(landed, "page_offset") == [(offset,) for offset in range(0, 2500, 25)]
+
+
 def test_a_run_that_died_while_landing_is_done_again(spark, out_dir):
     searches = table(spark, "searches", [search(1)])
     recording = [
