@@ -7,14 +7,16 @@ one stray element. :func:`parse_object` closes these gaps and still parses sound
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from planlens.functions.columns import bind, lookup
-from planlens.schemas import ANY, FLAG, TEXT, record, records
+from planlens.functions.columns import bind, lookup, or_empty
+from planlens.schemas import ANY, FLAG, TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
+ObjectType = StructType | MapType
+
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """Read ``text`` into ``schema``; null unless it is exactly one JSON object.
@@ -24,56 +26,68 @@ def parse_object(text: Column, schema: StructType) -> Column:
     null) from an explicit null.
     """
 
-    def settle(first: Column) -> Column:
-        value = _only_value(first)
-        only_leaves_misfit = _attempt(text, _without_leaves(schema))["misfit"].isNull()
-        well_formed = _attempt(text, record())["misfit"].isNull()
-        mended = value
-        for field in schema:
-            if _holds_objects(field.dataType):
-                mended = mended.withField(field.name, _read_around_strays(text, field))
-        in_shape = first["misfit"].isNull() | only_leaves_misfit
-        return F.when(in_shape, value).when(well_formed, mended)
+    def settle(frame: Column) -> Column:
+        whole = frame["closed"] & (F.size(frame["values"]) == 1)
+        value = F.when(whole, F.get(frame["values"], 0))
+        # Each further parse happens only for the rows that the one before found fault with.
+        in_shape = frame["misfit"].isNull() | _fits(text, _without_leaves(schema))
+        well_formed = _fits(text, record())
+        return F.when(in_shape, value).when(well_formed, _with_arrays_reread(value, text, schema))
 
-    return bind(_attempt(text, schema), settle)
+    return bind(_parse_framed(text, schema), settle)
 
 
-def _attempt(text: Column, schema: StructType) -> Column:
+def _parse_framed(text: Column, schema: StructType) -> Column:
     """Parse ``text`` inside a frame, which makes the parser read it to its very end."""
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     frame = record(values=ArrayType(schema), closed=FLAG, misfit=TEXT)
     return F.from_json(framed, frame, STRICT | {"columnNameOfCorruptRecord": "misfit"})
 
 
-def _only_value(frame: Column) -> Column:
-    return F.when(frame["closed"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+def _fits(text: Column, schema: StructType) -> Column:
+    return _parse_framed(text, schema)["misfit"].isNull()
 
 
-def _holds_objects(kind: DataType) -> bool:
-    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+def _object_arrays(kind: ObjectType) -> dict[str, ObjectType]:
+    """The fields that are arrays of objects, with the type of those objects."""
+    fields = kind if isinstance(kind, StructType) else ()
+    arrays = {f.name: f.dataType.elementType for f in fields if isinstance(f.dataType, ArrayType)}
+    return {name: item for name, item in arrays.items() if isinstance(item, ObjectType)}
 
 
-def _without_leaves(schema: StructType) -> StructType:
-    return record(
-        **{
-            field.name: ArrayType(_without_leaves(field.dataType.elementType))
-            for field in schema
-            if _holds_objects(field.dataType)
-        }
-    )
+def _without_leaves(kind: ObjectType) -> ObjectType:
+    arrays = {name: ArrayType(_without_leaves(item)) for name, item in _object_arrays(kind).items()}
+    return record(**arrays) if isinstance(kind, StructType) else kind
+
+
+def _with_arrays_reread(value: Column, text: Column, kind: ObjectType) -> Column:
+    """``value`` with its arrays read element by element, so that only the strays become null."""
+    for key, item in _object_arrays(kind).items():
+        value = value.withField(key, _read_each(elements(text, key), item))
+    return value
+
+
+def _read_each(texts: Column, kind: ObjectType) -> Column:
+    def read(text: Column) -> Column:
+        value = _with_arrays_reread(F.from_json(text, kind, STRICT), text, kind)
+        return F.when(text.startswith("{"), value)
+
+    return F.transform(texts, read)
+
+
+def array_at(text: Column, key: str, element: DataType = TEXT) -> Column:
+    """The array under a key of a JSON object. Read as text, its strings lose their quotes."""
+    return F.from_json(text, record(**{key: ArrayType(element)}), STRICT)[key]
 
 
-def _with_open_leaves(kind: DataType) -> DataType:
-    if not _holds_objects(kind):
-        return ANY
-    return records(**{field.name: _with_open_leaves(field.dataType) for field in kind.elementType})
+def elements(text: Column, key: str) -> Column:
+    """The JSON text of each element of the array under a key, whatever the element's type."""
 
+    def spelling(as_text: Column, value: Column) -> Column:
+        lost = F.schema_of_variant(value).isin("STRING", "VOID")
+        return F.when(lost, F.to_json(value)).otherwise(as_text)
 
-def _read_around_strays(text: Column, field: StructField) -> Column:
-    """Read an array of objects by way of a variant cast, which nulls only what is out of shape."""
-    shape = _with_open_leaves(field.dataType).simpleString()
-    in_shape = F.try_variant_get(F.try_parse_json(text), f"$.{field.name}", shape)
-    return F.from_json(F.to_json(in_shape), field.dataType, STRICT)
+    return F.zip_with(array_at(text, key), or_empty(array_at(text, key, ANY)), spelling)
 
 
 def json_type(value: Column) -> Column:

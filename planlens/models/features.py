@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens import codes
-from planlens.plans.listings import individual_deductibles
+from planlens.plans.listings import individual_deductibles, per_listing
 from planlens.schemas import PLAN_YEAR
 from planlens.sources.tables import with_search
 from planlens.storage import materialize
@@ -21,32 +21,29 @@ def is_held_out() -> Column:
 def cost_features(searches: DataFrame, benefits: DataFrame, deductibles: DataFrame) -> DataFrame:
     """Per plan and year, the means of ``COST_FEATURES`` in its network; null where none is known.
 
-    Placeholders such as a copay of -1 or a rate in percent are left out. The means are cut to
-    four decimals, so that they don't depend on the order in which rows were summed.
+    Placeholders such as a copay of -1 or a rate in percent are left out. Means are taken of whole
+    dollars and percentages, whose sums don't depend on the order of the rows.
     """
-
-    def mean(value: Column, among: Column, name: str) -> Column:
-        return F.round(F.avg(F.when(among, value)), 4).alias(name)
-
     copay, rate, kind = F.col("copay"), F.col("coinsurance_rate"), F.col("benefit_type")
-    in_network = benefits.where(
-        F.col("covered") & (F.col("network_tier") == codes.IN_NETWORK) & F.isnotnull("plan_id")
+    sharing = per_listing(
+        benefits.where(F.col("covered") & (F.col("network_tier") == codes.IN_NETWORK)),
+        F.avg(F.when((rate > 0) & (rate < 1), F.rint(rate * 100))).alias("coinsurance"),
+        F.min(
+            F.when((copay > 0) & (kind == codes.PRIMARY_CARE), copay)
+        ).alias("primary_care_copay"),
+        F.min(
+            F.when((copay > 0) & (kind == codes.MENTAL_OUTPATIENT), copay)
+        ).alias("therapy_copay"),
     )
-    sharing = (
-        with_search(in_network, searches, "year")
-        .groupBy(*PLAN_YEAR)
-        .agg(
-            mean(F.rint(rate * 100), (rate > 0) & (rate < 1), "coinsurance"),
-            mean(copay, (copay > 0) & (kind == codes.PRIMARY_CARE), "primary_care_copay"),
-            mean(copay, (copay > 0) & (kind == codes.MENTAL_OUTPATIENT), "therapy_copay"),
+
+    def yearly_means(listed: DataFrame) -> DataFrame:
+        means = (
+            F.avg(F.rint(name)).alias(name) for name in COST_FEATURES if name in listed.columns
         )
-    )
-    deductible = (
-        with_search(individual_deductibles(deductibles), searches, "year")
-        .groupBy(*PLAN_YEAR)
-        .agg(mean(F.col("deductible"), F.col("deductible") >= 0, "deductible"))
-    )
-    return sharing.join(deductible, list(PLAN_YEAR), "full")
+        return with_search(listed, searches, "year").groupBy(*PLAN_YEAR).agg(*means)
+
+    deductible = individual_deductibles(deductibles).where(F.col("deductible") >= 0)
+    return yearly_means(sharing).join(yearly_means(deductible), list(PLAN_YEAR), "full")
 
 
 def in_fixed_layout(examples: DataFrame, *key: str) -> DataFrame | None:

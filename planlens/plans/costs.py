@@ -90,21 +90,23 @@ def network_tier_gap(searches: DataFrame, benefits: DataFrame) -> DataFrame:
 
     A coinsurance rate of 1 means that the plan pays nothing in that tier.
     """
-    tier, rate = F.col("network_tier"), F.col("coinsurance_rate")
-    paying = benefits.where(
-        is_mental_health()
-        & F.col("covered")
-        & tier.isin(codes.IN_NETWORK, codes.OUT_OF_NETWORK)
-        & (rate.isNull() | (rate < 1))
-        & F.col("plan_id").isNotNull()
+    paying = is_mental_health() & F.col("covered") & (F.zeroifnull("coinsurance_rate") < 1)
+    sides = {"inside": codes.IN_NETWORK, "outside": codes.OUT_OF_NETWORK}
+    cells = {
+        f"{name}_{side}": (F.col("benefit_type") == benefit_type) & (F.col("network_tier") == tier)
+        for benefit_type, name in codes.MENTAL_HEALTH_COLUMNS.items()
+        for side, tier in sides.items()
+    }
+    charges = (lowest_charge(among).alias(cell) for cell, among in cells.items())
+    by_type = (
+        F.struct(F.lit(benefit_type), *(F.col(f"{name}_{side}").alias(side) for side in sides))
+        for benefit_type, name in codes.MENTAL_HEALTH_COLUMNS.items()
     )
     return (
-        with_search(paying, searches, "state", "year")
-        .groupBy("state", "year", "benefit_type", "plan_id")
-        .agg(
-            lowest_charge(tier == codes.IN_NETWORK).alias("inside"),
-            lowest_charge(tier == codes.OUT_OF_NETWORK).alias("outside"),
-        )
+        with_search(per_listing(benefits.where(paying), *charges), searches, "state", "year")
+        .groupBy("state", *PLAN_YEAR)
+        .agg(*(F.min(cell).alias(cell) for cell in cells))
+        .select("state", "year", F.inline(F.array(*by_type)).alias("benefit_type", *sides))
         .dropna(subset="inside")
         .groupBy("state", "year", "benefit_type")
         .agg(

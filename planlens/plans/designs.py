@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlens.functions.fingerprints import FINGERPRINT, fingerprint, set_fingerprint
+from planlens.functions.fingerprints import FINGERPRINT, fingerprint, group_fingerprint
 from planlens.operators.keyed import join_null_safe
 from planlens.operators.neighbours import nearest_sets
 from planlens.plans.listings import latest_per_plan_year, per_listing
@@ -23,7 +23,7 @@ def _terms(searches: DataFrame, benefits: DataFrame) -> DataFrame:
 def _grouped_by_design(terms: DataFrame) -> DataFrame:
     """Each plan and year with the size and the lowest and highest plan id of its design's group."""
     designs = materialize(
-        terms.groupBy(*PLAN_YEAR).agg(F.count("*").alias("n_terms"), *set_fingerprint())
+        terms.groupBy(*PLAN_YEAR).agg(F.count("*").alias("n_terms"), *group_fingerprint())
     )
     groups = designs.groupBy(*DESIGN).agg(
         F.min("plan_id").alias("group_plan_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planlens.functions.columns import or_empty
 from planlens.functions.json_text import json_type
 from planlens.schemas import ANY, PAGE, record, records
-from planlens.sources.pages import decode_pages, plan_cells
+from planlens.sources.pages import ALL_KEYS, decode_pages
 from planlens.storage import materialize
 
 # The keys that flattening needs at each level, with the JSON type where only one will do.
@@ -102,8 +102,8 @@ def _faults(
 
 def response_schema_drift(raw_pages: DataFrame) -> DataFrame:
     """Every key and JSON type at each level of the plan documents: how often, and since when."""
-    plans = decode_pages(raw_pages.dropDuplicates(list(PAGE))).select(
-        "fetched_at", F.lit("plan").alias("level"), F.explode(plan_cells(ANY)).alias("members")
+    plans = decode_pages(raw_pages.dropDuplicates(list(PAGE)), ALL_KEYS).select(
+        "fetched_at", F.lit("plan").alias("level"), F.explode("plans").alias("members")
     )
     objects = _with_children(plans, "plan", benefit="benefits", deductible="deductibles")
     objects = _with_children(objects, "benefit", cost_sharing="cost_sharings")

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.functions import cost_text
-from planlens.functions.fingerprints import fingerprint
+from planlens.functions.fingerprints import FINGERPRINT, fingerprint, group_fingerprint
 from planlens.operators.keyed import first_n, join_null_safe
 from planlens.operators.quantiles import aggregate_with_quantiles
-from planlens.plans.listings import listings
-from planlens.schemas import LISTING
+from planlens.plans.listings import listings, per_listing
+from planlens.schemas import LISTING, PLAN_YEAR
 from planlens.sources.tables import with_search
 from planlens.storage import materialize, measured
 
+BENEFIT = ["year", "plan_id", "benefit_type", "network_tier"]
+TERMS = ("covered", "copay", "coinsurance_rate")
 TEXT_TOLERANCE = 0.001
 
 
@@ -53,30 +55,43 @@ def cost_sharing_conflicts(searches: DataFrame, benefits: DataFrame) -> DataFram
     ``within_search`` tells a contradiction inside one answer from a change over time, and
     ``second_seen`` is when the second variant first appeared.
     """
-    benefit = ["year", "plan_id", "benefit_type", "network_tier"]
-    terms = ["covered", "copay", "coinsurance_rate"]
-    rows = with_search(benefits, searches, "year", "requested_at").dropna(subset=benefit)
-
-    variants = materialize(rows.groupBy(*benefit, *terms).agg(F.min("requested_at").alias("seen")))
-    counts = variants.groupBy(*benefit).agg(F.count("*").alias("n_variants"))
-    conflicts = measured(
-        first_n(variants, benefit, ["seen"], 2, "nth")
-        .where(F.col("nth") == 2)
-        .join(counts, benefit)
-        .select(*benefit, "n_variants", F.col("seen").alias("second_seen"))
+    rows = materialize(_distinct_showings(searches, benefits))
+    variants = rows.groupBy(*BENEFIT, *TERMS).agg(F.min("first_seen").alias("seen"))
+    counts = variants.groupBy(*BENEFIT).agg(F.count("*").alias("n_variants"))
+    seconds = first_n(variants, BENEFIT, ["seen"], 2, "nth").where(F.col("nth") == 2)
+    searched = (
+        rows.groupBy(*BENEFIT, "search_id", "n_alike")
+        .agg(F.greatest(*map(_varies, TERMS)).alias("varies"))
+        .groupBy(*BENEFIT)
+        .agg(F.sum("n_alike").alias("n_searches"), F.bool_or("varies").alias("within_search"))
     )
-
-    conflict = [*benefit, "n_variants", "second_seen"]
+    second_seen = F.col("seen").alias("second_seen")
     return (
-        rows.join(conflicts, benefit)
-        .groupBy(*conflict, "search_id")
-        .agg(F.greatest(*map(_varies, terms)).alias("contradicts_itself"))
-        .groupBy(*conflict)
+        seconds.join(counts, BENEFIT)
+        .join(searched, BENEFIT)
+        .select(*BENEFIT, "n_variants", "n_searches", "within_search", second_seen)
+    )
+
+
+def _distinct_showings(searches: DataFrame, benefits: DataFrame) -> DataFrame:
+    """The rows of one listing for all of a plan and year that have the same rows.
+
+    Most searches show a plan just as the others do, so few rows are left to compare. ``n_alike``
+    counts the listings that one stands for, and ``first_seen`` is the time of their first search.
+    """
+    shown = ("benefit_type", "network_tier", *TERMS)
+    rows = benefits.select(*LISTING, *shown).dropna(subset=["benefit_type", "network_tier"])
+    listed = per_listing(rows.select(*LISTING, *fingerprint(*shown)), *group_fingerprint())
+    showings = (
+        with_search(listed, searches, "year", "requested_at")
+        .groupBy(*PLAN_YEAR, *FINGERPRINT)
         .agg(
-            F.count("*").alias("n_searches"), F.bool_or("contradicts_itself").alias("within_search")
+            F.min("search_id").alias("search_id"),
+            F.min("requested_at").alias("first_seen"),
+            F.count("*").alias("n_alike"),
         )
-        .select(*benefit, "n_variants", "n_searches", "within_search", "second_seen")
     )
+    return rows.join(measured(showings.drop(*FINGERPRINT)), list(LISTING))
 
 
 def _varies(column: str) -> Column:

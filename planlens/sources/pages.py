@@ -8,23 +8,25 @@ that much smaller result.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from planlens.functions.columns import once, or_empty
-from planlens.functions.json_text import STRICT, json_type, parse_object
+from planlens.functions.json_text import array_at, elements, parse_object
 from planlens.schemas import ANY, LONG, PAGE, TEXT, record
 from planlens.storage import measured
 
 NO_FIELDS = record()
+ALL_KEYS = MapType(TEXT, ANY)
 
 
-def decode_pages(raw_pages: DataFrame, plan_fields: StructType = NO_FIELDS) -> DataFrame:
+def decode_pages(raw_pages: DataFrame, plan_fields: StructType | MapType = NO_FIELDS) -> DataFrame:
     """Add ``error_kind``, ``total``, ``plans`` and ``n_plans`` to every answer.
 
     ``error_kind`` is null for a good page, otherwise the first of ``http``, ``malformed`` and
-    ``api`` that applies. ``plans`` holds ``plan_fields`` of each plan, null for an element that is
-    no object, and is empty for a failed answer. ``total`` is the size of the whole result as this
-    page reports it: 0 unless a JSON integer, and null for a failed answer.
+    ``api`` that applies. ``plans`` holds ``plan_fields`` of each plan, or with a map type all its
+    keys in their order. It has null for an element that is no object, and is empty for a failed
+    answer. ``total`` is the size of the whole result as this page reports it: 0 unless a JSON
+    integer, and null for a failed answer.
     """
     schema = record(error=ANY, total=LONG, plans=ArrayType(plan_fields))
     delivered = F.coalesce(F.col("http_status") < 400, F.lit(False))
@@ -91,9 +93,8 @@ def search_outcomes(facts: DataFrame, *aggregates: Column) -> DataFrame:
 
 def split_error_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct good pages as they landed, and the distinct failures with their kind."""
-    pages = decode_pages(raw_pages)
-    good = pages.where(is_good()).select(*raw_pages.columns).dropDuplicates(list(PAGE))
-    return good, error_rows(pages).dropDuplicates(list(PAGE))
+    failed = measured(error_rows(decode_pages(raw_pages)).dropDuplicates(list(PAGE)))
+    return raw_pages.dropDuplicates(list(PAGE)).join(failed, list(PAGE), "left_anti"), failed
 
 
 def error_rows(pages: DataFrame) -> DataFrame:
@@ -101,37 +102,19 @@ def error_rows(pages: DataFrame) -> DataFrame:
     return pages.where(~is_good()).select(*PAGE, "http_status", "error_kind", "body")
 
 
-def _plans_as(element: DataType) -> Column:
-    return F.from_json("body", record(plans=ArrayType(element)), STRICT)["plans"]
-
-
-def _only_objects() -> Column:
-    return F.forall("plans", lambda plan: plan.isNotNull())
-
-
 def plan_documents() -> Column:
     """For a decoded page: every element of its plans as JSON text, with all its keys."""
-    # Read as text, a string element loses its quotes and a null its spelling; variants keep both.
-    respelled = F.zip_with(
-        _plans_as(TEXT),
-        or_empty(_plans_as(ANY)),
-        lambda text, value: F.when(
-            json_type(value).isin("string", "null"), F.to_json(value)
-        ).otherwise(text),
+    body = F.when(F.col("n_plans") > 0, F.col("body"))
+    only_objects = F.forall("plans", F.isnotnull)
+    return or_empty(
+        F.when(only_objects, array_at(body, "plans")).otherwise(elements(body, "plans"))
     )
-    documents = F.when(_only_objects(), _plans_as(TEXT)).otherwise(respelled)
-    return or_empty(F.when(F.col("n_plans") > 0, documents))
 
 
-def plan_cells(value_type: DataType) -> Column:
-    """For a decoded page: every plan as a map from its keys, in their order, to its values."""
-    cells = MapType(TEXT, value_type)
-    one_by_one = F.zip_with(
-        "plans",
-        _plans_as(TEXT),
-        lambda plan, text: F.when(plan.isNotNull(), F.from_json(text, cells, STRICT)),
-    )
-    return or_empty(F.when(F.col("n_plans") > 0, F.coalesce(_plans_as(cells), one_by_one)))
+def plan_cells() -> Column:
+    """For a decoded page: every plan as a map from its keys, in their order, to text."""
+    body = F.when(F.col("n_plans") > 0, F.col("body"))
+    return or_empty(parse_object(body, record(plans=ArrayType(MapType(TEXT, TEXT))))["plans"])
 
 
 def parse_pages(raw_pages: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def whole_plans() -> Column:
         others = F.map_filter(cells, lambda key, _: ~key.isin(*PLAN_FIELDS.names))
         return plan.withField("other_keys", others)
 
-    return F.zip_with("plans", plan_cells(TEXT), complete)
+    return F.zip_with("plans", plan_cells(), complete)
 
 
 def typed_tables(plans: DataFrame, *keep: str) -> dict[str, DataFrame]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from planlens.functions.columns import exact_column
 from planlens.functions.json_text import json_type
 from planlens.operators.ordered import count_below, has_large_group
-from planlens.schemas import ANY, NUMBER, PAGE, TEXT, record
-from planlens.sources.pages import decode_pages, once_per_page, plan_cells
+from planlens.schemas import NUMBER, PAGE, TEXT, record
+from planlens.sources.pages import ALL_KEYS, decode_pages, once_per_page, plan_cells
 from planlens.storage import materialize
 
 POSITION = (*PAGE, "plan_pos")
@@ -36,10 +36,8 @@ def _keys_of_plans(plans: DataFrame) -> DataFrame:
 
 def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     """Every top-level plan key, numbered by first appearance, and how well it is filled."""
-    types = F.transform(
-        plan_cells(ANY), lambda cells: F.transform_values(cells, lambda _, v: json_type(v))
-    )
-    pages = once_per_page(decode_pages(raw_pages), types.alias("types"))
+    types = F.transform("plans", lambda plan: F.transform_values(plan, lambda _, v: json_type(v)))
+    pages = once_per_page(decode_pages(raw_pages, ALL_KEYS), types.alias("types"))
     columns = materialize(
         _keys_of_plans(pages.select(*PAGE, F.posexplode("types").alias("plan_pos", "cells")))
         .groupBy("column_name")
@@ -68,7 +66,7 @@ def plans_table(raw_pages: DataFrame, columns: Sequence[str] | None = None) -> D
     """
     decoded = decode_pages(raw_pages, record(premium=NUMBER)).where(F.col("n_plans") > 0)
     plans = (
-        once_per_page(decoded, "plans.premium", plan_cells(TEXT).alias("of_plans"))
+        once_per_page(decoded, "plans.premium", plan_cells().alias("of_plans"))
         .select(*PAGE, "premium", F.posexplode("of_plans").alias("plan_pos", "cells"))
         .withColumn("premium", F.get("premium", "plan_pos"))
     )

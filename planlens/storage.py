@@ -19,7 +19,9 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="planlens-")
-    if context.getCheckpointDir() is None:
+    file_system, location = _locate(spark, root)
+    in_use = f"{context.getCheckpointDir()}/"
+    if not in_use.startswith(f"{file_system.makeQualified(location).toString()}/"):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

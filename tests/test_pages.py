@@ -20,6 +20,8 @@ ANSWERS = [
     (200, '{"plans":[1],"total":4.0}', None, 1, 0),
     (200, '{"plans":{"id":"A"},"total":true}', None, 0, 0),
     (200, '{"total":1,"total":2}', None, 0, 2),
+    (200, '{"plans":[1,{"id":"A","id":"B"}]}', None, 2, 0),
+    (200, '{"error":{"code":1,"code":2}}', "api", 0, None),
     (200, '{"plans":[{"error":1}],"Error":1,"note":"error"}', None, 1, 0),
     (200, '{"misfit":1,"closed":false,"values":[]}', None, 0, 0),
     (400, '{"plans":[{}],"total":1}', "http", 0, None),

@@ -2,17 +2,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from planlens.storage import materialize, output_folder, shared_root
+from planlens.storage import materialize, measured, output_folder, shared_root
 from tests.builders import settings
 
 
-def test_default_outputs_go_to_new_folders_in_the_configured_place(spark, tmp_path):
-    shared_root(spark)
+def test_scratch_data_and_default_outputs_go_to_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/"}):
             first, second = output_folder(spark, None), output_folder(spark, None)
+            materialize(spark.range(1))
+            measured(spark.range(1))
     assert first != second and first.startswith(f"{tmp_path}/planlens-")
     assert output_folder(spark, "given") == "given"
+    assert list(tmp_path.glob("*/rdd-*")) and list(tmp_path.glob("planlens-scratch-*/*.parquet"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
