@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planlens import codes
 from planlens.plans import costs, coverage, designs, estimates, lookups, markets, premiums, scores
+from planlens.schemas import LISTED_COLUMNS
 from planlens.sinks.files import write_csv, write_parquet
 from planlens.sources.tables import STORED_TABLES, read_table, read_tables
 from planlens.storage import materialize, output_folder
@@ -11,17 +12,6 @@ from planlens.storage import materialize, output_folder
 PLANS, BENEFITS, DEDUCTIBLES = STORED_TABLES
 SEARCHES = "searches"
 
-LISTED_COLUMNS = (
-    "search_id",
-    "plan_pos",
-    "plan_id",
-    "plan_name",
-    "premium",
-    "metal_level",
-    "plan_type",
-    "design_type",
-)
-
 
 def filter_by_search(
     spark: SparkSession,

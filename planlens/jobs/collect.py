@@ -24,7 +24,7 @@ def build_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the recorded searches page by page, land the answers and list the requests sent."""
-    landing_dir = f"{output_folder(spark, out_dir)}/landing"
+    landing_dir = f"{output_folder(spark, out_dir)}/crawl"
     return extraction.request_log(extraction.crawl(*_replay(spark, data_dir), landing_dir))
 
 
@@ -42,7 +42,7 @@ def resume_extraction(
     if runs < 1:
         raise ValueError("runs must be at least 1")
     searches, transport = _replay(spark, data_dir)
-    landing_dir = f"{output_folder(spark, out_dir)}/landing"
+    landing_dir = f"{output_folder(spark, out_dir)}/crawl"
     for _ in range(runs):
         landed = extraction.crawl(searches, transport, landing_dir)
     return extraction.crawl_status(landed)

@@ -1,16 +1,32 @@
 """Jobs that load lasting tables. Each can be run again on the same ``out_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planlens.plans import premiums
+from planlens.schemas import LISTED_COLUMNS
+from planlens.sinks import stored
 from planlens.sinks.current import CurrentBenefits, CurrentPlans
 from planlens.sinks.files import write_parquet
 from planlens.sinks.warehouse import Warehouse
 from planlens.sources import old_csv
-from planlens.sources.tables import read_table, read_tables
+from planlens.sources.tables import read_table, read_tables, table_path
 from planlens.storage import output_folder
 
 
+def store_plan_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn landed pages into the stored tables that the analyses read, and list the plans.
+
+    ``out_dir/stored`` gets these tables and the searches, and is a data folder in its own right.
+    """
+    folder = f"{output_folder(spark, out_dir)}/stored"
+    searches, raw_pages = read_tables(spark, data_dir, "searches", "raw_pages")
+    write_parquet(searches, table_path(folder, "searches"))
+    plans, *_ = stored.store_plan_tables(raw_pages, folder)
+    issuer = (F.col("issuer")[part].alias(f"issuer_{part}") for part in ("id", "name"))
+    return plans.select(*LISTED_COLUMNS, *issuer)
+
+
 def load_plan_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, passes: int = 2
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from planlens.functions.json_text import string_value
 from planlens.operators.keyed import join_null_safe
-from planlens.operators.ordered import count_below, has_large_group, look_back, previous, total
+from planlens.operators.ordered import count_below, has_large_group, look_back, previous
 from planlens.schemas import ANY, NUMBER, PAGE, SLOT, record
+from planlens.sources.flatten import with_plans_before
 from planlens.sources.pages import decode_pages, is_good, once_per_page, page_facts, search_outcomes
 from planlens.sources.tables import with_search
 from planlens.storage import materialize
@@ -16,8 +17,7 @@ def page_progress(raw_pages: DataFrame) -> DataFrame:
     """For each good page: its plans, the search's plans so far and the total that it reports."""
     decoded = decode_pages(raw_pages).where(is_good())
     pages = once_per_page(decoded, "page_offset", "n_plans", "total")
-    split = has_large_group(raw_pages, "search_id")
-    running = look_back(pages, ["search_id"], ["page_no"], split=split, n_before=total("n_plans"))
+    running = with_plans_before(pages, raw_pages)
     collected = (F.col("n_before") + F.col("n_plans")).alias("collected")
     return running.select(*PAGE, "page_offset", "n_plans", collected, "total")
 

@@ -93,3 +93,15 @@ LISTING = ("search_id", "plan_id")
 PLAN_YEAR = ("year", "plan_id")
 PLACE = ("fips", "state", "zipcode")
 SLOT = (*PLACE, "year")
+
+# The columns by which results show a stored plan.
+LISTED_COLUMNS = (
+    "search_id",
+    "plan_pos",
+    "plan_id",
+    "plan_name",
+    "premium",
+    "metal_level",
+    "plan_type",
+    "design_type",
+)

@@ -8,8 +8,15 @@ from pyspark.sql import SparkSession
 
 import planlens
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression doubles the time to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next aggregation an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,19 +35,19 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # As in from_json, the last of two equal keys in an object counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression doubles the time to build a query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; ``settings`` take precedence over the defaults above."""
-    builder = SparkSession.builder.appName("planlens").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. ``SQL_DEFAULTS`` yield to ``settings`` and to ``spark-submit``."""
+    builder = SparkSession.builder.config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).appName("planlens").getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

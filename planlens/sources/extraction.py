@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from planlens import codes
 from planlens.functions.columns import lookup
 from planlens.operators.keyed import latest
 from planlens.quality.fields import check_required_fields
-from planlens.schemas import SLOT
+from planlens.schemas import SLOT, TABLES
 from planlens.session import run_together
 from planlens.sinks.batches import BatchTable
 from planlens.sinks.files import write_csv, write_parquet
@@ -21,7 +22,7 @@ from planlens.sources.flatten import ROW_SHAPE, flatten_benefits, flatten_deduct
 from planlens.sources.pages import decode_pages, error_rows
 from planlens.sources.paging import FIRST_REQUEST, LANDED, Transport, fetch_pages
 from planlens.sources.search_requests import build_search_requests
-from planlens.sources.tables import with_plan_year
+from planlens.sources.tables import table_path, with_plan_year
 from planlens.sources.wide_plans import plans_table
 
 
@@ -41,17 +42,19 @@ def extract(
 ) -> Extraction:
     """Run ``searches`` and write their tables to ``out_dir``, replacing those of earlier runs.
 
-    ``searches`` needs ``fips``, ``state`` and ``zipcode``; see :func:`as_searches` for the rest.
-    The outputs are the three CSV tables and, in Parquet, ``errors``, ``violations`` and
-    ``summary``. A search that fails keeps its earlier pages and doesn't stop the others.
+    ``searches`` needs ``fips``, ``state`` and ``zipcode``; ``year``, ``search_id`` and
+    ``requested_at`` are filled in if it lacks them. The outputs are the three CSV tables and, in
+    Parquet, ``errors``, ``violations`` and ``summary``. A search that fails keeps its earlier pages
+    and doesn't stop the others.
 
-    Answers land in a new folder under ``out_dir/landing``. To resume an extraction, give its
-    ``landing_dir``: only what is missing there is fetched.
+    The searches and their answers are kept in ``landing_dir``, by default a new folder under
+    ``out_dir/landing``. It is a data folder for the jobs that read pages. To resume an extraction,
+    name it again: only what is missing there is fetched.
     """
     if landing_dir is None:
         started = datetime.now(timezone.utc)
         landing_dir = f"{out_dir}/landing/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    landed = crawl(as_searches(searches), transport, landing_dir)
+    landed = crawl(_enrol(searches, landing_dir), transport, landing_dir)
 
     def export(flatten: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
         rows = flatten(landed)
@@ -91,16 +94,20 @@ def extract_place(
     return extract(place, transport, out_dir, landing_dir)
 
 
-def as_searches(places: DataFrame) -> DataFrame:
-    """Fill in the default year and, if there is no ``search_id``, one per distinct place and year.
-
-    Such an id is a hash of the place and year, so a resumed extraction arrives at the same ids.
-    """
+def _enrol(places: DataFrame, landing_dir: str) -> DataFrame:
+    """Add the places that ``landing_dir`` doesn't have yet to its searches, and return all."""
     searches = with_plan_year(places)
-    if "search_id" in searches.columns:
-        return searches
-    search_id = F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*SLOT))), 2)
-    return searches.select(search_id.alias("search_id"), *SLOT).distinct()
+    if "search_id" not in searches.columns:
+        # The same id when this extraction is resumed, and another in every other extraction.
+        identity = F.to_json(F.struct(*SLOT, F.lit(PurePosixPath(landing_dir).name)))
+        search_id = F.shiftrightunsigned(F.xxhash64(identity), 2)
+        searches = searches.dropDuplicates(list(SLOT)).withColumn("search_id", search_id)
+    if "requested_at" not in searches.columns:
+        searches = searches.withColumn("requested_at", F.current_timestamp())
+
+    known = BatchTable(places.sparkSession, table_path(landing_dir, "searches"), TABLES["searches"])
+    known.append(searches.join(known.read(), "search_id", "left_anti").to(TABLES["searches"]))
+    return known.read()
 
 
 def crawl(
@@ -111,7 +118,7 @@ def crawl(
     The work is read from the landed answers alone. New searches start at offset 0, and those that
     failed or were paused go on where they stopped. A good page is never requested again.
     """
-    landing = BatchTable(searches.sparkSession, landing_dir, LANDED)
+    landing = BatchTable(searches.sparkSession, table_path(landing_dir, "raw_pages"), LANDED)
     requests = build_search_requests(searches)
     if landing.finished():
         requests = _continued(requests, landing.read())

@@ -67,7 +67,7 @@ def benefit_rows(plans: DataFrame, *keep: str) -> DataFrame:
         .withColumn("sharing", F.explode("benefit.cost_sharings"))
         .select(
             *keep,
-            F.col("id").alias("plan_id"),
+            F.col("id").cast("string").alias("plan_id"),
             F.col("name").alias("plan_name"),
             "premium",
             F.col("benefit.type").alias("benefit_type"),
@@ -89,7 +89,7 @@ def deductible_rows(plans: DataFrame, *keep: str) -> DataFrame:
     shown = F.col("deductible.display_string")
     return plans.withColumn("deductible", F.explode("deductibles")).select(
         *keep,
-        F.col("id").alias("plan_id"),
+        F.col("id").cast("string").alias("plan_id"),
         "deductible.network_tier",
         F.col("deductible.type").alias("deductible_type"),
         F.col("deductible.amount").alias("deductible_amount"),
@@ -108,16 +108,16 @@ def flatten_deductibles(raw_pages: DataFrame) -> DataFrame:
     return deductible_rows(landed_plans(raw_pages, DEDUCTIBLE_FIELDS), "search_id")
 
 
+def with_plans_before(pages: DataFrame, raw_pages: DataFrame) -> DataFrame:
+    """Add ``n_before`` to distinct pages of ``raw_pages``: their search's earlier plans."""
+    split = has_large_group(raw_pages, "search_id")
+    return look_back(pages, ["search_id"], ["page_no"], split=split, n_before=total("n_plans"))
+
+
 def collect_plans(raw_pages: DataFrame) -> DataFrame:
     """Every plan as a JSON document, with ``arrival_no`` counting from 0 through its search."""
     decoded = decode_pages(raw_pages, record(id=TEXT)).where(F.col("n_plans") > 0)
-    numbered = look_back(
-        once_per_page(decoded, "n_plans", "plans"),
-        ["search_id"],
-        ["page_no"],
-        split=has_large_group(raw_pages, "search_id"),
-        n_before=total("n_plans"),
-    )
+    numbered = with_plans_before(once_per_page(decoded, "n_plans", "plans"), raw_pages)
     plans = with_bodies(numbered, raw_pages).select(
         *PAGE, "n_before", "plans.id", F.posexplode(plan_documents()).alias("plan_pos", "plan_json")
     )

@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A text table too small to give every core a file split is spread by its key first. Removing
     copies needs that same distribution, so this adds no shuffle.
     """
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    schema = schemas.TABLES[name]
+    rows = spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
     cores = spark.sparkContext.defaultParallelism
     if name in TEXT_TABLES and rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores, *TEXT_TABLES[name])

@@ -49,12 +49,19 @@ def whole_plans() -> Column:
     return F.zip_with("plans", plan_cells(), complete)
 
 
+def typed_plans(plans: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the ``PLAN_COLUMNS`` of rows with the ``PLAN_FIELDS``."""
+    columns = (
+        F.col(JSON_KEYS.get(name, name)).cast(kind).alias(name)
+        for name, kind in PLAN_COLUMNS.items()
+    )
+    return plans.select(*keep, *columns)
+
+
 def typed_tables(plans: DataFrame, *keep: str) -> dict[str, DataFrame]:
     """The ``TYPED_TABLES`` from one row per whole plan, each with the ``keep`` columns added."""
-    plans = plans.withColumn("id", F.col("id").cast("string"))
-    columns = (F.col(JSON_KEYS.get(name, name)).alias(name) for name in PLAN_COLUMNS)
     return {
-        "plans": plans.select(*PAGE, *keep, "plan_pos", *columns, "other_keys"),
+        "plans": typed_plans(plans, *PAGE, *keep, "plan_pos", "other_keys"),
         "benefits": benefit_rows(plans, *PAGE, *keep),
         "deductibles": deductible_rows(plans, *PAGE, *keep),
     }

@@ -24,7 +24,7 @@ def read_page_stream(spark: SparkSession, path: str, max_batch_bytes: int = 8 <<
         # The file source takes a folder or a pattern, but not the name of a file.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(TABLES["raw_pages"])
+    reader = spark.readStream.schema(TABLES["raw_pages"]).option("recursiveFileLookup", True)
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 

@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from planlens.jobs import check, collect
+from planlens.jobs import analyse, check, collect, follow, load
+from planlens.schemas import PLACE
 from planlens.sources.extraction import crawl, crawl_status, extract, extract_place
 from planlens.sources.paging import FIRST_REQUEST, ClientTransport, fetch_pages, page_through
 from planlens.sources.replay import ReplayTransport
@@ -113,10 +114,28 @@ def test_one_place_is_fetched_afresh_and_replaces_the_outputs(spark, out_dir):
     options = {"transport": fake_service(list_plans).transport(), "out_dir": out_dir}
     first = extract_place(spark, "00001", "AA", "00030", **options)
     second = extract_place(spark, "00001", "AA", "00002", 2026, **options)
-    assert first.landing_dir != second.landing_dir
+    assert first.benefits.first().search_id != second.benefits.first().search_id
     assert [record[1] for record in read_csv(f"{out_dir}/benefit_info")[1]] == ["2026-0", "2026-1"]
 
 
+def test_an_extraction_can_be_extended_and_then_followed_and_analysed(spark, tmp_path, out_dir):
+    def places(*zipcodes: str):
+        return table(spark, "searches", [search(0, zipcode=z) for z in zipcodes]).select(*PLACE)
+
+    transport = logging_transport(tmp_path / "log")
+    landing_dir = extract(places("00030"), transport, out_dir).landing_dir
+    extract(places("00030", "00002"), transport, out_dir, f"{landing_dir}/")
+    assert len((tmp_path / "log").read_text().splitlines()) == 3
+
+    statuses = follow.stream_search_completion(spark, landing_dir)
+    assert rows_of(statuses, "next_offset", "status") == [(2, "whole"), (30, "whole")]
+    load.store_plan_tables(spark, landing_dir, out_dir)
+    gaps = analyse.county_coverage_gaps(spark, f"{out_dir}/stored")
+    assert rows_of(gaps, "fips", "year", "n_plans", "n_types") == [("00001", 2025, 30, 1)]
+    reconciled = check.reconcile_stored_tables(spark, f"{out_dir}/stored")
+    assert rows_of(reconciled.drop("search_id")) == [(2, 0, 0, 0, 0, 0), (30, 0, 0, 0, 0, 0)]
+
+
 def test_the_summary_counts_the_rows_that_were_written(spark, odd_dir, out_dir):
     summary = collect.extract_plan_tables(spark, odd_dir, out_dir)
     counts = {
@@ -169,7 +188,7 @@ def test_a_run_that_died_while_landing_is_done_again(spark, out_dir):
     transport = ReplayTransport(table(spark, "raw_pages", recording))
     crawl(searches, transport, out_dir)
     crawl(searches, transport, out_dir)
-    Path(out_dir, "batch=2", "_SUCCESS").unlink()
+    Path(out_dir, "raw_pages.parquet", "batch=2", "_SUCCESS").unlink()
     landed = crawl(searches, transport, out_dir)
     assert rows_of(landed, "page_no", "batch", "body") == [
         (1, 1, recording[0]["body"]),

@@ -17,6 +17,11 @@ def test_scratch_data_and_default_outputs_go_to_the_configured_folder(spark, tmp
     assert list(tmp_path.glob("*/rdd-*")) and list(tmp_path.glob("planlens-scratch-*/*.parquet"))
 
 
+def test_session_defaults_apply_only_where_nothing_was_set(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
