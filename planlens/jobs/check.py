@@ -1,8 +1,11 @@
 """Jobs that check searches, answers and stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planlens.quality import collection, fields, rules, stored
+from planlens.session import run_together
 from planlens.sinks.files import write_parquet
 from planlens.sources.tables import STORED_TABLES, read_table, read_tables, table_path
 from planlens.storage import materialize, output_folder
@@ -30,8 +33,11 @@ def validate_benefit_rows(
     # Read without the declared schema, because the files' own schema is the first thing to check.
     benefits = spark.read.parquet(table_path(data_dir, "stored_benefits"))
     valid, failing = rules.split_benefit_rows(benefits)
-    write_parquet(valid, f"{out_dir}/valid_benefits")
-    write_parquet(failing, f"{out_dir}/quarantine/benefit_rows")
+    run_together(
+        spark,
+        partial(write_parquet, valid, f"{out_dir}/valid_benefits"),
+        partial(write_parquet, failing, f"{out_dir}/quarantine/benefit_rows"),
+    )
     return rules.benefit_rule_report(benefits)
 
 

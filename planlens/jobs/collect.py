@@ -54,13 +54,15 @@ def extract_from_live_service(
     service: PlanSearchService,
     out_dir: str | None = None,
     landing_dir: str | None = None,
+    batch_size: int = 50_000,
 ) -> DataFrame:
     """Extract the searches from the live service; invalid ones and same-day repeats aren't sent."""
     out_dir = output_folder(spark, out_dir)
     searches = read_table(spark, data_dir, "searches")
     checked = write_parquet(rules.validate_searches(searches), f"{out_dir}/checked_searches")
     accepted = rules.searches_with_status(checked, "accepted")
-    return extraction.extract(accepted, service.transport(), out_dir, landing_dir).summary
+    done = extraction.extract(accepted, service.transport(), out_dir, landing_dir, batch_size)
+    return done.summary
 
 
 def extract_place(

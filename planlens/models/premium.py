@@ -1,5 +1,7 @@
 """The premium to expect of a plan, from its place, level, issuer and cost sharing."""
 
+from math import log
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +20,7 @@ PLAN_TRAITS = ("metal_level", "plan_type", "issuer_id", "hsa_eligible")
 CATEGORIES = ("year", "state", "fips", *PLAN_TRAITS)
 # A linear model can extrapolate without bound; no prediction exceeds e to this power.
 MAX_LOG_PREMIUM = 20.0
+OUTLIER_FACTOR = 4
 
 
 def premium_examples(
@@ -40,20 +43,22 @@ def train_premium_model(examples: DataFrame) -> PipelineModel:
     """A ridge regression on the logarithm of the premium, since its causes act as factors.
 
     Categories are hashed, so there is no vocabulary to gather however many counties and issuers
-    there are, and new ones can be scored. The Huber loss keeps yearly amounts that were given as
-    monthly from pulling on the fit.
+    there are, and new ones can be scored. Premiums far from the typical one, such as yearly amounts
+    given as monthly, are clipped so that they don't pull on the fit.
     """
-    training = in_fixed_layout(examples.withColumn("label", F.log("premium")), *EXAMPLE)
+    training = in_fixed_layout(examples, *EXAMPLE)
     if training is None:
         raise ValueError("There are no priced plans to learn from")
+    typical = training.agg(F.round(F.avg(F.log("premium")), 2)).first()[0]
+    label = clip(F.log("premium"), typical - log(OUTLIER_FACTOR), typical + log(OUTLIER_FACTOR))
     hasher = FeatureHasher(
         inputCols=[*CATEGORIES, *COST_FEATURES, "unknown_features"],
         categoricalCols=["year"],
         outputCol="features",
         numFeatures=1 << 15,
     )
-    regression = LinearRegression(loss="huber", regParam=0.01, maxIter=40)
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    regression = LinearRegression(regParam=0.003, maxIter=50, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", label))
 
 
 def predict_premiums(model: PipelineModel, examples: DataFrame) -> DataFrame:

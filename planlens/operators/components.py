@@ -2,16 +2,16 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 passes grows with the logarithm of a component's size and not with its diameter, and the edges
-never multiply.
+never multiply. Neighbours are reduced by aggregation, so a hub is never gathered in one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlens.operators.keyed import join_null_safe
-from planlens.storage import materialize
+from planlens.storage import measured
 
 
 def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -19,17 +19,10 @@ def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     ``edges`` links the nodes ``a`` and ``b``. Each value of ``scope`` is a graph of its own.
     """
-    links = _pointing_down(edges, scope)
-    while True:
-        # A node's neighbours are reduced by aggregation, so a hub is never gathered in one task.
-        links, progress = materialize(links), Observation()
-        lowest = _lowest_neighbours(links, scope).observe(
-            progress, F.count_if("unsettled").alias("n_unsettled")
-        )
-        lowest = materialize(lowest)
-        if not progress.get.get("n_unsettled"):
-            return links.select(*scope, F.col("a").alias("node"), F.col("b").alias("root"))
-        links = _small_star(_large_star(links, lowest, scope), scope)
+    links = measured(_pointing_down(edges, scope))
+    while not _lowest_neighbours(links, scope).where("unsettled").isEmpty():
+        links = measured(_small_star(_large_star(links, scope), scope))
+    return links.select(*scope, F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _pointing_down(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -51,9 +44,9 @@ def _lowest_neighbours(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame, lowest: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    moved = join_null_safe(links, lowest, (*scope, "b"), "left")
+    moved = join_null_safe(links, _lowest_neighbours(links, scope), (*scope, "b"), "left")
     return moved.select(*scope, "a", F.coalesce("lowest", "b").alias("b"))
 
 

@@ -37,7 +37,11 @@ def map_side_limit(rows: DataFrame) -> int:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` as a grouping would match them: null equals null."""
+    """Join on ``keys`` as a grouping would match them: null equals null.
+
+    This is also the way to join an aggregate back to its rows. A plain join would reuse the
+    aggregate's partitioning, which keeps adaptive execution from splitting a hot key.
+    """
     renamed = {key: f"right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

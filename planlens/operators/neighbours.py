@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from planlens.operators.keyed import join_null_safe
 from planlens.storage import materialize
 
-# MinHash values per bucket key. Long keys bring near copies together, short ones looser matches.
-BAND_LENGTHS = (3, 3, 4, 4, 6, 6, 8, 8, 12, 12, 16, 24)
+# A bucket key is a set's lowest token hashes, this many in each band. Long keys bring near copies
+# together, short ones looser matches.
+BAND_LENGTHS = (1, 2, 3, 4, 4, 6, 6, 8, 8, 12, 12, 16)
 # Keeps floating-point error from making a bound too tight.
 SLACK = 1e-9
 
@@ -44,33 +45,35 @@ def nearest_sets(
 
 
 def _rarest_first(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each set as an array of ``tokens``, all in one order that puts rare tokens first."""
+    """Each set's ``tokens``, in one order that puts rare ones first, and how ``typical`` it is."""
     frequencies = members.groupBy(*scope, "token").count()
-    ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    counted = join_null_safe(members, frequencies, (*scope, "token"))
-    return counted.groupBy(*scope, "set_id").agg(ordered.alias("tokens"))
+    return (
+        join_null_safe(members, frequencies, (*scope, "token"))
+        .groupBy(*scope, "set_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+            F.avg("count").alias("typical"),
+        )
+    )
 
 
 def _bucket_mates(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each set paired with two representatives of every MinHash bucket that it falls in."""
+    """Each set paired with two others from each of its buckets: the most typical, and any one."""
 
     def bucket(length: Column, band: Column) -> Column:
-        def min_hash(seed: Column) -> Column:
-            return F.array_min(F.transform("tokens", lambda token: F.xxhash64(band, seed, token)))
+        hashes = F.transform("tokens", lambda token: F.xxhash64(band, token))
+        return F.xxhash64(F.slice(F.sort_array(hashes), 1, length))
 
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), length), min_hash))
-
-    buckets = F.explode(F.transform(F.lit(list(BAND_LENGTHS)), bucket)).alias("bucket")
-    placed = sets.select(*scope, "set_id", buckets)
+    placed = sets.withColumn("bucket", F.explode(F.transform(F.lit(list(BAND_LENGTHS)), bucket)))
     lot = F.xxhash64("bucket", "set_id")
-    mates = (
+    representatives = F.array(F.max_by("set_id", F.struct("typical", lot)), F.min_by("set_id", lot))
+    shared_buckets = (
         placed.groupBy(*scope, "bucket")
-        .agg(F.array(F.min_by("set_id", lot), F.max_by("set_id", lot)).alias("mates"))
-        .where(F.col("mates")[0] != F.col("mates")[1])
-    )
-    return join_null_safe(placed, mates, (*scope, "bucket")).withColumn(
-        "neighbour_id", F.explode("mates")
+        .agg(representatives.alias("mates"), F.count("*").alias("n_sets"))
+        .where(F.col("n_sets") > 1)
     )
+    paired = join_null_safe(placed, shared_buckets, (*scope, "bucket"))
+    return paired.withColumn("neighbour_id", F.explode("mates"))
 
 
 def _prefix_pairs(sets: DataFrame, similarity: Column) -> DataFrame:
@@ -116,7 +119,7 @@ def _possible_improvements(
 
 def _measure(pairs: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The exact ``similarity`` of each distinct pair of ``set_id`` and ``neighbour_id``."""
-    others = sets.withColumnsRenamed({"set_id": "neighbour_id", "tokens": "other_tokens"})
+    others = sets.select(*scope, "set_id", "tokens").toDF(*scope, "neighbour_id", "other_tokens")
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     similarity = shared / (F.size("tokens") + F.size("other_tokens") - shared)
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from planlens.operators.keyed import join_null_safe
 from planlens.operators.ordered import has_large_group, look_back, max_group_rows, total
 from planlens.session import ship_with_tasks
-from planlens.storage import materialize
+from planlens.storage import measured
 
 
 def greedy_cover(
@@ -27,7 +27,7 @@ def greedy_cover(
 
     ``members`` says which set holds which item and has no nulls. Ties go to the lowest ``set_key``.
     """
-    remaining = materialize(members.select(*scope, *set_key, item).distinct())
+    remaining = measured(members.select(*scope, *set_key, item).distinct())
     picks = []
     while has_large_group(remaining, *scope):
         sizes = remaining.groupBy(*scope).count()
@@ -66,7 +66,7 @@ def _take_certain_picks(
     sets, items = [*scope, *set_key], [*scope, item]
     gains = members.groupBy(*sets).agg(F.count("*").alias("n_new"))
     standing = F.struct(-F.col("n_new"), *set_key, "n_new")
-    certain = materialize(
+    certain = measured(
         join_null_safe(members, gains, sets)
         .groupBy(*items)
         .agg(F.min(standing).alias("best"))
@@ -77,7 +77,7 @@ def _take_certain_picks(
         .drop("count")
     )
     reached = members.join(certain, sets, "left_semi").select(*items)
-    return certain, materialize(members.join(reached, items, "left_anti"))
+    return certain, measured(members.join(reached, items, "left_anti"))
 
 
 def _finish_in_tasks(

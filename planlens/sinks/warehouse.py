@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planlens.functions.json_text import string_value
+from planlens.operators.keyed import join_null_safe
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
 from planlens.sources.flatten import plan_rows
@@ -96,7 +97,8 @@ class Warehouse:
             raw_pages = with_bodies(unseen, raw_pages)
         new = materialize(page_facts(raw_pages))
         full = search_outcomes(new.unionByName(loaded)).where("full").select("search_id")
-        return materialize(new.join(with_search(full, searches, "state", "year"), "search_id"))
+        located = with_search(full, searches, "state", "year")
+        return materialize(join_null_safe(new, located, ["search_id"]))
 
     def read(self, table: str, year: int | None = None, state: str | None = None) -> DataFrame:
         """A table, or only the folders of one year or state."""

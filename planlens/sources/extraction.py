@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from math import ceil
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from planlens.sources.paging import FIRST_REQUEST, LANDED, Transport, fetch_page
 from planlens.sources.search_requests import build_search_requests
 from planlens.sources.tables import table_path, with_plan_year
 from planlens.sources.wide_plans import plans_table
+from planlens.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,11 @@ class Extraction:
 
 
 def extract(
-    searches: DataFrame, transport: Transport, out_dir: str, landing_dir: str | None = None
+    searches: DataFrame,
+    transport: Transport,
+    out_dir: str,
+    landing_dir: str | None = None,
+    batch_size: int | None = None,
 ) -> Extraction:
     """Run ``searches`` and write their tables to ``out_dir``, replacing those of earlier runs.
 
@@ -49,12 +55,12 @@ def extract(
 
     The searches and their answers are kept in ``landing_dir``, by default a new folder under
     ``out_dir/landing``. It is a data folder for the jobs that read pages. To resume an extraction,
-    name it again: only what is missing there is fetched.
+    name it again: only what is missing there is fetched. For ``batch_size`` see :func:`crawl`.
     """
     if landing_dir is None:
         started = datetime.now(timezone.utc)
         landing_dir = f"{out_dir}/landing/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    landed = crawl(_enrol(searches, landing_dir), transport, landing_dir)
+    landed = crawl(_enrol(searches, landing_dir), transport, landing_dir, batch_size=batch_size)
 
     def export(flatten: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
         rows = flatten(landed)
@@ -111,21 +117,34 @@ def _enrol(places: DataFrame, landing_dir: str) -> DataFrame:
 
 
 def crawl(
-    searches: DataFrame, transport: Transport, landing_dir: str, max_pages: int | None = None
+    searches: DataFrame,
+    transport: Transport,
+    landing_dir: str,
+    max_pages: int | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
-    """Fetch what ``landing_dir`` still lacks, land it as one more batch, and return all it holds.
+    """Fetch and land what ``landing_dir`` still lacks, and return all answers that it holds.
 
     The work is read from the landed answers alone. New searches start at offset 0, and those that
     failed or were paused go on where they stopped. A good page is never requested again.
+
+    With ``batch_size``, answers are landed after about that many searches at a time, which bounds
+    what a long crawl has to fetch again if it is interrupted.
     """
     landing = BatchTable(searches.sparkSession, table_path(landing_dir, "raw_pages"), LANDED)
     requests = build_search_requests(searches)
     if landing.finished():
         requests = _continued(requests, landing.read())
-    landing.append(fetch_pages(requests, transport, max_pages))
+    for batch in _in_batches(requests, batch_size) if batch_size else [requests]:
+        landing.append(fetch_pages(batch, transport, max_pages))
     return landing.read()
 
 
+def _in_batches(requests: DataFrame, size: int) -> list[DataFrame]:
+    requests = materialize(requests)
+    return requests.randomSplit([1.0] * max(ceil(requests.count() / size), 1), seed=0)
+
+
 def _continued(requests: DataFrame, landed: DataFrame) -> DataFrame:
     log = landed.select("search_id", "page_no", "page_offset", "attempt", "n_plans", "stop_reason")
     failed = F.col("stop_reason") == "error"

@@ -41,7 +41,8 @@ def measured(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, whose true size Spark then knows.
 
     A later join broadcasts it if it is small and shuffles it if not. Left to its estimates, Spark
-    would shuffle the large side before it learned how small this one is.
+    would shuffle the large side before it learned how small this one is. Loops need it as well:
+    a checkpoint inherits its plan's estimate, which every pass with a join would square.
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/planlens-scratch-{uuid.uuid4().hex}"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from planlens.operators.keyed import join_null_safe
 from planlens.schemas import TABLES
 from planlens.sinks.batches import BatchTable
 from planlens.storage import is_file
@@ -109,7 +110,8 @@ class LiveTable:
         """
         lowest, highest = wanted.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
         in_range = self._history(until).where(F.col(self.keys[0]).between(lowest, highest))
-        return self._current(in_range.join(wanted.distinct(), wanted.columns, "left_semi"))
+        matching = join_null_safe(in_range, wanted.distinct(), wanted.columns, "left_semi")
+        return self._current(matching)
 
     def read_groups_of(self, batch: int, group: Sequence[str]) -> DataFrame:
         """All current rows of the groups that a batch has touched."""

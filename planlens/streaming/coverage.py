@@ -1,6 +1,7 @@
 """Live views of mental-health coverage."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,17 @@ from planlens.functions.columns import or_empty
 from planlens.functions.json_text import string_value
 from planlens.operators.keyed import latest
 from planlens.schemas import ANY, FLAG, INSTANT, INT, LONG, NUMBER, PAGE, TEXT, record, records
-from planlens.sinks.files import write_parquet
 from planlens.sources.flatten import plan_rows
 from planlens.sources.pages import decode_pages
 from planlens.sources.tables import with_search
+from planlens.storage import measured
 from planlens.streaming.base import LiveTable, PageJob
 
 COVERAGE = records(type=TEXT, covered=FLAG)
 COUNTY = ("fips", "year")
 OFFER = (*COUNTY, "plan_id")
 BENEFIT = ["plan_id", "benefit_type"]
+ALERT = ("search_id", *BENEFIT)
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
@@ -80,14 +82,14 @@ class CoverageLossAlerts(PageJob):
         super().__init__(spark, out_dir)
         schema = record(search_id=LONG, plan_id=TEXT, benefit_type=TEXT, first_seen=INSTANT)
         earliest = -F.unix_micros("first_seen")
-        self.alerts = LiveTable(
-            spark, f"{out_dir}/alerts", schema, ["search_id", *BENEFIT], earliest
-        )
-        # Written once; every micro-batch would otherwise scan all stored benefits.
-        covering = stored_benefits.where(is_mental_health() & F.col("covered"))
-        self.known = write_parquet(
-            covering.select(*BENEFIT).distinct(), f"{out_dir}/known_coverage"
-        )
+        self.alerts = LiveTable(spark, f"{out_dir}/alerts", schema, ALERT, earliest)
+        self.stored_benefits = stored_benefits
+
+    @cached_property
+    def known(self) -> DataFrame:
+        """The benefits ever stored as covered, found once and not again for every micro-batch."""
+        covering = self.stored_benefits.where(is_mental_health() & F.col("covered"))
+        return measured(covering.select(*BENEFIT).distinct())
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         plans = plan_rows(decode_pages(rows, record(id=TEXT, benefits=COVERAGE)), "fetched_at")
@@ -96,7 +98,7 @@ class CoverageLossAlerts(PageJob):
             .withColumnsRenamed({"id": "plan_id", "type": "benefit_type"})
             .where(is_mental_health() & ~F.col("covered"))
             .join(self.known, BENEFIT, "left_semi")
-            .groupBy("search_id", *BENEFIT)
+            .groupBy(*ALERT)
             .agg(F.min("fetched_at").alias("first_seen"))
         )
         self.alerts.update(losses, batch)

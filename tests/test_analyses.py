@@ -7,9 +7,9 @@ import pytest
 
 from planlens import codes
 from planlens.jobs import analyse
-from planlens.plans import costs, scores
+from planlens.plans import costs, designs, scores
 from tests.brute_force import best_similarities, greedy_picks, jaccard
-from tests.builders import read_rows, rows_of, table
+from tests.builders import read_rows, rows_of, search, table
 from tests.comparing import sql_rows
 
 # Cost text, then visit limit, day limit, period, and whether review, approval or referral apply.
@@ -132,13 +132,13 @@ def test_covering_places_are_the_greedy_ones(spark, data_dir):
 
 
 def test_nearest_designs_are_the_best_of_all_pairs(spark, data_dir):
-    designs = defaultdict(lambda: defaultdict(set))
+    by_year = defaultdict(lambda: defaultdict(set))
     columns = "year, plan_id, benefit_type, network_tier, covered, copay, coinsurance_rate"
     for year, plan_id, *term in sql_rows(data_dir, f"SELECT {columns} FROM latest_benefits"):
-        designs[year][plan_id].add(tuple(term))
+        by_year[year][plan_id].add(tuple(term))
     expected = [
         (year, plan_id, similarity)
-        for year, of_year in designs.items()
+        for year, of_year in by_year.items()
         for plan_id, similarity in best_similarities(of_year, 0.7).items()
     ]
     found = rows_of(analyse.nearest_benefit_design(spark, data_dir))
@@ -147,7 +147,35 @@ def test_nearest_designs_are_the_best_of_all_pairs(spark, data_dir):
     ] == sorted(expected)
     for year, plan_id, neighbour_id, similarity in found:
         assert plan_id != neighbour_id
-        assert similarity == jaccard(designs[year][plan_id], designs[year][neighbour_id])
+        assert similarity == jaccard(by_year[year][plan_id], by_year[year][neighbour_id])
+
+
+def test_designs_tell_nulls_from_zeros_and_ignore_order_and_repeats(spark):
+    def design(plan_id: str, *odd_terms: tuple) -> list[dict]:
+        terms = [(float(copay), 0.0) for copay in range(10, 17)] + list(odd_terms)
+        return [benefit_row(plan_id, copay=copay, coinsurance_rate=rate) for copay, rate in terms]
+
+    rows = [
+        *design("a", (None, 0.0)),
+        *reversed(design("b", (None, -0.0), (None, 0.0))),
+        *design("c", (0.0, None)),
+        *design("d", (0.0, None), (1.0, 1.0)),
+        *design("e", *((float(copay), None) for copay in range(1, 4))),
+    ]
+    tables = table(spark, "searches", [search(1)]), table(spark, "stored_benefits", rows)
+    assert rows_of(designs.identical_benefit_designs(*tables).drop("year")) == [
+        ("a", 8, "a", 2),
+        ("b", 8, "a", 2),
+        ("c", 8, "c", 1),
+        ("d", 9, "d", 1),
+        ("e", 10, "e", 1),
+    ]
+    assert rows_of(designs.nearest_benefit_design(*tables).drop("year")) == [
+        ("a", "b", 1),
+        ("b", "a", 1),
+        ("c", "d", 8 / 9),
+        ("d", "c", 8 / 9),
+    ]
 
 
 def test_distinct_offers_are_estimated_closely(spark, data_dir):

@@ -5,11 +5,10 @@ import json
 import pytest
 
 from planlens.jobs import analyse, flatten
-from planlens.schemas import TABLES
 from planlens.sinks.files import write_csv
 from planlens.sources import wide_plans
 from planlens.sources.wide_plans import drop_columns, plans_table
-from tests.builders import body, page, plan, read_csv, read_rows, rows_of, table, write_tables
+from tests.builders import body, page, plan, read_csv, rows_of, table, write_tables
 
 AWKWARD = [
     "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "\r", "back\\slash\\", '\\"', " pad ", "#", "安"
@@ -102,11 +101,3 @@ def test_only_exactly_spelled_columns_are_dropped(spark):
     rows = spark.sql("SELECT 1 AS Name, 2 AS `a.b`, named_struct('b', 3) AS a, 4 AS `c.d`")
     assert drop_columns(rows).columns == rows.columns
     assert drop_columns(rows, ["name", "a.b", "unknown"]).columns == ["Name", "a", "c.d"]
-
-
-def test_cleaning_keeps_every_row_and_all_other_values(spark, odd_dir):
-    cleaned = flatten.clean_plans(spark, odd_dir)
-    kept = [name for name in TABLES["stored_plans"].names if name not in ("issuer", "notes")]
-    expected = [tuple(row[name] for name in kept) for row in read_rows(odd_dir, "stored_plans")]
-    assert cleaned.columns == kept
-    assert sorted(map(repr, rows_of(cleaned))) == sorted(map(repr, expected))

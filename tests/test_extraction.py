@@ -12,7 +12,7 @@ from planlens.sources.replay import ReplayTransport
 from planlens.sources.search_requests import build_search_requests
 from tests.builders import body, page, plan, read_csv, rows_of, search, table, write_tables
 from tests.fake_service import fake_service, list_plans
-from tests.test_pages import ANSWERS
+from tests.odd_tables import ANSWERS
 
 
 def walk(*answers) -> list[tuple]:
@@ -163,6 +163,13 @@ def test_a_paused_crawl_goes_on_without_repeating_a_request(spark, tmp_path, out
     assert len(sent) == len(set(sent)) == 4
 
 
+def test_a_crawl_in_batches_lands_every_search_once(spark, out_dir):
+    searches = table(spark, "searches", map(search, range(30)))
+    landed = crawl(searches, fake_service(list_plans).transport(), out_dir, batch_size=10)
+    assert rows_of(landed, "search_id") == [(search_id,) for search_id in range(30)]
+    assert set(rows_of(landed, "batch")) == {(1,), (2,), (3,)}
+
+
 def test_a_task_that_dies_half_way_lands_each_answer_once(spark, tmp_path, out_dir):
     crashed = tmp_path / "crashed"
 

@@ -11,35 +11,7 @@ from planlens.quality.fields import check_required_fields
 from planlens.sources.flatten import flatten_benefits, flatten_deductibles
 from planlens.sources.pages import decode_pages
 from tests.builders import benefit, body, deductible, page, plan, read_rows, rows_of, sharing, table
-
-# Status and body, then the expected error kind, number of plans and total.
-ANSWERS = [
-    (200, '{"plans":[{},{}],"total":7}', None, 2, 7),
-    (399, " {}\n", None, 0, 0),
-    (200, '{"plans":[1,null,"x",[]],"total":"4"}', None, 4, 0),
-    (200, '{"plans":[1],"total":4.0}', None, 1, 0),
-    (200, '{"plans":{"id":"A"},"total":true}', None, 0, 0),
-    (200, '{"total":1,"total":2}', None, 0, 2),
-    (200, '{"plans":[1,{"id":"A","id":"B"}]}', None, 2, 0),
-    (200, '{"error":{"code":1,"code":2}}', "api", 0, None),
-    (200, '{"plans":[{"error":1}],"Error":1,"note":"error"}', None, 1, 0),
-    (200, '{"misfit":1,"closed":false,"values":[]}', None, 0, 0),
-    (400, '{"plans":[{}],"total":1}', "http", 0, None),
-    (None, None, "http", 0, None),
-    (200, None, "malformed", 0, None),
-    (200, "", "malformed", 0, None),
-    (200, "null", "malformed", 0, None),
-    (200, "[{}]", "malformed", 0, None),
-    (200, '{"plans":[{}],"total":1', "malformed", 0, None),
-    (200, "{} {}", "malformed", 0, None),
-    (200, "{},{}", "malformed", 0, None),
-    (200, "{}]}", "malformed", 0, None),
-    (200, "{'total':1}", "malformed", 0, None),
-    (200, '{"total":NaN}', "malformed", 0, None),
-    (200, '{"error":null}', "api", 0, None),
-    (200, '{"plans":[{}],"\\u0065rror":"partial"}', "api", 0, None),
-    (200, '{"plans":5,"error":null}', "api", 0, None),
-]
+from tests.odd_tables import ANSWERS
 
 
 def one_page(spark, *plans):

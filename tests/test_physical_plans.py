@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from planlens.jobs import analyse, check, collect
+from planlens.operators.keyed import join_null_safe
 from planlens.plans import coverage, lookups
 from planlens.quality.collection import collection_summary
 from planlens.sources.flatten import flatten_deductibles
@@ -91,3 +93,18 @@ def test_a_few_pages_are_picked_out_before_bodies_are_shuffled(raw_pages, explai
     plan = explain(with_bodies(raw_pages.select("search_id", "page_no").limit(3), raw_pages))
     assert sum("body" in columns or "first" in columns for columns in shuffled_columns(plan)) == 1
     assert re.search(r"Exchange.*\n.*SortAggregate.*\n.*Sort.*\n.*BroadcastHashJoin LeftSemi", plan)
+
+
+def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, explain):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(0, 30_000, numPartitions=8).select("id", key.alias("key"))
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small_limits):
+        joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 30_000
+        assert "skew=true" in explain(joined)
