@@ -1,4 +1,4 @@
-"""128-bit fingerprints, which let wide rows and whole groups be compared by two numbers."""
+"""Hash fingerprints, which let wide rows and whole groups be compared by two numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,15 @@ def fingerprint(*columns: str) -> list[Column]:
     return [F.xxhash64(F.lit(name), *values).alias(name) for name in FINGERPRINT]
 
 
-def group_fingerprint() -> list[Column]:
-    """Aggregate: the fingerprint of a group, from those of its rows in any order."""
-    return [F.sum(F.col(name).cast("decimal(19, 0)")).alias(name) for name in FINGERPRINT]
+def set_fingerprint() -> list[Column]:
+    """Aggregate: the fingerprint of a set, from those of its distinct members in any order."""
+    return [F.bit_xor(name).alias(name) for name in FINGERPRINT]
+
+
+def rows_fingerprint() -> list[Column]:
+    """Aggregate: a fingerprint of rows that may repeat, which groups with other rows won't share.
+
+    Doubles can't overflow, but beyond a thousand rows their sums may depend on the order. Equal
+    groups of that size can thus look different.
+    """
+    return [F.sum(F.shiftright(name, 20).cast("double")).alias(name) for name in FINGERPRINT]

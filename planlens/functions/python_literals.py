@@ -2,8 +2,10 @@
 
 import ast
 import json
+import re
 from collections.abc import Callable
 from contextlib import suppress
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from planlens.schemas import FLAG, NUMBER
 from planlens.session import ship_with_tasks
 
+STRING = re.compile(r"""('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")""")
 JSON_SPELLINGS = {"True": "true", "False": "false", "None": "null"}
 ONLY_IN_JSON = (*JSON_SPELLINGS.values(), "NaN", "Infinity")
 
@@ -27,34 +30,40 @@ def parse_list_literal(text: Column, kind: ArrayType) -> Column:
     ship_with_tasks()
     arrow_type, fit = to_arrow_type(kind), _fitter(kind)
 
-    def read(cell: str | None) -> list | None:
+    def read(cell: str | None, as_json: Callable[[str], str]) -> list | None:
         try:
-            value = _literal(cell or "None")
+            value = _literal(cell or "None", as_json)
             return [] if value is None else fit(value)
         except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
             return None
 
     @F.arrow_udf(kind)
     def parse(cells: pa.Array) -> pa.Array:
-        return pa.array(map(read, cells.to_pylist()), arrow_type, size=len(cells))
+        as_json = cache(_as_json)
+        values = (read(cell, as_json) for cell in cells.to_pylist())
+        return pa.array(values, arrow_type, size=len(cells))
 
     return parse(text)
 
 
-def _literal(text: str) -> object:
-    """A literal with only plain single-quoted strings is read as JSON, which is far faster."""
-    if "\\" not in text and '"' not in text:
-        pieces = text.split("'")
-        outside = "'".join(pieces[::2])
-        if not any(word in outside for word in ONLY_IN_JSON):
-            for word, spelling in JSON_SPELLINGS.items():
-                outside = outside.replace(word, spelling)
-            pieces[::2] = outside.split("'")
-            with suppress(ValueError):
-                return json.loads('"'.join(pieces))
+def _literal(text: str, as_json: Callable[[str], str]) -> object:
+    """The same few pieces recur in every cell, so respelling them as JSON beats parsing Python."""
+    with suppress(SyntaxError, ValueError):
+        return json.loads("".join(map(as_json, STRING.split(text))))
     return ast.literal_eval(text)
 
 
+def _as_json(piece: str) -> str:
+    """A string literal, or the text between two, as JSON."""
+    if piece.startswith(("'", '"')):
+        return json.dumps(ast.literal_eval(piece))
+    if any(word in piece for word in ONLY_IN_JSON):
+        raise ValueError("Not a Python literal")
+    for word, spelling in JSON_SPELLINGS.items():
+        piece = piece.replace(word, spelling)
+    return piece
+
+
 def _fitter(kind: DataType) -> Callable[[object], object]:
     """A function that keeps what fits ``kind`` of a value, and puts None for the rest."""
     if isinstance(kind, ArrayType):

@@ -38,7 +38,7 @@ def mental_health_plan_score(
     * premium: 0.5 at the typical premium of the search, 1 at half of it and 0 at double.
 
     A part that isn't known is left out and the others weigh more. A plan without any benefit rows
-    can't be judged: it has no score and is ``unrated``.
+    can't be graded: it has no score and is ``unrated``.
     """
     deductible_score = F.avg(clip(1 - F.col("deductible") / WORST_DEDUCTIBLE))
     deductible_part = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.functions import cost_text
-from planlens.functions.fingerprints import FINGERPRINT, fingerprint, group_fingerprint
+from planlens.functions.fingerprints import FINGERPRINT, fingerprint, rows_fingerprint
 from planlens.operators.keyed import first_n, join_null_safe
 from planlens.operators.quantiles import aggregate_with_quantiles
 from planlens.plans.listings import listings, per_listing
@@ -24,28 +24,29 @@ def reconcile_stored_tables(
 ) -> DataFrame:
     """Per search: plans that one table has and another lacks, and rows written repeatedly."""
 
-    def distinct_rows(rows: DataFrame, table: str) -> DataFrame:
-        values = fingerprint(*(name for name in rows.columns if name not in LISTING))
-        counted = rows.groupBy(*LISTING, *values).count()
-        return counted.select(*LISTING, (F.col("count") - 1).alias(table))
-
-    # Each table's column holds its surplus rows for the listing, and is null if it has no row.
-    tables = {"plans": plans.select(*LISTING), "benefits": benefits, "deductibles": deductibles}
-    seen = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (distinct_rows(rows, table) for table, rows in tables.items()),
-    )
-    surplus = seen.groupBy(*LISTING).agg(*(F.sum(table).alias(table) for table in tables))
+    def repeats(rows: DataFrame, name: str) -> DataFrame:
+        values = fingerprint(*(column for column in rows.columns if column != "search_id"))
+        repeated = rows.groupBy("search_id", *values).count().where(F.col("count") > 1)
+        return repeated.groupBy("search_id").agg(F.sum(F.col("count") - 1).alias(name))
 
+    tables = {"plans": plans, "benefits": benefits, "deductibles": deductibles}
+    mentions = (rows.select(*LISTING, F.lit(name).alias("table")) for name, rows in tables.items())
     identified = F.col("plan_id").isNotNull()
-    listed = identified & F.col("plans").isNotNull()
-    return surplus.groupBy("search_id").agg(
-        F.count_if(listed).alias("n_plans"),
-        F.count_if(listed & F.isnull("benefits")).alias("n_without_benefits"),
-        F.count_if(listed & F.isnull("deductibles")).alias("n_without_deductibles"),
-        F.count_if(identified & F.isnull("plans")).alias("n_orphan_plans"),
-        F.zeroifnull(F.sum("benefits")).alias("n_extra_benefit_rows"),
-        F.zeroifnull(F.sum("deductibles")).alias("n_extra_deductible_rows"),
+    listed = identified & F.col("in_plans")
+    return (
+        reduce(DataFrame.unionByName, mentions)
+        .groupBy(*LISTING)
+        .agg(*(F.bool_or(F.col("table") == name).alias(f"in_{name}") for name in tables))
+        .groupBy("search_id")
+        .agg(
+            F.count_if(listed).alias("n_plans"),
+            F.count_if(listed & ~F.col("in_benefits")).alias("n_without_benefits"),
+            F.count_if(listed & ~F.col("in_deductibles")).alias("n_without_deductibles"),
+            F.count_if(identified & ~F.col("in_plans")).alias("n_orphan_plans"),
+        )
+        .join(repeats(benefits, "n_extra_benefit_rows"), "search_id", "left")
+        .join(repeats(deductibles, "n_extra_deductible_rows"), "search_id", "left")
+        .fillna(0)
     )
 
 
@@ -81,7 +82,7 @@ def _distinct_showings(searches: DataFrame, benefits: DataFrame) -> DataFrame:
     """
     shown = ("benefit_type", "network_tier", *TERMS)
     rows = benefits.select(*LISTING, *shown).dropna(subset=["benefit_type", "network_tier"])
-    listed = per_listing(rows.select(*LISTING, *fingerprint(*shown)), *group_fingerprint())
+    listed = per_listing(rows.select(*LISTING, *fingerprint(*shown)), *rows_fingerprint())
     showings = (
         with_search(listed, searches, "year", "requested_at")
         .groupBy(*PLAN_YEAR, *FINGERPRINT)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from planlens.schemas import INT, record
 from planlens.session import run_together
+from planlens.sinks.files import parquet_options
 from planlens.storage import find_paths
 
 
@@ -42,7 +43,8 @@ class BatchTable:
         """Write a batch, replacing whatever an earlier attempt at it left."""
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
         # Dynamic overwrite would keep an earlier attempt's partitions and write no marker.
-        writer.option("partitionOverwriteMode", "static").parquet(self.folder(batch), "overwrite")
+        writer = writer.options(partitionOverwriteMode="static", **parquet_options(self.schema))
+        writer.parquet(self.folder(batch), mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Write the next batch."""

@@ -124,6 +124,7 @@ class CurrentBenefits:
         """Replace slots from ``stored_benefits``, if given, and then from landed answers.
 
         Pages count only for a search that reached its total, and then in place of its stored rows.
+        ``raw_pages`` must hold all that has landed so far of each search in it.
         """
         n_rows = row_counts()["n_benefit_rows"].alias("n_rows")
         facts = once_per_page(
@@ -132,7 +133,7 @@ class CurrentBenefits:
         full = materialize(search_outcomes(facts, F.sum("n_rows").alias("n_rows")).where("full"))
 
         if stored_benefits is not None:
-            stored = stored_benefits.select("search_id").distinct()
+            stored = stored_benefits.groupBy("search_id").agg(F.count("*").alias("n_rows"))
             offered = stored.join(full, "search_id", "left_anti")
             self._rewrite(self._slot_holders(searches, offered, STORED), stored_benefits)
 
@@ -142,12 +143,14 @@ class CurrentBenefits:
 
     def _slot_holders(self, searches: DataFrame, offered: DataFrame, origin: str) -> DataFrame:
         """The search that each slot will hold, and whether it ``is_new`` there."""
-        held = self.read().select(*SLOT, "requested_at", "search_id", "origin").distinct()
-        new = with_search(offered.select("search_id"), searches, *SLOT, "requested_at")
+        searches_held = self.read().groupBy(*SLOT, "requested_at", "search_id", "origin")
+        held = searches_held.agg(F.count("*").alias("n_rows"))
+        new = with_search(offered.select("search_id", "n_rows"), searches, *SLOT, "requested_at")
         rivals = held.withColumn("is_new", F.lit(False)).unionByName(
             new.withColumns({"origin": F.lit(origin), "is_new": F.lit(True)})
         )
-        tie_break = F.struct(F.col("origin") == PAGES, ~F.col("is_new"))
+        # A search replaces itself only with its pages, or once more of them have landed.
+        tie_break = F.struct(F.col("origin") == PAGES, "n_rows", ~F.col("is_new"))
         order = ("requested_at", "search_id", "tie_break")
         return measured(latest(rivals.withColumn("tie_break", tie_break), SLOT, order))
 

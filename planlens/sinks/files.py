@@ -16,6 +16,11 @@ CSV_DIALECT = {
 }
 
 
+def parquet_options(schema: StructType) -> dict[str, int]:
+    """Pages get small row groups, so that no reader has to hold thousands of bodies at once."""
+    return {"parquet.block.row.count.limit": 512} if "body" in schema.names else {}
+
+
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, but nothing else."""
     spark = rows.sparkSession
@@ -38,5 +43,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as written, so that nothing is computed again."""
-    _replacing(rows, path).parquet(path)
+    _replacing(rows, path).options(**parquet_options(rows.schema)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

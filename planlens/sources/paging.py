@@ -109,7 +109,7 @@ def page_through(search: dict, send: Send) -> Iterator[dict]:
         except OSError:
             # The text of a network error may quote the URL, and with it the credential.
             status = body = None
-        n_plans, stop_reason = _judge(status, body, offset)
+        n_plans, stop_reason = _assess(status, body, offset)
         yield {
             "search_id": search["search_id"],
             "page_no": page_no,
@@ -126,7 +126,7 @@ def page_through(search: dict, send: Send) -> Iterator[dict]:
         offset, attempt = offset + n_plans, 1
 
 
-def _judge(status: int | None, body: str | None, offset: int) -> tuple[int, str | None]:
+def _assess(status: int | None, body: str | None, offset: int) -> tuple[int, str | None]:
     """The number of plans in an answer, and the reason to stop after it, if any."""
     page = _json_object(body) if status is not None and status < 400 else None
     if page is None or "error" in page:

@@ -53,9 +53,10 @@ class ReplayTransport:
 
     def distribute(self, requests: DataFrame) -> DataFrame:
         """Sort each search's outlines in behind its request, in the order of paging."""
+        cores = requests.sparkSession.sparkContext.defaultParallelism
         return (
             requests.unionByName(self.outlines, allowMissingColumns=True)
-            .repartition("search_id")
+            .repartition(cores, "search_id")
             .sortWithinPartitions("search_id", F.isnull("request"), "page_offset", "attempt")
         )
 

@@ -1,5 +1,7 @@
 """Readers for a data folder, in which each table is ``<name>.parquet``: a file or a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ STORED_TABLES = ("stored_plans", "stored_benefits", "stored_deductibles")
 
 # Tables of large texts, with their keys. Decoding them costs far more than reading them.
 TEXT_TABLES = {"raw_pages": schemas.PAGE, "csv_files": ("search_id", "file_name")}
+TASKS_PER_SPLIT = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,17 +20,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, read with its declared schema.
-
-    A text table too small to give every core a file split is spread by its key first. Removing
-    copies needs that same distribution, so this adds no shuffle.
-    """
+    """One table, read with its declared schema."""
     schema = schemas.TABLES[name]
     rows = spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
-    cores = spark.sparkContext.defaultParallelism
-    if name in TEXT_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, *TEXT_TABLES[name])
-    return rows
+    return spread(rows, TEXT_TABLES[name]) if name in TEXT_TABLES else rows
+
+
+def decoding_tasks(scan: DataFrame) -> int:
+    """One task per file split, or several if most cores would otherwise be idle."""
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return min(splits * TASKS_PER_SPLIT, cores) if 2 * splits <= cores else splits
+
+
+def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distribute a small scan of large texts by key, which removing its copies needs anyway."""
+    tasks = decoding_tasks(scan)
+    return scan.repartition(tasks, *keys) if tasks > scan.rdd.getNumPartitions() else scan
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

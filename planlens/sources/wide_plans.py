@@ -28,24 +28,19 @@ OVERVIEW_COLUMNS = {
 }
 
 
-def _keys_of_plans(plans: DataFrame) -> DataFrame:
-    """One row per key in each plan's ``cells``, with its ``value`` and a sortable ``place``."""
-    keys = plans.select(*POSITION, F.posexplode("cells").alias("key_pos", "column_name", "value"))
-    return keys.select("column_name", "value", F.struct(*POSITION, "key_pos").alias("place"))
-
-
 def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     """Every top-level plan key, numbered by first appearance, and how well it is filled."""
     types = F.transform("plans", lambda plan: F.transform_values(plan, lambda _, v: json_type(v)))
     pages = once_per_page(decode_pages(raw_pages, ALL_KEYS), types.alias("types"))
     columns = materialize(
-        _keys_of_plans(pages.select(*PAGE, F.posexplode("types").alias("plan_pos", "cells")))
+        pages.select(*PAGE, F.posexplode("types").alias("plan_pos", "plan"))
+        .select(*POSITION, F.posexplode("plan").alias("key_pos", "column_name", "kind"))
         .groupBy("column_name")
         .agg(
-            F.min("place").alias("first_place"),
+            F.min(F.struct(*POSITION, "key_pos")).alias("first_place"),
             F.count("*").alias("n_present"),
-            F.count_if(F.col("value") == "null").alias("n_null"),
-            F.count_if(F.col("value").isin("array", "object")).alias("n_nested"),
+            F.count_if(F.col("kind") == "null").alias("n_null"),
+            F.count_if(F.col("kind").isin("array", "object")).alias("n_nested"),
         )
     )
     split = has_large_group(columns)
@@ -82,7 +77,14 @@ def plans_table(raw_pages: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 def _column_names(plans: DataFrame) -> list[str]:
-    first_places = _keys_of_plans(plans).groupBy("column_name").agg(F.min("place").alias("place"))
+    # Few key lists occur, so only the first plan with each of them is taken apart.
+    first_places = (
+        plans.groupBy(F.map_keys("cells").alias("keys"))
+        .agg(F.min(F.struct(*POSITION)).alias("first_plan"))
+        .select("first_plan", F.posexplode("keys").alias("key_pos", "column_name"))
+        .groupBy("column_name")
+        .agg(F.min(F.struct("first_plan", "key_pos")).alias("place"))
+    )
     names = [row.column_name for row in first_places.orderBy("place").take(MAX_COLUMNS + 1)]
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"The plans have more than {MAX_COLUMNS} distinct keys")

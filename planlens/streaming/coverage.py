@@ -14,7 +14,7 @@ from planlens.operators.keyed import latest
 from planlens.schemas import ANY, FLAG, INSTANT, INT, LONG, NUMBER, PAGE, TEXT, record, records
 from planlens.sources.flatten import plan_rows
 from planlens.sources.pages import decode_pages
-from planlens.sources.tables import with_search
+from planlens.sources.tables import spread, with_search
 from planlens.storage import measured
 from planlens.streaming.base import LiveTable, PageJob
 
@@ -57,7 +57,8 @@ class CountyCoverage(PageJob):
         self.counties = LiveTable(spark, f"{out_dir}/county_coverage", counties, COUNTY)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        located = with_search(_sightings(rows), self.read_searches(), *COUNTY).dropna(subset=OFFER)
+        sightings = _sightings(spread(rows, PAGE))
+        located = with_search(sightings, self.read_searches(), *COUNTY).dropna(subset=OFFER)
         self.sightings.update(latest(located, OFFER, ["seen"]), batch)
         full_premium = F.when(F.col("full") & (F.col("premium") > 0), F.col("premium"))
         recounted = (
@@ -92,9 +93,10 @@ class CoverageLossAlerts(PageJob):
         return measured(covering.select(*BENEFIT).distinct())
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        plans = plan_rows(decode_pages(rows, record(id=TEXT, benefits=COVERAGE)), "fetched_at")
+        pages = decode_pages(spread(rows, PAGE), record(id=TEXT, benefits=COVERAGE))
         losses = (
-            plans.select("*", F.inline("benefits"))
+            plan_rows(pages, "fetched_at")
+            .select("*", F.inline("benefits"))
             .withColumnsRenamed({"id": "plan_id", "type": "benefit_type"})
             .where(is_mental_health() & ~F.col("covered"))
             .join(self.known, BENEFIT, "left_semi")

@@ -9,6 +9,7 @@ from planlens.schemas import INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
 from planlens.sources.flatten import plan_rows
 from planlens.sources.pages import decode_pages, error_rows, is_good, once_per_page
+from planlens.sources.tables import decoding_tasks, spread
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
 from planlens.storage import cached
 from planlens.streaming.base import LiveTable, PageJob
@@ -39,7 +40,7 @@ class PageIngest(PageJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         decoded = once_per_page(
-            decode_pages(rows, PLAN_FIELDS),
+            decode_pages(spread(rows, PAGE), PLAN_FIELDS),
             "http_status",
             "error_kind",
             F.when(~is_good(), F.col("body")).alias("body"),
@@ -47,8 +48,8 @@ class PageIngest(PageJob):
         )
         taken = self.ingested.read_like(rows.select(*PAGE), until=batch - 1)
         new = decoded.join(taken, list(PAGE), "left_anti")
-        # As many output files as the batch had input splits, not one per shuffle partition.
-        with cached(new.coalesce(max(rows.rdd.getNumPartitions(), 1))) as pages:
+        # The number of output files follows the size of the batch, not the shuffle partitions.
+        with cached(new.coalesce(max(decoding_tasks(rows), 1))) as pages:
             outputs = typed_tables(plan_rows(pages)) | {"errors": error_rows(pages)}
             self.ingested.update(pages, batch)
             write_together(self.tables, outputs, batch)

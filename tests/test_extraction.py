@@ -64,7 +64,7 @@ def test_a_network_error_is_a_failed_answer_but_a_bug_is_raised():
 
 
 @pytest.mark.parametrize(("status", "text", "error_kind", "n_plans", "total"), ANSWERS)
-def test_fetching_and_decoding_judge_an_answer_alike(status, text, error_kind, n_plans, total):
+def test_fetching_and_decoding_assess_an_answer_alike(status, text, error_kind, n_plans, total):
     _, counted, stop_reason = walk((status, text), (None, None))[0]
     assert counted == n_plans
     assert (stop_reason == "error") == (error_kind is not None)

@@ -134,3 +134,14 @@ def test_a_newer_whole_search_replaces_its_slot_and_no_other(spark, out_dir, sto
             ("c", "A", "stored", None),
             ("c", "gone", "stored", None),
         ]
+
+
+def test_a_late_page_of_a_slots_search_is_taken_in(spark, out_dir):
+    searches = table(spark, "searches", [search(1)])
+    answers = [
+        page(1, 2, body([plan("B")], "no total"), offset=1), page(1, 1, body([plan("A")], 2))
+    ]
+    current = CurrentBenefits(spark, out_dir)
+    for landed in (answers[:1], answers):
+        current.replace(searches, table(spark, "raw_pages", landed))
+    assert rows_of(current.read(), "plan_id") == [("A",), ("B",)]

@@ -3,9 +3,14 @@
 import ast
 import csv
 import io
+import json
 import re
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from planlens.functions.python_literals import STRING, _as_json
 from planlens.jobs import load
 from planlens.schemas import BENEFIT_COLUMNS, DEDUCTIBLE_COLUMNS, FLAG, NUMBER, TEXT
 from planlens.sources.old_csv import read_records, recover_benefits_from_plans_csv
@@ -126,6 +131,17 @@ def test_python_spellings_in_cells_are_read_as_python_would(spark, out_dir):
     ]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.recursive(
+        st.none() | st.booleans() | st.integers() | st.text("'\"\\, \nTrueNonlé🌿"),
+        lambda values: st.lists(values) | st.dictionaries(st.text(), values),
+    )
+)
+def test_respelling_a_literal_as_json_keeps_its_value(value):
+    assert json.loads("".join(map(_as_json, STRING.split(repr(value))))) == value
+
+
 def test_unreadable_cells_are_quarantined_and_never_executed(spark, tmp_path, out_dir):
     trap = tmp_path / "executed"
     text = as_csv(

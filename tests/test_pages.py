@@ -32,7 +32,7 @@ def good_pages(data_dir: str) -> dict[tuple[int, int], dict]:
     return dict(sorted(decoded.items()))
 
 
-def test_each_answer_is_judged_by_status_then_syntax_then_error_key(spark):
+def test_each_answer_is_classified_by_status_then_syntax_then_error_key(spark):
     rows = [page(1, i, text, http_status=status) for i, (status, text, *_) in enumerate(ANSWERS)]
     decoded = decode_pages(table(spark, "raw_pages", rows))
     found = rows_of(decoded, "page_no", "http_status", "body", "error_kind", "n_plans", "total")
