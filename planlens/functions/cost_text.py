@@ -49,6 +49,9 @@ _CEILING = (
 _PERIOD = (
     r"\s*(?:/|a|per|each|every|por|al)\s*(?:plan |calendar |benefit )?(year|month|stay|año|mes)\b"
 )
+_NEGATION = (
+    r"(?<!not covered )\b(?:no|not|without|sin)(?: (?:needs?|for|require|se|requiere|an?)){0,3}"
+)
 PERIOD_NAMES = {"year": "year", "año": "year", "month": "month", "mes": "month", "stay": "stay"}
 
 VISITS = r"(?:visits?|sessions?|visitas?|sesi[oó]n(?:es)?)\b"
@@ -116,8 +119,7 @@ def review_lifts_limit(text: Column) -> Column:
 def requires(text: Column, subject: str) -> Column:
     """Whether the text asks for an ``APPROVAL`` or ``REFERRAL``, and doesn't just waive it."""
     waiver = (
-        rf"\b(?:no|not|without|sin)(?: (?:need|needs|for|require|se|requiere|an?))* (?:{subject})"
-        rf"(?: n?or (?:{APPROVAL}|{REFERRAL}))?"
+        rf"{_NEGATION} (?:{subject})(?: n?or (?:{APPROVAL}|{REFERRAL}))?"
         rf"|\bno (?:{APPROVAL}|{REFERRAL}) n?or (?:{subject})"
         rf"|(?:{subject})s? (?:is |are )?(?:not|waived)\b"
     )

@@ -1,7 +1,7 @@
 """What most analyses start from: a listing is a plan as one search returned it.
 
-Grouping by search and plan together spreads a nationwide plan and a huge search alike. Benefit
-rows are therefore reduced to one row per listing before they meet any other table.
+Grouping by search and plan together spreads a nationwide plan and a huge search alike. Analyses
+therefore reduce benefit rows to one row per listing before they join them to other tables.
 """
 
 from pyspark.sql import Column, DataFrame

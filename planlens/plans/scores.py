@@ -59,9 +59,8 @@ def mental_health_plan_score(
     for letter, lowest in GRADES.items():
         grade = grade.when(F.col("score") >= lowest, letter)
     shown = (F.round(name, 4).alias(name) for name in WEIGHTS)
-    return parts.select("plan_id", *shown, score.alias("score")).withColumn(
-        "grade", grade.otherwise("F")
-    )
+    scored = parts.select("plan_id", *shown, score.alias("score"))
+    return scored.withColumn("grade", grade.otherwise("F"))
 
 
 def _benefit_parts(benefits: DataFrame) -> DataFrame:
@@ -70,19 +69,19 @@ def _benefit_parts(benefits: DataFrame) -> DataFrame:
     rows = benefits.withColumns(
         {"bit": covered_type_bit(), "paid": F.when(has_charge() & plausible, 1 - member_share())}
     )
-    bits = TYPE_BITS.values()
 
-    def share_paid(tier: str) -> Column:
+    def best_share(bit: int, tier: str) -> Column:
         """A type without covered rows in the tier pays nothing; one without a charge is unknown."""
-        offered = [(F.col("bit") == bit) & F.col("network_tier").eqNullSafe(tier) for bit in bits]
-        shares = [
-            F.when(F.bool_or(o), F.max(F.when(o, F.col("paid")))).otherwise(0) for o in offered
-        ]
+        offered = (F.col("bit") == bit) & (F.col("network_tier") == tier)
+        return F.when(F.bool_or(offered), F.max(F.when(offered, F.col("paid")))).otherwise(0)
+
+    def share_paid(tier: str) -> Column:
+        shares = [best_share(bit, tier) for bit in TYPE_BITS.values()]
         n_known = sum(share.isNotNull().cast("int") for share in shares)
         return F.try_divide(sum(map(F.zeroifnull, shares)), n_known)
 
     parts = {
-        "coverage_score": F.bit_count(F.bit_or("bit")) / len(bits),
+        "coverage_score": F.bit_count(F.bit_or("bit")) / len(TYPE_BITS),
         "charge_score": share_paid(codes.IN_NETWORK),
         "network_score": share_paid(codes.OUT_OF_NETWORK),
     }

@@ -56,13 +56,17 @@ def cost_sharing_conflicts(searches: DataFrame, benefits: DataFrame) -> DataFram
     ``within_search`` tells a contradiction inside one answer from a change over time, and
     ``second_seen`` is when the second variant first appeared.
     """
-    rows = materialize(_distinct_showings(searches, benefits))
+    varies = F.greatest(*map(_varies, TERMS)).alias("varies")
+    shown = materialize(_distinct_showings(searches, benefits))
+    conflicts = measured(shown.groupBy(*BENEFIT).agg(varies).where("varies"))
+    rows = shown.join(conflicts, BENEFIT, "left_semi")
+
     variants = rows.groupBy(*BENEFIT, *TERMS).agg(F.min("first_seen").alias("seen"))
     counts = variants.groupBy(*BENEFIT).agg(F.count("*").alias("n_variants"))
     seconds = first_n(variants, BENEFIT, ["seen"], 2, "nth").where(F.col("nth") == 2)
     searched = (
         rows.groupBy(*BENEFIT, "search_id", "n_alike")
-        .agg(F.greatest(*map(_varies, TERMS)).alias("varies"))
+        .agg(varies)
         .groupBy(*BENEFIT)
         .agg(F.sum("n_alike").alias("n_searches"), F.bool_or("varies").alias("within_search"))
     )

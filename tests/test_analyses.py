@@ -23,6 +23,7 @@ LIMITS = [
     ("hasta treinta y cinco días por año", None, 35, "year", False, False, False),
     ("$20\napproval needed first", None, None, None, False, True, False),
     ("No referral needed; prior authorization required", None, None, None, False, True, False),
+    ("Not covered without a referral", None, None, None, False, False, True),
     ("words " * 2000 + "referral required", None, None, None, False, False, True),
 ]
 NO_LIMITS = [
