@@ -19,8 +19,10 @@ from planlens.sources.service import PlanSearchService
 API_KEY_VARIABLE = "PLANLENS_API_KEY"
 SERVICE_OPTIONS = {"concurrency": int, "timeout": float, "retries": int}
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> Jobs:
     """Every job by its name."""
     return {
         name: job
@@ -30,11 +32,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="planlens", description="Run a job on plan listings.")
+    parser = argparse.ArgumentParser(prog="planlens", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description
@@ -62,11 +64,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write or print its result."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of ``jobs``, by default those on plan listings, and write or print its result."""
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, csv_dir, n_rows = all_jobs()[options.pop("job")], options.pop("csv"), options.pop("show")
+    job, csv_dir, n_rows = jobs[options.pop("job")], options.pop("csv"), options.pop("show")
     if "endpoint" in options:
         if not os.environ.get(API_KEY_VARIABLE):
             parser.error(f"set {API_KEY_VARIABLE} to the service's credential")

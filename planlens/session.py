@@ -1,13 +1,12 @@
 """The Spark session. Its settings suit this data, but the library works in any other, too."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-import planlens
-
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -61,5 +60,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def ship_with_tasks() -> None:
-    """Send this package's few Python task functions by value, so executors needn't install it."""
-    cloudpickle.register_pickle_by_value(planlens)
+    """Send this package's Python task functions by value, so executors needn't install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

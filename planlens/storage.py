@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +78,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file and not a folder."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
