@@ -86,6 +86,19 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy(False)), dtype).reshape(len(column), -1)
 
 
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of integers, or of rows of them, as byte strings, which Spark moves without reading."""
+    runs = np.split(values, offsets_of(lengths)[1:])[:-1]
+    return pa.array([run.tobytes() for run in runs], pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of :func:`packed` runs, end to end in 64 bits, and the length of each run."""
+    runs = column.to_numpy(False)
+    lengths = np.array([len(run) for run in runs], np.int64) // np.dtype(dtype).itemsize
+    return np.frombuffer(b"".join(runs), dtype).astype(np.int64), lengths
+
+
 def regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Consecutive batches as non-empty tables that stop growing once they have ``n_rows``."""
     held, n_held = [], 0

@@ -7,7 +7,7 @@ bigram that only it contributed.
 Every token of both corpora is counted, into a table that is sharded by bigram. What every task
 needs is defined by its share of the tokens, and so has at most ``1 / min_share`` entries: the
 vocabulary, and the frequent bigrams, which are scored in place. The other tokens travel to their
-shard in packed arrays, and none of those bigrams is frequent enough to make a shard hot.
+shard in packed parcels, as their losses do back, and none is frequent enough to make a shard hot.
 """
 
 from collections.abc import Iterator
@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from planlens.llm.arrays import (
     KeyTable,
-    from_lists,
     offsets_of,
     owners_of,
+    packed,
     ranges,
     run_sums,
     runs_of,
     scramble,
     sum_by_key,
-    to_lists,
+    unpacked,
 )
 from planlens.llm.words import hash_words, text_chunks
 from planlens.session import ship_with_tasks
@@ -37,11 +37,10 @@ from planlens.storage import measured
 SIDES = ("target", "background")
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
 PARCEL_BYTES = 1 << 22
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 # Losses are summed as integers, so that the order of summation can't change a score.
 UNITS_PER_BIT = 1 << 20
-LOSSES = pa.schema(dict.fromkeys(("doc_id", "n_tokens", *SIDES), pa.int64()))
-LOSS_COLUMNS = "doc_id long, n_tokens long, target long, background long"
+LOSS_COLUMNS = ("doc_id", "n_tokens", *SIDES)
 
 
 def cross_entropy_difference(
@@ -74,8 +73,8 @@ def cross_entropy_difference(
     )
     is_frequent = F.col("target") + F.col("background") >= min_share * int(models.totals.sum())
     parcels = _parcels(docs, reader, models, bigrams.where(is_frequent).toArrow())
-    losses = _looked_up(parcels, bigrams.where(~is_frequent), models)
-    sums = losses.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in LOSSES.names[1:]))
+    losses = _looked_up(parcels, bigrams.where(~is_frequent), reader, models)
+    sums = losses.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in LOSS_COLUMNS[1:]))
     units = F.col("n_tokens") * UNITS_PER_BIT
     return sums.select(
         "doc_id",
@@ -123,6 +122,10 @@ class _Reader:
     def n_words(self) -> int:
         return FIRST_WORD + len(self.vocabulary.keys)
 
+    @property
+    def key_type(self) -> type:
+        return np.uint32 if self.n_words <= 1 << 16 else np.int64
+
     def bigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A key for each token with the one before it, and the number of tokens in each text."""
         hashes, n_words = _hashed_words(texts)
@@ -178,12 +181,14 @@ def _bigram_counts(corpora: list[DataFrame], reader: _Reader) -> DataFrame:
             for texts in text_chunks(batch["text"], PARCEL_BYTES):
                 keys, n = runs_of(np.sort(reader.bigrams(texts)[0]))
                 order, shards, lengths = reader.by_shard(keys)
-                lists = [to_lists(column[order], lengths) for column in (keys, n.astype(np.int32))]
-                yield pa.record_batch([shards, *lists], ["shard", "keys", "n"])
+                columns = keys.astype(reader.key_type), n.astype(np.int32)
+                parcels = [packed(column[order], lengths) for column in columns]
+                yield pa.record_batch([shards, *parcels], ["shard", "keys", "n"])
 
     def merge(parcels: pa.Table) -> pa.Table:
-        (keys, lengths), (n, _) = from_lists(parcels["keys"]), from_lists(parcels["n"])
-        in_background = np.repeat(parcels["side"].to_numpy().astype(np.int64), lengths) * n
+        keys, lengths = unpacked(parcels["keys"], reader.key_type)
+        n, _ = unpacked(parcels["n"], np.int32)
+        in_background = np.repeat(parcels["side"].to_numpy(), lengths) * n
         keys, *counts = sum_by_key(keys, n - in_background, in_background)
         contexts, words = np.divmod(keys, reader.n_words)
         twice = np.maximum(*counts) > 1
@@ -194,9 +199,7 @@ def _bigram_counts(corpora: list[DataFrame], reader: _Reader) -> DataFrame:
         return pa.table([shard, word, *columns], ["shard", "word", "context", *SIDES])
 
     target, background = (
-        rows.mapInArrow(count, "shard long, keys array<long>, n array<int>").withColumn(
-            "side", F.lit(side)
-        )
+        rows.mapInArrow(count, "shard long, keys binary, n binary").withColumn("side", F.lit(side))
         for side, rows in enumerate(corpora)
     )
     by_shard = target.union(background).groupBy("shard")
@@ -219,7 +222,7 @@ def _parcels(docs: DataFrame, reader: _Reader, models: _Models, frequent: pa.Tab
         keys, n_tokens = reader.bigrams(texts)
         found = known.find(keys)
         sums = [run_sums(losses[found], n_tokens) for losses in loss_or_zero]
-        settled = pa.record_batch([doc_ids, n_tokens, *sums], schema=LOSSES).to_struct_array()
+        settled = np.column_stack([doc_ids, n_tokens, *sums])
 
         rare = np.flatnonzero(found < 0)
         order, shards, lengths = reader.by_shard(keys[rare])
@@ -229,10 +232,11 @@ def _parcels(docs: DataFrame, reader: _Reader, models: _Models, frequent: pa.Tab
         return pa.record_batch(
             {
                 "shard": np.append(shards, doc_ids[0] % reader.n_shards),
-                "doc_ids": to_lists(doc_ids[askers % len(texts)], n_askers),
-                "n_keys": to_lists(n_keys.astype(np.int32), n_askers),
-                "keys": to_lists(keys[rare[order]], np.append(lengths, 0)),
-                "settled": to_lists(settled, np.append(np.zeros_like(lengths), len(texts))),
+                "sender": np.full(len(shards) + 1, doc_ids[0]),
+                "doc_ids": packed(doc_ids[askers % len(texts)], n_askers),
+                "n_keys": packed(n_keys.astype(np.int32), n_askers),
+                "keys": packed(keys[rare[order]].astype(reader.key_type), np.append(lengths, 0)),
+                "settled": packed(settled, np.append(np.zeros_like(lengths), len(texts))),
             }
         )
 
@@ -244,23 +248,34 @@ def _parcels(docs: DataFrame, reader: _Reader, models: _Models, frequent: pa.Tab
                 yield pack(own, texts)
 
     return docs.mapInArrow(
-        ask,
-        "shard long, doc_ids array<long>, n_keys array<int>, keys array<long>, "
-        f"settled array<struct<{LOSS_COLUMNS}>>",
+        ask, "shard long, sender long, doc_ids binary, n_keys binary, keys binary, settled binary"
     )
 
 
-def _looked_up(parcels: DataFrame, bigrams: DataFrame, models: _Models) -> DataFrame:
-    """Each document's losses, in parts that add up."""
+def _looked_up(
+    parcels: DataFrame, bigrams: DataFrame, reader: _Reader, models: _Models
+) -> DataFrame:
+    """The ``LOSS_COLUMNS`` of each stretch's documents, added up from the shards' replies."""
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, doc_ids, n_keys = (from_lists(asked[name])[0] for name in ("keys", "doc_ids", "n_keys"))
+    def reply(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, _ = unpacked(asked["keys"], reader.key_type)
+        n_keys, _ = unpacked(asked["n_keys"], np.int32)
+        doc_ids, n_askers = unpacked(asked["doc_ids"], np.int64)
         found = KeyTable(shard["key"].to_numpy()).find(keys)
         counts = [np.append(shard[side].to_numpy(), 0)[found] for side in SIDES]
         sums = [run_sums(losses, n_keys) for losses in models.losses(keys, counts)]
-        answers = pa.table([doc_ids, np.zeros_like(doc_ids), *sums], schema=LOSSES)
-        settled = asked["settled"].combine_chunks().flatten().flatten()
-        return pa.concat_tables([answers, pa.table(settled, schema=LOSSES)])
-
-    together = parcels.groupBy("shard").cogroup(bigrams.groupBy("shard"))
-    return together.applyInArrow(answer, LOSS_COLUMNS)
+        losses = packed(np.column_stack([doc_ids, np.zeros_like(doc_ids), *sums]), n_askers)
+        return asked.select(["sender", "settled"]).append_column("losses", losses)
+
+    def add_up(replies: pa.Table) -> pa.Table:
+        parts = [unpacked(replies[name], np.int64)[0] for name in ("settled", "losses")]
+        columns = np.concatenate(parts).reshape(-1, len(LOSS_COLUMNS)).T
+        return pa.table(list(sum_by_key(*columns)), LOSS_COLUMNS)
+
+    return (
+        parcels.groupBy("shard")
+        .cogroup(bigrams.groupBy("shard"))
+        .applyInArrow(reply, "sender long, settled binary, losses binary")
+        .groupBy("sender")
+        .applyInArrow(add_up, ", ".join(f"{name} long" for name in LOSS_COLUMNS))
+    )
