@@ -1 +1,5 @@
-"""Models learned from the stored plans with Spark MLlib."""
+"""Models learned from the stored plans.
+
+Each is fitted to counts and exact sums that Spark takes over all examples in parallel. Nothing is
+sampled, so a model depends neither on the order of the rows nor on how they are partitioned.
+"""

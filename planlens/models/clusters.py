@@ -1,19 +1,20 @@
 """Segments of plans by the share of mental-health costs that their members bear."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens import codes
 from planlens.functions.charges import covered_in_network, member_share
-from planlens.models.features import in_fixed_layout
+from planlens.models.features import exact_sum
 from planlens.plans.listings import per_listing
 from planlens.schemas import PLAN_YEAR
 from planlens.sources.tables import with_search
 from planlens.storage import materialize
 
 PROFILE = tuple(codes.MENTAL_HEALTH_COLUMNS.values())
+GRID_STEPS = 12
+RESTARTS, ITERATIONS = 8, 25
 
 
 def cost_profiles(searches: DataFrame, benefits: DataFrame) -> DataFrame:
@@ -32,24 +33,41 @@ def cost_profiles(searches: DataFrame, benefits: DataFrame) -> DataFrame:
 def mental_health_plan_clusters(searches: DataFrame, benefits: DataFrame, k: int = 5) -> DataFrame:
     """Each plan and year with its profile and a ``cluster_no``, from 0 for the most generous.
 
-    There are ``k`` clusters unless there are fewer distinct profiles. Many plans share a profile,
-    so k-means runs on the distinct ones, weighted by their number of plans.
+    There are ``k`` clusters unless there are fewer distinct profiles. All plans are summed into the
+    cells of a fixed grid, and k-means runs on the cells' means, weighted by their number of plans.
     """
     plans = materialize(cost_profiles(searches, benefits))
-    profiles = in_fixed_layout(plans.groupBy(*PROFILE).count(), *PROFILE)
-    if profiles is None:
+    cell = F.array(*(F.floor(F.col(name) * GRID_STEPS) for name in PROFILE))
+    sums = F.array(*(exact_sum(F.col(name)) for name in PROFILE))
+    # Shares lie between 0 and 1, so there are at most (GRID_STEPS + 1) ** 4 cells.
+    cells = sorted(plans.groupBy(cell).agg(F.count("*"), sums).collect())
+    if not cells:
         return plans.withColumn("cluster_no", F.lit(0))
-    centres = _fill_empty_clusters(profiles, _k_means(profiles, k), k)
+    _, counts, totals = map(np.array, zip(*cells))
+    means = totals / counts[:, None]
+    _, centres = min(_k_means(means, counts, min(k, len(cells)), seed) for seed in range(RESTARTS))
+    centres = _fill_empty_clusters(plans, centres, k)
     return plans.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
 
-def _k_means(profiles: DataFrame, k: int) -> list[list[float]]:
-    # MLlib fails if its seeding finds fewer than k points, hence this check and the k steps.
-    if len(few := profiles.select(*PROFILE).take(k + 1)) <= k:
-        return [list(profile) for profile in few]
-    k_means = KMeans(k=k, initSteps=k, seed=1, weightCol="count", tol=1e-3)
-    model = k_means.fit(profiles.withColumn("features", array_to_vector(F.array(*PROFILE))))
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int
+) -> tuple[float, list[list[float]]]:
+    """The scatter and the centres that Lloyd's method reaches from a k-means++ start."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    random, chances, starts = np.random.default_rng(seed), weights, []
+    while len(starts) < k and chances.any():
+        starts.append(random.choice(len(points), p=chances / chances.sum()))
+        chances = weights * distances(points[starts]).min(axis=1)
+    centres = points[starts]
+    for _ in range(ITERATIONS):
+        nearest = distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return weights @ distances(centres).min(axis=1), centres.tolist()
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -7,10 +7,9 @@ from planlens import codes
 from planlens.plans.listings import individual_deductibles, per_listing
 from planlens.schemas import PLAN_YEAR
 from planlens.sources.tables import with_search
-from planlens.storage import materialize
 
 COST_FEATURES = ("deductible", "coinsurance", "primary_care_copay", "therapy_copay")
-EXAMPLES_PER_PARTITION = 250_000
+EXACT = "decimal(28,9)"
 
 
 def is_held_out() -> Column:
@@ -46,12 +45,6 @@ def cost_features(searches: DataFrame, benefits: DataFrame, deductibles: DataFra
     return yearly_means(sharing).join(yearly_means(deductible), list(PLAN_YEAR), "full")
 
 
-def in_fixed_layout(examples: DataFrame, *key: str) -> DataFrame | None:
-    """The examples in partitions and an order that depend on the data alone; None if it is empty.
-
-    MLlib seeds its sampling per partition, so a fixed seed gives the same model only with this.
-    """
-    n_partitions = -(-examples.count() // EXAMPLES_PER_PARTITION)
-    if not n_partitions:
-        return None
-    return materialize(examples.repartition(n_partitions, *key).sortWithinPartitions(*key))
+def exact_sum(value: Column) -> Column:
+    """Aggregate: a sum to nine decimals. Unlike one of doubles, it is the same in any order."""
+    return F.sum(value.cast(EXACT)).cast("double")

@@ -1,20 +1,19 @@
 """The metal level of plans that lack one, inferred from their deductible and cost sharing."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlens.models.features import COST_FEATURES, cost_features, in_fixed_layout, is_held_out
+from planlens.models.features import COST_FEATURES, cost_features, exact_sum, is_held_out
+from planlens.operators.keyed import latest
 from planlens.schemas import PLAN_YEAR
 from planlens.sources.tables import with_search
-from planlens.storage import materialize
+from planlens.storage import measured
 
 RESULT = (*PLAN_YEAR, "metal_level", "predicted_level")
 FEATURES = [*COST_FEATURES, "lowest_premium"]
-# No feature is negative, so a tree can split unknown values off like any others.
-UNKNOWN = -1.0
+BINS_PER_DOUBLING = 4
+# Every level counts as seen this often with each of about TYPICAL_BINS values of a feature.
+PSEUDO_COUNT, TYPICAL_BINS = 0.2, 20
 
 
 def metal_level_model(
@@ -22,28 +21,41 @@ def metal_level_model(
 ) -> DataFrame:
     """A ``predicted_level`` for each plan and year that has no level, or is held out.
 
+    The model is naive Bayes on logarithmic bins of the features, with a bin for unknown values.
     The held-out rows keep their true ``metal_level``, which shows how far to trust the others.
     """
     lowest_premium = F.min(F.when(F.col("premium") > 0, F.col("premium")))
-    examples = materialize(
+    examples = measured(
         with_search(plans.where(F.isnotnull("plan_id")), searches, "year")
         .groupBy(*PLAN_YEAR)
         .agg(F.min("metal_level").alias("metal_level"), lowest_premium.alias("lowest_premium"))
         .join(cost_features(searches, benefits, deductibles), list(PLAN_YEAR), "left")
-        .fillna(UNKNOWN, subset=FEATURES)
     )
     if examples.isEmpty():
         return examples.withColumn("predicted_level", F.col("metal_level")).select(*RESULT)
     trains = F.isnotnull("metal_level") & ~is_held_out()
-    training = in_fixed_layout(examples.where(trains), *PLAN_YEAR)
-    if training is None:
+    counts = measured(_clues(examples.where(trains)).groupBy("metal_level", "clue").count())
+    if counts.isEmpty():
         raise ValueError("There are no plans with a metal level to learn from")
 
-    levels = StringIndexer(inputCol="metal_level", outputCol="label").fit(training)
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        RandomForestClassifier(numTrees=15, maxDepth=6, seed=1),
-        IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(levels.transform(training))
-    return model.transform(examples.where(~trains)).select(*RESULT)
+    n = F.col("count")
+    base = F.log(n) - len(FEATURES) * F.log(n / PSEUDO_COUNT + TYPICAL_BINS)
+    weight = F.when(F.col("clue") == "any", base).otherwise(F.log1p(n / PSEUDO_COUNT))
+    weights = counts.select("clue", F.col("metal_level").alias(RESULT[-1]), weight.alias("weight"))
+    scores = (
+        _clues(examples.where(~trains))
+        .join(weights, "clue")
+        .groupBy(*RESULT)
+        .agg(exact_sum(F.col("weight")).alias("log_likelihood"))
+    )
+    return latest(scores, PLAN_YEAR, ["log_likelihood", "predicted_level"]).select(*RESULT)
+
+
+def _clues(examples: DataFrame) -> DataFrame:
+    """Each example with the bin of each feature, and with the clue ``any`` that all of them have."""
+    bins = (
+        F.concat_ws(":", F.lit(name), F.floor(F.log2(F.col(name) + 1) * BINS_PER_DOUBLING))
+        for name in FEATURES
+    )
+    clues = F.explode(F.array(F.lit("any"), *bins)).alias("clue")
+    return examples.select(*PLAN_YEAR, "metal_level", clues)

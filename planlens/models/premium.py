@@ -2,22 +2,28 @@
 
 from math import log
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.functions.charges import cents, clip
-from planlens.models.features import COST_FEATURES, cost_features, in_fixed_layout, is_held_out
+from planlens.models.features import COST_FEATURES, cost_features, exact_sum, is_held_out
+from planlens.operators.keyed import join_null_safe
 from planlens.plans.listings import county_premiums
 from planlens.schemas import PLAN_YEAR
+from planlens.sinks.files import write_parquet
 from planlens.sources.tables import with_search
-from planlens.storage import materialize
+from planlens.storage import measured
 
 EXAMPLE = ("year", "fips", "plan_id")
 PLAN_TRAITS = ("metal_level", "plan_type", "issuer_id", "hsa_eligible")
-CATEGORIES = ("year", "state", "fips", *PLAN_TRAITS)
+# Categories with few values are hashed into the regression. Each of the others gets a table.
+HASHED_CATEGORIES = ("year", "metal_level", "plan_type", "hsa_eligible", "unknown_features")
+GROUP_CATEGORIES = ("state", "issuer_id", "fips")
+N_WEIGHTS = 1024
+MAX_FEATURE = 1e6
+# Weights and effects are drawn towards 0 as if by this many examples.
+SHRINKAGE = 2.0
 # A linear model can extrapolate without bound; no prediction exceeds e to this power.
 MAX_LOG_PREMIUM = 20.0
 OUTLIER_FACTOR = 4
@@ -39,34 +45,82 @@ def premium_examples(
     )
 
 
-def train_premium_model(examples: DataFrame) -> PipelineModel:
-    """A ridge regression on the logarithm of the premium, since its causes act as factors.
+def train_premium_model(examples: DataFrame, model_dir: str) -> None:
+    """Fit the logarithm of the premium, since its causes act as factors, and save that as tables.
 
-    Categories are hashed, so there is no vocabulary to gather however many counties and issuers
-    there are, and new ones can be scored. Premiums far from the typical one, such as yearly amounts
-    given as monthly, are clipped so that they don't pull on the fit.
+    A ridge regression takes the cost features and the categories with few values. Each state,
+    issuer and county then gets the mean of what is left unexplained, however many there are.
+    Premiums far from the typical one, such as yearly amounts given as monthly, are clipped so that
+    they don't pull on the fit.
     """
-    training = in_fixed_layout(examples, *EXAMPLE)
-    if training is None:
+    typical = examples.agg(exact_sum(F.log("premium")) / F.count("*")).first()[0]
+    if typical is None:
         raise ValueError("There are no priced plans to learn from")
-    typical = training.agg(F.round(F.avg(F.log("premium")), 2)).first()[0]
     label = clip(F.log("premium"), typical - log(OUTLIER_FACTOR), typical + log(OUTLIER_FACTOR))
-    hasher = FeatureHasher(
-        inputCols=[*CATEGORIES, *COST_FEATURES, "unknown_features"],
-        categoricalCols=["year"],
-        outputCol="features",
-        numFeatures=1 << 15,
-    )
-    regression = LinearRegression(regParam=0.003, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", label))
+    weights = _ridge_weights(examples, label - typical)
+    weights[0] += typical
+    saved = examples.sparkSession.range(1, numPartitions=1).select(_literal(weights))
+    write_parquet(saved.toDF("weights"), f"{model_dir}/weights")
+
+    rows, rest = examples.withColumn("rest", label - _regression(weights)), F.col("rest")
+    for name in GROUP_CATEGORIES:
+        effect = (exact_sum(rest) / (F.count("*") + SHRINKAGE)).alias("effect")
+        effects = write_parquet(rows.groupBy(name).agg(effect), f"{model_dir}/{name}")
+        rows = join_null_safe(rows, effects, [name])
+        rows = rows.withColumn("rest", rest - F.col("effect")).drop("effect")
+
+
+def predict_premiums(model_dir: str, examples: DataFrame) -> DataFrame:
+    """Each example's ``premium`` beside the ``predicted_premium``. Unseen values have no effect."""
+    read = examples.sparkSession.read.parquet
+    rows, estimate = examples, _regression(read(f"{model_dir}/weights").first().weights)
+    for name in GROUP_CATEGORIES:
+        effects = read(f"{model_dir}/{name}").toDF(name, f"{name}_effect")
+        rows = join_null_safe(rows, effects, [name], "left")
+        estimate += F.zeroifnull(f"{name}_effect")
+    predicted = cents(F.exp(clip(F.col("estimate"), -MAX_LOG_PREMIUM, MAX_LOG_PREMIUM)))
+    rows = rows.withColumn("estimate", estimate)
+    return rows.select(*EXAMPLE, "premium", predicted.alias("predicted_premium"))
+
+
+def _terms() -> Column:
+    """An example's features, each as the ``slot`` of its weight and its ``value``."""
+    values = [F.lit(1.0), *(clip(F.zeroifnull(name), 0.0, MAX_FEATURE) for name in COST_FEATURES)]
+    terms = [(F.lit(slot), value) for slot, value in enumerate(values)]
+    for name in HASHED_CATEGORIES:
+        slot = F.pmod(F.hash(F.lit(name), name), F.lit(N_WEIGHTS - len(values))) + len(values)
+        terms.append((slot, F.lit(1.0)))
+    return F.array(*(F.struct(slot.alias("slot"), value.alias("value")) for slot, value in terms))
 
 
-def predict_premiums(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Each example's ``premium`` beside the ``predicted_premium``."""
-    predicted = cents(F.exp(clip(F.col("prediction"), -MAX_LOG_PREMIUM, MAX_LOG_PREMIUM)))
-    return model.transform(examples).select(
-        *EXAMPLE, "premium", predicted.alias("predicted_premium")
+def _ridge_weights(examples: DataFrame, label: Column) -> dict[int, float]:
+    """The weight of each slot in use, from normal equations of at most ``N_WEIGHTS`` unknowns."""
+    outcome = F.struct(F.lit(N_WEIGHTS).alias("slot"), label.alias("value"))
+    sums = (
+        examples.select(outcome.alias("outcome"), _terms().alias("terms"))
+        .select("terms", F.inline(F.array_append("terms", F.col("outcome"))).alias("column", "y"))
+        .select("column", "y", F.inline("terms").alias("row", "x"))
+        .groupBy("row", "column")
+        .agg(exact_sum(F.col("x") * F.col("y")))
+        .toArrow()
     )
+    rows, columns, products = (column.to_numpy() for column in sums.columns)
+    system = np.zeros((N_WEIGHTS, N_WEIGHTS + 1))
+    system[rows, columns] = products
+    used = np.unique(rows)
+    gram = system[np.ix_(used, used)] + SHRINKAGE * np.eye(len(used))
+    return dict(zip(used.tolist(), np.linalg.solve(gram, system[used, -1]).tolist()))
+
+
+def _literal(weights: dict[int, float]) -> Column:
+    return F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+
+
+def _regression(weights: dict[int, float]) -> Column:
+    def add(total: Column, term: Column) -> Column:
+        return total + F.zeroifnull(F.try_element_at(_literal(weights), term["slot"])) * term["value"]
+
+    return F.aggregate(_terms(), F.lit(0.0), add)
 
 
 def premium_model(
@@ -74,12 +128,12 @@ def premium_model(
 ) -> DataFrame:
     """Train on the plans that aren't held out, and predict those that are.
 
-    The model is saved as ``out_dir/premium_model``. To score later plans, pass it from
-    ``PipelineModel.load`` to :func:`predict_premiums` with their :func:`premium_examples`.
+    The model is saved as ``out_dir/premium_model``. To score later plans, pass that folder to
+    :func:`predict_premiums` with their :func:`premium_examples`.
     """
-    examples = materialize(premium_examples(searches, plans, benefits, deductibles))
+    examples = measured(premium_examples(searches, plans, benefits, deductibles))
     if examples.isEmpty():
         return examples.select(*EXAMPLE, "premium", F.col("premium").alias("predicted_premium"))
-    model = train_premium_model(examples.where(~is_held_out()))
-    model.write().overwrite().save(f"{out_dir}/premium_model")
-    return predict_premiums(model, examples.where(is_held_out()))
+    model_dir = f"{out_dir}/premium_model"
+    train_premium_model(examples.where(~is_held_out()), model_dir)
+    return predict_premiums(model_dir, examples.where(is_held_out()))

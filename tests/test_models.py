@@ -3,7 +3,6 @@ from statistics import median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from planlens import codes
@@ -47,13 +46,13 @@ def test_the_premium_model_is_accurate_saved_and_blind_to_held_out_premiums(
     assert error <= 0.6 * median(abs(actual - typical) for *_, actual, _ in found)
 
     searches, plans, *others = read_tables(spark, sample_dir, "searches", *STORED_TABLES)
-    saved = PipelineModel.load(f"{out_dir}/premium_model")
+    saved = f"{out_dir}/premium_model"
     examples = premium.premium_examples(searches, plans, *others).where(is_held_out())
     assert rows_of(premium.predict_premiums(saved, examples)) == found
 
     altered = plans.withColumn("premium", F.col("premium") * F.when(is_held_out(), 3).otherwise(1))
     with settings(spark, OTHER_PARTITIONING):
-        again = premium.premium_model(searches, altered, *others, f"{out_dir}/again")
+        again = premium.premium_model(searches, altered.repartition(7), *others, out_dir)
         assert [row[-1] for row in rows_of(again)] == [row[-1] for row in found]
 
 
@@ -77,7 +76,7 @@ def test_the_level_model_is_accurate_and_blind_to_held_out_levels(spark, sample_
     searches, plans, *others = read_tables(spark, sample_dir, "searches", *STORED_TABLES)
     hidden = plans.withColumn("metal_level", F.when(~is_held_out(), F.col("metal_level")))
     with settings(spark, OTHER_PARTITIONING):
-        again = rows_of(metal_level.metal_level_model(searches, hidden, *others))
+        again = rows_of(metal_level.metal_level_model(searches, hidden.repartition(7), *others))
     assert [row[-1] for row in again] == [row[-1] for row in found]
 
 
