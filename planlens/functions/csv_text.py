@@ -22,8 +22,8 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted. One whose quote never closes doesn't count."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+    """The fields of a record, still quoted. One whose quote never closes runs to the end."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({FIELD})"), 1)
 
 
 def header_names(text: Column) -> Column:
@@ -34,9 +34,9 @@ def header_names(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for; null if it is empty."""
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(quoted, inside).otherwise(field)
+    inside = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    is_empty = field.isin("", '"', '""')
+    return F.when(is_empty, None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def typed(cell: Column, kind: DataType) -> Column:

@@ -100,12 +100,14 @@ def test_fields_are_split_and_typed_strictly(spark):
         'false,"", 1',
         ",,-.5",
         "too,short",
-        'True,x,"never closed',
+        'True,x,1,"one too many, never closed',
     ]
+    cut_off = 'number,text\n7,"cut ""off'
     columns = {"text": TEXT, "number": NUMBER, "flag": FLAG, "absent": TEXT}
-    records = read_records(files(spark, "f", "\r\n".join(lines), "\n", ""), "f", columns)
+    records = read_records(files(spark, "f", "\r\n".join(lines), cut_off, "\n", ""), "f", columns)
     assert rows_of(records.where("problem IS NULL"), "record_no", *columns) == [
         (1, ' a,"b"\r\n\r\nc ', 0.00001, True, None),
+        (1, 'cut "off', 7, None, None),
         (2, '5" pipe\\', None, None, None),
         (3, None, None, False, None),
         (4, None, -0.5, None, None),
