@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planlens import codes
-from planlens.plans import costs, coverage, designs, estimates, lookups, markets, premiums, scores
+from planlens.plans import (
+    costs,
+    coverage,
+    designs,
+    estimates,
+    lookups,
+    markets,
+    premiums,
+    rivals,
+    scores,
+)
 from planlens.schemas import LISTED_COLUMNS
 from planlens.sinks.files import write_csv, write_parquet
 from planlens.sources.tables import STORED_TABLES, read_table, read_tables
@@ -11,6 +21,7 @@ from planlens.storage import materialize, output_folder
 
 PLANS, BENEFITS, DEDUCTIBLES = STORED_TABLES
 SEARCHES = "searches"
+PLAN_OF_INTEREST = "99990ZZ0010001"
 
 
 def filter_by_search(
@@ -47,11 +58,19 @@ def filter_standard_designs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_plan(spark: SparkSession, data_dir: str, plan_id: str = "99990ZZ0010001") -> DataFrame:
+def lookup_plan(spark: SparkSession, data_dir: str, plan_id: str = PLAN_OF_INTEREST) -> DataFrame:
     """Fetch all benefit rows of one plan."""
     return lookups.lookup_plan(read_table(spark, data_dir, BENEFITS), plan_id)
 
 
+def compare_plan_with_rivals(
+    spark: SparkSession, data_dir: str, plan_id: str = PLAN_OF_INTEREST
+) -> DataFrame:
+    """Hold one plan's mental-health charges and premium against its rivals', county by county."""
+    searches, benefits = read_tables(spark, data_dir, SEARCHES, BENEFITS)
+    return rivals.compare_plan_with_rivals(searches, benefits, plan_id)
+
+
 def mental_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every listed plan how many mental-health types it covers, and at what charges."""
     return coverage.mental_health_summary(*read_tables(spark, data_dir, PLANS, BENEFITS))
@@ -125,6 +144,12 @@ def standard_design_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standard_design_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the plans whose terms depart from those usual for the standard design they claim."""
+    tables = read_tables(spark, data_dir, SEARCHES, PLANS, BENEFITS)
+    return designs.standard_design_deviations(*tables)
+
+
 def extract_benefit_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract visit and day limits, approvals and referrals from mental-health cost texts."""
     return costs.extract_benefit_limits(read_table(spark, data_dir, BENEFITS))

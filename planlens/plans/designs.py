@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planlens import codes
+from planlens.functions.charges import has_charge
 from planlens.functions.fingerprints import FINGERPRINT, fingerprint, set_fingerprint
 from planlens.operators.keyed import join_null_safe
 from planlens.operators.neighbours import nearest_sets
-from planlens.plans.listings import latest_per_plan_year, per_listing
+from planlens.plans.listings import latest_per_plan_year, listings, per_listing
 from planlens.schemas import LISTING, PLAN_YEAR
 from planlens.storage import materialize, measured
 
@@ -61,3 +63,50 @@ def nearest_benefit_design(
     )
     nearest = nearest_sets(members, ["year"], threshold, tolerance).toDF(*twins.columns)
     return twins.unionByName(nearest.join(twins, list(PLAN_YEAR), "left_anti"))
+
+
+def standard_design_deviations(
+    searches: DataFrame, plans: DataFrame, benefits: DataFrame
+) -> DataFrame:
+    """The in-network terms by which plans depart from the standard design that they claim.
+
+    Peers are the plans with terms for one year, design and benefit type. Their usual term is the
+    one that more than half of them hold; without exactly one such term, nothing is reported.
+    """
+    described = listings(plans, "design_type").join(per_listing(benefits), list(LISTING), "semi")
+    claims_design = F.col("design_type").isin(*codes.STANDARD_DESIGNS)
+    current = measured(latest_per_plan_year(described, searches).where(claims_design))
+
+    peers, term = ("year", "design_type", "benefit_type"), ("covered", "copay", "coinsurance_rate")
+    held = measured(
+        benefits.where((F.col("network_tier") == codes.IN_NETWORK) & has_charge())
+        .dropna(subset=["benefit_type", "covered"])
+        .fillna(0.0, subset=["copay", "coinsurance_rate"])
+        .join(current, list(LISTING))
+        .select(*peers, "plan_id", *term)
+        .distinct()
+    )
+    n_peers = held.groupBy(*peers).agg(F.count_distinct("plan_id").alias("n_peers"))
+    usual = (
+        held.groupBy(*peers, F.struct(*term).alias("usual"))
+        .agg(F.count("*").alias("n_usual"))
+        .join(n_peers, list(peers))
+        .where(2 * F.col("n_usual") > F.col("n_peers"))
+        .groupBy(*peers, "n_peers")
+        .agg(*(F.max(name).alias(name) for name in ("usual", "n_usual")), F.count("*").alias("n"))
+        .where(F.col("n") == 1)
+    )
+    usual_names = ("usual_covered", "usual_copay", "usual_rate")
+    return (
+        join_null_safe(held, usual, peers)
+        .where(F.struct(*term) != F.col("usual"))
+        .select(
+            *PLAN_YEAR,
+            "benefit_type",
+            *term,
+            "design_type",
+            *(F.col("usual")[field].alias(name) for field, name in zip(term, usual_names)),
+            "n_usual",
+            "n_peers",
+        )
+    )
