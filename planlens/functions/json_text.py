@@ -5,6 +5,11 @@ the closing brace, reports a mistyped value just like a syntax error, and drops
 one stray element. :func:`parse_object` closes these gaps and still parses sound text only once.
 """
 
+import secrets
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -15,6 +20,13 @@ from planlens.schemas import ANY, FLAG, TEXT, record
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
+# Marks what this module adds to a text. No text can know it, so none can forge it.
+SEAL = secrets.token_hex(16)
+
+NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-+.eE0-9]++)'
+# How the parser begins a container, and spells the numbers whose spelling it may have changed.
+RESPELLED = r"\A(?:[\[{]|(?:0|-?[0-9]++\.[-E0-9]++|.?-?Infinity.?)\z)"
+
 ObjectType = StructType | MapType
 
 
@@ -27,8 +39,9 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
 
     def settle(frame: Column) -> Column:
-        whole = frame["closed"] & (F.size(frame["values"]) == 1)
-        value = F.when(whole, F.get(frame["values"], 0))
+        before, inside, after = (F.get(frame["values"], place) for place in range(3))
+        whole = (F.size(frame["values"]) == 3) & (before["seal"] == SEAL) & (after["seal"] == SEAL)
+        value = F.when(whole, inside.dropFields("seal"))
         # Each further parse happens only for the rows that the one before found fault with.
         in_shape = frame["misfit"].isNull() | _fits(text, _without_leaves(schema))
         well_formed = _fits(text, record())
@@ -38,9 +51,10 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 
 def _parse_framed(text: Column, schema: StructType) -> Column:
-    """Parse ``text`` inside a frame, which makes the parser read it to its very end."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = record(values=ArrayType(schema), closed=FLAG, misfit=TEXT)
+    """Parse ``text`` between two seals, which both come out only if it is one whole value."""
+    seal = f'{{"seal":"{SEAL}"}}'
+    framed = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
+    frame = record(values=ArrayType(StructType([*schema, *record(seal=TEXT)])), misfit=TEXT)
     return F.from_json(framed, frame, STRICT | {"columnNameOfCorruptRecord": "misfit"})
 
 
@@ -75,6 +89,80 @@ def _read_each(texts: Column, kind: ObjectType) -> Column:
     return F.transform(texts, read)
 
 
+def last_per_key(members: Column) -> Column:
+    """A parsed map with each key once, in its first place and with its last value."""
+    keys, values = F.map_keys(members), F.map_values(members)
+
+    def last_value(key: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+
+    distinct = F.array_distinct(keys)
+    reduced = F.map_from_arrays(distinct, F.transform(distinct, last_value))
+    return F.when(F.size(distinct) < F.size(members), reduced).otherwise(members)
+
+
+def as_written(value: Column, text: Column, schema: StructType, keys: Collection[str]) -> Column:
+    """What :func:`parse_object` made of ``text``, with the fields named ``keys`` spelled as there.
+
+    The parser turns 9000.50 into 9000.5, and variants sort an object's keys. Where that may have
+    happened, the text is parsed again with every number disguised as a string.
+    """
+    shape = _only_keys(schema, keys)
+    disguised = F.regexp_replace(text, NEXT_NUMBER, f'$1"{SEAL}$2"')
+    spelled = bind(disguised, lambda safe: parse_object(safe, shape))
+    restored = bind(spelled, lambda source: _respelled(value, source, schema, shape))
+    return F.when(_may_be_respelled(value, schema, shape), restored).otherwise(value)
+
+
+def _only_keys(kind: StructType, keys: Collection[str]) -> StructType:
+    arrays = {key: ArrayType(_only_keys(item, keys)) for key, item in _object_arrays(kind).items()}
+    return record(**{key: TEXT for key in kind.names if key in keys}, **arrays)
+
+
+def _may_be_respelled(value: Column, kind: DataType, shape: DataType) -> Column:
+    if isinstance(shape, ArrayType):
+        return F.exists(
+            value, lambda item: _may_be_respelled(item, kind.elementType, shape.elementType)
+        )
+    if isinstance(shape, StructType):
+        doubts = (_may_be_respelled(value[f.name], kind[f.name].dataType, f.dataType) for f in shape)
+        return reduce(or_, doubts, F.lit(False))
+    if kind == ANY:
+        return ~F.schema_of_variant(value).isin(*SCALAR_TYPES)
+    # Most texts are words or prices, which plain comparisons rule out faster than the pattern.
+    return ((value < "A") | (value >= "[")) & ~value.startswith("$") & value.rlike(RESPELLED)
+
+
+def _respelled(value: Column, source: Column, kind: DataType, shape: DataType) -> Column:
+    if isinstance(shape, ArrayType):
+        inner = kind.elementType, shape.elementType
+        return F.zip_with(value, source, lambda item, spelled: _respelled(item, spelled, *inner))
+    if isinstance(shape, StructType):
+        fields = {
+            f.name: _respelled(value[f.name], source[f.name], kind[f.name].dataType, f.dataType)
+            for f in shape
+        }
+        return _struct_like(value, {key: fields.get(key, value[key]) for key in kind.names})
+    return F.coalesce(F.regexp_replace(source, f'"?{SEAL}([^"]*+)"?', "$1").cast(kind), value)
+
+
+def _struct_like(value: Column, fields: dict[str, Column]) -> Column:
+    return F.when(value.isNotNull(), F.struct(*(own.alias(key) for key, own in fields.items())))
+
+
+def with_types(value: Column, kind: DataType) -> Column:
+    """A value parsed with variant fields, as if it had been parsed into ``kind``."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: with_types(item, kind.elementType))
+    if isinstance(kind, StructType):
+        return _struct_like(value, {f.name: with_types(value[f.name], f.dataType) for f in kind})
+    if kind == TEXT:
+        return value.cast(kind)
+    found = F.schema_of_variant(value)
+    fits = found == "BOOLEAN" if kind == FLAG else ~found.isin(*SCALAR_TYPES)
+    return F.when(fits, value.try_cast(kind))
+
+
 def array_at(text: Column, key: str, element: DataType = TEXT) -> Column:
     """The array under a key of a JSON object. Read as text, its strings lose their quotes."""
     return F.from_json(text, record(**{key: ArrayType(element)}), STRICT)[key]

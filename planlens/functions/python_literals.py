@@ -21,11 +21,11 @@ JSON_SPELLINGS = {"True": "true", "False": "false", "None": "null"}
 ONLY_IN_JSON = (*JSON_SPELLINGS.values(), "NaN", "Infinity")
 
 
-def parse_list_literal(text: Column, kind: ArrayType) -> Column:
+def parse_list_literal(text: Column, kind: ArrayType, any_literal: bool = False) -> Column:
     """Read a list literal into ``kind``, as data only: nothing in it is ever executed.
 
-    Null or ``None`` gives an empty list, anything else that is no list literal gives null. Inside
-    the list, absent and mistyped values are null.
+    Null or ``None`` gives an empty list, as with ``any_literal`` does every literal that is no
+    list. Anything else gives null. Inside the list, absent and mistyped values are null.
     """
     ship_with_tasks()
     arrow_type, fit = to_arrow_type(kind), _fitter(kind)
@@ -33,7 +33,8 @@ def parse_list_literal(text: Column, kind: ArrayType) -> Column:
     def read(cell: str | None, as_json: Callable[[str], str]) -> list | None:
         try:
             value = _literal(cell or "None", as_json)
-            return [] if value is None else fit(value)
+            is_empty = value is None or (any_literal and type(value) is not list)
+            return [] if is_empty else fit(value)
         except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
             return None
 

@@ -1,5 +1,7 @@
 """Jobs that request plans. Those that replay take the service's answers from ``raw_pages``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planlens import codes
@@ -11,6 +13,8 @@ from planlens.sources.service import PlanSearchService
 from planlens.sources.tables import read_table
 from planlens.storage import output_folder
 
+UNWANTED_PLAN_KEYS = ("benefits", "notes", "Premium", "rating.source")
+
 
 def _replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ReplayTransport]:
     transport = ReplayTransport(read_table(spark, data_dir, "raw_pages"))
@@ -24,7 +28,7 @@ def build_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the recorded searches page by page, land the answers and list the requests sent."""
-    landing_dir = f"{output_folder(spark, out_dir)}/crawl"
+    landing_dir = extraction.new_landing_dir(output_folder(spark, out_dir))
     return extraction.request_log(extraction.crawl(*_replay(spark, data_dir), landing_dir))
 
 
@@ -35,6 +39,18 @@ def extract_plan_tables(
     return extraction.extract(*_replay(spark, data_dir), output_folder(spark, out_dir)).summary
 
 
+def crawl_and_clean_plans(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    drop: Sequence[str] = UNWANTED_PLAN_KEYS,
+    max_delay: float = 300.0,
+) -> DataFrame:
+    """Replay a crawl, write the plans table without the unwanted keys, and report on each page."""
+    out_dir = output_folder(spark, out_dir)
+    return extraction.crawl_and_clean(*_replay(spark, data_dir), out_dir, drop, max_delay)
+
+
 def resume_extraction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
@@ -42,7 +58,7 @@ def resume_extraction(
     if runs < 1:
         raise ValueError("runs must be at least 1")
     searches, transport = _replay(spark, data_dir)
-    landing_dir = f"{output_folder(spark, out_dir)}/crawl"
+    landing_dir = extraction.new_landing_dir(output_folder(spark, out_dir))
     for _ in range(runs):
         landed = extraction.crawl(searches, transport, landing_dir)
     return extraction.crawl_status(landed)
@@ -55,14 +71,23 @@ def extract_from_live_service(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     batch_size: int = 50_000,
+    max_delay: float = 300.0,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Extract the searches from the live service; invalid ones and same-day repeats aren't sent."""
+    """Extract the searches from the live service; invalid ones and same-day repeats aren't sent.
+
+    The summary has a row for every search, with its ``status`` from the validation.
+    """
     out_dir = output_folder(spark, out_dir)
     searches = read_table(spark, data_dir, "searches")
     checked = write_parquet(rules.validate_searches(searches), f"{out_dir}/checked_searches")
     accepted = rules.searches_with_status(checked, "accepted")
-    done = extraction.extract(accepted, service.transport(), out_dir, landing_dir, batch_size)
-    return done.summary
+    done = extraction.extract(
+        accepted, service.transport(), out_dir, landing_dir, batch_size, max_delay, drop
+    )
+    verdicts = checked.select("search_id", "status", "problems", "repeat_of")
+    unsent = dict.fromkeys(done.summary.columns[1:], 0) | {"complete": False}
+    return verdicts.join(done.summary, "search_id", "left").fillna(unsent)
 
 
 def extract_place(

@@ -8,7 +8,7 @@ from planlens import codes
 from planlens.sinks.files import write_csv, write_parquet
 from planlens.sources import flatten, pages, wide_plans
 from planlens.sources.tables import read_table
-from planlens.storage import output_folder
+from planlens.storage import measured, output_folder
 
 UNWANTED_PLAN_COLUMNS = ("issuer", "notes", "Premium", "rating.source")
 
@@ -43,22 +43,24 @@ def plans_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_benefits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV row per plan, benefit and cost sharing, and return those rows."""
-    benefits = flatten.flatten_benefits(read_table(spark, data_dir, "raw_pages"))
+    benefits = measured(flatten.flatten_benefits(read_table(spark, data_dir, "raw_pages")))
     write_csv(benefits, f"{output_folder(spark, out_dir)}/{codes.BENEFITS_CSV}")
     return benefits
 
 
 def export_deductibles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV row per plan and deductible, and return those rows."""
-    deductibles = flatten.flatten_deductibles(read_table(spark, data_dir, "raw_pages"))
+    deductibles = measured(flatten.flatten_deductibles(read_table(spark, data_dir, "raw_pages")))
     write_csv(deductibles, f"{output_folder(spark, out_dir)}/{codes.DEDUCTIBLES_CSV}")
     return deductibles
 
 
-def export_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_plans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
     """Write the plans as CSV with a column for every key seen, and return their usual columns."""
-    plans = wide_plans.plans_table(read_table(spark, data_dir, "raw_pages"))
-    write_csv(plans, f"{output_folder(spark, out_dir)}/{codes.PLANS_CSV}")
+    plans = measured(wide_plans.landed_cells(read_table(spark, data_dir, "raw_pages"), drop))
+    write_csv(wide_plans.widen(plans), f"{output_folder(spark, out_dir)}/{codes.PLANS_CSV}")
     return wide_plans.plans_overview(plans)
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from planlens.plans import premiums
 from planlens.schemas import LISTED_COLUMNS
-from planlens.sinks import stored
+from planlens.sinks import archive, stored
 from planlens.sinks.current import CurrentBenefits, CurrentPlans
 from planlens.sinks.files import write_parquet
 from planlens.sinks.warehouse import Warehouse
 from planlens.sources import old_csv
-from planlens.sources.tables import read_table, read_tables, table_path
-from planlens.storage import output_folder
+from planlens.sources.tables import STORED_TABLES, read_table, read_tables, table_path
+from planlens.storage import find_paths, output_folder
 
 
 def store_plan_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,6 +27,20 @@ def store_plan_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return plans.select(*LISTED_COLUMNS, *issuer)
 
 
+def backfill_plan_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Bring pages, old CSV files and stored tables together, and count each plan's rows.
+
+    ``out_dir/archive`` is a data folder for the analyses; it gets the searches if there are any.
+    """
+    folder = f"{output_folder(spark, out_dir)}/archive"
+    if find_paths(spark, table_path(data_dir, "searches")):
+        write_parquet(read_table(spark, data_dir, "searches"), table_path(folder, "searches"))
+    tables = read_tables(spark, data_dir, "raw_pages", "csv_files", *STORED_TABLES)
+    return archive.backfill_plan_archive(*tables, folder)
+
+
 def load_plan_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, passes: int = 2
 ) -> DataFrame:

@@ -1,10 +1,15 @@
 """Picks and joins by key that never gather a key's rows in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The Bloom filter of split_by_keys: 64 MB of bits when full, of which only the used words travel.
+FILTER_WORDS = 1 << 23
+BITS_PER_KEY = 3
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes last by ``order`` for each key.
@@ -45,3 +50,19 @@ def join_null_safe(
     renamed = {key: f"right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``keys`` in all its columns, and those that surely don't.
+
+    No row is shuffled, however many keys there are: they are broadcast as a Bloom filter of bounded
+    size. A hundred million keys put about one other row in twelve on the first side.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_WORDS))
+    hashes = (F.hash(F.lit(seed), *keys.columns) for seed in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(at, 64)) for at in hashes)
+    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
+    bloom = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("filter_word"), "left")
+    may_match = F.zeroifnull("filter_bits").bitwiseAND(mask) == mask
+    return tuple(probed.where(side).select(*rows.columns) for side in (may_match, ~may_match))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planlens.functions.columns import or_empty
 from planlens.functions.json_text import json_type
 from planlens.schemas import ANY, PAGE, record, records
-from planlens.sources.pages import ALL_KEYS, decode_pages
+from planlens.sources.pages import ALL_KEYS, decode_pages, distinct_pages
 from planlens.storage import materialize
 
 # The keys that flattening needs at each level, with the JSON type where only one will do.
@@ -31,7 +31,7 @@ REQUIRED_FIELDS = record(
         **dict.fromkeys(BENEFIT_KEYS, ANY),
         cost_sharings=records(**dict.fromkeys(SHARING_KEYS, ANY)),
     ),
-    deductibles=records(**dict.fromkeys(DEDUCTIBLE_KEYS, ANY)),
+    deductibles=records(**dict.fromkeys(DEDUCTIBLE_KEYS, ANY), display_string=ANY),
 )
 
 
@@ -41,13 +41,21 @@ def check_required_fields(raw_pages: DataFrame) -> DataFrame:
     A field is needed only where it would reach a benefit or deductible row, so a plan without cost
     sharings needs no name. An explicit null is fine.
     """
+    return violations(decode_pages(raw_pages, REQUIRED_FIELDS), suspect_plans())
+
+
+def suspect_plans() -> Column:
+    """For a page decoded with ``REQUIRED_FIELDS``: its plans, with null for the surely sound."""
+    return F.transform("plans", lambda plan: F.when(_has_any_fault(plan), plan))
+
+
+def violations(pages: DataFrame, suspects: Column) -> DataFrame:
+    """:func:`check_required_fields` of decoded pages, given their :func:`suspect_plans`."""
     plan, item, i, j = F.col("plan"), F.col("item"), F.col("i"), F.col("j")
     # Benefits and deductibles are walked side by side, which takes one pass for both.
     items = F.arrays_zip(*(or_empty(plan[key]).alias(key) for key in ("benefits", "deductibles")))
     rows = (
-        decode_pages(raw_pages, REQUIRED_FIELDS)
-        .select(*PAGE, F.posexplode("plans").alias("plan_pos", "plan"))
-        .where(_has_any_fault(plan))
+        pages.select(*PAGE, F.posexplode(suspects).alias("plan_pos", "plan"))
         .select("*", F.posexplode(items).alias("i", "item"))
         .select("*", F.posexplode_outer("item.benefits.cost_sharings").alias("j", "sharing"))
     )
@@ -102,7 +110,7 @@ def _faults(
 
 def response_schema_drift(raw_pages: DataFrame) -> DataFrame:
     """Every key and JSON type at each level of the plan documents: how often, and since when."""
-    plans = decode_pages(raw_pages.dropDuplicates(list(PAGE)), ALL_KEYS).select(
+    plans = decode_pages(distinct_pages(raw_pages), ALL_KEYS).select(
         "fetched_at", F.lit("plan").alias("level"), F.explode("plans").alias("members")
     )
     objects = _with_children(plans, "plan", benefit="benefits", deductible="deductibles")

@@ -15,10 +15,16 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# What results and balance depend on, so jobs turn it on in whichever session they are given.
+NEEDED_SETTINGS = {
     # Split a hot join key even where that costs the next aggregation an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # As in from_json, the last of two equal keys in an object counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+SQL_DEFAULTS = NEEDED_SETTINGS | {
+    "spark.sql.session.timeZone": "UTC",
     # Pages and CSV files run to 100 kB a row, so the default of 4096 rows is too large a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The tables compress ten- to fortyfold, so files are far larger than they look.
@@ -32,8 +38,6 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # As in from_json, the last of two equal keys in an object counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -49,6 +53,12 @@ def build_session(
     return spark
 
 
+def use_needed_settings(spark: SparkSession) -> None:
+    """Turn on ``NEEDED_SETTINGS`` in a session that may have been built elsewhere."""
+    for key, value in NEEDED_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
 

@@ -1,31 +1,61 @@
 """Tables of the latest known plans and benefits per place and year.
 
-A merge writes the plan years that it touches as a new batch and leaves the other years where they
-are. Until that batch is finished, readers get the table as it was. Winners are chosen by the data
-alone, so merges can be repeated, split up or reordered without changing the outcome.
+The tables are partitioned by plan year and a hash bucket of the place. A merge writes the
+partitions that it touches as a new batch and leaves the others where they are. Until that batch is
+finished, readers get the table as it was. Winners are chosen by the data alone, so merges can be
+repeated, split up or reordered without changing the outcome.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from planlens.operators.keyed import latest
-from planlens.schemas import BENEFIT_COLUMNS, INSTANT, INT, LONG, NUMBER, PLACE, SLOT, TEXT, record
+from pyspark.sql.types import StructType
+
+from planlens.operators.keyed import latest, split_by_keys
+from planlens.schemas import (
+    BENEFIT_COLUMNS,
+    FLAG,
+    INSTANT,
+    INT,
+    LONG,
+    NUMBER,
+    PLACE,
+    SLOT,
+    TEXT,
+    record,
+)
 from planlens.sinks.batches import BatchTable
 from planlens.sources.flatten import ROW_SHAPE, flatten_benefits, plan_rows, row_counts
 from planlens.sources.pages import decode_pages, once_per_page, search_outcomes
 from planlens.sources.tables import with_search
-from planlens.storage import materialize, measured
+from planlens.storage import materialize
 
 SLOT_COLUMNS = {"fips": TEXT, "state": TEXT, "zipcode": TEXT, "year": INT}
 
 # Where rows came from. For one and the same search, pages outrank stored rows.
 STORED, PAGES = "stored", "pages"
 
+PARTITIONS = ("year", "bucket")
+BUCKETS_PER_YEAR = 16
+
+
+def _bucketed_table(spark: SparkSession, path: str, schema: StructType) -> BatchTable:
+    return BatchTable(spark, path, StructType([*schema, *record(bucket=INT)]), PARTITIONS)
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash(*PLACE), F.lit(BUCKETS_PER_YEAR)))
 
-def _in_years_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Only the folders of the plan years that ``changes`` touches."""
-    years = [row.year for row in changes.select("year").distinct().collect()]
-    return rows.where(F.col("year").isin(years))
+
+def _touched_by(table: BatchTable, changes: DataFrame) -> DataFrame:
+    """The rows in just the partitions that ``changes`` falls into."""
+    name = F.concat_ws("/", *PARTITIONS)
+    touched = [row[0] for row in _with_bucket(changes).select(name).distinct().collect()]
+    return table.read_newest_partitions().where(name.isin(touched)).drop("bucket")
+
+
+def _by_partition(rows: DataFrame) -> DataFrame:
+    """Rows laid out for few files per partition, while a large one is still split among tasks."""
+    return _with_bucket(rows).hint("rebalance", *PARTITIONS)
 
 
 class CurrentPlans:
@@ -46,11 +76,11 @@ class CurrentPlans:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, self.SCHEMA, ["year"])
+        self.table = _bucketed_table(spark, path, self.SCHEMA)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        return self.table.read_newest_partitions().drop("origin", "page_no", "plan_pos")
+        return self.table.read_newest_partitions().drop("origin", "page_no", "plan_pos", "bucket")
 
     def merge_stored(self, searches: DataFrame, plans: DataFrame) -> None:
         """Update and insert from rows of ``stored_plans``."""
@@ -70,8 +100,8 @@ class CurrentPlans:
             .withColumns({"first_seen": seen, "last_seen": seen})
         )
         changes = materialize(self._winners(sightings))
-        known = _in_years_of(self.table.read_newest_partitions(), changes)
-        self.table.append(self._winners(known.unionByName(changes)))
+        merged = self._winners(_touched_by(self.table, changes).unionByName(changes))
+        self.table.append(_by_partition(merged))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Per key, the latest search's first mention of the plan."""
@@ -96,19 +126,24 @@ class CurrentPlans:
 class CurrentBenefits:
     """For each place and year, the benefit rows of its latest search that has any.
 
-    A newer search replaces the whole slot, so withdrawn plans disappear.
+    A newer search replaces the whole slot, so withdrawn plans disappear. Which search holds each
+    slot is kept in a small table beside the rows, written just before their batch of that number.
     """
 
     SCHEMA = record(
         **SLOT_COLUMNS, search_id=LONG, requested_at=INSTANT, origin=TEXT, **BENEFIT_COLUMNS
     )
+    HOLDERS = record(
+        **SLOT_COLUMNS, search_id=LONG, requested_at=INSTANT, origin=TEXT, n_rows=LONG, is_new=FLAG
+    )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, self.SCHEMA, ["year"])
+        self.table = _bucketed_table(spark, path, self.SCHEMA)
+        self.holders = BatchTable(spark, f"{path}/holders", self.HOLDERS)
 
     def read(self) -> DataFrame:
         """The table as of the last finished replacement."""
-        return self.table.read_newest_partitions()
+        return self.table.read_newest_partitions().drop("bucket")
 
     def slots(self) -> DataFrame:
         """Which search fills each slot, and with how many rows and plans."""
@@ -138,13 +173,12 @@ class CurrentBenefits:
             self._rewrite(self._slot_holders(searches, offered, STORED), stored_benefits)
 
         holders = self._slot_holders(searches, full.where(F.col("n_rows") > 0), PAGES)
-        winning_pages = raw_pages.join(holders.where("is_new"), "search_id", "left_semi")
+        winning_pages, _ = split_by_keys(raw_pages, holders.where("is_new").select("search_id"))
         self._rewrite(holders, flatten_benefits(winning_pages))
 
     def _slot_holders(self, searches: DataFrame, offered: DataFrame, origin: str) -> DataFrame:
         """The search that each slot will hold, and whether it ``is_new`` there."""
-        searches_held = self.read().groupBy(*SLOT, "requested_at", "search_id", "origin")
-        held = searches_held.agg(F.count("*").alias("n_rows"))
+        held = self.holders.read(self.table.finished()[-1:]).drop("batch")
         new = with_search(offered.select("search_id", "n_rows"), searches, *SLOT, "requested_at")
         rivals = held.withColumn("is_new", F.lit(False)).unionByName(
             new.withColumns({"origin": F.lit(origin), "is_new": F.lit(True)})
@@ -152,12 +186,14 @@ class CurrentBenefits:
         # A search replaces itself only with its pages, or once more of them have landed.
         tie_break = F.struct(F.col("origin") == PAGES, "n_rows", ~F.col("is_new"))
         order = ("requested_at", "search_id", "tie_break")
-        return measured(latest(rivals.withColumn("tie_break", tie_break), SLOT, order))
+        batch = self.table.next_batch()
+        self.holders.write(latest(rivals.withColumn("tie_break", tie_break), SLOT, order), batch)
+        return self.holders.read([batch])
 
     def _rewrite(self, holders: DataFrame, benefits: DataFrame) -> None:
         newcomers = holders.where("is_new")
-        kept = _in_years_of(self.read(), newcomers).join(
+        kept = _touched_by(self.table, newcomers).join(
             holders.where(~F.col("is_new")), "search_id", "left_semi"
         )
         added = benefits.join(newcomers, "search_id").select(*self.SCHEMA.names)
-        self.table.append(kept.unionByName(added))
+        self.table.append(_by_partition(kept.unionByName(added)))

@@ -38,7 +38,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
         for field in rows.schema
         if isinstance(field.dataType, nested)
     }
-    _replacing(rows.withColumns(as_json), path).options(**CSV_DIALECT).csv(path)
+    writer = _replacing(rows.withColumns(as_json) if as_json else rows, path)
+    writer.options(**CSV_DIALECT).csv(path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -1,35 +1,38 @@
 """From landed pages to the stored tables, so that every analysis can run on a fresh crawl."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlens.schemas import PAGE, TABLES
+from planlens.schemas import TABLES
 from planlens.session import run_together
 from planlens.sinks.files import write_parquet
-from planlens.sources.flatten import benefit_rows, deductible_rows, plan_rows, with_plans_before
-from planlens.sources.pages import decode_pages, once_per_page
+from planlens.sources.flatten import benefit_rows, deductible_rows, numbered_pages, plan_rows
 from planlens.sources.tables import STORED_TABLES, table_path
-from planlens.sources.typed_tables import PLAN_FIELDS, typed_plans
-from planlens.storage import materialize
+from planlens.sources.typed_tables import decode_plan_fields, typed_plans
+from planlens.storage import measured
+
+
+def numbered_plans(raw_pages: DataFrame) -> DataFrame:
+    """The plans of the distinct good pages, with ``plan_pos`` counting through their search."""
+    plans = plan_rows(decode_plan_fields(numbered_pages(raw_pages)), "n_before")
+    position = (F.col("n_before") + F.col("plan_pos")).cast("int")
+    return plans.withColumn("plan_pos", position).drop("page_no", "n_before")
 
 
 def store_plan_tables(raw_pages: DataFrame, data_dir: str) -> list[DataFrame]:
     """Write the ``STORED_TABLES`` of the good pages into a data folder, and return them."""
-    decoded = decode_pages(raw_pages, PLAN_FIELDS).where(F.col("n_plans") > 0)
-    pages = materialize(once_per_page(decoded, "n_plans", "plans"))
-    plans = plan_rows(pages)
-
-    # Stored plans are numbered through their search, not within their page.
-    numbered = (
-        typed_plans(plans, *PAGE, "plan_pos")
-        .join(with_plans_before(pages.drop("plans"), raw_pages), list(PAGE))
-        .withColumn("plan_pos", (F.col("n_before") + F.col("plan_pos")).cast("int"))
-    )
-    tables = (numbered, benefit_rows(plans, "search_id"), deductible_rows(plans, "search_id"))
+    plans = measured(numbered_plans(raw_pages))
+    nested = benefit_rows(plans, "search_id"), deductible_rows(plans, "search_id")
+    return write_stored_tables((typed_plans(plans, "search_id", "plan_pos"), *nested), data_dir)
+
+
+def write_stored_tables(tables: Sequence[DataFrame], data_dir: str, *extra: str) -> list[DataFrame]:
+    """Write plans, benefits and deductibles under their stored names, with ``extra`` columns."""
     writes = (
-        partial(write_parquet, rows.select(*TABLES[name].names), table_path(data_dir, name))
+        partial(write_parquet, rows.select(*TABLES[name].names, *extra), table_path(data_dir, name))
         for name, rows in zip(STORED_TABLES, tables)
     )
-    return run_together(raw_pages.sparkSession, *writes)
+    return run_together(tables[0].sparkSession, *writes)

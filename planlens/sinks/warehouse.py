@@ -7,26 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planlens.functions.json_text import string_value
-from planlens.operators.keyed import join_null_safe
-from planlens.schemas import INT, LONG, PAGE, TEXT, record
+from planlens.operators.keyed import join_null_safe, split_by_keys
+from planlens.schemas import FLAG, INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
 from planlens.sources.flatten import plan_rows
-from planlens.sources.pages import (
-    decode_pages,
-    once_per_page,
-    page_facts,
-    plan_documents,
-    search_outcomes,
-    with_bodies,
-)
+from planlens.sources.pages import page_facts, plan_documents, search_outcomes, with_bodies
 from planlens.sources.tables import with_search
-from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
-from planlens.storage import materialize
+from planlens.sources.typed_tables import (
+    TYPED_TABLES,
+    decode_plan_fields,
+    typed_tables,
+    whole_plans,
+)
+from planlens.storage import measured
 
 REJECTED_PLANS = record(search_id=LONG, page_no=INT, plan_pos=INT, reason=TEXT, plan_json=TEXT)
-LEDGER = record(
-    search_id=LONG, page_no=INT, page_offset=LONG, error_kind=TEXT, n_plans=LONG, total=LONG
-)
+LEDGER = record(search_id=LONG, page_no=INT, error_kind=TEXT, n_plans=LONG, total=LONG, loaded=FLAG)
 LOCATION = record(state=TEXT, year=INT, state_folder=TEXT)
 PARTITIONS = ("year", "state_folder")
 
@@ -44,7 +40,7 @@ def _checked_plans(pages: DataFrame) -> DataFrame:
         return F.when(no_id, "id_not_a_string").when(no_premium, "premium_not_a_number")
 
     reasons = F.transform("plans", reason)
-    checked = decode_pages(pages, PLAN_FIELDS).withColumns(
+    checked = decode_plan_fields(pages).withColumns(
         {
             "plans": whole_plans(),
             "reason": reasons,
@@ -60,13 +56,14 @@ def _checked_plans(pages: DataFrame) -> DataFrame:
 class Warehouse:
     """The tables ``plans``, ``benefits``, ``deductibles`` and ``rejected_plans`` under one folder.
 
-    A load adds one batch to each table, partitioned by year and state, and then lists its pages in
-    a ledger. Readers see only the batches that the ledger has, and loads skip the pages that it
-    has. A load that is repeated, or restarted after a stop, thus leaves no row twice.
+    A load adds one batch to each table, partitioned by year and state, and then notes in a ledger
+    the pages that it saw first or loaded. Readers see only the batches that the ledger has. A load
+    that is repeated, or restarted after a stop, thus leaves no row twice, and a page that waits for
+    the rest of its search isn't parsed again until that has come.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = BatchTable(spark, f"{path}/loaded_pages", LEDGER)
+        self.ledger = BatchTable(spark, f"{path}/seen_pages", LEDGER)
         self.tables = {
             name: BatchTable(spark, f"{path}/{name}", StructType([*schema, *LOCATION]), PARTITIONS)
             for name, schema in (TYPED_TABLES | {"rejected_plans": REJECTED_PLANS}).items()
@@ -74,12 +71,12 @@ class Warehouse:
 
     def load(self, searches: DataFrame, raw_pages: DataFrame) -> None:
         """Add the good pages, not loaded yet, of known searches that have reached their total."""
-        due = self._due_pages(searches, raw_pages)
-        if due.isEmpty():
+        entries = self._ledger_entries(searches, raw_pages)
+        if entries.isEmpty():
             return
-        located = due.where(F.col("n_plans") > 0).select(*PAGE, "state", "year")
-        pages = with_bodies(located, raw_pages)
-        plans = materialize(
+        due = entries.where(F.col("loaded") & (F.col("n_plans") > 0))
+        pages = with_bodies(due.select(*PAGE, "state", "year"), raw_pages)
+        plans = measured(
             _checked_plans(pages.withColumn("state_folder", _state_folder(F.col("state"))))
             # Few files per partition, while a large state is still split over many tasks.
             .hint("rebalance", *PARTITIONS)
@@ -88,17 +85,33 @@ class Warehouse:
         rows["rejected_plans"] = plans.where(F.isnotnull("reason"))
         batch = self.ledger.next_batch()
         write_together(self.tables, rows, batch)
-        self.ledger.write(due, batch)
-
-    def _due_pages(self, searches: DataFrame, raw_pages: DataFrame) -> DataFrame:
-        loaded = self.ledger.read().drop("batch")
-        if self.ledger.finished():
-            unseen = once_per_page(raw_pages, "page_offset").join(loaded, list(PAGE), "left_anti")
-            raw_pages = with_bodies(unseen, raw_pages)
-        new = materialize(page_facts(raw_pages))
-        full = search_outcomes(new.unionByName(loaded)).where("full").select("search_id")
+        self.ledger.write(entries, batch)
+
+    def _ledger_entries(self, searches: DataFrame, raw_pages: DataFrame) -> DataFrame:
+        """The pages that are due, marked as ``loaded``, and the other pages not seen before."""
+        pages = measured(self._page_states(raw_pages))
+        full = search_outcomes(pages).where("full").select("search_id", "full")
         located = with_search(full, searches, "state", "year")
-        return materialize(join_null_safe(new, located, ["search_id"]))
+        return measured(
+            join_null_safe(pages.where(~F.col("loaded")), located, ["search_id"], "left")
+            .withColumn("loaded", F.isnotnull("full"))
+            .where(F.col("loaded") | F.col("is_new"))
+        )
+
+    def _page_states(self, raw_pages: DataFrame) -> DataFrame:
+        """The facts of the loaded pages and of those at hand. Only unseen ones are parsed."""
+        as_new = {"loaded": F.lit(False), "is_new": F.lit(True)}
+        if not self.ledger.finished():
+            return page_facts(raw_pages).withColumns(as_new)
+        at_hand = raw_pages.select(*PAGE).distinct().withColumn("at_hand", F.lit(True))
+        seen = self.ledger.read().groupBy(*LEDGER.names[:-1]).agg(F.max("loaded").alias("loaded"))
+        pages = measured(seen.join(at_hand, list(PAGE), "full").where("loaded OR at_hand"))
+        known = pages.where(F.isnotnull("loaded")).withColumn("is_new", F.lit(False))
+        unseen = pages.where(F.isnull("loaded")).select(*PAGE)
+        if unseen.isEmpty():
+            return known
+        new = page_facts(split_by_keys(raw_pages, unseen)[0]).join(unseen, list(PAGE))
+        return known.unionByName(new.withColumns(as_new), allowMissingColumns=True)
 
     def read(self, table: str, year: int | None = None, state: str | None = None) -> DataFrame:
         """A table, or only the folders of one year or state."""

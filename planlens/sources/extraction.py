@@ -1,31 +1,36 @@
 """The extraction from end to end: fetch, land, flatten and write."""
 
+import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from math import ceil
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens import codes
 from planlens.functions.columns import lookup
+from planlens.functions.json_text import with_types
 from planlens.operators.keyed import latest
-from planlens.quality.fields import check_required_fields
-from planlens.schemas import SLOT, TABLES
+from planlens.quality.fields import REQUIRED_FIELDS, suspect_plans, violations
+from planlens.schemas import NUMBER, PAGE, SLOT, TABLES, TEXT, record, records
 from planlens.session import run_together
 from planlens.sinks.batches import BatchTable
 from planlens.sinks.files import write_csv, write_parquet
-from planlens.sources.flatten import ROW_SHAPE, flatten_benefits, flatten_deductibles, row_counts
-from planlens.sources.pages import decode_pages, error_rows
+from planlens.sources import flatten
+from planlens.sources.pages import decode_pages, error_rows, is_good, plan_cells
 from planlens.sources.paging import FIRST_REQUEST, LANDED, Transport, fetch_pages
 from planlens.sources.search_requests import build_search_requests
 from planlens.sources.tables import table_path, with_plan_year
-from planlens.sources.wide_plans import plans_table
-from planlens.storage import materialize
+from planlens.sources.wide_plans import cell_rows, widen, without_keys
+from planlens.storage import measured
+
+TABLE_FIELDS = records(
+    id=TEXT, name=TEXT, premium=NUMBER, benefits=flatten.BENEFITS, deductibles=flatten.DEDUCTIBLES
+)
 
 
 @dataclass(frozen=True)
@@ -45,41 +50,96 @@ def extract(
     out_dir: str,
     landing_dir: str | None = None,
     batch_size: int | None = None,
+    max_delay: float = math.inf,
+    drop: Sequence[str] = (),
 ) -> Extraction:
     """Run ``searches`` and write their tables to ``out_dir``, replacing those of earlier runs.
 
     ``searches`` needs ``fips``, ``state`` and ``zipcode``; ``year``, ``search_id`` and
     ``requested_at`` are filled in if it lacks them. The outputs are the three CSV tables and, in
     Parquet, ``errors``, ``violations`` and ``summary``. A search that fails keeps its earlier pages
-    and doesn't stop the others.
+    and doesn't stop the others. The plans table leaves out the keys in ``drop``.
 
     The searches and their answers are kept in ``landing_dir``, by default a new folder under
     ``out_dir/landing``. It is a data folder for the jobs that read pages. To resume an extraction,
-    name it again: only what is missing there is fetched. For ``batch_size`` see :func:`crawl`.
+    name it again: only what is missing there is fetched. For ``batch_size`` and ``max_delay`` see
+    :func:`crawl`.
     """
-    if landing_dir is None:
-        started = datetime.now(timezone.utc)
-        landing_dir = f"{out_dir}/landing/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    landed = crawl(_enrol(searches, landing_dir), transport, landing_dir, batch_size=batch_size)
+    landing_dir = landing_dir or new_landing_dir(out_dir)
+    enrolled = _enrol(searches, landing_dir)
+    landed = crawl(enrolled, transport, landing_dir, batch_size=batch_size, max_delay=max_delay)
+    pages = _decoded(landed)
+    benefits = flatten.benefit_rows(flatten.plan_rows(pages), "search_id")
+    deductibles = flatten.deductible_rows(flatten.plan_rows(pages), "search_id")
+    plans, summary, *_ = run_together(
+        searches.sparkSession,
+        partial(_export_plans, pages, drop, out_dir),
+        partial(write_parquet, _summarise(pages), f"{out_dir}/summary"),
+        partial(write_csv, benefits, f"{out_dir}/{codes.BENEFITS_CSV}"),
+        partial(write_csv, deductibles, f"{out_dir}/{codes.DEDUCTIBLES_CSV}"),
+        partial(write_parquet, error_rows(pages), f"{out_dir}/errors"),
+        lambda: write_parquet(violations(pages, F.col("suspects")), f"{out_dir}/violations"),
+    )
+    return Extraction(benefits, deductibles, plans, summary, landing_dir)
 
-    def export(flatten: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-        rows = flatten(landed)
-        write_csv(rows, f"{out_dir}/{name}")
-        return rows
 
-    def report(describe: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-        return write_parquet(describe(landed), f"{out_dir}/{name}")
+def crawl_and_clean(
+    searches: DataFrame,
+    transport: Transport,
+    out_dir: str,
+    drop: Sequence[str] = (),
+    max_delay: float = 300.0,
+    batch_size: int | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Crawl, write just the plans table without the keys in ``drop``, and report on each request.
 
-    plans, benefits, deductibles, summary, *_ = run_together(
-        searches.sparkSession,
-        partial(export, plans_table, codes.PLANS_CSV),
-        partial(export, flatten_benefits, codes.BENEFITS_CSV),
-        partial(export, flatten_deductibles, codes.DEDUCTIBLES_CSV),
-        partial(report, _summarise, "summary"),
-        partial(report, _failures, "errors"),
-        partial(report, check_required_fields, "violations"),
+    The report has each answer's ``progress`` line and how many of its plans' keys were kept and
+    dropped; all three are null for a bad answer. While the crawl goes on, the lines can be read
+    from :func:`landed_answers`. The other arguments are those of :func:`extract`.
+    """
+    landing_dir = landing_dir or new_landing_dir(out_dir)
+    enrolled = _enrol(searches, landing_dir)
+    landed = crawl(enrolled, transport, landing_dir, batch_size=batch_size, max_delay=max_delay)
+    decoded = decode_pages(landed, record(premium=NUMBER))
+    pages = measured(decoded.select(*PAGE, "progress", "plans", plan_cells().alias("cells")))
+    _export_plans(pages, drop, out_dir)
+
+    def n_keys(ignored: Sequence[str]) -> Column:
+        kept = F.transform("cells", lambda cells: F.map_keys(without_keys(cells, ignored)))
+        return F.when(F.isnotnull("progress"), F.size(F.flatten(F.array_compact(kept))).cast("long"))
+
+    n_kept, n_dropped = n_keys(drop), n_keys(()) - n_keys(drop)
+    return pages.select(*PAGE, "progress", n_kept.alias("n_kept"), n_dropped.alias("n_dropped"))
+
+
+def new_landing_dir(out_dir: str) -> str:
+    """A folder under ``out_dir/landing`` that no other run uses."""
+    started = datetime.now(timezone.utc)
+    return f"{out_dir}/landing/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _decoded(landed: DataFrame) -> DataFrame:
+    """All that the outputs need, stored. A body is parsed once for its fields and once for its keys."""
+    return measured(
+        flatten.decode_for_tables(landed, REQUIRED_FIELDS).select(
+            *PAGE,
+            "http_status",
+            "error_kind",
+            "stop_reason",
+            "n_plans",
+            F.when(~is_good(), F.col("body")).alias("body"),
+            with_types(F.col("plans"), TABLE_FIELDS).alias("plans"),
+            suspect_plans().alias("suspects"),
+            plan_cells().alias("cells"),
+        )
     )
-    return Extraction(benefits, deductibles, plans, summary, landing_dir)
+
+
+def _export_plans(pages: DataFrame, drop: Sequence[str], out_dir: str) -> DataFrame:
+    plans = widen(cell_rows(pages, drop))
+    write_csv(plans, f"{out_dir}/{codes.PLANS_CSV}")
+    return plans
 
 
 def extract_place(
@@ -122,43 +182,66 @@ def crawl(
     landing_dir: str,
     max_pages: int | None = None,
     batch_size: int | None = None,
+    max_delay: float = math.inf,
 ) -> DataFrame:
     """Fetch and land what ``landing_dir`` still lacks, and return all answers that it holds.
 
     The work is read from the landed answers alone. New searches start at offset 0, and those that
     failed or were paused go on where they stopped. A good page is never requested again.
 
-    With ``batch_size``, answers are landed after about that many searches at a time, which bounds
-    what a long crawl has to fetch again if it is interrupted.
+    An answer is durable and readable within ``max_delay`` seconds: tasks send for half that time
+    and then land what they have, which leaves the other half for the requests in flight and the
+    write. That also bounds what a lost task fetches again. With ``batch_size``, about that many
+    searches are under way at a time, so the list of open requests stays short.
     """
-    landing = BatchTable(searches.sparkSession, table_path(landing_dir, "raw_pages"), LANDED)
-    requests = build_search_requests(searches)
+    if max_pages is not None and max_delay < math.inf:
+        raise ValueError("A crawl takes max_pages or max_delay, not both")
+    landing = landed_answers(searches.sparkSession, landing_dir)
+    requests = build_search_requests(searches).withColumns(
+        {name: F.lit(value) for name, value in FIRST_REQUEST.items()}
+    )
     if landing.finished():
-        requests = _continued(requests, landing.read())
-    for batch in _in_batches(requests, batch_size) if batch_size else [requests]:
-        landing.append(fetch_pages(batch, transport, max_pages))
+        requests = _continued(requests, landing.read(), retry=True)
+    for pending in _in_batches(requests, batch_size) if batch_size else [requests]:
+        while pending is not None:
+            batch = landing.next_batch()
+            landing.write(fetch_pages(pending, transport, max_pages, max_delay / 2), batch)
+            pending = _left_over(pending, landing.read([batch])) if max_delay < math.inf else None
     return landing.read()
 
 
-def _in_batches(requests: DataFrame, size: int) -> list[DataFrame]:
-    requests = materialize(requests)
-    return requests.randomSplit([1.0] * max(ceil(requests.count() / size), 1), seed=0)
+def landed_answers(spark: SparkSession, landing_dir: str) -> BatchTable:
+    """The table of a crawl's answers, which may be read while it grows."""
+    return BatchTable(spark, table_path(landing_dir, "raw_pages"), LANDED)
+
+
+def _in_batches(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    n_batches = max(math.ceil(requests.count() / size), 1)
+    numbered = requests.withColumn("batch_no", F.pmod(F.xxhash64("search_id"), F.lit(n_batches)))
+    stored = measured(numbered.hint("rebalance", "batch_no"), "batch_no")
+    return (stored.where(F.col("batch_no") == n).drop("batch_no") for n in range(n_batches))
 
 
-def _continued(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    log = landed.select("search_id", "page_no", "page_offset", "attempt", "n_plans", "stop_reason")
+def _left_over(requests: DataFrame, landed: DataFrame) -> DataFrame | None:
+    """The requests that tasks had no time for, if any."""
+    pending = _continued(requests, landed, retry=False)
+    return None if pending.isEmpty() else measured(pending)
+
+
+def _continued(requests: DataFrame, landed: DataFrame, retry: bool) -> DataFrame:
+    """The requests moved past their landed answers. Failed searches go on only with ``retry``."""
     failed = F.col("stop_reason") == "error"
+    following = F.struct(
+        (F.col("page_no") + 1).alias("page_no"),
+        (F.col("page_offset") + F.col("n_plans")).alias("page_offset"),
+        F.when(failed, F.col("attempt") + 1).otherwise(1).alias("attempt"),
+    )
+    log = landed.select("search_id", following.alias("following"), "stop_reason")
+    position = (F.coalesce(f"following.{name}", name).alias(name) for name in FIRST_REQUEST)
     return (
-        requests.join(latest(log, ["search_id"], ["page_no"]), "search_id", "left")
-        .where(failed | F.isnull("stop_reason"))
-        .select(
-            "search_id",
-            "request",
-            (F.col("page_no") + 1).alias("page_no"),
-            (F.col("page_offset") + F.col("n_plans")).alias("page_offset"),
-            F.when(failed, F.col("attempt") + 1).alias("attempt"),
-        )
-        .fillna(FIRST_REQUEST)
+        requests.join(latest(log, ["search_id"], ["following"]), "search_id", "left")
+        .where((failed & retry) | F.isnull("stop_reason"))
+        .select("search_id", "request", *position)
     )
 
 
@@ -186,18 +269,10 @@ def request_log(landed: DataFrame) -> DataFrame:
     )
 
 
-def _failures(landed: DataFrame) -> DataFrame:
-    return error_rows(decode_pages(landed.where(F.col("stop_reason") == "error")))
-
-
-def _summarise(landed: DataFrame) -> DataFrame:
-    return (
-        decode_pages(landed, ROW_SHAPE)
-        .groupBy("search_id")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.sum("n_plans").alias("n_plans"),
-            *(F.sum(count).alias(name) for name, count in row_counts().items()),
-            F.bool_or(F.col("stop_reason").eqNullSafe("done")).alias("complete"),
-        )
+def _summarise(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("search_id").agg(
+        F.count("*").alias("n_requests"),
+        F.sum("n_plans").alias("n_plans"),
+        *(F.sum(count).alias(name) for name, count in flatten.row_counts().items()),
+        F.bool_or(F.col("stop_reason").eqNullSafe("done")).alias("complete"),
     )

@@ -4,14 +4,19 @@ Every good page is flattened exactly once. Unnesting is inner: a benefit without
 gives no row. Nothing is filtered, so uncovered benefits stay, as does a plan returned twice.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from planlens.functions.columns import or_empty
+from planlens.functions.columns import once, or_empty
+from planlens.functions.json_text import as_written
+from planlens.operators.keyed import split_by_keys
 from planlens.operators.ordered import has_large_group, look_back, total
 from planlens.schemas import ANY, FLAG, NUMBER, PAGE, TEXT, record, records
-from planlens.sources.pages import decode_pages, once_per_page, plan_documents, with_bodies
+from planlens.sources.pages import decode_pages, distinct_pages, page_facts, plan_documents
+from planlens.storage import measured
 
 BENEFITS = records(
     type=TEXT,
@@ -30,6 +35,21 @@ BENEFIT_FIELDS = record(id=TEXT, name=TEXT, premium=NUMBER, benefits=BENEFITS)
 DEDUCTIBLE_FIELDS = record(id=TEXT, deductibles=DEDUCTIBLES)
 # Just the nesting, which is enough to count the rows of either.
 ROW_SHAPE = record(benefits=records(cost_sharings=records()), deductibles=records())
+# The keys, at any level, whose values go into text columns.
+TEXT_KEYS = frozenset({"id", "name", "type", "network_tier", "family_cost", "display_string"})
+
+
+def decode_for_tables(
+    raw_pages: DataFrame, fields: StructType, text_keys: frozenset[str] = TEXT_KEYS
+) -> DataFrame:
+    """:func:`decode_pages`, with numbers and objects under ``text_keys`` spelled as in the body."""
+    return decode_pages(raw_pages, fields).withColumn("plans", _plans_as_written(fields, text_keys))
+
+
+@cache
+def _plans_as_written(fields: StructType, text_keys: frozenset[str]) -> Column:
+    page = as_written(F.struct("plans"), F.col("body"), record(plans=ArrayType(fields)), text_keys)
+    return once(page["plans"])
 
 
 def row_counts() -> dict[str, Column]:
@@ -56,8 +76,7 @@ def plan_rows(pages: DataFrame, *keep: str) -> DataFrame:
 
 def landed_plans(raw_pages: DataFrame, fields: StructType) -> DataFrame:
     """:func:`plan_rows` of the distinct good pages among landed answers."""
-    pages = decode_pages(raw_pages, fields).where(F.col("n_plans") > 0)
-    return plan_rows(once_per_page(pages, "plans"))
+    return plan_rows(decode_for_tables(distinct_pages(raw_pages), fields))
 
 
 def benefit_rows(plans: DataFrame, *keep: str) -> DataFrame:
@@ -114,11 +133,24 @@ def with_plans_before(pages: DataFrame, raw_pages: DataFrame) -> DataFrame:
     return look_back(pages, ["search_id"], ["page_no"], split=split, n_before=total("n_plans"))
 
 
+def numbered_pages(raw_pages: DataFrame) -> DataFrame:
+    """:func:`distinct_pages` with ``n_before``, which for a page with plans counts the earlier ones.
+
+    That is nearly always the page's offset, so only the exceptions go through a join.
+    """
+    counted = with_plans_before(page_facts(raw_pages).where(F.col("n_plans") > 0), raw_pages)
+    shifted = measured(counted.where("n_before != page_offset").select(*PAGE, "n_before"))
+    suspects, regular = split_by_keys(distinct_pages(raw_pages), shifted.select(*PAGE))
+    return (
+        suspects.join(shifted, list(PAGE), "left")
+        .unionByName(regular, allowMissingColumns=True)
+        .withColumn("n_before", F.coalesce("n_before", "page_offset"))
+    )
+
+
 def collect_plans(raw_pages: DataFrame) -> DataFrame:
     """Every plan as a JSON document, with ``arrival_no`` counting from 0 through its search."""
-    decoded = decode_pages(raw_pages, record(id=TEXT)).where(F.col("n_plans") > 0)
-    numbered = with_plans_before(once_per_page(decoded, "n_plans", "plans"), raw_pages)
-    plans = with_bodies(numbered, raw_pages).select(
+    plans = decode_pages(numbered_pages(raw_pages), record(id=TEXT)).select(
         *PAGE, "n_before", "plans.id", F.posexplode(plan_documents()).alias("plan_pos", "plan_json")
     )
     return plans.select(

@@ -8,19 +8,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
-from planlens import codes
+from planlens import codes, schemas
 from planlens.functions import csv_text
 from planlens.functions.columns import once
 from planlens.functions.python_literals import parse_list_literal
-from planlens.schemas import BENEFIT_COLUMNS, DEDUCTIBLE_COLUMNS, NUMBER, TEXT
+from planlens.schemas import BENEFIT_COLUMNS, DEDUCTIBLE_COLUMNS, INT, NUMBER, TEXT
 from planlens.session import run_together
 from planlens.sinks.files import write_parquet
 from planlens.sources.flatten import BENEFITS, benefit_rows
+from planlens.sources.typed_tables import PLAN_FIELDS
 from planlens.storage import cached
 
 PLAN_COLUMNS = {"id": TEXT, "name": TEXT, "premium": NUMBER, "benefits": TEXT}
+DEDUCTIBLES = schemas.records(
+    network_tier=TEXT, type=TEXT, amount=NUMBER, family_cost=TEXT, display_string=TEXT
+)
 QUARANTINE_COLUMNS = ("search_id", "file_name", "record_no", "problem", "record")
 
 
@@ -103,3 +107,22 @@ def recover_benefits_from_plans_csv(csv_files: DataFrame, out_dir: str) -> DataF
         write_parquet(_broken(records), f"{out_dir}/quarantine/plans")
         rows = benefit_rows(_sound(records), "search_id")
         return write_parquet(rows, f"{out_dir}/recovered_benefits")
+
+
+def read_whole_plans(csv_files: DataFrame) -> DataFrame:
+    """One row per record of the plan files, with ``QUARANTINE_COLUMNS`` and all ``PLAN_FIELDS``.
+
+    The ``record`` itself is kept only where there is a ``problem``.
+    """
+    lists = {"benefits": BENEFITS, "deductibles": DEDUCTIBLES}
+    # Whole numbers were written as 4.0 wherever their column had gaps.
+    as_written = dict.fromkeys(("id", "issuer", *lists), TEXT) | {"quality_rating": NUMBER}
+    columns = {field.name: field.dataType for field in PLAN_FIELDS} | as_written
+    issuers = parse_list_literal(
+        F.concat(F.lit("["), "issuer", F.lit("]")), ArrayType(PLAN_FIELDS["issuer"].dataType)
+    )
+    parsed = {name: parse_list_literal(F.col(name), kind, True) for name, kind in lists.items()}
+    parsed |= {"issuer": F.get(issuers, 0), "quality_rating": F.col("quality_rating").try_cast(INT)}
+    unreadable = (F.when(F.isnull(name), f"unreadable_{name}") for name in lists)
+    plans = read_records(csv_files, codes.PLANS_CSV, columns).withColumns(parsed)
+    return _forget_sound_text(plans.withColumn("problem", F.coalesce("problem", *unreadable)))

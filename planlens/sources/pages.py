@@ -2,17 +2,21 @@
 
 An answer is a good page if its HTTP status is below 400 and its body is one JSON object without
 the key ``error``. The same answer may have landed more than once. Bodies are by far the largest
-column, so jobs decode just the fields they need where the rows lie, and remove the copies from
-that much smaller result.
+column, so jobs decode just the fields they need where the rows lie. Those with a narrow result
+remove the copies from that, and the others start from :func:`distinct_pages`.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from planlens.functions.columns import once, or_empty
-from planlens.functions.json_text import array_at, elements, parse_object
+from planlens.functions.json_text import array_at, elements, last_per_key, parse_object
+from planlens.operators.keyed import split_by_keys
 from planlens.schemas import ANY, LONG, PAGE, TEXT, record
+from planlens.session import use_needed_settings
 from planlens.storage import measured
 
 NO_FIELDS = record()
@@ -26,14 +30,15 @@ def decode_pages(raw_pages: DataFrame, plan_fields: StructType | MapType = NO_FI
     ``api`` that applies. ``plans`` holds ``plan_fields`` of each plan, or with a map type all its
     keys in their order. It has null for an element that is no object, and is empty for a failed
     answer. ``total`` is the size of the whole result as this page reports it: 0 unless a JSON
-    integer, and null for a failed answer.
+    integer, and null for a failed answer. Of a key that an object repeats, the last value counts.
     """
-    schema = record(error=ANY, total=LONG, plans=ArrayType(plan_fields))
+    use_needed_settings(raw_pages.sparkSession)
     delivered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    page = F.when(delivered, parse_object(F.col("body"), schema))
+    page = F.when(delivered, _parsed_body(plan_fields))
     parsed = raw_pages.withColumn("page", once(page))
     good = F.col("page").isNotNull() & F.col("page.error").isNull()
     plans = or_empty(F.when(good, F.col("page.plans")))
+    each_key_once = F.transform(plans, last_per_key) if isinstance(plan_fields, MapType) else plans
     error_kind = (
         F.when(~delivered, "http").when(F.col("page").isNull(), "malformed").when(~good, "api")
     )
@@ -41,12 +46,18 @@ def decode_pages(raw_pages: DataFrame, plan_fields: StructType | MapType = NO_FI
         {
             "error_kind": error_kind,
             "total": F.when(good, F.zeroifnull("page.total")),
-            "plans": plans,
+            "plans": each_key_once,
             "n_plans": F.size(plans).cast("long"),
         }
     ).drop("page")
 
 
+@cache
+def _parsed_body(plan_fields: StructType | MapType) -> Column:
+    """Cached, as are the other parsing expressions, since building one takes thousands of calls."""
+    return parse_object(F.col("body"), record(error=ANY, total=LONG, plans=ArrayType(plan_fields)))
+
+
 def is_good() -> Column:
     """Whether a decoded answer is a good page."""
     return F.col("error_kind").isNull()
@@ -57,20 +68,35 @@ def once_per_page(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select(*PAGE, *columns).dropDuplicates(list(PAGE))
 
 
+def distinct_pages(raw_pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every answer once, whole, except those whose page key is in ``known``.
+
+    Copies are counted from the keys alone, and only the pages that may have one are shuffled.
+    """
+    keys = raw_pages.select(*PAGE)
+    if known is not None:
+        keys = keys.union(known.select(*PAGE))
+    repeated = keys.groupBy(*PAGE).count().where(F.col("count") > 1).select(*PAGE)
+    suspects, singles = split_by_keys(raw_pages, repeated)
+    if known is not None:
+        suspects = suspects.join(known, list(PAGE), "left_anti")
+    return singles.unionByName(suspects.dropDuplicates(list(PAGE)))
+
+
 def with_bodies(rows: DataFrame, raw_pages: DataFrame) -> DataFrame:
-    """Add ``http_status`` and ``body`` to narrow rows that name a page; null if there is none.
+    """Stored narrow rows that name a landed page, with its ``http_status`` and ``body``.
 
-    Bodies are shuffled once. If the rows are few, only the bodies that they name are.
+    Bodies that aren't named are never shuffled, nor the others if Spark can broadcast the rows.
     """
-    rows = measured(rows)
-    named = once_per_page(raw_pages, "http_status", "body").join(rows, list(PAGE), "left_semi")
-    # Bodies compress so well that Spark might otherwise take them for small enough to broadcast.
-    return rows.join(named.hint("merge"), list(PAGE), "left")
+    pages = distinct_pages(raw_pages.select(*PAGE, "http_status", "body"))
+    named, _ = split_by_keys(pages, rows.select(*PAGE))
+    return named.join(rows, list(PAGE))
 
 
-def page_facts(raw_pages: DataFrame) -> DataFrame:
-    """One narrow row per distinct answer: how it went, its offset, its size and its total."""
-    return once_per_page(decode_pages(raw_pages), "page_offset", "error_kind", "n_plans", "total")
+def page_facts(raw_pages: DataFrame, *keep: str) -> DataFrame:
+    """One narrow row per distinct answer: its offset, how it went, its size, total and ``keep``."""
+    facts = ("page_offset", "error_kind", "n_plans", "total")
+    return once_per_page(decode_pages(raw_pages), *facts, *keep)
 
 
 def search_outcomes(facts: DataFrame, *aggregates: Column) -> DataFrame:
@@ -94,7 +120,7 @@ def search_outcomes(facts: DataFrame, *aggregates: Column) -> DataFrame:
 def split_error_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct good pages as they landed, and the distinct failures with their kind."""
     failed = measured(error_rows(decode_pages(raw_pages)).dropDuplicates(list(PAGE)))
-    return raw_pages.dropDuplicates(list(PAGE)).join(failed, list(PAGE), "left_anti"), failed
+    return distinct_pages(raw_pages, known=failed), failed
 
 
 def error_rows(pages: DataFrame) -> DataFrame:
@@ -102,6 +128,7 @@ def error_rows(pages: DataFrame) -> DataFrame:
     return pages.where(~is_good()).select(*PAGE, "http_status", "error_kind", "body")
 
 
+@cache
 def plan_documents() -> Column:
     """For a decoded page: every element of its plans as JSON text, with all its keys."""
     body = F.when(F.col("n_plans") > 0, F.col("body"))
@@ -111,13 +138,15 @@ def plan_documents() -> Column:
     )
 
 
+@cache
 def plan_cells() -> Column:
     """For a decoded page: every plan as a map from its keys, in their order, to text."""
     body = F.when(F.col("n_plans") > 0, F.col("body"))
-    return or_empty(parse_object(body, record(plans=ArrayType(MapType(TEXT, TEXT))))["plans"])
+    plans = parse_object(body, record(plans=ArrayType(MapType(TEXT, TEXT))))["plans"]
+    return F.transform(or_empty(plans), last_per_key)
 
 
 def parse_pages(raw_pages: DataFrame) -> DataFrame:
     """One row per distinct good page, with its ``total`` and its ``plans`` as JSON documents."""
-    pages = decode_pages(raw_pages).where(is_good())
-    return once_per_page(pages, "page_offset", "total", plan_documents().alias("plans"))
+    pages = decode_pages(distinct_pages(raw_pages)).where(is_good())
+    return pages.select(*PAGE, "page_offset", "total", plan_documents().alias("plans"))

@@ -5,6 +5,8 @@ Spark spreads the searches over tasks, and a task streams its answers out withou
 """
 
 import json
+import math
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -18,14 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from planlens import codes
 from planlens.schemas import INT, LONG, TABLES, TEXT, record
 from planlens.session import ship_with_tasks
 
 # Takes a request body and returns the HTTP status and body; both are None if nothing came back.
 Send = Callable[[str], tuple[int | None, str | None]]
 
-# A landed answer is a raw_pages row plus what a later run needs in order to carry on.
-LANDED = StructType([*TABLES["raw_pages"], *record(attempt=INT, n_plans=LONG, stop_reason=TEXT)])
+# A landed answer is a raw_pages row plus what a later run needs in order to carry on, and a line
+# for whoever watches the crawl.
+LANDED = StructType(
+    [*TABLES["raw_pages"], *record(attempt=INT, n_plans=LONG, stop_reason=TEXT, progress=TEXT)]
+)
 
 # Where a new search begins. ``attempt`` counts the requests for one offset across runs.
 FIRST_REQUEST = {"page_no": 1, "page_offset": 0, "attempt": 1}
@@ -70,7 +76,10 @@ class ClientTransport:
 
 
 def fetch_pages(
-    requests: DataFrame, transport: Transport, max_pages: int | None = None
+    requests: DataFrame,
+    transport: Transport,
+    max_pages: int | None = None,
+    max_seconds: float = math.inf,
 ) -> DataFrame:
     """One ``LANDED`` row per request sent.
 
@@ -78,6 +87,7 @@ def fetch_pages(
     to continue searches. The offset advances by the plans received, so short pages lose nothing.
     A search's last row has the ``stop_reason`` ``error`` (a bad answer), ``done`` (the total is
     reached) or ``empty`` (no plans came). ``max_pages`` pauses a search after that many requests.
+    A task sends nothing further, though one request at least, once it has run for ``max_seconds``.
 
     Every action on the result sends the requests again: write it once and read it back.
     """
@@ -85,13 +95,17 @@ def fetch_pages(
     start = {name: F.lit(at) for name, at in FIRST_REQUEST.items() if name not in requests.columns}
     arrow_schema = to_arrow_schema(LANDED)
 
+    def send_all(rows: Iterator[dict]) -> Iterator[dict]:
+        deadline = time.monotonic() + max_seconds
+        for search, send in transport.serve(rows):
+            for answer in islice(page_through(search, send), max_pages):
+                yield answer
+                if time.monotonic() >= deadline:
+                    return
+
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        answers = (
-            answer
-            for search, send in transport.serve(rows)
-            for answer in islice(page_through(search, send), max_pages)
-        )
+        answers = send_all(rows)
         while chunk := list(islice(answers, ANSWERS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
@@ -109,7 +123,7 @@ def page_through(search: dict, send: Send) -> Iterator[dict]:
         except OSError:
             # The text of a network error may quote the URL, and with it the credential.
             status = body = None
-        n_plans, stop_reason = _assess(status, body, offset)
+        n_plans, stop_reason, progress = _assess(status, body, offset)
         yield {
             "search_id": search["search_id"],
             "page_no": page_no,
@@ -120,22 +134,27 @@ def page_through(search: dict, send: Send) -> Iterator[dict]:
             "attempt": attempt,
             "n_plans": n_plans,
             "stop_reason": stop_reason,
+            "progress": progress,
         }
         if stop_reason:
             return
         offset, attempt = offset + n_plans, 1
 
 
-def _assess(status: int | None, body: str | None, offset: int) -> tuple[int, str | None]:
-    """The number of plans in an answer, and the reason to stop after it, if any."""
+def _assess(
+    status: int | None, body: str | None, offset: int
+) -> tuple[int, str | None, str | None]:
+    """An answer's number of plans, the reason to stop after it, if any, and its progress line."""
     page = _json_object(body) if status is not None and status < 400 else None
     if page is None or "error" in page:
-        return 0, "error"
+        return 0, "error", None
     n_plans = len(page["plans"]) if type(page.get("plans")) is list else 0
     reported = page["total"] if type(page.get("total")) is int else 0
-    if offset + n_plans >= reported:
-        return n_plans, "done"
-    return n_plans, None if n_plans else "empty"
+    collected = offset + n_plans
+    progress = f"Page {offset // codes.PAGE_SIZE + 1}: got {n_plans} ({collected}/{reported})"
+    if collected >= reported:
+        return n_plans, "done", progress
+    return n_plans, None if n_plans else "empty", progress
 
 
 def _json_object(body: str | None) -> dict | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from planlens.operators.ordered import count_below, has_large_group
 from planlens.schemas import PAGE
-from planlens.sources.pages import is_good, page_facts, with_bodies
+from planlens.sources.pages import page_facts, with_bodies
 from planlens.sources.paging import LANDED, Send
 from planlens.storage import measured
 
@@ -23,23 +23,27 @@ class ReplayTransport:
     A request without a recorded answer fails like a lost connection.
 
     The recording is neither collected nor broadcast, and its bodies stay out of the paging, where
-    all those of one search would meet in one task. Tasks page through outlines, which have only
-    the total and the number of plans of each answer; a join then puts the real answers in.
+    all those of one search would meet in one task. Tasks page through outlines, which keep each
+    answer's status, its kind of fault, its total and its number of plans; a join then puts the
+    real bodies in.
     """
 
     def __init__(self, raw_pages: DataFrame):
         self.raw_pages = raw_pages
         same_request = ["search_id", "page_offset"]
         split = has_large_group(raw_pages, *same_request)
-        facts = page_facts(raw_pages)
+        facts = page_facts(raw_pages, "http_status")
         numbered = count_below(facts, same_request, F.col("page_no"), "n", split=split)
         plans = F.array_repeat(F.lit(0), F.col("n_plans").cast("int")).alias("plans")
+        error = F.when(F.col("error_kind") == "api", True).alias("error")
+        is_object = ~F.col("error_kind").eqNullSafe("malformed")
         self.outlines = measured(
             numbered.select(
                 *PAGE,
                 "page_offset",
                 (F.col("n") + 1).cast("int").alias("attempt"),
-                F.when(is_good(), F.to_json(F.struct(plans, "total"))).alias("outline"),
+                F.col("http_status").alias("status"),
+                F.when(is_object, F.to_json(F.struct(plans, "total", error))).alias("outline"),
             )
         )
 
@@ -52,10 +56,13 @@ class ReplayTransport:
         return searches.join(self.outlines.select("search_id").distinct(), "search_id", "left_semi")
 
     def distribute(self, requests: DataFrame) -> DataFrame:
-        """Sort each search's outlines in behind its request, in the order of paging."""
+        """Sort the outlines that a search can ask for, one per offset, in behind its request."""
+        is_first = F.col("attempt") == 1
+        retried = self.outlines.where(~is_first).join(requests.where(~is_first), REQUEST, "semi")
+        askable = self.outlines.where(is_first).unionByName(retried)
         cores = requests.sparkSession.sparkContext.defaultParallelism
         return (
-            requests.unionByName(self.outlines, allowMissingColumns=True)
+            requests.unionByName(askable, allowMissingColumns=True)
             .repartition(cores, "search_id")
             .sortWithinPartitions("search_id", F.isnull("request"), "page_offset", "attempt")
         )
@@ -68,8 +75,13 @@ class ReplayTransport:
 
     def finish(self, answers: DataFrame) -> DataFrame:
         sent = answers.drop("http_status", "body").withColumnRenamed("page_no", "request_no")
-        answered = with_bodies(sent.join(self.outlines, REQUEST, "left"), self.raw_pages)
-        return answered.withColumn("page_no", F.col("request_no")).select(*LANDED.names)
+        matched = measured(sent.join(self.outlines.select(*REQUEST, "page_no"), REQUEST, "left"))
+        return (
+            with_bodies(matched, self.raw_pages)
+            .unionByName(matched.where(F.isnull("page_no")), allowMissingColumns=True)
+            .withColumn("page_no", F.col("request_no"))
+            .select(*LANDED.names)
+        )
 
 
 def _play(start: dict, outlines: Iterator[dict]) -> Send:
@@ -78,7 +90,7 @@ def _play(start: dict, outlines: Iterator[dict]) -> Send:
         attempt = start["attempt"] if offset == start["page_offset"] else 1
         for row in outlines:
             if (row["page_offset"], row["attempt"]) == (offset, attempt):
-                return 200, row["outline"]
+                return row["status"], row["outline"]
         return None, None
 
     return send

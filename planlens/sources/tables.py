@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens import codes, schemas
+from planlens.session import use_needed_settings
 
 STORED_TABLES = ("stored_plans", "stored_benefits", "stored_deductibles")
 
@@ -21,6 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
+    use_needed_settings(spark)
     schema = schemas.TABLES[name]
     rows = spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
     return spread(rows, TEXT_TABLES[name]) if name in TEXT_TABLES else rows
@@ -33,7 +35,7 @@ def decoding_tasks(scan: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distribute a small scan of large texts by key, which removing its copies needs anyway."""
+    """Distribute a small scan of large texts by key. A scan that fills the cores stays put."""
     tasks = decoding_tasks(scan)
     return scan.repartition(tasks, *keys) if tasks > scan.rdd.getNumPartitions() else scan
 

@@ -18,7 +18,14 @@ from planlens.schemas import (
     TEXT,
     record,
 )
-from planlens.sources.flatten import BENEFITS, DEDUCTIBLES, benefit_rows, deductible_rows
+from planlens.sources.flatten import (
+    BENEFITS,
+    DEDUCTIBLES,
+    TEXT_KEYS,
+    benefit_rows,
+    decode_for_tables,
+    deductible_rows,
+)
 from planlens.sources.pages import plan_cells
 
 # The plan columns that are named differently from their JSON key.
@@ -39,6 +46,11 @@ TYPED_TABLES = {
 }
 
 
+def decode_plan_fields(raw_pages: DataFrame) -> DataFrame:
+    """Pages decoded with ``PLAN_FIELDS``. A plan's ``id`` keeps its JSON type."""
+    return decode_for_tables(raw_pages, PLAN_FIELDS, TEXT_KEYS - {"id"})
+
+
 def whole_plans() -> Column:
     """For a page decoded with ``PLAN_FIELDS``: its plans, each with its ``other_keys``."""
 

@@ -1,39 +1,29 @@
 """The plans table, whose columns are whatever keys the service has sent."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlens.functions.columns import exact_column
+from planlens.functions.columns import exact_column, once
 from planlens.functions.json_text import json_type
 from planlens.operators.ordered import count_below, has_large_group
-from planlens.schemas import NUMBER, PAGE, TEXT, record
-from planlens.sources.pages import ALL_KEYS, decode_pages, once_per_page, plan_cells
-from planlens.storage import materialize
+from planlens.schemas import NUMBER, PAGE, record
+from planlens.sources.pages import ALL_KEYS, decode_pages, distinct_pages, plan_cells
+from planlens.storage import materialize, measured
 
 POSITION = (*PAGE, "plan_pos")
 
-# Beyond this, keys are data and not a schema; collect_plans keeps such plans as documents.
-MAX_COLUMNS = 10_000
-
-OVERVIEW_COLUMNS = {
-    "id": TEXT,
-    "name": TEXT,
-    "premium": NUMBER,
-    "metal_level": TEXT,
-    "type": TEXT,
-    "design_type": TEXT,
-    "hsa_eligible": TEXT,
-}
+OVERVIEW_COLUMNS = ("id", "name", "premium", "metal_level", "type", "design_type", "hsa_eligible")
 
 
 def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     """Every top-level plan key, numbered by first appearance, and how well it is filled."""
     types = F.transform("plans", lambda plan: F.transform_values(plan, lambda _, v: json_type(v)))
-    pages = once_per_page(decode_pages(raw_pages, ALL_KEYS), types.alias("types"))
+    pages = decode_pages(distinct_pages(raw_pages), ALL_KEYS)
     columns = materialize(
-        pages.select(*PAGE, F.posexplode("types").alias("plan_pos", "plan"))
+        pages.select(*PAGE, F.posexplode(types).alias("plan_pos", "plan"))
         .select(*POSITION, F.posexplode("plan").alias("key_pos", "column_name", "kind"))
         .groupBy("column_name")
         .agg(
@@ -53,27 +43,46 @@ def discover_plan_columns(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def plans_table(raw_pages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per plan and one column per plan key, in order of first appearance.
+def plans_table(
+    raw_pages: DataFrame, columns: Sequence[str] | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
+    """One row per plan and one column per plan key not in ``drop``, in order of first appearance.
 
     ``premium`` is a number. Other cells are text: strings as they are, anything else as JSON.
     Giving ``columns`` saves the pass that finds them.
     """
-    decoded = decode_pages(raw_pages, record(premium=NUMBER)).where(F.col("n_plans") > 0)
-    plans = (
-        once_per_page(decoded, "plans.premium", plan_cells().alias("of_plans"))
-        .select(*PAGE, "premium", F.posexplode("of_plans").alias("plan_pos", "cells"))
-        .withColumn("premium", F.get("premium", "plan_pos"))
-    )
-    if columns is None:
-        plans = materialize(plans)
-        columns = _column_names(plans)
-    _refuse_clashes(columns)
+    plans = landed_cells(raw_pages, drop)
+    return widen(measured(plans) if columns is None else plans, columns)
+
+
+def landed_cells(raw_pages: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+    """:func:`cell_rows` of the distinct good pages among landed answers."""
+    pages = decode_pages(distinct_pages(raw_pages), record(premium=NUMBER))
+    return cell_rows(pages.withColumn("cells", plan_cells()), drop)
 
-    def cell(key: str) -> Column:
-        return F.col(key) if key == "premium" else F.try_element_at("cells", F.lit(key))
 
-    return plans.select(*POSITION, *(cell(key).alias(key) for key in columns))
+def cell_rows(pages: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+    """From pages with ``plans`` and their ``cells``, each plan's position, premium and kept cells."""
+    plans = pages.select(*PAGE, "plans.premium", F.posexplode("cells").alias("plan_pos", "cells"))
+    premium = F.when(F.lit("premium" not in drop), F.get("premium", "plan_pos"))
+    return plans.withColumns({"premium": premium, "cells": without_keys(F.col("cells"), drop)})
+
+
+def without_keys(cells: Column, drop: Sequence[str]) -> Column:
+    """A plan's cells, less those whose key is spelled exactly as in ``drop``."""
+    return F.map_filter(cells, lambda key, _: ~key.isin(*drop)) if drop else cells
+
+
+def widen(plans: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """:func:`cell_rows` with a column per key. Only the keys' names are collected."""
+    columns = _column_names(plans) if columns is None else list(columns)
+    _refuse_clashes(columns)
+    # One literal and plain SQL build thousands of columns far faster than an expression for each.
+    keys = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    values = F.transform(keys, lambda key: F.try_element_at("cells", key))
+    cells = (key if key == "premium" else f"texts[{place}]" for place, key in enumerate(columns))
+    table = plans.withColumn("texts", once(values)).selectExpr(*POSITION, *cells)
+    return table.toDF(*POSITION, *columns)
 
 
 def _column_names(plans: DataFrame) -> list[str]:
@@ -85,10 +94,7 @@ def _column_names(plans: DataFrame) -> list[str]:
         .groupBy("column_name")
         .agg(F.min(F.struct("first_plan", "key_pos")).alias("place"))
     )
-    names = [row.column_name for row in first_places.orderBy("place").take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The plans have more than {MAX_COLUMNS} distinct keys")
-    return names
+    return [row.column_name for row in first_places.orderBy("place").select("column_name").collect()]
 
 
 def _refuse_clashes(columns: Sequence[str]) -> None:
@@ -102,16 +108,15 @@ def _refuse_clashes(columns: Sequence[str]) -> None:
         taken[name.lower()] = name
 
 
-def plans_overview(wide_plans: DataFrame) -> DataFrame:
-    """The usual columns of a plans table, with ``n_filled`` non-null cells over all its columns."""
-    keys = [name for name in wide_plans.columns if name not in POSITION]
+def plans_overview(plans: DataFrame) -> DataFrame:
+    """The usual columns of :func:`cell_rows`, with ``n_filled`` non-null cells over all keys."""
     usual = (
-        F.col(name) if name in keys else F.lit(None).cast(kind).alias(name)
-        for name, kind in OVERVIEW_COLUMNS.items()
+        F.col(key) if key == "premium" else F.try_element_at("cells", F.lit(key)).alias(key)
+        for key in OVERVIEW_COLUMNS
     )
-    filled = F.array(*(exact_column(key).isNotNull() for key in keys)).cast("array<boolean>")
-    n_filled = F.size(F.array_remove(filled, False))
-    return wide_plans.select(*POSITION, *usual, n_filled.alias("n_filled"))
+    filled = F.map_filter("cells", lambda key, text: (key != "premium") & text.isNotNull())
+    n_filled = F.zeroifnull(F.array_size(F.map_keys(filled))) + F.isnotnull("premium").cast("int")
+    return plans.select(*POSITION, *usual, n_filled.alias("n_filled"))
 
 
 def drop_columns(rows: DataFrame, columns: Iterable[str] = ()) -> DataFrame:

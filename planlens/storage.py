@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, whose true size Spark then knows.
 
     A later join broadcasts it if it is small and shuffles it if not. Left to its estimates, Spark
@@ -47,7 +47,7 @@ def measured(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/planlens-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)

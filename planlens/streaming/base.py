@@ -103,19 +103,15 @@ class LiveTable:
         """The current rows."""
         return self._current(self._history())
 
-    def read_like(self, wanted: DataFrame, until: int) -> DataFrame:
-        """As of batch ``until``, the rows whose first key columns match a row of ``wanted``.
+    def read_groups_of(self, batch: int, group: Sequence[str]) -> DataFrame:
+        """All current rows of the groups, by their first key columns, that a batch has touched.
 
         The range of the first column reaches the scan, which thus skips most of a long history.
         """
-        lowest, highest = wanted.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-        in_range = self._history(until).where(F.col(self.keys[0]).between(lowest, highest))
-        matching = join_null_safe(in_range, wanted.distinct(), wanted.columns, "left_semi")
-        return self._current(matching)
-
-    def read_groups_of(self, batch: int, group: Sequence[str]) -> DataFrame:
-        """All current rows of the groups that a batch has touched."""
-        return self.read_like(self.batches.read([batch]).select(*group), until=batch)
+        touched = self.batches.read([batch]).select(*group)
+        lowest, highest = touched.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        in_range = self._history(batch).where(F.col(self.keys[0]).between(lowest, highest))
+        return self._current(join_null_safe(in_range, touched.distinct(), group, "left_semi"))
 
     def _history(self, until: int | None = None) -> DataFrame:
         finished = [n for n in self.batches.finished() if until is None or n <= until]

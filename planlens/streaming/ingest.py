@@ -5,16 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlens.quality.rules import SECONDS_PER_DAY
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
-from planlens.sources.flatten import plan_rows
-from planlens.sources.pages import decode_pages, error_rows, is_good, once_per_page
-from planlens.sources.tables import decoding_tasks, spread
+from planlens.sources.flatten import decode_for_tables, plan_rows
+from planlens.sources.pages import distinct_pages, error_rows, is_good
+from planlens.sources.tables import spread
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
-from planlens.storage import cached
+from planlens.storage import cached, find_paths
 from planlens.streaming.base import LiveTable, PageJob
 
 ERRORS = record(search_id=LONG, page_no=INT, http_status=INT, error_kind=TEXT, body=TEXT)
+INGESTED = record(search_id=LONG, page_no=INT, day=LONG, batch=LONG)
 COUNT_COLUMNS = {
     "plans": "n_plans",
     "benefits": "n_benefit_rows",
@@ -26,34 +28,45 @@ COUNT_COLUMNS = {
 class PageIngest(PageJob):
     """Adds each page once to the tables ``plans``, ``benefits``, ``deductibles`` and ``errors``.
 
-    The keys of the pages taken so far are kept in ``ingested_pages``.
+    The keys of the pages taken so far are kept in ``ingested_pages``, by the day on which they
+    were fetched. Copies of a page share that, so a micro-batch looks only at its own days.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        keys = record(search_id=LONG, page_no=INT)
-        self.ingested = LiveTable(spark, f"{out_dir}/ingested_pages", keys, PAGE)
+        self.keys_dir = f"{out_dir}/ingested_pages"
         self.tables = {
             name: BatchTable(spark, f"{out_dir}/{name}", schema)
             for name, schema in (TYPED_TABLES | {"errors": ERRORS}).items()
         }
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        decoded = once_per_page(
-            decode_pages(spread(rows, PAGE), PLAN_FIELDS),
+        rows = rows.withColumn("day", F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_DAY))
+        new = distinct_pages(spread(rows, PAGE), self.taken_before(rows, batch))
+        decoded = decode_for_tables(new, PLAN_FIELDS).select(
+            *PAGE,
+            "day",
             "http_status",
             "error_kind",
             F.when(~is_good(), F.col("body")).alias("body"),
             whole_plans().alias("plans"),
         )
-        taken = self.ingested.read_like(rows.select(*PAGE), until=batch - 1)
-        new = decoded.join(taken, list(PAGE), "left_anti")
-        # The number of output files follows the size of the batch, not the shuffle partitions.
-        with cached(new.coalesce(max(decoding_tasks(rows), 1))) as pages:
+        with cached(decoded) as pages:
+            keys = pages.select(*PAGE, "day", F.lit(batch).alias("batch"))
+            writer = keys.hint("rebalance", "day").write.partitionBy("day", "batch")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.keys_dir, "overwrite")
             outputs = typed_tables(plan_rows(pages)) | {"errors": error_rows(pages)}
-            self.ingested.update(pages, batch)
             write_together(self.tables, outputs, batch)
 
+    def taken_before(self, rows: DataFrame, batch: int) -> DataFrame | None:
+        """The keys that earlier batches took on any ``day`` of these rows; None without any."""
+        days = ",".join(str(row.day) for row in rows.select("day").distinct().collect())
+        folders = find_paths(self.spark, f"{self.keys_dir}/day={{{days}}}")
+        if not folders:
+            return None
+        reader = self.spark.read.schema(INGESTED).option("basePath", self.keys_dir)
+        return reader.parquet(*folders).where(F.col("batch") < batch)
+
     def read(self, table: str) -> DataFrame:
         """One of the four tables."""
         return self.tables[table].read().drop("batch")

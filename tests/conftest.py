@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from planlens.operators.ordered import MAX_GROUP_ROWS
-from planlens.session import build_session
+from planlens.session import NEEDED_SETTINGS, build_session
 from tests.builders import settings, write_tables
 from tests.odd_tables import odd_tables
 
@@ -17,7 +17,10 @@ def spark() -> Iterator[SparkSession]:
         "local[*, 2]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # Hundreds of tiny queries gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.default.parallelism": "4",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -28,9 +31,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(params=["own", "plain"])
+def any_session(request, spark) -> SparkSession:
+    """The library's session, and one that has none of its SQL settings."""
+    if request.param == "own":
+        return spark
+    plain = spark.newSession()
+    assert all(plain.conf.get(key) == "false" for key in NEEDED_SETTINGS)
+    return plain
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of a realistic shape, large enough to test estimates and models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

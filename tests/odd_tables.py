@@ -81,6 +81,11 @@ ANSWERS = [
     (200, "{} {}", "malformed", 0, None),
     (200, "{},{}", "malformed", 0, None),
     (200, "{}]}", "malformed", 0, None),
+    (200, '{"plans":[{}]}],"x":[1', "malformed", 0, None),
+    (200, '{"plans":[{}]}],"closed":true} junk', "malformed", 0, None),
+    (200, '{},{"seal":""}]} junk', "malformed", 0, None),
+    (200, '{}],"values":[{},{}', "malformed", 0, None),
+    (200, '{"error":{"a":1,"a":2},"plans":[{}]}', "api", 0, None),
     (200, "{'total':1}", "malformed", 0, None),
     (200, '{"total":NaN}', "malformed", 0, None),
     (200, '{"error":null}', "api", 0, None),

@@ -6,7 +6,6 @@ import pytest
 
 from planlens.jobs import analyse, flatten
 from planlens.sinks.files import write_csv
-from planlens.sources import wide_plans
 from planlens.sources.wide_plans import drop_columns, plans_table
 from tests.builders import body, page, plan, read_csv, rows_of, table, write_tables
 
@@ -91,10 +90,17 @@ def test_clashing_keys_are_refused(spark, key):
         plans_table(pages_of(spark, [plan("A")], [{key: 1}]))
 
 
-def test_keys_without_end_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(wide_plans, "MAX_COLUMNS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        plans_table(pages_of(spark, [plan("A")]))
+def test_a_dropped_key_cannot_clash(spark):
+    pages = pages_of(spark, [{"name": "a", "Name": "b", "search_id": 1}])
+    assert plans_table(pages, drop=["Name", "search_id", "unknown"]).columns[3:] == ["name"]
+
+
+def test_any_number_of_keys_is_exported(spark, tmp_path, out_dir):
+    keys = {f"key {number}": number for number in range(10_001)}
+    data_dir = write_tables(tmp_path, {"raw_pages": [page(1, 1, body([keys]))]})
+    assert rows_of(flatten.export_plans(spark, data_dir, out_dir), "n_filled") == [(len(keys),)]
+    header, (cells,) = read_csv(f"{out_dir}/plans_df")
+    assert dict(zip(header[3:], map(int, cells[3:]))) == keys
 
 
 def test_only_exactly_spelled_columns_are_dropped(spark):

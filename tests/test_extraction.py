@@ -3,15 +3,17 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from planlens.jobs import analyse, check, collect, follow, load
+from planlens.jobs import analyse, check, collect, flatten, follow, load
 from planlens.schemas import PLACE
-from planlens.sources.extraction import crawl, crawl_status, extract, extract_place
+from planlens.sources.extraction import crawl, crawl_and_clean, crawl_status, extract, extract_place
 from planlens.sources.paging import FIRST_REQUEST, ClientTransport, fetch_pages, page_through
 from planlens.sources.replay import ReplayTransport
 from planlens.sources.search_requests import build_search_requests
+from planlens.sources.tables import read_tables
 from tests.builders import body, page, plan, read_csv, rows_of, search, table, write_tables
-from tests.fake_service import fake_service, list_plans
+from tests.fake_service import fake_service, list_plans, response
 from tests.odd_tables import ANSWERS
 
 
@@ -147,7 +149,57 @@ def test_the_summary_counts_the_rows_that_were_written(spark, odd_dir, out_dir):
         written = [int(record[0]) for record in read_csv(f"{out_dir}/{name}")[1]]
         counted = [key for key, n in rows_of(summary, "search_id", column) for _ in range(n)]
         assert sorted(written) == counted
-    assert not spark.read.parquet(f"{out_dir}/violations").isEmpty()
+
+    violations = rows_of(spark.read.parquet(f"{out_dir}/violations"))
+    assert violations and violations == rows_of(check.check_required_fields(spark, odd_dir))
+
+
+def test_an_extraction_gives_the_tables_that_its_landed_pages_export(spark, odd_dir, out_dir):
+    searches, raw_pages = read_tables(spark, odd_dir, "searches", "raw_pages")
+    done = extract(searches, ReplayTransport(raw_pages), out_dir)
+    assert rows_of(done.benefits) == rows_of(flatten.export_benefits(spark, done.landing_dir))
+    assert rows_of(done.deductibles) == rows_of(flatten.export_deductibles(spark, done.landing_dir))
+
+
+def test_each_call_to_fetch_pages_counts_its_requests_from_one(spark, tmp_path, out_dir):
+    tables = {"searches": [search(1)], "raw_pages": [page(1, 1, "busy", http_status=503)]}
+    data_dir = write_tables(tmp_path, tables)
+    for _ in range(2):
+        assert rows_of(collect.fetch_pages(spark, data_dir, out_dir)) == [(1, 1, 0, 503, 4, 0, "error")]
+
+
+def test_a_replay_hands_its_tasks_only_answers_that_can_be_requested(spark):
+    endless = table(spark, "raw_pages", [page(1, 1, body([], 5))])
+    endless = endless.withColumn("page_no", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    start = {name: F.lit(value) for name, value in (FIRST_REQUEST | {"attempt": 7}).items()}
+    requests = build_search_requests(table(spark, "searches", [search(1)])).withColumns(start)
+    handed = ReplayTransport(endless).distribute(requests).where(F.isnull("request"))
+    assert rows_of(handed, "attempt") == [(1,), (7,)]
+
+
+def test_answers_and_progress_are_readable_while_the_crawl_goes_on(spark, tmp_path, out_dir):
+    landing_dir = tmp_path / "landing"
+
+    def tell_what_has_landed(request, timeout):
+        n_landed = len(list(landing_dir.glob("raw_pages.parquet/batch=*/_SUCCESS")))
+        plans = [{"n_landed": n_landed, "search_id": "would clash"}] * 25
+        return response(200, body(plans, 60)) if n_landed < 2 else response(404, "gone")
+
+    report = crawl_and_clean(
+        table(spark, "searches", [search(1)]),
+        fake_service(tell_what_has_landed).transport(),
+        out_dir,
+        drop=["search_id", "unknown"],
+        max_delay=0,
+        landing_dir=str(landing_dir),
+    )
+    assert rows_of(report) == [
+        (1, 1, "Page 1: got 25 (25/60)", 25, 25),
+        (1, 2, "Page 2: got 25 (50/60)", 25, 25),
+        (1, 3, None, None, None),
+    ]
+    header, records = read_csv(f"{out_dir}/plans_df")
+    assert header[3:] == ["n_landed"] and [row[3] for row in records] == ["0"] * 25 + ["1"] * 25
 
 
 def test_a_paused_crawl_goes_on_without_repeating_a_request(spark, tmp_path, out_dir):
@@ -212,4 +264,7 @@ def test_the_worklist_feeds_a_live_extraction_that_skips_invalid_places(spark, t
 
     service = fake_service(list_plans)
     summary = collect.extract_from_live_service(spark, f"{out_dir}/worklist", service, out_dir)
-    assert rows_of(summary, "search_id", "n_plans", "complete") == [(8, 2, True)]
+    assert rows_of(summary, "search_id", "status", "n_plans", "complete") == [
+        (8, "accepted", 2, True),
+        (9, "invalid", 0, False),
+    ]

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from planlens.sinks.batches import BatchTable
 from planlens.sinks.current import CurrentBenefits, CurrentPlans
@@ -145,3 +146,28 @@ def test_a_late_page_of_a_slots_search_is_taken_in(spark, out_dir):
     for landed in (answers[:1], answers):
         current.replace(searches, table(spark, "raw_pages", landed))
     assert rows_of(current.read(), "plan_id") == [("A",), ("B",)]
+
+
+def test_a_repeated_load_reads_no_body(spark, out_dir):
+    searches = table(spark, "searches", [search(1), search(2)])
+    answers = [page(1, 1, body([plan("A")])), page(2, 1, body([plan("waits")], 2))]
+    pages, warehouse = table(spark, "raw_pages", answers), Warehouse(spark, out_dir)
+    warehouse.load(searches, pages)
+    trap = F.raise_error(F.concat(F.lit("A body was read: "), "body")).cast("string")
+    warehouse.load(searches, pages.repartition(2).withColumn("body", trap))
+    assert warehouse.ledger.finished() == [1]
+
+
+def test_a_change_to_one_place_rewrites_only_its_bucket(spark, tmp_path):
+    searches = table(spark, "searches", [search(i, zipcode=str(i % 20)) for i in range(21)])
+    stored = [{"search_id": i, "plan_pos": 0, "plan_id": "A"} for i in range(20)]
+    pages = table(spark, "raw_pages", [page(20, 1, body([plan("A")]))])
+    plans = CurrentPlans(spark, f"{tmp_path}/plans")
+    plans.merge_stored(searches, table(spark, "stored_plans", stored))
+    plans.merge_pages(searches, pages)
+    benefits = CurrentBenefits(spark, f"{tmp_path}/benefits")
+    benefits.replace(searches, pages, table(spark, "stored_benefits", stored))
+    for current in (plans, benefits):
+        first, second = (list(Path(current.table.folder(n)).glob("*/bucket=*")) for n in (1, 2))
+        assert len(first) > 5 and len(second) == 1
+        assert rows_of(current.read(), "search_id") == [(i,) for i in range(1, 21)]

@@ -1,15 +1,17 @@
 """Decoding and flattening of landed answers. The broken bodies are made up for these tests."""
 
 import json
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from planlens import codes
 from planlens.jobs import flatten as jobs
-from planlens.quality.fields import check_required_fields
-from planlens.sources.flatten import flatten_benefits, flatten_deductibles
-from planlens.sources.pages import decode_pages
+from planlens.quality.fields import check_required_fields, response_schema_drift
+from planlens.sources.flatten import BENEFIT_FIELDS, flatten_benefits, flatten_deductibles
+from planlens.sources.pages import ALL_KEYS, NO_FIELDS, decode_pages
+from planlens.sources.wide_plans import discover_plan_columns, plans_table
 from tests.builders import benefit, body, deductible, page, plan, read_rows, rows_of, sharing, table
 from tests.odd_tables import ANSWERS
 
@@ -32,13 +34,64 @@ def good_pages(data_dir: str) -> dict[tuple[int, int], dict]:
     return dict(sorted(decoded.items()))
 
 
-def test_each_answer_is_classified_by_status_then_syntax_then_error_key(spark):
+def test_each_answer_is_classified_by_status_then_syntax_then_error_key(any_session):
     rows = [page(1, i, text, http_status=status) for i, (status, text, *_) in enumerate(ANSWERS)]
-    decoded = decode_pages(table(spark, "raw_pages", rows))
+    decoded = decode_pages(table(any_session, "raw_pages", rows))
     found = rows_of(decoded, "page_no", "http_status", "body", "error_kind", "n_plans", "total")
     assert [row[1:] for row in found] == ANSWERS
 
 
+def test_mutated_bodies_are_judged_as_the_json_module_judges_them(spark):
+    chance, sound = Random(3), body([plan("A"), plan("B", benefits=[])], 9)
+    splinters = [*'{}[],:"\\ 1e-.', "null", '"error":0,', '],"x":[', "},{", "]}", '{"a":1,"a":2}']
+    texts, expected = [], []
+    for number in range(4000):
+        text = sound
+        for _ in range(chance.randint(1, 3)):
+            at = chance.choice([0, 1, len(text), *chance.choices(range(len(text)), k=5)])
+            text = text[:at] + chance.choice(["", *splinters]) + text[at + chance.choice([0, 1, 9]) :]
+        texts.append(text)
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = None
+        kind = "malformed" if type(value) is not dict else "api" if "error" in value else None
+        plans = [] if kind or type(value.get("plans")) is not list else value["plans"]
+        expected.append((number, kind, len(plans)))
+    raw_pages = table(spark, "raw_pages", [page(1, *entry) for entry in enumerate(texts)])
+    for fields in (NO_FIELDS, BENEFIT_FIELDS, ALL_KEYS):
+        found = rows_of(decode_pages(raw_pages, fields), "page_no", "error_kind", "n_plans")
+        assert [(row, texts[row[0]]) for row in set(found) - set(expected)] == []
+
+
+def test_a_repeated_key_counts_once_with_its_last_value(any_session):
+    text = '{"plans":[{"name":null,"issuer":{"id":1,"id":2},"name":"last"}]}'
+    raw_pages = table(any_session, "raw_pages", [page(1, 1, text)])
+    assert rows_of(discover_plan_columns(raw_pages)) == [("issuer", 2, 1, 0, 1), ("name", 1, 1, 0, 0)]
+    drift = rows_of(response_schema_drift(raw_pages), "key_name", "json_type", "share")
+    assert drift == [("issuer", "object", 1.0), ("name", "string", 1.0)]
+    assert rows_of(plans_table(raw_pages), "name") == [("last",)]
+
+
+def test_non_strings_in_text_columns_keep_their_spelling(any_session):
+    spellings = ["9000.50", "12000000.0", "1e2", "-0", "1E999", "true", '{"z":1.50,"a":["2.0",3e0]}']
+    blank = plan(
+        "?",
+        benefits=[7, benefit(name="?", cost_sharings=[sharing(1.5, "n/a", display_string="1.50")])],
+        deductibles=[deductible(2.5, family_cost="?", display_string="?"), deductible(3)],
+    )
+    pages = [page(n, 1, body([blank]).replace('"?"', text)) for n, text in enumerate(spellings)]
+    raw_pages = table(any_session, "raw_pages", pages)
+    columns = ("search_id", "plan_id", "benefit_name", "copay", "display_string")
+    assert rows_of(flatten_benefits(raw_pages), *columns) == [
+        (n, text, text, 1.5, "1.50") for n, text in enumerate(spellings)
+    ]
+    columns = ("search_id", "deductible_amount", "family_cost", "display_string")
+    assert rows_of(flatten_deductibles(raw_pages), *columns) == [
+        row for n, text in enumerate(spellings) for row in ((n, 2.5, text, text), (n, 3, "Individual", ""))
+    ]
+
+
 def test_every_distinct_answer_goes_to_exactly_one_output(spark, odd_dir, out_dir):
     failed = rows_of(jobs.split_error_pages(spark, odd_dir, out_dir), "search_id", "page_no")
     good = rows_of(spark.read.parquet(f"{out_dir}/good_pages"), "search_id", "page_no")

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from planlens.jobs import analyse, check, collect
-from planlens.operators.keyed import join_null_safe
+from planlens.operators import keyed
+from planlens.operators.keyed import join_null_safe, split_by_keys
 from planlens.plans import coverage, lookups
 from planlens.quality.collection import collection_summary
-from planlens.sources.flatten import flatten_deductibles
-from planlens.sources.pages import with_bodies
+from planlens.sources.flatten import flatten_benefits
+from planlens.sources.pages import parse_pages, with_bodies
 from planlens.sources.tables import read_table, table_path
+from planlens.sources.wide_plans import landed_cells
+from planlens.storage import measured
 from tests.builders import rows_of, settings
 
 
@@ -83,16 +86,39 @@ def test_tables_are_scanned_once_without_their_long_texts(spark, sample_dir, exp
 
 def test_summaries_of_pages_shuffle_no_bodies(spark, sample_dir, raw_pages, explain):
     report = coverage.mental_health_report(read_table(spark, sample_dir, "searches"), raw_pages)
-    for frame in (collection_summary(raw_pages), flatten_deductibles(raw_pages), report):
+    for frame in (collection_summary(raw_pages), report):
         plan = explain(frame)
         assert shuffled_columns(plan) and "body" not in str(shuffled_columns(plan))
         assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
-def test_a_few_pages_are_picked_out_before_bodies_are_shuffled(raw_pages, explain):
-    plan = explain(with_bodies(raw_pages.select("search_id", "page_no").limit(3), raw_pages))
-    assert sum("body" in columns or "first" in columns for columns in shuffled_columns(plan)) == 1
-    assert re.search(r"Exchange.*\n.*SortAggregate.*\n.*Sort.*\n.*BroadcastHashJoin LeftSemi", plan)
+def n_bodies_shuffled(frame, explain) -> int:
+    """Run a query, and count the rows of its shuffles that carry more than keys and counts."""
+    frame.toArrow()
+    tree, details = explain(frame).split("\n\n", 1)
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\), Statistics\(.*rowCount=([\d.E+]+)", tree)
+    outputs = {n: re.search(rf"\({n}\) ShuffleQueryStage\nOutput.*", details)[0] for n, _ in stages}
+    wide = "body|first|plans|cells"
+    return sum(int(float(rows)) for n, rows in stages if re.search(wide, outputs[n]))
+
+
+@pytest.mark.parametrize("flatten", [flatten_benefits, parse_pages, landed_cells])
+def test_only_repeated_pages_are_shuffled(raw_pages, explain, flatten):
+    n_surplus = raw_pages.count() - raw_pages.select("search_id", "page_no").distinct().count()
+    assert 0 < n_bodies_shuffled(flatten(raw_pages), explain) <= 2 * n_surplus
+
+
+def test_pages_that_are_not_named_stay_out_of_a_shuffled_join(spark, raw_pages, explain):
+    named = measured(raw_pages.select("search_id", "page_no").limit(3))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < n_bodies_shuffled(with_bodies(named, raw_pages), explain) < raw_pages.count() / 5
+
+
+def test_an_overfull_filter_lets_more_rows_through_but_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 8)
+    maybe, surely_not = map(rows_of, split_by_keys(spark.range(2000), spark.range(100)))
+    assert maybe[:100] == rows_of(spark.range(100)) and 100 < len(maybe) < 500
+    assert sorted(maybe + surely_not) == rows_of(spark.range(2000))
 
 
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, explain):

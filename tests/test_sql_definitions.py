@@ -12,6 +12,7 @@ STATEMENTS = sql_definitions()
 SPLIT_LARGE_GROUPS = [
     "deductible_percentiles",
     "discover_plan_columns",
+    "fetch_pages",
     "issuer_scorecard",
     "page_by_premium",
     "page_progress",
@@ -24,6 +25,7 @@ SPLIT_LARGE_GROUPS = [
     "premium_yearly_change",
     "refetch_worklist",
     "standard_design_comparison",
+    "store_plan_tables",
     "therapy_year_cost",
 ]
 

@@ -10,8 +10,9 @@ from planlens.jobs import follow
 from planlens.schemas import INT, TEXT, record
 from planlens.sql_definitions import sql_definitions
 from planlens.streaming.base import LiveTable, read_page_stream
+from planlens.streaming.ingest import PageIngest
 from planlens.streaming.monitors import SearchCompletion
-from tests.builders import arrow_table, body, page, read_rows, rows_of
+from tests.builders import arrow_table, at, body, page, read_rows, rows_of
 from tests.comparing import assert_same_table, sql_result
 
 JOBS = [
@@ -90,3 +91,11 @@ def test_a_live_table_is_read_from_its_last_snapshot(spark, out_dir, monkeypatch
         live.update(spark.createDataFrame(rows, schema), batch)
     assert rows_of(live.read()) == [("a", None), ("b", 0), ("c", 3)]
     assert {Path(path).parent.name for path in live.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_a_micro_batch_looks_up_only_the_keys_of_its_own_days(spark, tmp_path, land, out_dir):
+    land([page(day, 1, body([]), fetched_at=at(days=day)) for day in range(3)])
+    follow.stream_page_ingest(spark, str(tmp_path), out_dir)
+    days = spark.createDataFrame([(int(at(days=1).timestamp()) // 86400,)], "day long")
+    taken = PageIngest(spark, out_dir).taken_before(days, batch=1)
+    assert rows_of(taken, "search_id") == [(1,)] and len(taken.inputFiles()) == 1
