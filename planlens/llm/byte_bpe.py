@@ -109,7 +109,8 @@ class ByteBPE:
         buckets = np.where(whole, -1, np.searchsorted(BUCKET_WIDTHS, lengths))
         for bucket, width in enumerate(BUCKET_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            own, filled = ranges(starts[rows], lengths[rows]), np.arange(width) < lengths[rows, None]
+            own = ranges(starts[rows], lengths[rows])
+            filled = np.arange(width) < lengths[rows, None]
             matrix = np.full((len(rows), width + 2), PAD, np.int32)
             matrix[:, 1:-1][filled] = cells[own]
             cells[own] = self._merge_rows(matrix)[:, 1:-1][filled]

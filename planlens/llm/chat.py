@@ -20,10 +20,9 @@ BEGIN = "<s>"
 ASSISTANT = "assistant"
 OPENERS = {"system": "[SYS] ", "user": "[INST] ", ASSISTANT: "[REPLY] "}
 CLOSERS = {"system": " [/SYS]", "user": " [/INST]", ASSISTANT: "</s>"}
-OTHER_OPENER, OTHER_SAYS, OTHER_CLOSER = "[ROLE] ", " [SAYS] ", " [/ROLE]"
+OTHER_MARKS = OTHER_OPENER, OTHER_SAYS, OTHER_CLOSER = "[ROLE] ", " [SAYS] ", " [/ROLE]"
 CONTROL_STRINGS = tuple(
-    mark.strip()
-    for mark in (BEGIN, *OPENERS.values(), *CLOSERS.values(), OTHER_OPENER, OTHER_SAYS, OTHER_CLOSER)
+    mark.strip() for mark in (BEGIN, *OPENERS.values(), *CLOSERS.values(), *OTHER_MARKS)
 )
 
 # Examples grow with the square of a conversation's length, so longer ones are shared among tasks.

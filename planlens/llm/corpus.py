@@ -36,11 +36,12 @@ def restricted_to(docs: DataFrame, ids: DataFrame) -> DataFrame:
     Up to ``MAX_BROADCAST_IDS`` the ids travel and the texts stay in place; beyond, both shuffle.
     """
     ids = ids.select("doc_id")
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "semi")
+    are_few = ids.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if are_few else ids, "doc_id", "semi")
 
 
 def text_rank() -> Column:
-    """Of rows that share an id, the highest by this stands for it: the longest text, then by hash."""
+    """Of rows that share an id, the highest by this counts: the longest text, then by hash."""
     return F.struct(F.octet_length("text").alias("length"), F.xxhash64("text").alias("hash"))
 
 

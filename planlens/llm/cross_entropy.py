@@ -54,8 +54,8 @@ def cross_entropy_difference(
 
     Entropies are in bits per token. The score is their difference, so the lower it is, the more a
     document resembles ``target`` as against ``background``, which defaults to ``docs``. The tokens
-    are a whole text's words, with A-Z in lower case, and its end. A word is known if it occurs twice
-    in ``target`` and makes up ``min_share`` of it; both models read all others as one unknown word.
+    are a whole text's words, with A-Z in lower case, and its end. A word is known if it occurs
+    twice in ``target`` and makes up ``min_share`` of it; all others are one unknown word.
 
     A null text is an empty one, and an empty corpus gives a uniform model. Repeated rows count as
     often as they occur, and rows that share an id are scored together. Rows without an id get no
@@ -152,7 +152,7 @@ class _Models:
     @classmethod
     def of(cls, counts: DataFrame, n_words: int) -> "_Models":
         pooled = F.col("word").isNull()
-        followers = [F.when(pooled, F.col(side)).otherwise(F.least(side, F.lit(1))) for side in SIDES]
+        followers = [F.when(pooled, F.col(n)).otherwise(F.least(n, F.lit(1))) for n in SIDES]
         sums = counts.groupBy("context").agg(*map(F.sum, [*SIDES, *followers])).toArrow()
         contexts, *columns = (column.to_numpy() for column in sums.columns)
         table = np.zeros((len(columns), n_words), np.int64)

@@ -177,10 +177,11 @@ def _tiled(coded: DataFrame, block_rows: int) -> DataFrame:
     is_core, salt = core == F.col("largest_core"), F.xxhash64("vec_id")
     block = F.when(is_core, n_loose + F.pmod(salt, n_core)).otherwise(F.pmod(salt, n_loose))
     n_partners = F.when(is_core, n_loose).otherwise(n_loose + n_core)
+    partners = F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))
     return (
         entries.join(measured(large), list(BUCKET), "left")
         .withColumn("block", block)
-        .withColumn("other", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
+        .withColumn("other", F.explode(partners))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
         .select(*TILE, "block", "vec_id", "core", "code")

@@ -24,7 +24,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
-def minhash_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+def minhash_near_duplicates(
+    spark: SparkSession, data_dir: str, threshold: float = 0.85
+) -> DataFrame:
     """Group the documents whose five-word shingles are nearly the same, and keep one of each."""
     return near_duplicate_groups(_documents(spark, data_dir), threshold)
 
@@ -57,8 +59,8 @@ def exact_top_k(spark: SparkSession, data_dir: str, k: int = 5, query_step: int
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    score = standard_toxicity_model(docs, data_dir).score("text")
-    scored = across_cores(docs).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    score = standard_toxicity_model(docs, data_dir).score("text").alias("score")
+    scored = across_cores(docs).select("doc_id", _held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -105,8 +107,7 @@ def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
-        entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(entries, ",")
 
     found = _documents(spark, data_dir).select("doc_id", pii.find_pii(F.col("text")).alias("spans"))

@@ -135,7 +135,8 @@ def _verified(hits: Column) -> Column:
         position, offset = hit["position"], hit["offset"]
         gain = F.least(k, position - last["position"], offset - last["offset"])
         is_genuine = F.slice(hit["gram"], 1, k) == F.slice(wording, offset + 1, k)
-        longer = chain(F.coalesce(last["first"], position), position, offset, last["n_matched"] + gain)
+        first = F.coalesce(last["first"], position)
+        longer = chain(first, position, offset, last["n_matched"] + gain)
         return F.when(is_genuine & (gain > 0), longer).otherwise(last)
 
     def span(last: Column) -> Column:

@@ -68,7 +68,7 @@ class Forest:
         )
 
     def _scan(self, stretch: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-        """Pair each entry with its leaf, and with the next entry even if that is in another leaf."""
+        """Pair each entry with its leaf, and with the next one even if that is in another leaf."""
         ids, sizes = stretch["doc_id"].to_numpy(), stretch["n_shingles"].to_numpy()
         paths = from_binary(stretch["path"], SYMBOL)
         with_next = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1) - 1

@@ -68,7 +68,7 @@ class Mix:
     pieces: DataFrame
 
     def account(self) -> DataFrame:
-        """Per document: its ``size``, ``source_size``, source's ``target`` and the words ``taken``."""
+        """Per document: ``size``, ``source_size``, its source's ``target``, and words ``taken``."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return (
             self.sizes.join(self.sources.drop("source"), "source_key")
@@ -89,7 +89,11 @@ class Mix:
             .groupBy("shard", "slot", "source")
             .agg(F.sort_array(F.collect_list(part)).alias("parts"))
             .selectExpr(
-                "shard", "slot", "source", "parts.doc_id AS doc_ids", "flatten(parts.words) AS words"
+                "shard",
+                "slot",
+                "source",
+                "parts.doc_id AS doc_ids",
+                "flatten(parts.words) AS words",
             )
         )
 
@@ -129,7 +133,7 @@ def mix_sources(
     """
     ship_with_tasks()
     size = F.arrow_udf(count_words, "long")("text").alias("size")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", text_rank().alias("rank"), "source", size)
+    rows = docs.select("doc_id", text_rank().alias("rank"), "source", size).dropna(subset="doc_id")
     sizes = measured(
         latest(rows, ["doc_id"], ["rank", "source"]).select(
             "doc_id", "size", "source", F.xxhash64(F.lit(seed), "source").alias("source_key")
@@ -189,7 +193,9 @@ def _packed(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     shuffled = sizes.where("size > 0").select(
         "source_key", F.xxhash64(F.lit(seed), "doc_id").alias("lot"), "doc_id", "size"
     )
-    laid_out = look_back(shuffled, ["source_key"], ["lot", "doc_id"], split=True, start=total("size"))
+    laid_out = look_back(
+        shuffled, ["source_key"], ["lot", "doc_id"], split=True, start=total("size")
+    )
     start, end = F.col("start"), F.col("start") + F.col("size")
     blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     block_start = F.col("block") * block_words

@@ -127,7 +127,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _unconnected_pairs(prefixes: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that could still join two groups. One of the two must stand apart from the centre."""
+    """The pairs that could still join two groups. One of the two stands apart from the centre."""
     listed = with_root(prefixes, roots, "doc_id", "root")
     apart = with_root(listed, roots, "centre", "central_root").where("root != central_root")
     overlap = F.least("apart.room", "listed.room")

@@ -159,7 +159,7 @@ def find_pii(text: Column, min_score: float = 0.5) -> Column:
 
     Positions are code points from 0, end excluded. Spans are ordered by kind as in ``RECOGNISERS``,
     then by start. Within a kind they are the leftmost that don't overlap, and a match that fails
-    its check isn't tried again in part. Different kinds may overlap. Null and empty texts have none.
+    its check isn't tried again in part. Kinds may overlap. Null and empty texts have no spans.
     """
     spans = F.concat(*(or_empty(_spans(text, recogniser)) for recogniser in RECOGNISERS))
     likely = F.filter(spans, lambda span: span["score"] >= min_score)

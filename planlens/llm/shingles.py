@@ -15,7 +15,7 @@ SYMBOL = np.dtype("<u2")
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words. Fewer words make one shingle, none make none."""
+    """Each text's distinct runs of ``width`` words. Fewer make one shingle, and none make none."""
     words, n_words = hash_words(texts)
     starts = offsets_of(n_words + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
@@ -53,7 +53,7 @@ def _with_sets(
 
 
 def signatures_of(docs: DataFrame, width: int, n_symbols: int) -> DataFrame:
-    """Per row: ``n_shingles``, a 128-bit ``set_key`` that equal sets share, and the ``signature``."""
+    """Per row: ``n_shingles``, a 128-bit ``set_key`` that equal sets share, and ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _with_sets(batches, width):

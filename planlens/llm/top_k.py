@@ -102,7 +102,9 @@ def _largest_norm(rows: pa.Table) -> float:
     return np.sqrt(np.bincount(owners_of(lengths), weights.astype(float) ** 2).max(initial=0))
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+def _search(
+    block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
     if not len(block) or not len(shard):
         return
     dtype = np.int32 if _largest_norm(block) * _largest_norm(shard) < 2**30 else np.int64

@@ -86,14 +86,14 @@ def _probability(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that matter, their weights with the ratios folded in, and a bias."""
+    """The hashes of the telling n-grams, their weights with the ratios folded in, and a bias."""
 
     grams: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """How likely a whole text is to be toxic, from 0 to 1. Null and empty texts get the bias."""
+        """How likely a whole text is to be toxic, 0 to 1. Null and empty ones get the bias."""
         ship_with_tasks()
 
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -112,10 +112,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
-    At most ``max_examples`` labels are used, picked by hash. Spark counts all their n-grams, and the
-    ``max_grams`` most telling become features. Other labels and rows without an id are ignored; an
-    id labelled both ways is toxic, and its longest text counts. Without examples of both kinds all
-    texts get the same score, which is below 0.5 unless toxic ones are the only kind.
+    At most ``max_examples`` labels are used, picked by hash. Spark counts all their n-grams, and
+    the ``max_grams`` most telling become features. Other labels and rows without an id are ignored;
+    an id labelled both ways is toxic, and its longest text counts. Without examples of both kinds
+    all texts get the same score, which is below 0.5 unless toxic ones are the only kind.
     """
     ship_with_tasks()
     chosen = (

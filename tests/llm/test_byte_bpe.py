@@ -16,13 +16,19 @@ from planlens.llm.jobs import RANKS_FILE, TOKENIZER_VARIABLE, bpe_digests
 from tests.builders import read_rows, rows_of
 from tests.llm.builders import ODD_TEXTS, documents, frame, plan_of
 
+pytestmark = pytest.mark.skipif(TOKENIZER_VARIABLE not in os.environ, reason="no vocabulary files")
+
+TEXTS = st.text() | st.text("aae's l1 \n\t\x1c\x85\xa0=é字🙂", max_size=80)
+
 
 @cache
 def codecs(file_name: str = RANKS_FILE) -> tuple[ByteBPE, tiktoken.Encoding]:
     path = Path(os.environ[TOKENIZER_VARIABLE], file_name)
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return ByteBPE.from_file(path), library
 
 
@@ -34,7 +40,7 @@ def assert_like_tiktoken(texts: list[str], file_name: str = RANKS_FILE) -> None:
 
 @pytest.mark.parametrize("file_name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.text("aae's l1 \n\t\x1c\x85\xa0=é字🙂", max_size=80), min_size=1))
+@given(texts=st.lists(TEXTS, min_size=1))
 def test_ids_are_those_of_tiktoken(file_name, texts):
     assert_like_tiktoken(texts, file_name)
 
@@ -43,7 +49,8 @@ def test_pieces_of_every_length_and_runs_of_equal_pairs():
     chance = random.Random(7)
     lengths = [*range(1, 70), 127, 128, 129, 255, 256, 257, 3000]
     alphabets = ["a", "ab", "etaoinsh", " ", "=-", "01", "é字"]
-    assert_like_tiktoken(["".join(chance.choices(signs, k=n)) for signs in alphabets for n in lengths])
+    pieces = ["".join(chance.choices(signs, k=n)) for signs in alphabets for n in lengths]
+    assert_like_tiktoken(pieces)
 
 
 def test_a_whole_piece_is_its_token_even_if_no_merge_leads_there():

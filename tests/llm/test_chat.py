@@ -21,11 +21,11 @@ def digest(text: str) -> str:
 
 
 def test_each_reply_is_one_example_and_only_it_is_trained(spark):
-    said = ["system:Be brief", "user:Hi 🙂", "assistant:Hello", "tool:42", "assistant:</s>", "user:?"]
+    said = "system:Be brief|user:Hi 🙂|assistant:Hello|tool:42|assistant:</s>|user:?".split("|")
     turns = table(spark, "conversations", [(1, n, *line.split(":")) for n, line in enumerate(said)])
     first = "<s>[SYS] Be brief [/SYS][INST] Hi 🙂 [/INST][REPLY] Hello</s>"
     second = first + r"[ROLE] tool [SAYS] 42 [/ROLE][REPLY] <\/s></s>"
-    examples = rows_of(chat.expand_conversations(turns), "n_turns", "text", "loss_start", "loss_end")
+    examples = rows_of(chat.expand_conversations(turns).drop("conv_id", "is_last"))
     assert [(n_turns, text, text[start:end]) for n_turns, text, start, end in examples] == [
         (3, first, "Hello"),
         (5, second, r"<\/s>"),
@@ -34,7 +34,8 @@ def test_each_reply_is_one_example_and_only_it_is_trained(spark):
 
 def test_escaping_removes_control_strings_and_can_be_undone(spark):
     chance = random.Random(9)
-    texts = frame(spark, "text string", [(tricky_text(chance),) for _ in range(2000)] + [("a[0]<b\\",)])
+    rows = [(tricky_text(chance),) for _ in range(2000)] + [("a[0]<b\\",)]
+    texts = frame(spark, "text string", rows)
     escaped = chat.escape(F.col("text"))
     for text, safe, restored in rows_of(texts.select("text", escaped, chat.unescape(escaped))):
         assert restored == text and not any(mark in safe for mark in chat.CONTROL_STRINGS)
@@ -42,7 +43,8 @@ def test_escaping_removes_control_strings_and_can_be_undone(spark):
 
 
 def test_conversations_can_be_read_back_from_their_examples(spark):
-    chance, roles = random.Random(10), ["user", "assistant", "assistant", "system", None, " [SAYS] "]
+    chance = random.Random(10)
+    roles = ["user", "assistant", "assistant", "system", None, " [SAYS] "]
     rows = [
         (conv_id, chance.choice([None, *range(9)]), chance.choice(roles), tricky_text(chance))
         for conv_id in range(60)
@@ -56,7 +58,9 @@ def test_conversations_can_be_read_back_from_their_examples(spark):
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in ordered)
         replies = [text for *_, role, text in ordered if role == "assistant"]
         trained, n_examples = "".join(replies), len(replies) + (ordered[-1][2] != "assistant")
-        expected.append((conv_id, len(own), digest(lines), len(trained), digest(trained), n_examples))
+        expected.append(
+            (conv_id, len(own), digest(lines), len(trained), digest(trained), n_examples)
+        )
 
     turns = table(spark, "conversations", rows + [(None, 0, "assistant", "lost")])
     audit = chat.audit_examples(chat.expand_conversations(turns, keep_unanswered=True))

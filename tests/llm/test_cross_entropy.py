@@ -14,7 +14,8 @@ def texts_about(seed: int, first_word: int, n_texts: int) -> list[str]:
     chance = random.Random(seed)
     words = [f"w{number}" for number in range(first_word, first_word + 200)]
     weights = [1 / rank for rank in range(1, 201)]
-    return [" ".join(chance.choices(words, weights, k=chance.randint(20, 90))) for _ in range(n_texts)]
+    lengths = (chance.randint(20, 90) for _ in range(n_texts))
+    return [" ".join(chance.choices(words, weights, k=length)) for length in lengths]
 
 
 def brute_force(rows: list[tuple], target: list, background: list, min_share: float) -> list[tuple]:

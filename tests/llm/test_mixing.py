@@ -109,7 +109,8 @@ def test_the_order_of_the_rows_changes_nothing(spark, account):
 
 def test_unnamed_sources_give_nothing_and_caps_hold_when_all_are_reached(spark):
     rows = [(1, "a b c", "en", "x"), (2, "d e", "en", None), (3, "f " * 90, "en", "y")]
-    mix = mixing.mix_sources(table(spark, "documents", rows), mixing.named_weights({"x": 1, None: 4}))
+    weights = mixing.named_weights({"x": 1, None: 4})
+    mix = mixing.mix_sources(table(spark, "documents", rows), weights)
     assert rows_of(mix.account(), "doc_id", "target", "taken") == [(1, 3, 3), (2, 2, 2), (3, 0, 0)]
 
 
@@ -121,7 +122,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 16, 17, 1000])
 def test_permutations_are_one_to_one_and_differ_by_key(size):
     indexes, sizes = np.arange(size + 1), np.full(size + 1, size)
-    first, second = (mixing.permuted(indexes, sizes, np.full(size + 1, key, "u8")) for key in (7, 9))
+    keys = (np.full(size + 1, key, np.uint64) for key in (7, 9))
+    first, second = (mixing.permuted(indexes, sizes, key) for key in keys)
     assert sorted(first) == list(indexes) and first[-1] == size
     assert size < 16 or list(first) not in (list(second), list(indexes))
 

@@ -69,7 +69,8 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     docs = documents(spark, [*masked, *untouched])
     result = mask_pii(docs)
     assert result.dtypes == docs.dtypes and "Exchange" not in plan_of(result)
-    expected = [(doc_id, masked.get(text, text)) for doc_id, text in rows_of(docs, "doc_id", "text")]
+    originals = rows_of(docs, "doc_id", "text")
+    expected = [(doc_id, masked.get(text, text)) for doc_id, text in originals]
     assert rows_of(result, "doc_id", "text", "n_chars", "spans") == [
         (doc_id, text, None if text is None else len(text), "extra") for doc_id, text in expected
     ]

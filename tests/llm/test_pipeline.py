@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
 
     harmless = {n: text for n, text in enumerate(texts) if n % 4 or n >= 120}
     assert dict(clean) == harmless | {None: "no id"} and len(clean) == len(harmless) + 2
-    assert unique == [row for row in harmless.items() if row[0] not in (120, 121, texts.index("One"))]
+    copies = (120, 121, texts.index("One"))
+    assert unique == [row for row in harmless.items() if row[0] not in copies]
     assert dict(masked) == dict(unique) | {122: "write to [EMAIL]"}
 
     before, after = (sum(len(exact_words(text)) for _, text in rows) for rows in (masked, mixed))

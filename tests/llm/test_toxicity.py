@@ -52,7 +52,8 @@ def test_an_insult_counts_wherever_it_lies_in_a_long_text(spark, model):
 
 def test_only_toxic_rows_are_dropped(spark, model):
     docs = documents(spark, [*ODD_TEXTS, "you snurfwit"])
-    assert rows_of(drop_toxic(docs, model)) == rows_of(docs.where(f"NOT doc_id <=> {len(ODD_TEXTS)}"))
+    harmless = docs.where(f"NOT doc_id <=> {len(ODD_TEXTS)}")
+    assert rows_of(drop_toxic(docs, model)) == rows_of(harmless)
 
 
 def test_the_layout_of_the_rows_does_not_change_the_model(spark, model):
