@@ -125,7 +125,9 @@ def _may_be_respelled(value: Column, kind: DataType, shape: DataType) -> Column:
             value, lambda item: _may_be_respelled(item, kind.elementType, shape.elementType)
         )
     if isinstance(shape, StructType):
-        doubts = (_may_be_respelled(value[f.name], kind[f.name].dataType, f.dataType) for f in shape)
+        doubts = (
+            _may_be_respelled(value[f.name], kind[f.name].dataType, f.dataType) for f in shape
+        )
         return reduce(or_, doubts, F.lit(False))
     if kind == ANY:
         return ~F.schema_of_variant(value).isin(*SCALAR_TYPES)

@@ -52,7 +52,7 @@ def metal_level_model(
 
 
 def _clues(examples: DataFrame) -> DataFrame:
-    """Each example with the bin of each feature, and with the clue ``any`` that all of them have."""
+    """Each example with the bin of each feature, and with the clue ``any`` that all have."""
     bins = (
         F.concat_ws(":", F.lit(name), F.floor(F.log2(F.col(name) + 1) * BINS_PER_DOUBLING))
         for name in FEATURES

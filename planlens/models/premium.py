@@ -118,7 +118,8 @@ def _literal(weights: dict[int, float]) -> Column:
 
 def _regression(weights: dict[int, float]) -> Column:
     def add(total: Column, term: Column) -> Column:
-        return total + F.zeroifnull(F.try_element_at(_literal(weights), term["slot"])) * term["value"]
+        weight = F.try_element_at(_literal(weights), term["slot"])
+        return total + F.zeroifnull(weight) * term["value"]
 
     return F.aggregate(_terms(), F.lit(0.0), add)
 

@@ -67,6 +67,7 @@ def backfill_plan_archive(
         tables.append(_stacked(unnested | {STORED: stored_rows.distinct()}))
 
     identified = plans.where(_has_id()).select(*LISTING)
+    dependent = {"benefit_of_no_plan": benefits, "deductible_of_no_plan": deductibles}
     unusable = [
         _quarantined(failed, F.lit(PAGES), F.col("error_kind")),
         _quarantined(
@@ -77,7 +78,7 @@ def backfill_plan_archive(
         _quarantined(occurrences.where(~_has_id()), F.col("origin"), F.lit("no_plan_id")),
         *(
             _quarantined(rows.join(identified, list(LISTING), "anti"), F.lit(STORED), F.lit(reason))
-            for rows, reason in ((benefits, "benefit_of_no_plan"), (deductibles, "deductible_of_no_plan"))
+            for reason, rows in dependent.items()
         ),
     ]
     written, _ = run_together(

@@ -107,7 +107,8 @@ def crawl_and_clean(
 
     def n_keys(ignored: Sequence[str]) -> Column:
         kept = F.transform("cells", lambda cells: F.map_keys(without_keys(cells, ignored)))
-        return F.when(F.isnotnull("progress"), F.size(F.flatten(F.array_compact(kept))).cast("long"))
+        count = F.size(F.flatten(F.array_compact(kept))).cast("long")
+        return F.when(F.isnotnull("progress"), count)
 
     n_kept, n_dropped = n_keys(drop), n_keys(()) - n_keys(drop)
     return pages.select(*PAGE, "progress", n_kept.alias("n_kept"), n_dropped.alias("n_dropped"))
@@ -120,7 +121,7 @@ def new_landing_dir(out_dir: str) -> str:
 
 
 def _decoded(landed: DataFrame) -> DataFrame:
-    """All that the outputs need, stored. A body is parsed once for its fields and once for its keys."""
+    """All that the outputs need, stored. A body is parsed once for fields and once for keys."""
     return measured(
         flatten.decode_for_tables(landed, REQUIRED_FIELDS).select(
             *PAGE,

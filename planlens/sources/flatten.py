@@ -134,7 +134,7 @@ def with_plans_before(pages: DataFrame, raw_pages: DataFrame) -> DataFrame:
 
 
 def numbered_pages(raw_pages: DataFrame) -> DataFrame:
-    """:func:`distinct_pages` with ``n_before``, which for a page with plans counts the earlier ones.
+    """:func:`distinct_pages` with ``n_before``: for a page with plans, how many came before.
 
     That is nearly always the page's offset, so only the exceptions go through a join.
     """

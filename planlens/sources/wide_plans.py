@@ -62,7 +62,7 @@ def landed_cells(raw_pages: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
 
 
 def cell_rows(pages: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
-    """From pages with ``plans`` and their ``cells``, each plan's position, premium and kept cells."""
+    """From pages with ``plans`` and ``cells``, each plan's position, premium and kept cells."""
     plans = pages.select(*PAGE, "plans.premium", F.posexplode("cells").alias("plan_pos", "cells"))
     premium = F.when(F.lit("premium" not in drop), F.get("premium", "plan_pos"))
     return plans.withColumns({"premium": premium, "cells": without_keys(F.col("cells"), drop)})
@@ -94,7 +94,7 @@ def _column_names(plans: DataFrame) -> list[str]:
         .groupBy("column_name")
         .agg(F.min(F.struct("first_plan", "key_pos")).alias("place"))
     )
-    return [row.column_name for row in first_places.orderBy("place").select("column_name").collect()]
+    return [name for name, _ in first_places.orderBy("place").collect()]
 
 
 def _refuse_clashes(columns: Sequence[str]) -> None:

@@ -9,13 +9,15 @@ from tests.builders import body, page, plan, read_rows, rows_of, write_tables
 from tests.test_old_csv import as_csv, member, sound_records, typed
 from tests.test_pages import good_pages
 
+NESTED = ("benefits", "deductibles")
+
 
 def nested_plans(data_dir: str):
     for (search_id, _), answer in good_pages(data_dir).items():
         yield from (("pages", search_id, document) for document in answer["plans"])
     for search_id, cells in sound_records(data_dir, "plans_df"):
         try:
-            lists = {key: ast.literal_eval(cells.get(key) or "[]") for key in ("benefits", "deductibles")}
+            lists = {key: ast.literal_eval(cells.get(key) or "[]") for key in NESTED}
         except (SyntaxError, ValueError):
             continue
         yield "csv", search_id, cells | lists | {"premium": typed(cells.get("premium"), NUMBER)}
@@ -70,7 +72,8 @@ def test_tables_keep_the_stored_columns_and_the_unusable_is_quarantined(spark, t
     ]
     written = [spark.read.parquet(f"{out_dir}/archive/{name}.parquet") for name in STORED_TABLES]
     assert [rows.drop("origin").schema for rows in written] == [TABLES[n] for n in STORED_TABLES]
-    assert rows_of(written[0].where("origin = 'csv'"), "issuer.name", "quality_rating") == [("Oak", 4)]
+    from_csv = written[0].where("origin = 'csv'")
+    assert rows_of(from_csv, "issuer.name", "quality_rating") == [("Oak", 4)]
     assert rows_of(spark.read.parquet(f"{out_dir}/archive/quarantine").drop("content")) == [
         (2, "csv", "unreadable_benefits"),
         (2, "csv", "wrong_field_count"),

@@ -165,7 +165,8 @@ def test_each_call_to_fetch_pages_counts_its_requests_from_one(spark, tmp_path,
     tables = {"searches": [search(1)], "raw_pages": [page(1, 1, "busy", http_status=503)]}
     data_dir = write_tables(tmp_path, tables)
     for _ in range(2):
-        assert rows_of(collect.fetch_pages(spark, data_dir, out_dir)) == [(1, 1, 0, 503, 4, 0, "error")]
+        sent = collect.fetch_pages(spark, data_dir, out_dir)
+        assert rows_of(sent) == [(1, 1, 0, 503, 4, 0, "error")]
 
 
 def test_a_replay_hands_its_tasks_only_answers_that_can_be_requested(spark):

@@ -49,7 +49,8 @@ def test_mutated_bodies_are_judged_as_the_json_module_judges_them(spark):
         text = sound
         for _ in range(chance.randint(1, 3)):
             at = chance.choice([0, 1, len(text), *chance.choices(range(len(text)), k=5)])
-            text = text[:at] + chance.choice(["", *splinters]) + text[at + chance.choice([0, 1, 9]) :]
+            inserted, n_removed = chance.choice(["", *splinters]), chance.choice([0, 1, 9])
+            text = text[:at] + inserted + text[at + n_removed :]
         texts.append(text)
         try:
             value = json.loads(text)
@@ -67,14 +68,16 @@ def test_mutated_bodies_are_judged_as_the_json_module_judges_them(spark):
 def test_a_repeated_key_counts_once_with_its_last_value(any_session):
     text = '{"plans":[{"name":null,"issuer":{"id":1,"id":2},"name":"last"}]}'
     raw_pages = table(any_session, "raw_pages", [page(1, 1, text)])
-    assert rows_of(discover_plan_columns(raw_pages)) == [("issuer", 2, 1, 0, 1), ("name", 1, 1, 0, 0)]
+    columns = rows_of(discover_plan_columns(raw_pages))
+    assert columns == [("issuer", 2, 1, 0, 1), ("name", 1, 1, 0, 0)]
     drift = rows_of(response_schema_drift(raw_pages), "key_name", "json_type", "share")
     assert drift == [("issuer", "object", 1.0), ("name", "string", 1.0)]
     assert rows_of(plans_table(raw_pages), "name") == [("last",)]
 
 
 def test_non_strings_in_text_columns_keep_their_spelling(any_session):
-    spellings = ["9000.50", "12000000.0", "1e2", "-0", "1E999", "true", '{"z":1.50,"a":["2.0",3e0]}']
+    spellings = ["9000.50", "12000000.0", "1e2", "-0", "1E999", "true"]
+    spellings.append('{"z":1.50,"a":["2.0",3e0]}')
     blank = plan(
         "?",
         benefits=[7, benefit(name="?", cost_sharings=[sharing(1.5, "n/a", display_string="1.50")])],
@@ -88,7 +91,9 @@ def test_non_strings_in_text_columns_keep_their_spelling(any_session):
     ]
     columns = ("search_id", "deductible_amount", "family_cost", "display_string")
     assert rows_of(flatten_deductibles(raw_pages), *columns) == [
-        row for n, text in enumerate(spellings) for row in ((n, 2.5, text, text), (n, 3, "Individual", ""))
+        row
+        for n, text in enumerate(spellings)
+        for row in ((n, 2.5, text, text), (n, 3, "Individual", ""))
     ]
 
 

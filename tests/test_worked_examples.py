@@ -32,7 +32,8 @@ def market(tmp_path_factory) -> str:
     tables = {
         "searches": [search(1), search(2, year=None)],
         "stored_plans": [
-            listing(*key) | {"plan_pos": n, "design_type": "DESIGN1"} for n, key in enumerate(PREMIUMS)
+            listing(*key) | {"plan_pos": n, "design_type": "DESIGN1"}
+            for n, key in enumerate(PREMIUMS)
         ],
         "stored_benefits": benefits,
         "stored_deductibles": [listing(2, "A") | deductible | {"deductible_amount": 1500.0}],
@@ -51,7 +52,10 @@ EXAMPLES = {
     check.collection_summary: ("true", [(7, 4, 4, True, False), (8, 0, 0, False, True)]),
     check.response_schema_drift: (
         "true",
-        [("plan", "id", "number", 1, 0.25, at(1), at(1)), ("plan", "id", "string", 2, 0.5, at(1), at(3))],
+        [
+            ("plan", "id", "number", 1, 0.25, at(1), at(1)),
+            ("plan", "id", "string", 2, 0.5, at(1), at(3)),
+        ],
     ),
     check.parse_cost_text: (
         "true",
