@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from planlens.llm.arrays import KeyTable, offsets_of, ranges, run_sums, to_lists
+from planlens.llm.corpus import prepare_python_tasks
 from planlens.llm.words import text_chunks
-from planlens.session import ship_with_tasks
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +37,8 @@ class ByteBPE:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.pattern = pattern
         by_id = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        # The last entry stands for all ids outside the vocabulary.
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -59,7 +60,7 @@ class ByteBPE:
 
         There are no special tokens: their spellings are ordinary text.
         """
-        ship_with_tasks()
+        prepare_python_tasks()
 
         def bpe_encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays(list(map(self.encode_texts, text_chunks(texts, CHUNK_BYTES))))
@@ -69,19 +70,40 @@ class ByteBPE:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. Nulls and ids outside the vocabulary stand for none."""
-        ship_with_tasks()
-        tokens = pa.concat_arrays([self.tokens, pa.nulls(1, pa.large_binary())]).fill_null(b"")
+        prepare_python_tasks()
 
         def bpe_decode(lists: pa.Array) -> pa.Array:
-            decoded = []
-            for row in lists.fill_null([]):
-                known = np.minimum(row.values.fill_null(PAD).to_numpy().view("u4"), len(tokens) - 1)
-                decoded.append(_bytes_of(tokens.take(known))[0].tobytes())
-            return pa.array(decoded, pa.binary())
+            return self.decode_lists(lists)
 
         column = F.col(ids) if isinstance(ids, str) else ids
         return F.arrow_udf(bpe_decode, "binary")(column.cast("array<int>"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``token_ids``, and whether they decode to it as ``lossless``.
+
+        This takes one Python worker per task, where :meth:`encode` and :meth:`decode` take two.
+        """
+        prepare_python_tasks()
+
+        def check(texts: list[bytes]) -> pa.Array:
+            ids = self.encode_texts(texts)
+            lossless = pc.equal(self.decode_lists(ids), pa.array(texts, pa.binary()))
+            return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(check, text_chunks(texts, CHUNK_BYTES))))
+
+        both_ways = F.arrow_udf(bpe_round_trip, "token_ids array<int>, lossless boolean")
+        return both_ways.asNondeterministic()(text)
+
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of 32-bit ids."""
+        tokens, decoded = self.tokens.fill_null(b""), []
+        for row in lists.fill_null([]):
+            known = np.minimum(row.values.fill_null(PAD).to_numpy().view("u4"), len(tokens) - 1)
+            decoded.append(_bytes_of(tokens.take(known))[0].tobytes())
+        return pa.array(decoded, pa.binary())
+
     def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of a few texts. Bytes that aren't UTF-8 are read as the replacement character."""
         split, pieces, n_pieces = regex.compile(self.pattern).findall, [], []

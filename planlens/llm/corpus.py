@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlens.operators.keyed import first_n
+from planlens.session import ship_with_tasks
 from planlens.sources.tables import table_path
 from planlens.storage import file_size
 
@@ -16,6 +17,7 @@ TABLES = {
 
 MAX_BROADCAST_IDS = 1_000_000
 ROW_GROUP_BYTES = 128 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +25,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def prepare_python_tasks() -> None:
+    """Ship the code with the tasks and, unless the session has its own limit, keep batches small.
+
+    Spark's default hands a task up to 64 MB of text at once. Workers and the JVM each keep buffers
+    of several times that, even while idle.
+    """
+    ship_with_tasks()
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal out a table that is one small file, whose single row group one core would work off."""
     spark, files = scan.sparkSession, scan.inputFiles()

@@ -30,8 +30,8 @@ from planlens.llm.arrays import (
     sum_by_key,
     unpacked,
 )
+from planlens.llm.corpus import prepare_python_tasks
 from planlens.llm.words import hash_words, text_chunks
-from planlens.session import ship_with_tasks
 from planlens.storage import measured
 
 SIDES = ("target", "background")
@@ -61,7 +61,7 @@ def cross_entropy_difference(
     often as they occur, and rows that share an id are scored together. Rows without an id get no
     score, and other columns are ignored.
     """
-    ship_with_tasks()
+    prepare_python_tasks()
     corpora = [rows.select("text") for rows in (target, background or docs)]
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     reader = _Reader(_vocabulary(corpora[0], min_share), _n_shards(docs, target, background))

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from planlens.llm.arrays import from_binary, from_lists, sum_by_key, to_binary, to_lists
 from planlens.llm.binary_codes import BinaryCoder
-from planlens.llm.corpus import is_finite_vector
+from planlens.llm.corpus import is_finite_vector, prepare_python_tasks
 from planlens.llm.linking import lowest_reachable, roots_of, with_root
-from planlens.session import ship_with_tasks
 from planlens.storage import measured
 
 BUCKET = ("table_no", "key")
@@ -52,7 +51,7 @@ def embedding_duplicate_groups(
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("threshold must be between 0.5 and 1")
-    ship_with_tasks()
+    prepare_python_tasks()
     rows = measured(_usable_vectors(embeddings))
     originals = measured(
         rows.where("vector IS NOT NULL")

@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from planlens.functions.columns import bind
 from planlens.llm.arrays import owners_of, ranges, scramble
-from planlens.llm.corpus import one_row_per_id, text_rank, unused_name, with_text
+from planlens.llm.corpus import (
+    one_row_per_id,
+    prepare_python_tasks,
+    text_rank,
+    unused_name,
+    with_text,
+)
 from planlens.llm.words import WORD, count_words
 from planlens.operators.keyed import latest
 from planlens.operators.ordered import has_large_group, look_back, total
-from planlens.session import ship_with_tasks
 from planlens.storage import measured
 
 # Adds a column ``weight`` to a table with one row per ``source``.
@@ -131,7 +136,7 @@ def mix_sources(
     span blocks. Of rows that share an id the longest text counts, and rows without an id are left
     out. Other columns only pass through :meth:`Mix.documents`.
     """
-    ship_with_tasks()
+    prepare_python_tasks()
     size = F.arrow_udf(count_words, "long")("text").alias("size")
     rows = docs.select("doc_id", text_rank().alias("rank"), "source", size).dropna(subset="doc_id")
     sizes = measured(

@@ -13,12 +13,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planlens.llm.corpus import one_row_per_id, restricted_to
+from planlens.llm.corpus import one_row_per_id, prepare_python_tasks, restricted_to
 from planlens.llm.linking import roots_of, with_root
 from planlens.llm.lsh_forest import Forest
 from planlens.llm.shingles import full_sets_of, signatures_of
 from planlens.operators.keyed import join_null_safe, latest
-from planlens.session import ship_with_tasks
 from planlens.storage import measured
 
 
@@ -34,7 +33,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ship_with_tasks()
+    prepare_python_tasks()
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signatures = signatures_of(docs, shingle_words, forest.n_symbols)
     signed = measured(latest(signatures, ["doc_id"], ["rank"]).drop("rank"))

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlens.llm.arrays import from_lists, offsets_of, owners_of, ranges, runs_of
-from planlens.llm.corpus import is_finite_vector
+from planlens.llm.corpus import is_finite_vector, prepare_python_tasks
 from planlens.operators.keyed import first_n, latest
-from planlens.session import ship_with_tasks
 from planlens.storage import measured
 
 # The score arrays of this many queries still fit the processor's cache.
@@ -60,7 +59,7 @@ def top_k_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_with_tasks()
+    prepare_python_tasks()
     queries, rows = _stored(queries), _stored(rows)
     n_blocks, n_shards = queries.count() // block_queries + 1, rows.count() // shard_rows + 1
 

@@ -23,9 +23,8 @@ from planlens.llm.arrays import (
     runs_of,
     to_lists,
 )
-from planlens.llm.corpus import one_row_per_id
+from planlens.llm.corpus import one_row_per_id, prepare_python_tasks
 from planlens.llm.words import text_chunks
-from planlens.session import ship_with_tasks
 from planlens.storage import measured
 
 BLANK = ord(" ")
@@ -94,7 +93,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is to be toxic, 0 to 1. Null and empty ones get the bias."""
-        ship_with_tasks()
+        prepare_python_tasks()
 
         def toxicity(texts: pa.Array) -> pa.Array:
             known, scores = KeyTable(self.grams, slots_per_key=16), []
@@ -117,7 +116,7 @@ def fit_toxicity(
     an id labelled both ways is toxic, and its longest text counts. Without examples of both kinds
     all texts get the same score, which is below 0.5 unless toxic ones are the only kind.
     """
-    ship_with_tasks()
+    prepare_python_tasks()
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")

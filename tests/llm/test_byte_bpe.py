@@ -69,6 +69,13 @@ def test_every_row_makes_the_round_trip(spark):
     assert rows_of(documents(spark, []).select(codec.encode("text"))) == []
 
 
+def test_only_bytes_that_are_no_text_fail_the_round_trip(spark):
+    texts = spark.sql("SELECT string(bytes) AS text FROM VALUES (X'61'), (X'FF'), (NULL) t(bytes)")
+    checked = texts.select(codecs()[0].round_trip("text").alias("both")).select("both.*")
+    assert plan_of(checked).count("bpe_round_trip(") == 1
+    assert rows_of(checked) == [([], True), ([64], True), (codecs()[1].encode("\ufffd"), False)]
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     lists = frame(spark, "ids array<long>", [(None,), ([],), ([64, None, -5, 50256, 10**9, 65],)])
     assert rows_of(lists.select(codecs()[0].decode("ids"))) == [(b"",), (b"",), (b"ab",)]
