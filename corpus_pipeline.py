@@ -36,20 +36,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, and whether they decode to its text as ``lossless``."""
-    codec = standard_codec()
-    encoded = across_cores(docs).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-        codec.encode("text").alias("token_ids"),
+    encoded = standard_codec().round_trip("text").alias("encoded")
+    return (
+        across_cores(docs)
+        .select("doc_id", "lang", "source", encoded)
+        .select("doc_id", "lang", "source", "encoded.*")
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
     )
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "lossless": F.xxhash64(codec.decode("token_ids")) == F.col("text_hash"),
-        }
-    ).drop("text_hash")
 
 
 STAGES = [
