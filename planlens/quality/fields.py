@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlens.functions.columns import or_empty
+from planlens.functions.columns import once, or_empty
 from planlens.functions.json_text import json_type
 from planlens.schemas import ANY, PAGE, record, records
 from planlens.sources.pages import ALL_KEYS, decode_pages, distinct_pages
@@ -41,22 +41,30 @@ def check_required_fields(raw_pages: DataFrame) -> DataFrame:
     A field is needed only where it would reach a benefit or deductible row, so a plan without cost
     sharings needs no name. An explicit null is fine.
     """
-    return violations(decode_pages(raw_pages, REQUIRED_FIELDS), suspect_plans())
+    plans = decode_pages(raw_pages, REQUIRED_FIELDS).select(
+        *PAGE, F.posexplode("plans").alias("plan_pos", "plan")
+    )
+    return _violations(plans.where(_has_any_fault(F.col("plan"))))
 
 
 def suspect_plans() -> Column:
-    """For a page decoded with ``REQUIRED_FIELDS``: its plans, with null for the surely sound."""
-    return F.transform("plans", lambda plan: F.when(_has_any_fault(plan), plan))
+    """For a page decoded with ``REQUIRED_FIELDS``: its plans as JSON, null for the surely sound."""
+    options = {"ignoreNullFields": "true"}
+    return F.transform("plans", lambda plan: F.when(_has_any_fault(plan), F.to_json(plan, options)))
+
+
+def violations_of_suspects(pages: DataFrame) -> DataFrame:
+    """:func:`check_required_fields` of pages that have :func:`suspect_plans` as ``suspects``."""
+    texts = pages.select(*PAGE, F.posexplode("suspects").alias("plan_pos", "text")).dropna()
+    return _violations(texts.withColumn("plan", once(F.from_json("text", REQUIRED_FIELDS))))
 
 
-def violations(pages: DataFrame, suspects: Column) -> DataFrame:
-    """:func:`check_required_fields` of decoded pages, given their :func:`suspect_plans`."""
+def _violations(plans: DataFrame) -> DataFrame:
     plan, item, i, j = F.col("plan"), F.col("item"), F.col("i"), F.col("j")
     # Benefits and deductibles are walked side by side, which takes one pass for both.
     items = F.arrays_zip(*(or_empty(plan[key]).alias(key) for key in ("benefits", "deductibles")))
     rows = (
-        pages.select(*PAGE, F.posexplode(suspects).alias("plan_pos", "plan"))
-        .select("*", F.posexplode(items).alias("i", "item"))
+        plans.select("*", F.posexplode(items).alias("i", "item"))
         .select("*", F.posexplode_outer("item.benefits.cost_sharings").alias("j", "sharing"))
     )
     at_deductible = (F.zeroifnull(j) == 0) & (i < F.size(plan["deductibles"]))

@@ -24,7 +24,7 @@ def numbered_plans(raw_pages: DataFrame) -> DataFrame:
 
 def store_plan_tables(raw_pages: DataFrame, data_dir: str) -> list[DataFrame]:
     """Write the ``STORED_TABLES`` of the good pages into a data folder, and return them."""
-    plans = measured(numbered_plans(raw_pages))
+    plans = measured(numbered_plans(raw_pages).withColumn("id", F.col("id").cast("string")))
     nested = benefit_rows(plans, "search_id"), deductible_rows(plans, "search_id")
     return write_stored_tables((typed_plans(plans, "search_id", "plan_pos"), *nested), data_dir)
 

@@ -50,7 +50,8 @@ def _checked_plans(pages: DataFrame) -> DataFrame:
     own_reason = F.get("reason", "plan_pos")
     own_json = F.when(own_reason.isNotNull(), F.get("plan_json", "plan_pos"))
     plans = plan_rows(checked, *LOCATION.names, "reason", "plan_json")
-    return plans.withColumns({"reason": own_reason, "plan_json": own_json})
+    own_id = F.col("id").cast("string")
+    return plans.withColumns({"id": own_id, "reason": own_reason, "plan_json": own_json})
 
 
 class Warehouse:

@@ -15,13 +15,13 @@ from planlens import codes
 from planlens.functions.columns import lookup
 from planlens.functions.json_text import with_types
 from planlens.operators.keyed import latest
-from planlens.quality.fields import REQUIRED_FIELDS, suspect_plans, violations
+from planlens.quality.fields import REQUIRED_FIELDS, suspect_plans, violations_of_suspects
 from planlens.schemas import NUMBER, PAGE, SLOT, TABLES, TEXT, record, records
 from planlens.session import run_together
 from planlens.sinks.batches import BatchTable
 from planlens.sinks.files import write_csv, write_parquet
 from planlens.sources import flatten
-from planlens.sources.pages import decode_pages, error_rows, is_good, plan_cells
+from planlens.sources.pages import decode_pages, error_rows, plan_cells, without_good_bodies
 from planlens.sources.paging import FIRST_REQUEST, LANDED, Transport, fetch_pages
 from planlens.sources.search_requests import build_search_requests
 from planlens.sources.tables import table_path, with_plan_year
@@ -29,7 +29,11 @@ from planlens.sources.wide_plans import cell_rows, widen, without_keys
 from planlens.storage import measured
 
 TABLE_FIELDS = records(
-    id=TEXT, name=TEXT, premium=NUMBER, benefits=flatten.BENEFITS, deductibles=flatten.DEDUCTIBLES
+    id=TEXT,
+    name=TEXT,
+    premium=NUMBER,
+    benefits=flatten.BENEFITS,
+    deductibles=flatten.PLAIN_DEDUCTIBLES,
 )
 
 
@@ -78,7 +82,7 @@ def extract(
         partial(write_csv, benefits, f"{out_dir}/{codes.BENEFITS_CSV}"),
         partial(write_csv, deductibles, f"{out_dir}/{codes.DEDUCTIBLES_CSV}"),
         partial(write_parquet, error_rows(pages), f"{out_dir}/errors"),
-        lambda: write_parquet(violations(pages, F.col("suspects")), f"{out_dir}/violations"),
+        lambda: write_parquet(violations_of_suspects(pages), f"{out_dir}/violations"),
     )
     return Extraction(benefits, deductibles, plans, summary, landing_dir)
 
@@ -122,19 +126,18 @@ def new_landing_dir(out_dir: str) -> str:
 
 def _decoded(landed: DataFrame) -> DataFrame:
     """All that the outputs need, stored. A body is parsed once for fields and once for keys."""
-    return measured(
-        flatten.decode_for_tables(landed, REQUIRED_FIELDS).select(
-            *PAGE,
-            "http_status",
-            "error_kind",
-            "stop_reason",
-            "n_plans",
-            F.when(~is_good(), F.col("body")).alias("body"),
-            with_types(F.col("plans"), TABLE_FIELDS).alias("plans"),
-            suspect_plans().alias("suspects"),
-            plan_cells().alias("cells"),
-        )
+    pages = flatten.decode_for_tables(landed, REQUIRED_FIELDS).select(
+        *PAGE,
+        "http_status",
+        "error_kind",
+        "stop_reason",
+        "n_plans",
+        "body",
+        suspect_plans().alias("suspects"),
+        plan_cells().alias("cells"),
+        with_types(F.col("plans"), TABLE_FIELDS).alias("plans"),
     )
+    return measured(without_good_bodies(pages))
 
 
 def _export_plans(pages: DataFrame, drop: Sequence[str], out_dir: str) -> DataFrame:

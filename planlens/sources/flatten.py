@@ -26,9 +26,10 @@ BENEFITS = records(
         network_tier=TEXT, copay_amount=NUMBER, coinsurance_rate=NUMBER, display_string=TEXT
     ),
 )
-DEDUCTIBLES = records(
-    network_tier=TEXT, type=TEXT, amount=NUMBER, family_cost=TEXT, display_string=ANY
-)
+DEDUCTIBLE_TERMS = {"network_tier": TEXT, "type": TEXT, "amount": NUMBER, "family_cost": TEXT}
+# The optional text is parsed as a variant, which tells absent from null, and then made plain.
+DEDUCTIBLES = records(**DEDUCTIBLE_TERMS, display_string=ANY)
+PLAIN_DEDUCTIBLES = records(**DEDUCTIBLE_TERMS, display_string=TEXT)
 
 # The plan fields that each flat table is made from.
 BENEFIT_FIELDS = record(id=TEXT, name=TEXT, premium=NUMBER, benefits=BENEFITS)
@@ -42,14 +43,27 @@ TEXT_KEYS = frozenset({"id", "name", "type", "network_tier", "family_cost", "dis
 def decode_for_tables(
     raw_pages: DataFrame, fields: StructType, text_keys: frozenset[str] = TEXT_KEYS
 ) -> DataFrame:
-    """:func:`decode_pages`, with numbers and objects under ``text_keys`` spelled as in the body."""
+    """:func:`decode_pages`, with numbers and objects under ``text_keys`` spelled as in the body.
+
+    A deductible's ``display_string`` becomes empty text if it is absent; an explicit null stays.
+    """
     return decode_pages(raw_pages, fields).withColumn("plans", _plans_as_written(fields, text_keys))
 
 
 @cache
 def _plans_as_written(fields: StructType, text_keys: frozenset[str]) -> Column:
     page = as_written(F.struct("plans"), F.col("body"), record(plans=ArrayType(fields)), text_keys)
-    return once(page["plans"])
+    plans = page["plans"]
+    return once(F.transform(plans, _with_plain_texts) if "deductibles" in fields.names else plans)
+
+
+def _with_plain_texts(plan: Column) -> Column:
+    def plain(deductible: Column) -> Column:
+        shown = deductible["display_string"]
+        text = F.when(shown.isNull(), "").otherwise(shown.cast("string"))
+        return deductible.withField("display_string", text)
+
+    return plan.withField("deductibles", F.transform(plan["deductibles"], plain))
 
 
 def row_counts() -> dict[str, Column]:
@@ -101,10 +115,7 @@ def benefit_rows(plans: DataFrame, *keep: str) -> DataFrame:
 
 
 def deductible_rows(plans: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` and the deductible columns, one row per plan and deductible.
-
-    ``display_string`` is optional: absent, it becomes empty text, while an explicit null stays.
-    """
+    """``keep`` and the deductible columns, one row per plan and deductible."""
     shown = F.col("deductible.display_string")
     return plans.withColumn("deductible", F.explode("deductibles")).select(
         *keep,
@@ -113,7 +124,7 @@ def deductible_rows(plans: DataFrame, *keep: str) -> DataFrame:
         F.col("deductible.type").alias("deductible_type"),
         F.col("deductible.amount").alias("deductible_amount"),
         "deductible.family_cost",
-        F.when(shown.isNull(), "").otherwise(shown.cast("string")).alias("display_string"),
+        F.when(F.isnull("deductible"), "").otherwise(shown).alias("display_string"),
     )
 
 

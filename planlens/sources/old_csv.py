@@ -10,21 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from planlens import codes, schemas
+from planlens import codes
 from planlens.functions import csv_text
 from planlens.functions.columns import once
 from planlens.functions.python_literals import parse_list_literal
 from planlens.schemas import BENEFIT_COLUMNS, DEDUCTIBLE_COLUMNS, INT, NUMBER, TEXT
 from planlens.session import run_together
 from planlens.sinks.files import write_parquet
-from planlens.sources.flatten import BENEFITS, benefit_rows
+from planlens.sources.flatten import BENEFITS, PLAIN_DEDUCTIBLES, benefit_rows
 from planlens.sources.typed_tables import PLAN_FIELDS
 from planlens.storage import cached
 
 PLAN_COLUMNS = {"id": TEXT, "name": TEXT, "premium": NUMBER, "benefits": TEXT}
-DEDUCTIBLES = schemas.records(
-    network_tier=TEXT, type=TEXT, amount=NUMBER, family_cost=TEXT, display_string=TEXT
-)
 QUARANTINE_COLUMNS = ("search_id", "file_name", "record_no", "problem", "record")
 
 
@@ -114,7 +111,7 @@ def read_whole_plans(csv_files: DataFrame) -> DataFrame:
 
     The ``record`` itself is kept only where there is a ``problem``.
     """
-    lists = {"benefits": BENEFITS, "deductibles": DEDUCTIBLES}
+    lists = {"benefits": BENEFITS, "deductibles": PLAIN_DEDUCTIBLES}
     # Whole numbers were written as 4.0 wherever their column had gaps.
     as_written = dict.fromkeys(("id", "issuer", *lists), TEXT) | {"quality_rating": NUMBER}
     columns = {field.name: field.dataType for field in PLAN_FIELDS} | as_written

@@ -123,6 +123,14 @@ def split_error_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct_pages(raw_pages, known=failed), failed
 
 
+def without_good_bodies(pages: DataFrame) -> DataFrame:
+    """Decoded pages that keep their ``body`` only if they failed.
+
+    This is a step of its own, since lambdas in the same projection would read the emptied body.
+    """
+    return pages.withColumn("body", F.when(~is_good(), F.col("body")))
+
+
 def error_rows(pages: DataFrame) -> DataFrame:
     """The failed answers among decoded ``pages``, bodies unchanged."""
     return pages.where(~is_good()).select(*PAGE, "http_status", "error_kind", "body")

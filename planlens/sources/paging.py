@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from planlens import codes
+from planlens.codes import PAGE_SIZE
 from planlens.schemas import INT, LONG, TABLES, TEXT, record
 from planlens.session import ship_with_tasks
 
@@ -93,11 +93,11 @@ def fetch_pages(
     """
     ship_with_tasks()
     start = {name: F.lit(at) for name, at in FIRST_REQUEST.items() if name not in requests.columns}
-    arrow_schema = to_arrow_schema(LANDED)
+    arrow_schema, serve = to_arrow_schema(LANDED), transport.serve
 
     def send_all(rows: Iterator[dict]) -> Iterator[dict]:
         deadline = time.monotonic() + max_seconds
-        for search, send in transport.serve(rows):
+        for search, send in serve(rows):
             for answer in islice(page_through(search, send), max_pages):
                 yield answer
                 if time.monotonic() >= deadline:
@@ -151,7 +151,7 @@ def _assess(
     n_plans = len(page["plans"]) if type(page.get("plans")) is list else 0
     reported = page["total"] if type(page.get("total")) is int else 0
     collected = offset + n_plans
-    progress = f"Page {offset // codes.PAGE_SIZE + 1}: got {n_plans} ({collected}/{reported})"
+    progress = f"Page {offset // PAGE_SIZE + 1}: got {n_plans} ({collected}/{reported})"
     if collected >= reported:
         return n_plans, "done", progress
     return n_plans, None if n_plans else "empty", progress

@@ -47,10 +47,6 @@ class ReplayTransport:
             )
         )
 
-    def __getstate__(self) -> dict:
-        # Tasks get their part of the recording as rows.
-        return {}
-
     def recorded(self, searches: DataFrame) -> DataFrame:
         """Those of ``searches`` that the recording knows."""
         return searches.join(self.outlines.select("search_id").distinct(), "search_id", "left_semi")
@@ -67,7 +63,9 @@ class ReplayTransport:
             .sortWithinPartitions("search_id", F.isnull("request"), "page_offset", "attempt")
         )
 
-    def serve(self, rows: Iterator[dict]) -> Iterator[tuple[dict, Send]]:
+    @staticmethod
+    def serve(rows: Iterator[dict]) -> Iterator[tuple[dict, Send]]:
+        """Tasks get their part of the recording as rows, and nothing else of this transport."""
         for _, of_search in groupby(rows, itemgetter("search_id")):
             first = next(of_search)
             if first["request"] is not None:

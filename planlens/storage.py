@@ -44,6 +44,8 @@ def measured(rows: DataFrame, *partition_by: str) -> DataFrame:
     A later join broadcasts it if it is small and shuffles it if not. Left to its estimates, Spark
     would shuffle the large side before it learned how small this one is. Loops need it as well:
     a checkpoint inherits its plan's estimate, which every pass with a join would square.
+
+    The rows must hold no variants: nested in arrays, those don't read back intact from Parquet.
     """
     spark = rows.sparkSession
     folder = f"{shared_root(spark)}/planlens-scratch-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from planlens.quality.rules import SECONDS_PER_DAY
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
 from planlens.sources.flatten import decode_for_tables, plan_rows
-from planlens.sources.pages import distinct_pages, error_rows, is_good
+from planlens.sources.pages import distinct_pages, error_rows, without_good_bodies
 from planlens.sources.tables import spread
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
 from planlens.storage import cached, find_paths
@@ -44,14 +44,9 @@ class PageIngest(PageJob):
         rows = rows.withColumn("day", F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_DAY))
         new = distinct_pages(spread(rows, PAGE), self.taken_before(rows, batch))
         decoded = decode_for_tables(new, PLAN_FIELDS).select(
-            *PAGE,
-            "day",
-            "http_status",
-            "error_kind",
-            F.when(~is_good(), F.col("body")).alias("body"),
-            whole_plans().alias("plans"),
+            *PAGE, "day", "http_status", "error_kind", "body", whole_plans().alias("plans")
         )
-        with cached(decoded) as pages:
+        with cached(without_good_bodies(decoded)) as pages:
             keys = pages.select(*PAGE, "day", F.lit(batch).alias("batch"))
             writer = keys.hint("rebalance", "day").write.partitionBy("day", "batch")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.keys_dir, "overwrite")

@@ -17,8 +17,6 @@ def spark() -> Iterator[SparkSession]:
         "local[*, 2]",
         {
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

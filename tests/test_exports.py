@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from planlens.jobs import analyse, flatten
+from planlens.jobs import analyse, flatten, load
 from planlens.sinks.files import write_csv
 from planlens.sources.wide_plans import drop_columns, plans_table
 from tests.builders import body, page, plan, read_csv, rows_of, table, write_tables
@@ -64,6 +64,12 @@ def test_an_export_holds_the_returned_rows_and_replaces_the_last(
     assert read_csv(f"{out_dir}/{folder}") == (returned.columns, [])
 
 
+def test_stored_deductibles_are_the_exported_ones(spark, odd_dir, out_dir):
+    load.store_plan_tables(spark, odd_dir, out_dir)
+    stored = spark.read.parquet(f"{out_dir}/stored/stored_deductibles.parquet")
+    assert rows_of(stored) == rows_of(flatten.export_deductibles(spark, odd_dir))
+
+
 def test_the_plans_file_has_every_key_in_order_of_first_appearance(spark, tmp_path, out_dir):
     first = {"name": "Elm", "id": "A", "premium": "12", "rating.source": None}
     second = plan("B", issuer={"name": "Oak", "id": "1"}, **{"odd`key": True})
