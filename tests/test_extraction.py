@@ -150,15 +150,14 @@ def test_the_summary_counts_the_rows_that_were_written(spark, odd_dir, out_dir):
         counted = [key for key, n in rows_of(summary, "search_id", column) for _ in range(n)]
         assert sorted(written) == counted
 
-    violations = rows_of(spark.read.parquet(f"{out_dir}/violations"))
-    assert violations and violations == rows_of(check.check_required_fields(spark, odd_dir))
-
 
 def test_an_extraction_gives_the_tables_that_its_landed_pages_export(spark, odd_dir, out_dir):
     searches, raw_pages = read_tables(spark, odd_dir, "searches", "raw_pages")
     done = extract(searches, ReplayTransport(raw_pages), out_dir)
     assert rows_of(done.benefits) == rows_of(flatten.export_benefits(spark, done.landing_dir))
     assert rows_of(done.deductibles) == rows_of(flatten.export_deductibles(spark, done.landing_dir))
+    violations = rows_of(check.check_required_fields(spark, done.landing_dir))
+    assert violations and violations == rows_of(spark.read.parquet(f"{out_dir}/violations"))
 
 
 def test_each_call_to_fetch_pages_counts_its_requests_from_one(spark, tmp_path, out_dir):
