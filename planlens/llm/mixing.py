@@ -232,21 +232,34 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     n_slots = quotas.agg(F.sum("quota")).first()[0] or 1
     n_runs = -(-n_slots // max(SLOTS_PER_TASK, shard_blocks))
     n_shards = -(-n_slots // (n_runs * shard_blocks))
-    parts = quotas.selectExpr("*", f"explode(sequence(0, {n_runs - 1})) AS run").selectExpr(
-        "*",
-        f"(quota * run + pmod(source_key, {n_runs})) div {n_runs} AS first_draw",
-        f"(quota * (run + 1) + pmod(source_key, {n_runs})) div {n_runs} AS end_draw",
-    )
 
     def draw(run: pa.Table) -> pa.Table:
         return _draw_run(run.sort_by("source_key"), n_shards, block_words, seed)
 
-    runs = parts.where("first_draw < end_draw").repartition(n_runs, "run").groupBy("run")
+    runs = split_quotas(quotas, n_runs).repartition(n_runs, "run").groupBy("run")
     return runs.applyInArrow(
         draw, "shard long, slot long, source_key long, epoch long, block long, slot_words long"
     )
 
 
+def split_quotas(quotas: DataFrame, n_runs: int) -> DataFrame:
+    """Cut each ``quota`` evenly into the draws from ``first_draw`` to ``end_draw`` of each ``run``.
+
+    A source has a row only in the runs that draw from it, so there are never more rows than slots.
+    Its key shifts the cuts, which spreads the small sources over all runs.
+    """
+    n_parts, shift = f"least(quota, {n_runs})", f"pmod(source_key, {n_runs})"
+    return (
+        quotas.selectExpr("*", f"explode(sequence(1, {n_parts})) AS part")
+        .selectExpr(*quotas.columns, f"({n_runs} * part - {shift} - 1) div {n_parts} AS run")
+        .selectExpr(
+            "*",
+            f"(quota * run + {shift}) div {n_runs} AS first_draw",
+            f"(quota * (run + 1) + {shift}) div {n_runs} AS end_draw",
+        )
+    )
+
+
 def _draw_run(run: pa.Table, n_shards: int, block_words: int, seed: int) -> pa.Table:
     run_no = run["run"][0].as_py()
     random = np.random.default_rng([seed, run_no])

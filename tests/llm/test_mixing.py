@@ -6,7 +6,7 @@ import pytest
 
 from planlens.llm import mixing
 from tests.builders import rows_of
-from tests.llm.builders import exact_words, table
+from tests.llm.builders import exact_words, frame, table
 
 # In code point order with null last, which makes their weights 3, 1, 2, 3, 1.
 SOURCES = {"B": 6, "a": 60, "blank": 0, "é": 25, None: 30}
@@ -134,3 +134,13 @@ def test_counts_vary_like_a_multinomial_and_never_exceed_what_is_owed():
     assert (counts.sum(axis=1) == 400).all() and (counts <= owed).all()
     assert counts[:, 0].mean() == pytest.approx(300, rel=0.01)
     assert counts[:, 0].var() == pytest.approx(75, rel=0.15)
+
+
+@pytest.mark.parametrize("n_runs", [1, 7, 10**9])
+def test_a_source_has_rows_only_in_the_runs_that_draw_from_it(spark, n_runs):
+    quotas = {-(2**63): 1, -3: 2, 0: 6, 5: 7, 6: 8, 2**63 - 1: 100}
+    parts = mixing.split_quotas(frame(spark, "source_key long, quota long", quotas.items()), n_runs)
+    found = rows_of(parts, "source_key", "run", "first_draw", "end_draw")
+    assert all(0 <= run < n_runs and first < end for _, run, first, end in found)
+    draws = sorted((key, draw) for key, _, first, end in found for draw in range(first, end))
+    assert draws == [(key, draw) for key, quota in quotas.items() for draw in range(quota)]
