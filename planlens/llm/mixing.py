@@ -146,7 +146,8 @@ def mix_sources(
     )
     totals = measured(sizes.groupBy("source", "source_key").agg(F.sum("size").alias("source_size")))
     sources = measured(_with_targets(weights(totals), total_share, max_epochs))
-    slots = _slots(sources, block_words, shard_blocks, seed)
+    # Slots grow with the corpus, but Spark takes them to be as few as the sources they come from.
+    slots = _slots(sources, block_words, shard_blocks, seed).hint("merge")
     pieces = (
         slots.join(_packed(sizes, block_words, seed), ["source_key", "block"])
         .withColumn("n_words", F.least("n_words", F.col("slot_words") - F.col("offset")))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 
 from planlens.llm import mixing
 from tests.builders import rows_of
-from tests.llm.builders import exact_words, frame, table
+from tests.llm.builders import exact_words, frame, plan_of, table
 
 # In code point order with null last, which makes their weights 3, 1, 2, 3, 1.
 SOURCES = {"B": 6, "a": 60, "blank": 0, "é": 25, None: 30}
@@ -144,3 +145,9 @@ def test_a_source_has_rows_only_in_the_runs_that_draw_from_it(spark, n_runs):
     assert all(0 <= run < n_runs and first < end for _, run, first, end in found)
     draws = sorted((key, draw) for key, _, first, end in found for draw in range(first, end))
     assert draws == [(key, draw) for key, quota in quotas.items() for draw in range(quota)]
+
+
+def test_the_slots_are_never_broadcast(spark):
+    mix = mixing.mix_sources(table(spark, "documents", corpus()), mixing.named_weights({"a": 1}))
+    joins = re.findall(r"(\w+Join) \[source_key#\w+, block#", plan_of(mix.pieces))
+    assert joins == ["SortMergeJoin"]
