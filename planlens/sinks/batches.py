@@ -55,6 +55,15 @@ class BatchTable:
         batches = self.finished() if batches is None else batches
         return self._read_folders([self.folder(batch) for batch in batches])
 
+    def read_partitions(self, batches: Sequence[int], values: Sequence[int]) -> DataFrame:
+        """The rows of these batches with one of ``values`` in the first partition column.
+
+        The files of other partitions aren't even listed.
+        """
+        names = {f"{self.partition_by[0]}={value}" for value in values}
+        folders = (path for n in batches for path in find_paths(self.spark, f"{self.folder(n)}/*"))
+        return self._read_folders([path for path in folders if path.rpartition("/")[2] in names])
+
     def read_newest_partitions(self) -> DataFrame:
         """Each partition as the newest batch that holds it has it.
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from planlens.operators.keyed import join_null_safe
-from planlens.schemas import TABLES
+from planlens.schemas import INT, TABLES, record
 from planlens.sinks.batches import BatchTable
 from planlens.storage import is_file
 
@@ -73,11 +73,16 @@ class PageJob(ABC):
 class LiveTable:
     """The current row for each key, out of the rows that each micro-batch writes.
 
-    The row with the highest ``rank`` is current; by default that is the one written last. Every
-    ``SNAPSHOT_EVERY``-th batch holds all current rows, so no reader needs more folders than that.
+    The row with the highest ``rank`` is current; by default that is the one written last. The last
+    of every ``FAN_IN`` batches absorbs the others, as does the last of ``FAN_IN`` such merged
+    batches, and so on. The folders that a reader needs and the times that a row is rewritten thus
+    grow with the logarithm of the stream's age. Merged batches are partitioned by a hash of the
+    first key, so that a lookup opens only its own buckets of the history.
     """
 
-    SNAPSHOT_EVERY = 32
+    FAN_IN = 8
+    N_BUCKETS = 64
+    UNMERGED = -1
 
     def __init__(
         self,
@@ -87,37 +92,52 @@ class LiveTable:
         keys: Sequence[str],
         rank: Column | str = "batch",
     ):
-        self.batches = BatchTable(spark, path, schema)
+        bucketed = StructType([*schema, *record(bucket=INT)])
+        self.batches = BatchTable(spark, path, bucketed, ["bucket"])
+        self.columns = schema.names
         self.keys = list(keys)
         self.rank = rank
 
     def update(self, rows: DataFrame, batch: int) -> None:
         """Write one micro-batch's rows."""
-        if batch > 0 and batch % self.SNAPSHOT_EVERY == 0:
-            numbered = rows.select(*self.batches.schema.names).withColumn("batch", F.lit(batch))
-            everything = numbered.unionByName(self._history(until=batch - 1))
-            rows = self._current(everything).sortWithinPartitions(*self.keys)
+        rows = rows.select(*self.columns, F.lit(self.UNMERGED).alias("bucket"))
+        absorbed = [n for n in self._needed(batch - 1) if n >= self._oldest_in(batch)]
+        if absorbed:
+            merged = rows.withColumn("batch", F.lit(batch)).unionByName(self.batches.read(absorbed))
+            rows = self._current(merged).withColumn("bucket", self._bucket())
+            rows = rows.hint("rebalance", "bucket")
         self.batches.write(rows, batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._history())
+        return self._current(self.batches.read(self._needed()))
 
     def read_groups_of(self, batch: int, group: Sequence[str]) -> DataFrame:
-        """All current rows of the groups, by their first key columns, that a batch has touched.
-
-        The range of the first column reaches the scan, which thus skips most of a long history.
-        """
+        """All current rows of the groups, by their first key columns, that a batch has touched."""
         touched = self.batches.read([batch]).select(*group)
-        lowest, highest = touched.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-        in_range = self._history(batch).where(F.col(self.keys[0]).between(lowest, highest))
-        return self._current(join_null_safe(in_range, touched.distinct(), group, "left_semi"))
-
-    def _history(self, until: int | None = None) -> DataFrame:
-        finished = [n for n in self.batches.finished() if until is None or n <= until]
-        snapshot = max((n for n in finished if n % self.SNAPSHOT_EVERY == 0), default=0)
-        return self.batches.read([n for n in finished if n >= snapshot])
+        buckets = touched.agg(F.collect_set(self._bucket())).first()[0]
+        history = self.batches.read_partitions(self._needed(batch), [self.UNMERGED, *buckets])
+        return self._current(join_null_safe(history, touched.distinct(), group, "left_semi"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.N_BUCKETS)).cast("int")
+
+    def _oldest_in(self, batch: int) -> int:
+        """The first of the batches whose rows this one holds."""
+        span = 1
+        while (batch + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return batch + 1 - span
+
+    def _needed(self, until: int | None = None) -> list[int]:
+        """The finished batches up to ``until`` that no later one among them has absorbed."""
+        needed = []
+        for batch in reversed(self.batches.finished()):
+            if until is None or batch <= until:
+                needed.append(batch)
+                until = self._oldest_in(batch) - 1
+        return needed
 
     def _current(self, history: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self.batches.schema.names), self.rank)
+        row = F.max_by(F.struct(*self.columns), self.rank)
         return history.groupBy(*self.keys).agg(row.alias("row")).select("row.*")

@@ -82,15 +82,27 @@ def test_a_running_job_updates_a_search_as_its_gaps_close(spark, tmp_path, land,
         query.stop()
 
 
-def test_a_live_table_is_read_from_its_last_snapshot(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(LiveTable, "SNAPSHOT_EVERY", 2)
+def test_a_live_table_merges_recent_batches_and_leaves_old_ones_alone(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(LiveTable, "FAN_IN", 2)
     schema = record(key=TEXT, value=INT)
     live = LiveTable(spark, out_dir, schema, ["key"])
-    updates = [(0, [("a", 1), ("b", 1)]), (1, [("a", None)]), (2, [("c", 9)]), (2, [("c", 3)])]
-    for batch, rows in [*updates, (3, [("b", 0)])]:
+    updates = [(0, [("a", 1), ("b", 1)]), (1, [("z", 9)]), (1, [("a", None)]), (2, [])]
+    for batch, rows in [*updates, (3, [("c", 3)]), (4, [("b", 0)]), (5, [("d", 5)])]:
         live.update(spark.createDataFrame(rows, schema), batch)
-    assert rows_of(live.read()) == [("a", None), ("b", 0), ("c", 3)]
-    assert {Path(path).parent.name for path in live.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert rows_of(live.read()) == [("a", None), ("b", 0), ("c", 3), ("d", 5)]
+    assert {Path(path).parts[-3] for path in live.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert rows_of(live.batches.read([5]), "key") == [("b",), ("d",)]
+
+
+def test_a_lookup_in_a_live_table_opens_only_its_own_buckets(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(LiveTable, "FAN_IN", 2)
+    schema = record(key=INT, part=INT)
+    live = LiveTable(spark, out_dir, schema, ["key", "part"])
+    for batch, keys in enumerate([[None, *range(20)], [19], [0, 19, None], []]):
+        live.update(spark.createDataFrame([(key, batch) for key in keys], schema), batch)
+    found = live.read_groups_of(2, ["key"])
+    assert set(rows_of(found)) == {(0, 0), (0, 2), (19, 0), (19, 1), (19, 2), (None, 0), (None, 2)}
+    assert len({Path(path).parent for path in found.inputFiles() if "batch=1" in path}) <= 3
 
 
 def test_a_micro_batch_looks_up_only_the_keys_of_its_own_days(spark, tmp_path, land, out_dir):
