@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, mask, mix and encode.
 
-A stage takes the session, the documents that the stage before it kept, and the data folder.
+A stage takes the session, the documents that the stage before it kept, and the data folder. Every
+stage reads texts in full, however long, and turns an empty table into an empty one. All but the
+last pass further columns through under any name, nulls included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +17,47 @@ from planlens.storage import output_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels takes for toxic."""
+    """Drop the documents that a classifier trained on the folder's labels takes for toxic.
+
+    Each row is judged on its own, also if it is repeated or has no id. Null and empty texts score
+    as a text without any telling n-gram does, and a score of exactly 0.5 is toxic.
+    """
     return drop_toxic(across_cores(docs), standard_toxicity_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a shingle similarity of 0.8 or more."""
+    """Keep the first document of each group linked by a shingle similarity of 0.8 or more.
+
+    The first is the one with the lowest id. Null and blank texts are linked with nothing and stay.
+    Of rows that share an id one with the longest text stays, and rows without an id go.
+    """
     return drop_near_duplicates(across_cores(docs), threshold=0.8)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card numbers, phone numbers and the like by the name of their kind."""
+    """Replace addresses, card numbers, phone numbers and the like by the name of their kind.
+
+    Every row stays, also if it is repeated or has no id, and null and empty texts are unchanged.
+    Overlapping spans are masked together, under the name of the first and then longest.
+    """
     return mask_pii(across_cores(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten or leave out documents so that each source has its target weight."""
+    """Repeat, shorten or leave out documents so that each source has its target weight.
+
+    A null source is a source of its own. Null and blank texts have no words to take and go, as do
+    rows without an id. Of rows that share an id one with the longest text counts.
+    """
     return standard_mix(across_cores(docs)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``token_ids``, and whether they decode to its text as ``lossless``."""
+    """Give each row's ``token_ids``, and whether they decode to its text as ``lossless``.
+
+    Every row stays with its id, language and source, also if it is repeated or these are null.
+    Null and empty texts have no tokens. Further columns are left out.
+    """
     encoded = standard_codec().round_trip("text").alias("encoded")
     return (
         across_cores(docs)
