@@ -71,7 +71,7 @@ def embedding_duplicate_groups(
     coder = BinaryCoder.fit(outside_cores, threshold, key_bits, recall, seed)
 
     coded = measured(_encoded(originals, coder, cores, threshold))
-    members = _with_candidates(_tiled(coded, block_rows), coder)
+    members = _with_candidates(tiled_entries(coded, block_rows), coder)
     found = _reranked(members.join(originals.drop("vector_key"), "vec_id"), coder, threshold)
     return _per_vector(rows, originals, measured(found.union(_core_links(coded))))
 
@@ -148,7 +148,7 @@ def _encoded(
     )
 
 
-def _tiled(coded: DataFrame, block_rows: int) -> DataFrame:
+def tiled_entries(coded: DataFrame, block_rows: int) -> DataFrame:
     """The entries of all tables, once for each tile that they take part in.
 
     In a large bucket, the members of its largest core get the last blocks, which don't meet.
@@ -184,6 +184,8 @@ def _tiled(coded: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
         .select(*TILE, "block", "vec_id", "core", "code")
+        # Grouping by tile alone would settle for the join's partitions, which hold whole buckets.
+        .repartition(*TILE)
     )
 
 

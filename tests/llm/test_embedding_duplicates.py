@@ -1,9 +1,9 @@
 import numpy as np
 
 from planlens.llm.binary_codes import BinaryCoder, learn_rotation
-from planlens.llm.embedding_duplicates import embedding_duplicate_groups
+from planlens.llm.embedding_duplicates import NO_CORE, embedding_duplicate_groups, tiled_entries
 from tests.builders import rows_of
-from tests.llm.builders import lowest_ids, table
+from tests.llm.builders import frame, lowest_ids, table
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -82,3 +82,9 @@ def test_the_rotation_lowers_the_quantisation_error_and_bits_are_balanced():
 
     coder = BinaryCoder.fit(sample, 0.9, key_bits=8, recall=0.99, seed=0)
     assert np.abs(np.unpackbits(coder.encode(sample), axis=1).mean(axis=0) - 0.5).max() < 0.07
+
+
+def test_the_tiles_of_a_bucket_are_spread_over_the_tasks(spark, as_on_a_cluster):
+    columns = "vec_id long, core long, code binary, keys array<long>"
+    tiled = tiled_entries(frame(spark, columns, [(n, NO_CORE, b"", [0]) for n in range(60)]), 10)
+    assert len(set(rows_of(tiled.selectExpr("spark_partition_id()")))) > 1
