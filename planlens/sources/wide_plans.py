@@ -62,10 +62,14 @@ def landed_cells(raw_pages: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
 
 
 def cell_rows(pages: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
-    """From pages with ``plans`` and ``cells``, each plan's position, premium and kept cells."""
+    """From pages with ``plans`` and ``cells``, each plan's position, premium and kept cells.
+
+    Their ``keys`` are a column of their own, since Parquet can't read a map without its values.
+    """
     plans = pages.select(*PAGE, "plans.premium", F.posexplode("cells").alias("plan_pos", "cells"))
     premium = F.when(F.lit("premium" not in drop), F.get("premium", "plan_pos"))
-    return plans.withColumns({"premium": premium, "cells": without_keys(F.col("cells"), drop)})
+    kept = plans.withColumns({"premium": premium, "cells": without_keys(F.col("cells"), drop)})
+    return kept.withColumn("keys", F.map_keys("cells"))
 
 
 def without_keys(cells: Column, drop: Sequence[str]) -> Column:
@@ -75,26 +79,28 @@ def without_keys(cells: Column, drop: Sequence[str]) -> Column:
 
 def widen(plans: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """:func:`cell_rows` with a column per key. Only the keys' names are collected."""
-    columns = _column_names(plans) if columns is None else list(columns)
+    if columns is None:
+        columns = [row["column_name"] for row in keys_in_order(plans).collect()]
     _refuse_clashes(columns)
     # One literal and plain SQL build thousands of columns far faster than an expression for each.
-    keys = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    keys = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
     values = F.transform(keys, lambda key: F.try_element_at("cells", key))
     cells = (key if key == "premium" else f"texts[{place}]" for place, key in enumerate(columns))
     table = plans.withColumn("texts", once(values)).selectExpr(*POSITION, *cells)
     return table.toDF(*POSITION, *columns)
 
 
-def _column_names(plans: DataFrame) -> list[str]:
+def keys_in_order(plans: DataFrame) -> DataFrame:
+    """Each key of :func:`cell_rows` as ``column_name``, sorted by its first appearance."""
     # Few key lists occur, so only the first plan with each of them is taken apart.
     first_places = (
-        plans.groupBy(F.map_keys("cells").alias("keys"))
+        plans.groupBy("keys")
         .agg(F.min(F.struct(*POSITION)).alias("first_plan"))
         .select("first_plan", F.posexplode("keys").alias("key_pos", "column_name"))
         .groupBy("column_name")
         .agg(F.min(F.struct("first_plan", "key_pos")).alias("place"))
     )
-    return [name for name, _ in first_places.orderBy("place").collect()]
+    return first_places.orderBy("place").select("column_name")
 
 
 def _refuse_clashes(columns: Sequence[str]) -> None:

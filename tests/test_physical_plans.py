@@ -13,7 +13,7 @@ from planlens.quality.collection import collection_summary
 from planlens.sources.flatten import flatten_benefits
 from planlens.sources.pages import parse_pages, with_bodies
 from planlens.sources.tables import read_table, table_path
-from planlens.sources.wide_plans import landed_cells
+from planlens.sources.wide_plans import keys_in_order, landed_cells
 from planlens.storage import measured
 from tests.builders import rows_of, settings
 
@@ -108,6 +108,11 @@ def test_only_repeated_pages_are_shuffled(raw_pages, explain, flatten):
     assert 0 < n_bodies_shuffled(flatten(raw_pages), explain) <= 2 * n_surplus
 
 
+def test_the_plan_columns_are_found_without_reading_their_cells(raw_pages, explain):
+    [read] = re.findall("ReadSchema.*", explain(keys_in_order(measured(landed_cells(raw_pages)))))
+    assert "keys" in read and "cells" not in read
+
+
 def test_pages_that_are_not_named_stay_out_of_a_shuffled_join(spark, raw_pages, explain):
     named = measured(raw_pages.select("search_id", "page_no").limit(3))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
