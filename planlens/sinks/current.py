@@ -99,9 +99,12 @@ class CurrentPlans:
             .dropna(subset=[*PLACE, "plan_id"])
             .withColumns({"first_seen": seen, "last_seen": seen})
         )
-        changes = materialize(self._winners(sightings))
-        merged = self._winners(_touched_by(self.table, changes).unionByName(changes))
-        self.table.append(_by_partition(merged))
+        winners = self._winners(sightings)
+        # The first load is usually the largest, and has nothing to be merged with.
+        if self.table.finished():
+            changes = materialize(winners)
+            winners = self._winners(_touched_by(self.table, changes).unionByName(changes))
+        self.table.append(_by_partition(winners))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Per key, the latest search's first mention of the plan."""
