@@ -3,6 +3,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.builders import rows_of
+from tests.failures import losing_shuffle_output
 from tests.llm.builders import ODD_TEXTS, exact_words, prose, table
 
 
@@ -38,5 +39,14 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     assert rows_of(tokens, "doc_id", "lossless") == [(n, True) for n, _ in mixed]
 
 
+def test_lost_shuffle_output_changes_no_result(spark, sample_dir):
+    def tokens() -> list[tuple]:
+        return rows_of(corpus_pipeline.run(spark, sample_dir).selectExpr("doc_id", "xxhash64(*)"))
+
+    undisturbed = tokens()
+    with losing_shuffle_output(spark, every=2):
+        assert undisturbed and tokens() == undisturbed
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
