@@ -77,8 +77,13 @@ def embedding_duplicate_groups(
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Per id: its ``vector`` and a 128-bit key that equal vectors share, or nulls."""
-    given, vector = F.col("embedding").cast("array<double>"), F.col("vector")
+    """Per id: its ``vector`` and a 128-bit key that equal vectors share, or nulls.
+
+    Floats are stored and shuffled as they are, at half the size. Tasks widen them exactly.
+    """
+    given, vector = F.col("embedding"), F.col("vector")
+    if ("embedding", "array<float>") not in embeddings.dtypes:
+        given = given.cast("array<double>")
     usable = F.when(is_finite_vector(given) & F.exists(given, lambda value: value != 0), given)
     key = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     return (
