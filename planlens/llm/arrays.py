@@ -86,17 +86,28 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy(False)), dtype).reshape(len(column), -1)
 
 
-def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Runs of integers, or of rows of them, as byte strings, which Spark moves without reading."""
-    runs = np.split(values, offsets_of(lengths)[1:])[:-1]
-    return pa.array([run.tobytes() for run in runs], pa.binary())
-
-
-def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The integers of :func:`packed` runs, end to end in 64 bits, and the length of each run."""
-    runs = column.to_numpy(False)
-    lengths = np.array([len(run) for run in runs], np.int64) // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(runs), dtype).astype(np.int64), lengths
+def packed(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
+    """Runs of integers, or of rows of them, as byte strings; without ``lengths``, a single run.
+
+    Bytes of equal significance are laid together, which lets small numbers compress well.
+    """
+    codec, values = pa.Codec("zstd"), np.ascontiguousarray(values, np.int64)
+    octets = (values[:, None] if values.ndim == 1 else values).view(np.uint8)
+    runs = [octets] if lengths is None else np.split(octets, offsets_of(lengths)[1:])[:-1]
+    parts = [len(run).to_bytes(4) + codec.compress(run.T.tobytes(), asbytes=True) for run in runs]
+    return pa.array(parts, pa.binary())
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of packed runs of rows of ``width``, end to end, and the length of each run."""
+    codec, parts = pa.Codec("zstd"), column.to_pylist()
+    lengths = np.array([int.from_bytes(part[:4]) for part in parts], np.int64)
+    octets = np.empty((lengths.sum(), 8 * width), np.uint8)
+    for part, run in zip(parts, np.split(octets, offsets_of(lengths)[1:])):
+        if run.size:
+            planes = np.frombuffer(codec.decompress(part[4:], run.size, asbytes=True), np.uint8)
+            run[:] = planes.reshape(-1, len(run)).T
+    return octets.view(np.int64).ravel(), lengths
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

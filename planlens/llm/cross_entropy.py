@@ -4,10 +4,10 @@ The target and the background model are matched: word bigrams over one vocabular
 add-one unigrams by absolute discounting. The discount is 1, so a document gains nothing from a
 bigram that only it contributed.
 
-Every token of both corpora is counted, into a table that is sharded by bigram. What every task
-needs is defined by its share of the tokens, and so has at most ``1 / min_share`` entries: the
-vocabulary, and the frequent bigrams, which are scored in place. The other tokens travel to their
-shard in packed parcels, as their losses do back, and none is frequent enough to make a shard hot.
+Every token of both corpora is counted, and the vocabulary and the models are sharded tables. What
+every task gets is defined by its share of the tokens, and so has at most ``1 / min_share`` entries
+of a kind: the frequent words and bigrams, which are read and scored in place. The others travel to
+their shard in packed parcels, as their ids and losses do back.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlens.llm.arrays import (
@@ -26,7 +26,6 @@ from planlens.llm.arrays import (
     ranges,
     run_sums,
     runs_of,
-    scramble,
     sum_by_key,
     unpacked,
 )
@@ -36,6 +35,10 @@ from planlens.storage import measured
 
 SIDES = ("target", "background")
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
+MIN_COUNT = 2
+# A word's key is its id. A bigram's key has the context's id, plus one, above these bits.
+ID_BITS = 32
+SHARD_PRIME = 1_000_000_007
 PARCEL_BYTES = 1 << 22
 SHARD_BYTES = 1 << 23
 # Losses are summed as integers, so that the order of summation can't change a score.
@@ -55,25 +58,32 @@ def cross_entropy_difference(
     Entropies are in bits per token. The score is their difference, so the lower it is, the more a
     document resembles ``target`` as against ``background``, which defaults to ``docs``. The tokens
     are a whole text's words, with A-Z in lower case, and its end. A word is known if it occurs
-    twice in ``target`` and makes up ``min_share`` of it; all others are one unknown word.
+    twice in ``target``; all others are one unknown word. ``min_share`` only decides which words
+    and bigrams are sent to every task, and changes no score.
 
     A null text is an empty one, and an empty corpus gives a uniform model. Repeated rows count as
     often as they occur, and rows that share an id are scored together. Rows without an id get no
     score, and other columns are ignored.
     """
     prepare_python_tasks()
-    corpora = [rows.select("text") for rows in (target, background or docs)]
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    reader = _Reader(_vocabulary(corpora[0], min_share), _n_shards(docs, target, background))
-    counts = measured(_bigram_counts(corpora, reader))
-    models = _Models.of(counts, reader.n_words)
-
-    bigrams = counts.where("word IS NOT NULL").select(
-        "shard", (F.col("context") * reader.n_words + F.col("word")).alias("key"), *SIDES
-    )
-    is_frequent = F.col("target") + F.col("background") >= min_share * int(models.totals.sum())
-    parcels = _parcels(docs, reader, models, bigrams.where(is_frequent).toArrow())
-    losses = _looked_up(parcels, bigrams.where(~is_frequent), reader, models)
+    shards = _Shards(_n_shards(docs, target, background))
+    vocabulary = _Vocabulary.of(target.select("text"), shards, min_share)
+
+    def encoded(rows: DataFrame, doc_id: Column) -> DataFrame:
+        texts = rows.select(doc_id.cast("long").alias("doc_id"), "text")
+        return _resolved(_stretches(texts, vocabulary.common), vocabulary, shards)
+
+    scored = encoded(docs, F.col("doc_id"))
+    corpora = [encoded(rows, F.lit(None)) if rows else scored for rows in (target, background)]
+    counts = measured(_bigram_counts(corpora, shards))
+    words = measured(_word_counts(counts))
+    totals = words.agg(*(F.sum(f"{side}_total") for side in SIDES)).first()
+    entries = _loss_table(counts, words, totals, vocabulary)
+
+    is_frequent = (F.col("n") >= min_share * sum(totals)) | (F.col("key") < FIRST_WORD)
+    parcels = _parcels(scored, shards, entries.where(is_frequent).drop("n").toArrow())
+    rare = entries.where(~is_frequent).select(shards.of("key"), "key", *SIDES)
+    losses = _looked_up(parcels, rare)
     sums = losses.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in LOSS_COLUMNS[1:]))
     units = F.col("n_tokens") * UNITS_PER_BIT
     return sums.select(
@@ -96,14 +106,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.view(np.int64), "n": n})
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> KeyTable:
-    partial = target.mapInArrow(_count_words, "word long, n long")
-    counts = measured(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    n_tokens = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where(F.col("n") >= max(2, min_share * n_tokens)).select("word").toArrow()
-    return KeyTable(np.sort(known["word"].to_numpy()))
-
-
 def _n_shards(docs: DataFrame, *others: DataFrame | None) -> int:
     """Enough shards for each to hold the bigrams of about ``SHARD_BYTES`` of any one corpus."""
     sizes = [rows.agg(F.sum(F.octet_length("text"))).first()[0] for rows in (docs, *others) if rows]
@@ -112,64 +114,133 @@ def _n_shards(docs: DataFrame, *others: DataFrame | None) -> int:
 
 
 @dataclass(frozen=True)
-class _Reader:
-    """Turns texts into bigram keys, and knows the shard of each."""
+class _Shards:
+    """Knows the shard of each key, alike in Spark and within a task."""
 
-    vocabulary: KeyTable
-    n_shards: int
+    n: int
 
-    @property
-    def n_words(self) -> int:
-        return FIRST_WORD + len(self.vocabulary.keys)
+    def of(self, key: str) -> Column:
+        return (F.pmod(key, F.lit(SHARD_PRIME)) % self.n).alias("shard")
 
-    @property
-    def key_type(self) -> type:
-        return np.uint32 if self.n_words <= 1 << 16 else np.int64
-
-    def bigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each token with the one before it, and the number of tokens in each text."""
-        hashes, n_words = _hashed_words(texts)
-        starts = offsets_of(n_words + 1)
-        words = np.full(starts[-1] + 1, BOUNDARY)
-        found = self.vocabulary.find(hashes)
-        words[ranges(starts[:-1] + 1, n_words)] = np.where(found < 0, UNKNOWN, FIRST_WORD + found)
-        return words[:-1] * self.n_words + words[1:], n_words + 1
-
-    def by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The stable order that sorts keys by shard, the shards that occur, and their lengths."""
-        shards = scramble(keys.view(np.uint64)) % self.n_shards
-        order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
-        return order, *runs_of(shards[order].view(np.int64))
+        shards = keys % SHARD_PRIME % self.n
+        order = np.argsort(shards.astype(np.min_scalar_type(self.n)), kind="stable")
+        return order, *runs_of(shards[order])
 
 
 @dataclass(frozen=True)
-class _Models:
-    """Per side and word: how often it occurs, and how many different words follow it."""
+class _Vocabulary:
+    """The ``common`` words have the ids from ``FIRST_WORD`` on; ``rare`` lists all the others."""
 
-    totals: np.ndarray
-    n_followers: np.ndarray
+    common: KeyTable
+    rare: DataFrame
+    n_words: int
+
+    @property
+    def first_rare(self) -> int:
+        return FIRST_WORD + len(self.common.keys)
 
     @classmethod
-    def of(cls, counts: DataFrame, n_words: int) -> "_Models":
-        pooled = F.col("word").isNull()
-        followers = [F.when(pooled, F.col(n)).otherwise(F.least(n, F.lit(1))) for n in SIDES]
-        sums = counts.groupBy("context").agg(*map(F.sum, [*SIDES, *followers])).toArrow()
-        contexts, *columns = (column.to_numpy() for column in sums.columns)
-        table = np.zeros((len(columns), n_words), np.int64)
-        table[:, contexts] = columns
-        return cls(*np.split(table, 2))
-
-    def losses(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
-        """Side by side, the loss of each bigram, given how often that side has it."""
-        contexts, words = np.divmod(keys, self.totals.shape[1])
-        for totals, n_followers, seen in zip(self.totals, self.n_followers, counts):
-            unigram = (totals[words] + 1) / (totals.sum() + len(totals))
-            mass = np.maximum(seen - 1, 0) + np.maximum(n_followers[contexts], 1) * unigram
-            bits = np.log2(np.maximum(totals[contexts], 1) / mass)
-            yield np.rint(bits * UNITS_PER_BIT).astype(np.int64)
-
-
-def _bigram_counts(corpora: list[DataFrame], reader: _Reader) -> DataFrame:
+    def of(cls, target: DataFrame, shards: _Shards, min_share: float) -> "_Vocabulary":
+        partial = target.mapInArrow(_count_words, "word long, n long")
+        counts = measured(partial.groupBy("word").agg(F.sum("n").alias("n")))
+        is_common = F.col("n") >= min_share * (counts.agg(F.sum("n")).first()[0] or 0)
+        known = counts.where(F.col("n") >= MIN_COUNT)
+        common = known.where(is_common).toArrow().sort_by([("n", "descending")])["word"]
+        first_rare = FIRST_WORD + len(common)
+        place = F.row_number().over(Window.partitionBy("shard").orderBy("word")).cast("long") - 1
+        rare = known.where(~is_common).select(shards.of("word"), "word")
+        rare = measured(rare.withColumn("id", first_rare + place * shards.n + F.col("shard")))
+        n_rare, last_id = rare.agg(F.count("*"), F.max("id")).first()
+        if n_rare and last_id + 1 >= 1 << 63 - ID_BITS:
+            raise ValueError("The target has too many words for bigram keys of 64 bits")
+        return cls(KeyTable(common.to_numpy()), rare, first_rare + n_rare)
+
+
+def _stretches(texts: DataFrame, common: KeyTable) -> DataFrame:
+    """A row per stretch of texts: its ``tokens``, with a boundary before and after each text.
+
+    Words that aren't common are numbered on by their place in the stretch's own list of ``words``.
+    The rows are stored, so that these numbers and the ``sender`` hold when a task is retried.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for chunk in text_chunks(batch["text"], PARCEL_BYTES):
+                hashes, n_words = _hashed_words(chunk)
+                found = common.find(hashes)
+                others, places = np.unique(hashes[found < 0], return_inverse=True)
+                found[found < 0] = len(common.keys) + places
+                starts = offsets_of(n_words + 1)
+                tokens = np.full(starts[-1] + 1, BOUNDARY)
+                tokens[ranges(starts[:-1] + 1, n_words)] = FIRST_WORD + found
+                own, doc_ids = doc_ids[: len(chunk)], doc_ids[len(chunk) :]
+                yield pa.record_batch(
+                    {
+                        "doc_ids": pa.ListArray.from_arrays([0, len(own)], own),
+                        "tokens": packed(tokens),
+                        "words": packed(others.view(np.int64)),
+                    }
+                )
+
+    rows = texts.mapInArrow(read, "doc_ids array<long>, tokens binary, words binary")
+    return measured(rows.withColumn("sender", F.monotonically_increasing_id()))
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _resolved(stretches: DataFrame, vocabulary: _Vocabulary, shards: _Shards) -> DataFrame:
+    """The ``doc_ids`` and ``tokens`` of each stretch, with the ids that the words' shards give."""
+    first_rare = vocabulary.first_rare
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _one_by_one(batches):
+            words, _ = unpacked(stretch["words"])
+            order, asked, lengths = shards.deal(words)
+            sender = pa.repeat(stretch["sender"][0], len(asked))
+            parcels = [packed(column, lengths) for column in (order, words[order])]
+            yield pa.record_batch([asked, sender, *parcels], ["shard", "sender", "places", "words"])
+
+    def reply(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        words, lengths = unpacked(asked["words"])
+        found = KeyTable(shard["word"].to_numpy()).find(words)
+        places = unpacked(asked["places"])[0][found >= 0]
+        ids = np.column_stack([places, shard["id"].to_numpy()[found[found >= 0]]])
+        n_known = run_sums((found >= 0).astype(np.int64), lengths)
+        return asked.select(["sender"]).append_column("ids", packed(ids, n_known))
+
+    def renumber(stretch: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens, _ = unpacked(stretch["tokens"])
+        places, known_ids = unpacked(replies["ids"], 2)[0].reshape(-1, 2).T
+        ids = np.arange(tokens.max() + 1)
+        ids[first_rare:] = UNKNOWN
+        ids[first_rare + places] = known_ids
+        return stretch.select(["doc_ids"]).append_column("tokens", packed(ids[tokens]))
+
+    replies = (
+        stretches.select("sender", "words")
+        .mapInArrow(ask, "shard long, sender long, places binary, words binary")
+        .groupBy("shard")
+        .cogroup(vocabulary.rare.groupBy("shard"))
+        .applyInArrow(reply, "sender long, ids binary")
+    )
+    return measured(
+        stretches.drop("words")
+        .groupBy("sender")
+        .cogroup(replies.groupBy("sender"))
+        .applyInArrow(renumber, "doc_ids array<long>, tokens binary")
+    )
+
+
+def _bigram_keys(contexts: np.ndarray | Column, words: np.ndarray | Column) -> np.ndarray | Column:
+    return (contexts + 1) * (1 << ID_BITS) + words
+
+
+def _bigram_counts(corpora: list[DataFrame], shards: _Shards) -> DataFrame:
     """How often each side has ``word`` after ``context``.
 
     Bigrams that neither side has twice are discounted to nothing, so per context and shard they
@@ -177,104 +248,144 @@ def _bigram_counts(corpora: list[DataFrame], reader: _Reader) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(batch["text"], PARCEL_BYTES):
-                keys, n = runs_of(np.sort(reader.bigrams(texts)[0]))
-                order, shards, lengths = reader.by_shard(keys)
-                columns = keys.astype(reader.key_type), n.astype(np.int32)
-                parcels = [packed(column[order], lengths) for column in columns]
-                yield pa.record_batch([shards, *parcels], ["shard", "keys", "n"])
+        for stretch in _one_by_one(batches):
+            tokens, _ = unpacked(stretch["tokens"])
+            keys, n = runs_of(np.sort(_bigram_keys(tokens[:-1], tokens[1:])))
+            order, holders, lengths = shards.deal(keys)
+            parcels = [packed(column[order], lengths) for column in (keys, n)]
+            yield pa.record_batch([holders, *parcels], ["shard", "keys", "n"])
 
     def merge(parcels: pa.Table) -> pa.Table:
-        keys, lengths = unpacked(parcels["keys"], reader.key_type)
-        n, _ = unpacked(parcels["n"], np.int32)
+        keys, lengths = unpacked(parcels["keys"])
+        n, _ = unpacked(parcels["n"])
         in_background = np.repeat(parcels["side"].to_numpy(), lengths) * n
         keys, *counts = sum_by_key(keys, n - in_background, in_background)
-        contexts, words = np.divmod(keys, reader.n_words)
+        contexts, words = np.divmod(keys - (1 << ID_BITS), 1 << ID_BITS)
         twice = np.maximum(*counts) > 1
         pools = sum_by_key(*(column[~twice] for column in (contexts, *counts)))
         columns = [np.append(own[twice], pool) for own, pool in zip((contexts, *counts), pools)]
         word = pa.concat_arrays([pa.array(words[twice]), pa.nulls(len(pools[0]), pa.int64())])
-        shard = pa.repeat(parcels["shard"][0], len(word))
-        return pa.table([shard, word, *columns], ["shard", "word", "context", *SIDES])
+        return pa.table([word, *columns], ["word", "context", *SIDES])
 
     target, background = (
-        rows.mapInArrow(count, "shard long, keys binary, n binary").withColumn("side", F.lit(side))
+        rows.select("tokens")
+        .mapInArrow(count, "shard long, keys binary, n binary")
+        .withColumn("side", F.lit(side))
         for side, rows in enumerate(corpora)
     )
     by_shard = target.union(background).groupBy("shard")
-    return by_shard.applyInArrow(
-        merge, "shard long, word long, context long, target long, background long"
+    return by_shard.applyInArrow(merge, "word long, context long, target long, background long")
+
+
+def _word_counts(counts: DataFrame) -> DataFrame:
+    """Per word ``id`` and side: how often it occurs, and how many different words follow it."""
+    always_there = counts.sparkSession.range(FIRST_WORD, numPartitions=1).select(
+        F.lit(None), "id", F.lit(0), F.lit(0)
     )
+    sums = []
+    for side in SIDES:
+        followers = F.when(F.col("word").isNull(), F.col(side)).otherwise(F.least(side, F.lit(1)))
+        sums += [F.sum(side).alias(f"{side}_total"), F.sum(followers).alias(f"{side}_followers")]
+    return counts.union(always_there).groupBy(F.col("context").alias("id")).agg(*sums)
 
 
-def _parcels(docs: DataFrame, reader: _Reader, models: _Models, frequent: pa.Table) -> DataFrame:
+def _loss_table(
+    counts: DataFrame, words: DataFrame, totals: tuple[int, int], vocabulary: _Vocabulary
+) -> DataFrame:
+    """What each ``key`` adds to a text's loss on either side, and its count ``n`` over both.
+
+    Every token is once a word and once a context. Its entry holds its loss in both roles, as if all
+    bigrams were discounted away. A repeated bigram's entry takes off what the model gains from it.
+    """
+
+    def with_count(rows: DataFrame, role: str, count: str) -> DataFrame:
+        figures = words.select(F.col("id").alias(role), *(f"{side}_{count}" for side in SIDES))
+        is_common = F.col(role) < vocabulary.first_rare
+        in_place = rows.where(is_common).join(F.broadcast(figures.where(is_common)), role)
+        return in_place.union(rows.where(~is_common).join(figures.where(~is_common), role))
+
+    def units(odds: Column) -> Column:
+        return F.rint(F.log2(odds) * UNITS_PER_BIT).cast("long")
+
+    of_word, of_bigram = [], []
+    for side, total in zip(SIDES, totals):
+        unigram = (F.col(f"{side}_total") + 1) / (total + vocabulary.n_words)
+        mass = F.greatest(f"{side}_followers", F.lit(1)) * unigram
+        of_word.append(units(F.greatest(f"{side}_total", F.lit(1)) / mass))
+        of_bigram.append(units(mass / (F.greatest(F.col(side) - 1, F.lit(0)) + mass)))
+    bigrams = with_count(counts.where("word IS NOT NULL"), "context", "followers")
+    bigram_entries = with_count(bigrams, "word", "total").select(
+        _bigram_keys(F.col("context"), F.col("word")), F.expr("target + background"), *of_bigram
+    )
+    word_entries = words.select("id", F.expr("target_total + background_total"), *of_word)
+    return word_entries.union(bigram_entries).toDF("key", "n", *SIDES)
+
+
+def _parcels(stretches: DataFrame, shards: _Shards, frequent: pa.Table) -> DataFrame:
     """For each stretch of documents and each shard: the ``keys`` that those ask it about.
 
-    One more row per stretch carries the ``settled`` losses of the frequent bigrams along.
+    One more row per stretch carries the ``settled`` losses of the frequent keys along.
     """
-    frequent_keys = frequent["key"].to_numpy()
-    known = KeyTable(frequent_keys)
-    known_losses = models.losses(frequent_keys, [frequent[side].to_numpy() for side in SIDES])
-    loss_or_zero = [np.append(losses, 0) for losses in known_losses]
+    known = KeyTable(frequent["key"].to_numpy())
+    loss_or_zero = [np.append(frequent[side].to_numpy(), 0) for side in SIDES]
 
-    def pack(doc_ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-        keys, n_tokens = reader.bigrams(texts)
+    def pack(doc_ids: np.ndarray, keys: np.ndarray, n_tokens: np.ndarray) -> pa.RecordBatch:
         found = known.find(keys)
-        sums = [run_sums(losses[found], n_tokens) for losses in loss_or_zero]
+        sums = [run_sums(losses[found], 2 * n_tokens) for losses in loss_or_zero]
         settled = np.column_stack([doc_ids, n_tokens, *sums])
 
         rare = np.flatnonzero(found < 0)
-        order, shards, lengths = reader.by_shard(keys[rare])
-        owners = owners_of(lengths) * len(texts) + owners_of(n_tokens)[rare[order]]
+        order, asked, lengths = shards.deal(keys[rare])
+        owners = owners_of(lengths) * len(doc_ids) + owners_of(2 * n_tokens)[rare[order]]
         askers, n_keys = runs_of(owners)
-        n_askers = np.bincount(askers // len(texts), minlength=len(shards) + 1)
+        n_askers = np.bincount(askers // len(doc_ids), minlength=len(asked) + 1)
         return pa.record_batch(
             {
-                "shard": np.append(shards, doc_ids[0] % reader.n_shards),
-                "sender": np.full(len(shards) + 1, doc_ids[0]),
-                "doc_ids": packed(doc_ids[askers % len(texts)], n_askers),
-                "n_keys": packed(n_keys.astype(np.int32), n_askers),
-                "keys": packed(keys[rare[order]].astype(reader.key_type), np.append(lengths, 0)),
-                "settled": packed(settled, np.append(np.zeros_like(lengths), len(texts))),
+                "shard": np.append(asked, doc_ids[0] % shards.n),
+                "sender": np.full(len(asked) + 1, doc_ids[0]),
+                "doc_ids": packed(doc_ids[askers % len(doc_ids)], n_askers),
+                "n_keys": packed(n_keys, n_askers),
+                "keys": packed(keys[rare[order]], np.append(lengths, 0)),
+                "settled": packed(settled, np.append(np.zeros_like(lengths), len(doc_ids))),
             }
         )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy()
-            for texts in text_chunks(batch["text"], PARCEL_BYTES):
-                own, doc_ids = np.split(doc_ids, [len(texts)])
-                yield pack(own, texts)
-
-    return docs.mapInArrow(
+        for stretch in _one_by_one(batches):
+            doc_ids = stretch["doc_ids"].flatten()
+            has_id = doc_ids.is_valid().to_numpy(False)
+            if has_id.any():
+                tokens, _ = unpacked(stretch["tokens"])
+                n_tokens = np.diff(np.flatnonzero(tokens == BOUNDARY))
+                keys = np.column_stack([tokens[1:], _bigram_keys(tokens[:-1], tokens[1:])]).ravel()
+                keys = keys[np.repeat(has_id, 2 * n_tokens)]
+                yield pack(doc_ids.drop_null().to_numpy(), keys, n_tokens[has_id])
+
+    return stretches.mapInArrow(
         ask, "shard long, sender long, doc_ids binary, n_keys binary, keys binary, settled binary"
     )
 
 
-def _looked_up(
-    parcels: DataFrame, bigrams: DataFrame, reader: _Reader, models: _Models
-) -> DataFrame:
+def _looked_up(parcels: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``LOSS_COLUMNS`` of each stretch's documents, added up from the shards' replies."""
 
     def reply(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, _ = unpacked(asked["keys"], reader.key_type)
-        n_keys, _ = unpacked(asked["n_keys"], np.int32)
-        doc_ids, n_askers = unpacked(asked["doc_ids"], np.int64)
+        keys, _ = unpacked(asked["keys"])
+        n_keys, _ = unpacked(asked["n_keys"])
+        doc_ids, n_askers = unpacked(asked["doc_ids"])
         found = KeyTable(shard["key"].to_numpy()).find(keys)
-        counts = [np.append(shard[side].to_numpy(), 0)[found] for side in SIDES]
-        sums = [run_sums(losses, n_keys) for losses in models.losses(keys, counts)]
+        sums = [run_sums(np.append(shard[side].to_numpy(), 0)[found], n_keys) for side in SIDES]
         losses = packed(np.column_stack([doc_ids, np.zeros_like(doc_ids), *sums]), n_askers)
         return asked.select(["sender", "settled"]).append_column("losses", losses)
 
     def add_up(replies: pa.Table) -> pa.Table:
-        parts = [unpacked(replies[name], np.int64)[0] for name in ("settled", "losses")]
+        parts = [unpacked(replies[name], len(LOSS_COLUMNS))[0] for name in ("settled", "losses")]
         columns = np.concatenate(parts).reshape(-1, len(LOSS_COLUMNS)).T
         return pa.table(list(sum_by_key(*columns)), LOSS_COLUMNS)
 
     return (
         parcels.groupBy("shard")
-        .cogroup(bigrams.groupBy("shard"))
+        .cogroup(entries.groupBy("shard"))
         .applyInArrow(reply, "sender long, settled binary, losses binary")
         .groupBy("sender")
         .applyInArrow(add_up, ", ".join(f"{name} long" for name in LOSS_COLUMNS))

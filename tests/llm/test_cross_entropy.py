@@ -18,9 +18,9 @@ def texts_about(seed: int, first_word: int, n_texts: int) -> list[str]:
     return [" ".join(chance.choices(words, weights, k=length)) for length in lengths]
 
 
-def brute_force(rows: list[tuple], target: list, background: list, min_share: float) -> list[tuple]:
+def brute_force(rows: list[tuple], target: list, background: list) -> list[tuple]:
     counts = Counter(word for text in target for word in words_of(text))
-    known = {word for word, n in counts.items() if n >= max(2, min_share * counts.total())}
+    known = {word for word, n in counts.items() if n >= 2}
 
     def bigrams(texts: list) -> list[tuple]:
         tokens = ([word if word in known else " " for word in words_of(text)] for text in texts)
@@ -58,10 +58,21 @@ def test_scores_are_those_of_plain_counting(spark, min_share):
         docs, table(spark, "documents", enumerate(target)), min_share=min_share
     )
     found = rows_of(scores)
-    assert found == brute_force(rows, target, [text for _, text in rows], min_share)
+    assert found == brute_force(rows, target, [text for _, text in rows])
     assert max(row[-1] for row in found[:30]) < sum(row[-1] for row in found[30:90]) / 60
 
 
+def test_a_word_seen_twice_is_known_however_small_its_share(spark):
+    target, background = [*texts_about(1, 0, 20), "rare pair", "rare pair"], texts_about(3, 100, 20)
+    rows = [(0, "rare pair"), (1, "never seen"), (2, "w0 rare w150 pair never")]
+    contents = rows, enumerate(target), enumerate(background)
+    corpora = [table(spark, "documents", content) for content in contents]
+    found = rows_of(cross_entropy_difference(*corpora, min_share=1.0))
+    assert found == brute_force(rows, target, background)
+    assert found[0][-1] < found[1][-1]
+    assert found == rows_of(cross_entropy_difference(*corpora))
+
+
 def test_empty_corpora_give_uniform_models_and_no_documents_no_scores(spark):
     nothing, docs = table(spark, "documents", []), table(spark, "documents", [(-3, "a b")])
     assert rows_of(cross_entropy_difference(docs, nothing, nothing)) == [(-3, 3, 1.0, 1.0, 0.0)]
