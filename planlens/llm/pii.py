@@ -222,28 +222,42 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def _spans(text: Column, recogniser: Recogniser) -> Column:
-    """Every match of one kind, with a null score if it isn't confirmed; null without matches.
+    """Every confirmed match of one kind, scored by the text around it; null if there is none.
 
-    Positions and context come from the gaps between matches, so context ends at the next match.
+    Positions come from the gaps between matches. Context is sliced from an array of characters,
+    since a substring would walk the text from its start for each match.
     """
 
-    def describe(matches: Column, gaps: Column, ends: Column) -> Column:
-        def span(match: Column, number: Column) -> Column:
-            before = F.right(gaps[number], F.lit(CHARS_BEFORE))
-            context = F.concat_ws(" ", before, F.left(gaps[number + 1], F.lit(CHARS_AFTER)))
+    def scored(places: Column, chars: Column) -> Column:
+        def span(place: Column) -> Column:
+            start, end = place["start"], place["end"]
+            n_before = F.least(start, F.lit(CHARS_BEFORE))
+            before = F.array_join(F.slice(chars, start - n_before + 1, n_before), "")
+            after = F.array_join(F.slice(chars, end + 1, CHARS_AFTER), "")
             return F.struct(
                 F.lit(recogniser.kind).alias("kind"),
-                (ends[number] - F.length(match)).alias("start"),
-                ends[number].alias("end"),
-                F.when(recogniser.confirms(match), _score(context, recogniser)).alias("score"),
+                start.alias("start"),
+                end.alias("end"),
+                _score(F.concat_ws(" ", before, after), recogniser).alias("score"),
             )
 
-        return F.transform(matches, span)
+        return F.transform(places, span)
+
+    def in_context(places: Column) -> Column:
+        spans = bind(F.split(text, ""), lambda chars: scored(places, chars))
+        return F.when(F.size(places) > 0, spans)
+
+    def describe(matches: Column, ends: Column) -> Column:
+        def place(match: Column, number: Column) -> Column:
+            bounds = (ends[number] - F.length(match)).alias("start"), ends[number].alias("end")
+            return F.when(recogniser.confirms(match), F.struct(*bounds))
+
+        return bind(F.filter(F.transform(matches, place), lambda at: at.isNotNull()), in_context)
 
     def locate(matches: Column, gaps: Column) -> Column:
         strides = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         ends = _running(strides, lambda own, earlier: own + earlier)
-        return bind(ends, lambda known_ends: describe(matches, gaps, known_ends))
+        return bind(ends, lambda known_ends: describe(matches, known_ends))
 
     def if_any(matches: Column) -> Column:
         located = bind(F.split(text, recogniser.pattern), lambda gaps: locate(matches, gaps))

@@ -83,5 +83,18 @@ def test_nearby_words_move_the_score(spark):
     assert scores == list(enumerate([0.5, 0.75, 1.0, 0.75]))
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    masked = {
+        "Phone: 212-555-0101, 212-555-0102": "Phone: [LOCAL_PHONE], [LOCAL_PHONE]",
+        "212-555-0101, 212-555-0102 (fax)": "[LOCAL_PHONE], [LOCAL_PHONE] (fax)",
+        "🙂 SSN 123-45-6789, 123-45-6780": "🙂 SSN [SSN], [SSN]",
+        "amex, ends 12/30: 3782 822463 10005": "amex, ends 12/30: [SHORT_CARD]",
+        f"call {'🙂' * 34} 212-555-0101": f"call {'🙂' * 34} [LOCAL_PHONE]",
+    }
+    too_far = f"call {'🙂' * 35} 212-555-0101"
+    found = mask_pii(table(spark, "documents", enumerate([*masked, too_far])))
+    assert rows_of(found, "doc_id", "text") == list(enumerate([*masked.values(), too_far]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(mask_pii(documents(spark, []))) == []
