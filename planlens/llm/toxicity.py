@@ -37,6 +37,9 @@ MIN_EVIDENCE = 12.0
 PENALTY = 1.0
 NEWTON_STEPS = 25
 CONJUGATE_STEPS = 12
+# Pairs of an example and a feature: up to so many are fitted in one process, more in blocks.
+LOCAL_ENTRIES = 1 << 23
+BLOCK_ENTRIES = 1 << 20
 
 
 def _characters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +110,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_grams: int = 1000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
     At most ``max_examples`` labels are used, picked by hash. Spark counts all their n-grams, and
-    the ``max_grams`` most telling become features. Other labels and rows without an id are ignored;
+    all that pass the G-test become features. Other labels and rows without an id are ignored;
     an id labelled both ways is toxic, and its longest text counts. Without examples of both kinds
     all texts get the same score, which is below 0.5 unless toxic ones are the only kind.
     """
@@ -133,12 +136,10 @@ def fit_toxicity(
         prior = np.log((n_toxic + 0.5) / (n_clean + 1))
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
 
-    telling = _telling_grams(examples, n_toxic, n_clean, max_grams)
+    telling = _telling_grams(examples, n_toxic, n_clean)
     grams, ratios = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
-    features = _features(examples, grams).toArrow().sort_by("doc_id")
-    weights, bias = _logistic_regression(
-        *from_lists(features["grams"]), ratios, features["toxic"].to_numpy()
-    )
+    total = _summing(measured(_features(examples, grams)), ratios)
+    weights, bias = _logistic_regression(total, len(grams))
     return ToxicityModel(grams, weights * ratios, bias)
 
 
@@ -158,8 +159,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Table:
-    """The n-grams most surely tied to the label by the G-test, with their log-count ratios."""
+def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
+    """All n-grams tied to the label by the G-test, with their log-count ratios."""
     counts = (
         examples.mapInArrow(_count_grams, "gram long, toxic long, clean long")
         .groupBy("gram")
@@ -176,9 +177,8 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     return (
         counts.select("gram", evidence.alias("evidence"), ratio.alias("ratio"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "gram")
-        .limit(limit)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("gram", "ascending")])
     )
 
 
@@ -196,29 +196,74 @@ def _features(examples: DataFrame, grams: np.ndarray) -> DataFrame:
     return examples.select("doc_id", "toxic", found.alias("grams"))
 
 
+class _Block:
+    """Some examples' scaled features, and their terms in the sums that Newton's method needs."""
+
+    def __init__(self, features: pa.Table, ratios: np.ndarray):
+        self.grams, n_grams = from_lists(features["grams"])
+        self.rows, self.values = owners_of(n_grams), ratios[self.grams]
+        self.toxic, self.n_features = features["toxic"].to_numpy(), len(ratios)
+
+    def _margins(self, weights: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.rows, self.values * weights[self.grams], len(self.toxic))
+        return sums + weights[-1]
+
+    def _per_weight(self, errors: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.grams, self.values * errors[self.rows], self.n_features)
+        return np.append(sums, errors.sum())
+
+    def misfit(self, weights: np.ndarray) -> np.ndarray:
+        against = np.where(self.toxic, -1, 1) * self._margins(weights)
+        return np.logaddexp(0, against).sum(keepdims=True)
+
+    def descent(self, weights: np.ndarray) -> np.ndarray:
+        return self._per_weight(self.toxic - _probability(self._margins(weights)))
+
+    def curvature(self, weights: np.ndarray, change: np.ndarray) -> np.ndarray:
+        scores = _probability(self._margins(weights))
+        return self._per_weight(scores * (1 - scores) * self._margins(change))
+
+
+def _summing(features: DataFrame, ratios: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function that sums a term of :class:`_Block` over all examples, always in the same order.
+
+    Features that fit are collected once. Otherwise they stay on Spark, and each sum is a job.
+    """
+    n_entries = features.agg(F.sum(F.size("grams"))).first()[0]
+    if n_entries <= LOCAL_ENTRIES:
+        whole = _Block(features.toArrow().sort_by("doc_id"), ratios)
+        return lambda term, *arguments: term(whole, *arguments)
+
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(n_entries // BLOCK_ENTRIES + 1)).alias("block")
+    members = F.sort_array(F.collect_list(F.struct("doc_id", "toxic", "grams")))
+    blocks = measured(features.groupBy(number).agg(members.alias("members")))
+
+    def total(term: Callable[..., np.ndarray], *arguments: np.ndarray) -> np.ndarray:
+        def per_block(batch: pa.Array) -> pa.Array:
+            own = (_Block(pa.Table.from_struct_array(rows.values), ratios) for rows in batch)
+            return pa.array([term(block, *arguments) for block in own], pa.list_(pa.float64()))
+
+        terms = F.arrow_udf(per_block, "array<double>")("members").alias("terms")
+        parts = blocks.select("block", terms).toArrow().sort_by("block")
+        return sum(part.values.to_numpy() for part in parts["terms"])
+
+    return total
+
+
 def _logistic_regression(
-    grams: np.ndarray, n_grams: np.ndarray, ratios: np.ndarray, toxic: np.ndarray
+    total: Callable[..., np.ndarray], n_features: int
 ) -> tuple[np.ndarray, float]:
     """The ridge-penalised weights of the scaled features, and the bias, by Newton's method."""
-    rows, values = owners_of(n_grams), ratios[grams]
-    penalties = np.append(np.full(len(ratios), PENALTY), 0)
-
-    def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * weights[grams], len(toxic)) + weights[-1]
-
-    def per_weight(errors: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(grams, values * errors[rows], len(ratios)), errors.sum())
+    penalties = np.append(np.full(n_features, PENALTY), 0)
 
     def loss(weights: np.ndarray) -> float:
-        misfit = np.logaddexp(0, np.where(toxic, -1, 1) * margins(weights)).sum()
-        return misfit + penalties @ weights**2 / 2
+        return total(_Block.misfit, weights)[0] + penalties @ weights**2 / 2
 
-    weights = np.zeros(len(ratios) + 1)
+    weights = np.zeros(n_features + 1)
     for _ in range(NEWTON_STEPS):
-        scores = _probability(margins(weights))
         step = _solve(
-            lambda change: per_weight(scores * (1 - scores) * margins(change)) + penalties * change,
-            per_weight(toxic - scores) - penalties * weights,
+            lambda change: total(_Block.curvature, weights, change) + penalties * change,
+            total(_Block.descent, weights) - penalties * weights,
         )
         while loss(weights + step) > loss(weights) + 1e-9:
             step /= 2

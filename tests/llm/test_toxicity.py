@@ -3,9 +3,10 @@ import random
 import numpy as np
 import pytest
 
+from planlens.llm import toxicity
 from planlens.llm.toxicity import WINDOW_CHARS, drop_toxic, fit_toxicity
 from tests.builders import rows_of
-from tests.llm.builders import ODD_TEXTS, documents, prose, table
+from tests.llm.builders import ODD_TEXTS, documents, frame, prose, table
 
 # Insults made up for the test.
 INSULTS = ["zorblat", "Snurfwit", "пустомох"]
@@ -61,6 +62,30 @@ def test_the_layout_of_the_rows_does_not_change_the_model(spark, model):
     assert (again.weights.tolist(), again.bias) == (model.weights.tolist(), model.bias)
 
 
+def test_rare_insults_count_however_many_common_ones_there_are(spark):
+    # Insults made up for the test, of random letters.
+    common = " ".join(prose(random.Random(7), 400, "abcdefghijklm"))
+    made = [common] * 40 + ["zorzust"] * 20 + ["quury"] * 100
+    known = [(doc_id, None, int(doc_id < 60)) for doc_id in range(len(made))]
+    broad = fit_toxicity(documents(spark, made), table(spark, "labels", known))
+    rare, unseen = scores(spark, broad, ["zorzust", "wywyw"])
+    assert len(broad.grams) > 1000 and rare > max(unseen, 0.5)
+
+
+def test_features_that_stay_on_spark_give_the_same_sums(spark, monkeypatch):
+    rows = [(doc_id, doc_id % 3 == 0, list(range(doc_id % 4))) for doc_id in range(30)]
+    features = frame(spark, "doc_id long, toxic boolean, grams array<int>", rows)
+    ratios, weights = np.array([0.5, -1.0, 2.0]), np.array([0.3, 0.2, -0.4, 0.1])
+    collected = toxicity._summing(features, ratios)
+    monkeypatch.setattr(toxicity, "LOCAL_ENTRIES", 0)
+    monkeypatch.setattr(toxicity, "BLOCK_ENTRIES", 10)
+    in_blocks = toxicity._summing(features, ratios)
+    block = toxicity._Block
+    for term, *further in [(block.misfit,), (block.descent,), (block.curvature, -weights)]:
+        expected = collected(term, weights, *further)
+        assert in_blocks(term, weights, *further) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("known", [[], [(0, 1, 0)], [(0, 1, 0), (1, 1, 0), (2, 1, 1)]])
 def test_too_few_labels_condemn_nothing(spark, known):
     unsure = fit_toxicity(documents(spark, ODD_TEXTS[: len(known)]), table(spark, "labels", known))
