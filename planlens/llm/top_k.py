@@ -7,10 +7,11 @@ adds every term's weighted postings into dense score arrays and passes on only i
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.llm.arrays import from_lists, offsets_of, owners_of, ranges, runs_of
@@ -20,23 +21,33 @@ from planlens.storage import measured
 
 # The score arrays of this many queries still fit the processor's cache.
 QUERIES_PER_SWEEP = 32
-MAX_SQUARED_NORM = 9.2e18
-MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# No score exceeds the product of its two norms, so below this one it fits 64 bits.
+LONG_NORM_PRODUCT = 9.2e18
+# Doubles from this size on are whole numbers.
+WHOLE_DOUBLES = 2.0**52
+# An ``overflow`` sorts as its score does: the side of the 64-bit range, then the score's bytes.
+BELOW, WITHIN, ABOVE = b"\0", b"\1", b"\2"
+OVERFLOW_BYTES = 264
+MATCHES = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.binary()}
+)
 
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Sparse rows in which component x weighs floor(scale * x), and zeros are left out.
 
-    Vectors that are null or hold null or non-finite components give no row, nor do those so long
-    that their scores could overflow 64 bits. An empty vector scores 0 against everything.
+    Weights are whole numbers held as doubles, since they can exceed 64 bits. Vectors that are null
+    or hold null or non-finite components give no row. An empty vector scores 0 against everything.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    entries = F.transform(
-        scaled, lambda value, term: F.struct(term.alias("term"), F.floor(value).alias("weight"))
-    )
+
+    def entry(component: Column, term: Column) -> Column:
+        value = component.cast("double") * scale
+        weight = F.when(F.abs(value) < WHOLE_DOUBLES, F.floor(value)).otherwise(value)
+        return F.struct(term.alias("term"), weight.alias("weight"))
+
+    entries = F.transform("embedding", entry)
     return (
-        embeddings.where(is_finite_vector(F.col("embedding")) & (squared_norm < MAX_SQUARED_NORM))
+        embeddings.where(is_finite_vector(F.col("embedding")))
         .select("vec_id", F.filter(entries, lambda entry: entry["weight"] != 0).alias("entries"))
         .selectExpr("vec_id", "entries.term AS terms", "entries.weight AS weights")
     )
@@ -55,7 +66,8 @@ def top_k_matches(
 
     Every row is a candidate, also at a score of 0 or less, and ties go to the lower id. Of rows
     that share an id the greatest counts, rows without an id or arrays are left out, and other
-    columns are ignored. Without queries or rows the result is empty.
+    columns are ignored. Without queries or rows the result is empty. A match whose score doesn't
+    fit 64 bits keeps its exact rank, and its ``score`` is null.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -64,12 +76,16 @@ def top_k_matches(
     n_blocks, n_shards = queries.count() // block_queries + 1, rows.count() // shard_rows + 1
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search(block, shard, k, skip_own_id), MATCHES)
+        tiles = product(_by_length(block), _by_length(shard))
+        found = (batch for tile in tiles for batch in _search(*tile, k, skip_own_id))
+        return pa.Table.from_batches(found, MATCHES)
 
     blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
     shards = _dealt(rows, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    best = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score long")
-    merged = first_n(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    best = blocks.cogroup(shards).applyInArrow(
+        search, "query_id long, vec_id long, score long, overflow binary"
+    )
+    merged = first_n(best, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k, "rank")
     return merged.select("query_id", "rank", "vec_id", "score")
 
 
@@ -92,21 +108,29 @@ def _inverted(rows: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray, np.nda
     vocabulary, counts = runs_of(terms[order])
     cuts = offsets_of(counts)[1:-1]
     positions = np.split(owners_of(lengths)[order], cuts)
-    weights = np.split(from_lists(rows["weights"])[0][order].astype(dtype), cuts)
-    return dict(zip(vocabulary.tolist(), zip(positions, weights)))
+    weights = from_lists(rows["weights"])[0][order]
+    weights = np.frompyfunc(int, 1, 1)(weights) if dtype is object else weights.astype(dtype)
+    return dict(zip(vocabulary.tolist(), zip(positions, np.split(weights, cuts))))
 
 
-def _largest_norm(rows: pa.Table) -> float:
+def _norms(rows: pa.Table) -> np.ndarray:
     weights, lengths = from_lists(rows["weights"])
-    return np.sqrt(np.bincount(owners_of(lengths), weights.astype(float) ** 2).max(initial=0))
+    return np.sqrt(np.bincount(owners_of(lengths), weights.astype(float) ** 2, len(rows)))
+
+
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    """The very long rows apart from the others, so that only their pairs need slow integers."""
+    if not len(rows):
+        return []
+    is_long = _norms(rows) ** 2 >= LONG_NORM_PRODUCT
+    return [rows.filter(chosen) for chosen in (~is_long, is_long) if chosen.any()]
 
 
 def _search(
     block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
-    if not len(block) or not len(shard):
-        return
-    dtype = np.int32 if _largest_norm(block) * _largest_norm(shard) < 2**30 else np.int64
+    bound = _norms(block).max(initial=1) * _norms(shard).max(initial=1)
+    dtype = np.int32 if bound < 2**30 else np.int64 if bound < LONG_NORM_PRODUCT else object
     postings, row_ids = _inverted(shard, dtype), shard["vec_id"].to_numpy()
     for start in range(0, len(block), QUERIES_PER_SWEEP):
         queries = block.slice(start, QUERIES_PER_SWEEP)
@@ -132,4 +156,15 @@ def _best(
     order = np.lexsort((row_ids[row], -scores[query, row], query))
     chosen = order[ranges(0, np.bincount(query)) < k]
     query, row = query[chosen], row[chosen]
-    return pa.record_batch([query_ids[query], row_ids[row], scores[query, row]], schema=MATCHES)
+    columns = [query_ids[query], row_ids[row], *_with_overflow(scores[query, row].tolist())]
+    return pa.record_batch(columns, schema=MATCHES)
+
+
+def _with_overflow(scores: list[int]) -> tuple[list[int | None], list[bytes]]:
+    """The scores that fit 64 bits, null for the others, and the ``overflow`` of each."""
+    fitting, overflows = list(scores), [WITHIN] * len(scores)
+    for at, score in enumerate(scores):
+        if not -(2**63) <= score < 2**63:
+            side = ABOVE if score > 0 else BELOW
+            fitting[at], overflows[at] = None, side + score.to_bytes(OVERFLOW_BYTES, signed=True)
+    return fitting, overflows

@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from planlens.llm.jobs import exact_top_k
@@ -17,7 +18,8 @@ def brute_force(vectors: dict[int, list], k: int) -> list[tuple]:
     for query in (key for key in sorted(weights) if key % 3 == 0):
         scores = {key: sum(x * y for x, y in zip(weights[query], weights[key])) for key in weights}
         best = sorted(weights.keys() - {query}, key=lambda key: (-scores[key], key))[:k]
-        expected += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
+        fitting = {key: score for key, score in scores.items() if -(2**63) <= score < 2**63}
+        expected += [(query, rank, key, fitting.get(key)) for rank, key in enumerate(best, 1)]
     return expected
 
 
@@ -26,14 +28,24 @@ def test_matches_are_those_of_brute_force(spark, k, tiles):
     chance, values = random.Random(5), [0.0, 0.0, 0.0, 0.5, -0.25, 1.0, -(2.0**-10)]
     vectors = {key: chance.choices(values, k=chance.randint(4, 6)) for key in range(-10, 90)}
     vectors |= dict.fromkeys(range(90, 140), [1.0] * 6) | {141: [], 144: [0.0]}
-    vectors |= {147: [2.0**20, 1.0], 148: [2.0**21, -1.0]}
-    unusable = [None, [1.0, None], [float("nan")], [float("inf")], [3e38]]
+    vectors |= {147: [2.0**20, 1.0], 148: [2.0**21, -1.0], 312: [float(np.float32(3e38))]}
+    unusable = [None, [1.0, None], [float("nan")], [float("inf")]]
     rows = [*vectors.items(), (0, vectors[0]), (None, [1.0]), *zip(range(300, 400, 3), unusable)]
     sparse = quantised(table(spark, "embeddings", rows))
     found = top_k_matches(sparse.where("vec_id % 3 = 0"), sparse, k, **tiles)
     assert rows_of(found) == brute_force(vectors, k)
 
 
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    vectors = {0: [1.0, 0.5], 1: [0.5, 1.0], 3: [2e7, 0.0], 4: [3e7, 0.0], 5: [-3e7, 1.0], 12: []}
+    vectors |= {6: [2.0**100, 2.0**100, 1.0], 7: [2.0**100, -(2.0**100), 1.0], 9: [3e7, 0.0, 1.0]}
+    sparse = quantised(table(spark, "embeddings", vectors.items()))
+    found = rows_of(top_k_matches(sparse.where("vec_id % 3 = 0"), sparse, 8, shard_rows=4))
+    assert found == brute_force(vectors, 8)
+    scores = {(query, row): score for query, _, row, score in found}
+    assert (scores[0, 3], scores[6, 7], scores[3, 4]) == (20_000_000 * 65536, 65536, None)
+
+
 def test_a_query_without_candidates_has_no_matches(spark):
     nothing, one = (quantised(table(spark, "embeddings", rows)) for rows in ([], [(0, [1.0])]))
     assert rows_of(top_k_matches(one, nothing, 5)) == rows_of(top_k_matches(nothing, one, 5)) == []
