@@ -35,6 +35,7 @@ def mental_health_plan_clusters(searches: DataFrame, benefits: DataFrame, k: int
 
     There are ``k`` clusters unless there are fewer distinct profiles. All plans are summed into the
     cells of a fixed grid, and k-means runs on the cells' means, weighted by their number of plans.
+    From that start, Lloyd's method runs on the profiles themselves until the centres settle.
     """
     plans = materialize(cost_profiles(searches, benefits))
     cell = F.array(*(F.floor(F.col(name) * GRID_STEPS) for name in PROFILE))
@@ -46,7 +47,7 @@ def mental_health_plan_clusters(searches: DataFrame, benefits: DataFrame, k: int
     _, counts, totals = map(np.array, zip(*cells))
     means = totals / counts[:, None]
     _, centres = min(_k_means(means, counts, min(k, len(cells)), seed) for seed in range(RESTARTS))
-    centres = _fill_empty_clusters(plans, centres, k)
+    centres = _settled(plans, _fill_empty_clusters(plans, centres, k))
     return plans.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
 
@@ -78,6 +79,19 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.transform(F.lit(centres), candidate))
 
 
+def _settled(profiles: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to the mean of its profiles, until a step brings no new centres."""
+    k, seen = len(centres), []
+    mean = F.array(*(exact_sum(F.col(name)) / F.count("*") for name in PROFILE)).alias("mean")
+    while centres not in seen:
+        seen.append(centres)
+        assigned = profiles.withColumn("cluster_no", _nearest(centres)["cluster_no"])
+        centres = [row.mean for row in sorted(assigned.groupBy("cluster_no").agg(mean).collect())]
+        if len(centres) < k:
+            centres = _fill_empty_clusters(profiles, centres, k)
+    return _fill_empty_clusters(profiles, centres, k)
+
+
 def _fill_empty_clusters(
     profiles: DataFrame, centres: list[list[float]], k: int
 ) -> list[list[float]]:

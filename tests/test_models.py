@@ -127,6 +127,22 @@ def test_there_are_fewer_clusters_only_with_fewer_profiles(spark, n_profiles):
     assert {number for _, number in assigned} == set(range(min(n_profiles, 5)))
 
 
+def test_profiles_in_one_grid_cell_each_join_the_nearest_mean(spark):
+    terms = {
+        "benefit_type": codes.MENTAL_OUTPATIENT, "covered": True, "network_tier": codes.IN_NETWORK
+    }
+    rows = [
+        terms | {"search_id": 1, "plan_id": str(i), "coinsurance_rate": i * i / 12_000}
+        for i in range(30)
+    ]
+    found = clusters.mental_health_plan_clusters(
+        table(spark, "searches", [search(1)]), table(spark, "stored_benefits", rows)
+    )
+    shares, numbers = map(np.array, zip(*rows_of(found, "mental_out", "cluster_no")))
+    means = np.array([shares[numbers == number].mean() for number in range(5)])
+    assert abs(shares - means[numbers]) == pytest.approx(abs(shares[:, None] - means).min(axis=1))
+
+
 @pytest.mark.parametrize("job", [learn.premium_model, learn.metal_level_model])
 def test_nothing_to_learn_from_is_an_error_unless_there_is_nothing_to_predict(
     spark, job, empty_dir, tmp_path
