@@ -23,10 +23,13 @@ NEEDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Pages and CSV files run to 100 kB a row, so the default of 4096 rows is too large a batch.
+READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+MAX_READER_BATCH_ROWS = 512
+
 SQL_DEFAULTS = NEEDED_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
-    # Pages and CSV files run to 100 kB a row, so the default of 4096 rows is too large a batch.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    READER_BATCH_ROWS: str(MAX_READER_BATCH_ROWS),
     # The tables compress ten- to fortyfold, so files are far larger than they look.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "256k",
@@ -54,9 +57,11 @@ def build_session(
 
 
 def use_needed_settings(spark: SparkSession) -> None:
-    """Turn on ``NEEDED_SETTINGS`` in a session that may have been built elsewhere."""
+    """Turn on ``NEEDED_SETTINGS`` and small reader batches, also in a session built elsewhere."""
     for key, value in NEEDED_SETTINGS.items():
         spark.conf.set(key, value)
+    if int(spark.conf.get(READER_BATCH_ROWS)) > MAX_READER_BATCH_ROWS:
+        spark.conf.set(READER_BATCH_ROWS, MAX_READER_BATCH_ROWS)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -15,7 +15,13 @@ from planlens.functions.json_text import as_written
 from planlens.operators.keyed import split_by_keys
 from planlens.operators.ordered import has_large_group, look_back, total
 from planlens.schemas import ANY, FLAG, NUMBER, PAGE, TEXT, record, records
-from planlens.sources.pages import decode_pages, distinct_pages, page_facts, plan_documents
+from planlens.sources.pages import (
+    decode_pages,
+    distinct_pages,
+    page_facts,
+    plan_documents,
+    without_good_bodies,
+)
 from planlens.storage import measured
 
 BENEFITS = records(
@@ -88,6 +94,17 @@ def plan_rows(pages: DataFrame, *keep: str) -> DataFrame:
     return plans.select(*PAGE, *keep, "plan_pos", "plan.*")
 
 
+def plan_or_page_rows(pages: DataFrame, *keep: str) -> DataFrame:
+    """:func:`plan_rows`, and one row with a null ``plan_pos`` for each page without plans.
+
+    Failed pages keep what :func:`planlens.sources.pages.error_rows` needs. This is the form in
+    which to store decoded pages, since a row stays small however many plans its page has.
+    """
+    own = (*PAGE, *keep, "http_status", "error_kind", "body")
+    each_plan = F.posexplode_outer("plans").alias("plan_pos", "plan")
+    return without_good_bodies(pages).select(*own, each_plan).select(*own, "plan_pos", "plan.*")
+
+
 def landed_plans(raw_pages: DataFrame, fields: StructType) -> DataFrame:
     """:func:`plan_rows` of the distinct good pages among landed answers."""
     return plan_rows(decode_for_tables(distinct_pages(raw_pages), fields))

@@ -48,7 +48,7 @@ def measured(rows: DataFrame, *partition_by: str) -> DataFrame:
     The rows must hold no variants: nested in arrays, those don't read back intact from Parquet.
     """
     spark = rows.sparkSession
-    folder = f"{shared_root(spark)}/planlens-scratch-{uuid.uuid4().hex}"
+    folder = _new_scratch_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
@@ -57,12 +57,23 @@ def measured(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` among several writes. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    """Share ``rows`` among several writes, as a scratch table that is removed after the block.
+
+    Spark's own cache builds batches of 10,000 rows on the heap, however large each row is. As for
+    :func:`measured`, the rows must hold no variants.
+    """
+    spark = rows.sparkSession
+    folder = _new_scratch_folder(spark)
     try:
-        yield rows
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        rows.unpersist()
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/planlens-scratch-{uuid.uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str):

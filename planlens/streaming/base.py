@@ -15,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from planlens.operators.keyed import join_null_safe
 from planlens.schemas import INT, TABLES, record
+from planlens.session import use_needed_settings
 from planlens.sinks.batches import BatchTable
 from planlens.storage import is_file
 
 
 def read_page_stream(spark: SparkSession, path: str, max_batch_bytes: int = 8 << 30) -> DataFrame:
     """The Parquet files of landed answers at ``path`` as a stream, in batches of bounded size."""
+    # A stream copies the session's settings when it starts, so they can't wait for its batches.
+    use_needed_settings(spark)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a file.
         folder, _, name = path.rpartition("/")

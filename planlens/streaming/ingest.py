@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from planlens.quality.rules import SECONDS_PER_DAY
 from planlens.schemas import INT, LONG, PAGE, TEXT, record
 from planlens.sinks.batches import BatchTable, write_together
-from planlens.sources.flatten import decode_for_tables, plan_rows
-from planlens.sources.pages import distinct_pages, error_rows, without_good_bodies
+from planlens.sources.flatten import decode_for_tables, plan_or_page_rows
+from planlens.sources.pages import distinct_pages, error_rows
 from planlens.sources.tables import spread
 from planlens.sources.typed_tables import PLAN_FIELDS, TYPED_TABLES, typed_tables, whole_plans
 from planlens.storage import cached, find_paths
@@ -43,14 +43,15 @@ class PageIngest(PageJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         rows = rows.withColumn("day", F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_DAY))
         new = distinct_pages(spread(rows, PAGE), self.taken_before(rows, batch))
-        decoded = decode_for_tables(new, PLAN_FIELDS).select(
-            *PAGE, "day", "http_status", "error_kind", "body", whole_plans().alias("plans")
-        )
-        with cached(without_good_bodies(decoded)) as pages:
+        decoded = decode_for_tables(new, PLAN_FIELDS).withColumn("plans", whole_plans())
+        unnested = plan_or_page_rows(decoded, "day").withColumn("id", F.col("id").cast("string"))
+        with cached(unnested) as stored:
+            plans = stored.where(F.isnotnull("plan_pos"))
+            pages = stored.where(F.zeroifnull("plan_pos") == 0)
             keys = pages.select(*PAGE, "day", F.lit(batch).alias("batch"))
             writer = keys.hint("rebalance", "day").write.partitionBy("day", "batch")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.keys_dir, "overwrite")
-            outputs = typed_tables(plan_rows(pages)) | {"errors": error_rows(pages)}
+            outputs = typed_tables(plans) | {"errors": error_rows(pages)}
             write_together(self.tables, outputs, batch)
 
     def taken_before(self, rows: DataFrame, batch: int) -> DataFrame | None:

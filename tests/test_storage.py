@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from planlens.storage import materialize, measured, output_folder, shared_root
+from planlens.storage import cached, find_paths, materialize, measured, output_folder, shared_root
 from tests.builders import settings
 
 
@@ -31,3 +31,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_materialized_rows_are_not_computed_again(spark):
     rows = materialize(spark.range(3).selectExpr("java_method('java.lang.System', 'nanoTime')"))
     assert rows.collect() == rows.collect()
+
+
+def test_shared_rows_lie_in_files_that_go_even_if_a_write_fails(spark):
+    with pytest.raises(OSError), cached(spark.range(3)) as rows:
+        files = rows.inputFiles()
+        assert files and rows.count() == 3 and not rows.storageLevel.useMemory
+        raise OSError
+    assert not any(find_paths(spark, path) for path in files)

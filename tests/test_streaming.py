@@ -8,11 +8,13 @@ import pytest
 
 from planlens.jobs import follow
 from planlens.schemas import INT, TEXT, record
+from planlens.sinks.batches import write_together
 from planlens.sql_definitions import sql_definitions
+from planlens.streaming import ingest
 from planlens.streaming.base import LiveTable, read_page_stream
 from planlens.streaming.ingest import PageIngest
 from planlens.streaming.monitors import SearchCompletion
-from tests.builders import arrow_table, at, body, page, read_rows, rows_of
+from tests.builders import arrow_table, at, body, page, plan, read_rows, rows_of
 from tests.comparing import assert_same_table, sql_result
 
 JOBS = [
@@ -111,3 +113,31 @@ def test_a_micro_batch_looks_up_only_the_keys_of_its_own_days(spark, tmp_path, l
     days = spark.createDataFrame([(int(at(days=1).timestamp()) // 86400,)], "day long")
     taken = PageIngest(spark, out_dir).taken_before(days, batch=1)
     assert rows_of(taken, "search_id") == [(1,)] and len(taken.inputFiles()) == 1
+
+
+def test_a_micro_batch_is_not_held_in_memory(spark, tmp_path, land, out_dir, monkeypatch, capsys):
+    def explain_and_write(tables, rows, batch):
+        for frame in rows.values():
+            frame.explain()
+        write_together(tables, rows, batch)
+
+    monkeypatch.setattr(ingest, "write_together", explain_and_write)
+    land([page(1, 1, body([plan("A"), None, plan(7)])), page(1, 2, body([])), page(2, 1, None)])
+    counts = follow.stream_page_ingest(spark, str(tmp_path), out_dir)
+    explained = capsys.readouterr().out
+    assert "FileScan parquet" in explained and "InMemoryRelation" not in explained
+    assert rows_of(counts) == [(1, 1, 3, 2, 2, 0), (2, 1, 0, 0, 0, 1)]
+    assert rows_of(PageIngest(spark, out_dir).read("plans"), "plan_id") == [(None,), ("7",), ("A",)]
+    keys = spark.read.parquet(f"{out_dir}/ingested_pages")
+    assert rows_of(keys, "search_id", "page_no") == [(1, 1), (1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize(("given", "used"), [("4096", "512"), ("64", "64")])
+def test_a_stream_reads_few_bodies_at_a_time_in_any_session(spark, odd_dir, out_dir, given, used):
+    setting, seen = "spark.sql.parquet.columnarReaderBatchSize", []
+    plain = spark.newSession()
+    plain.conf.set(setting, given)
+    job = PageIngest(plain, out_dir)
+    job.write_batch = lambda rows, _: seen.append(rows.sparkSession.conf.get(setting))
+    job.start(read_page_stream(plain, f"{odd_dir}/raw_pages.parquet")).awaitTermination()
+    assert seen == [used]
