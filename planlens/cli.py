@@ -78,6 +78,6 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> No
 
     result = job(build_session(), **options)
     if csv_dir:
-        write_csv(result, csv_dir)
+        write_csv(result, csv_dir, compression="none")
     else:
         result.show(n_rows, truncate=50)

@@ -1,11 +1,13 @@
-"""Plain CSV and Parquet outputs. Each is a folder of part files and replaces the one before."""
+"""CSV and Parquet outputs. Each is a folder of part files and replaces the one before."""
+
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from planlens.functions.columns import exact_column
-from planlens.storage import find_paths, is_file
+from planlens.storage import file_size, find_paths, is_file
 
 # By default Spark escapes quotes with a backslash and trims values. Most readers expect neither.
 CSV_DIALECT = {
@@ -15,6 +17,11 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+CSV_COMPRESSION = "spark.planlens.csvCompression"
+# Plan tables take ten to forty times as much room in CSV as in the Parquet they are made from.
+MAX_PLAIN_SOURCE_BYTES = 16 << 20
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 
 def parquet_options(schema: StructType) -> dict[str, int]:
     """Pages get small row groups, so that no reader has to hold thousands of bodies at once."""
@@ -30,8 +37,20 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV with a header, even without rows; quotes are doubled and nested cells are JSON."""
+def _csv_compression(rows: DataFrame) -> str:
+    spark = rows.sparkSession
+    if chosen := spark.conf.get(CSV_COMPRESSION, None):
+        return chosen
+    sizes = accumulate(file_size(spark, uri) for uri in rows.inputFiles())
+    return "gzip" if any(size > MAX_PLAIN_SOURCE_BYTES for size in sizes) else "none"
+
+
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write CSV with a header, even without rows; quotes are doubled and nested cells are JSON.
+
+    Unless ``compression`` or the setting ``CSV_COMPRESSION`` names a codec or ``none``, rows made
+    from files of more than ``MAX_PLAIN_SOURCE_BYTES`` are written as ``.csv.gz``, others plain.
+    """
     nested = (ArrayType, MapType, StructType, VariantType)
     as_json = {
         field.name: F.to_json(exact_column(field.name))
@@ -39,7 +58,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
         if isinstance(field.dataType, nested)
     }
     writer = _replacing(rows.withColumns(as_json) if as_json else rows, path)
-    writer.options(**CSV_DIALECT).csv(path)
+    writer = writer.options(**CSV_DIALECT, **FAST_GZIP)
+    writer.csv(path, compression=compression or _csv_compression(rows))
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

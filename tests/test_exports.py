@@ -5,9 +5,11 @@ import json
 import pytest
 
 from planlens.jobs import analyse, flatten, load
+from planlens.sinks import files
 from planlens.sinks.files import write_csv
 from planlens.sources.wide_plans import drop_columns, plans_table
-from tests.builders import body, page, plan, read_csv, rows_of, table, write_tables
+from planlens.storage import measured
+from tests.builders import body, page, plan, read_csv, rows_of, settings, table, write_tables
 
 AWKWARD = [
     "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "\r", "back\\slash\\", '\\"', " pad ", "#", "安"
@@ -30,6 +32,15 @@ def test_awkward_text_survives_csv(spark, out_dir):
     assert read_csv(out_dir) == (["text", "n"], sorted([text, "1"] for text in AWKWARD))
 
 
+def test_large_tables_stay_plain_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "MAX_PLAIN_SOURCE_BYTES", 0)
+    rows = measured(spark.range(1))
+    write_csv(rows, f"{tmp_path}/argument", compression="none")
+    with settings(spark, {files.CSV_COMPRESSION: "none"}):
+        write_csv(rows, f"{tmp_path}/setting")
+    assert read_csv(f"{tmp_path}/argument") == read_csv(f"{tmp_path}/setting") == (["id"], [["0"]])
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")

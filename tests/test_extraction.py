@@ -1,3 +1,4 @@
+import gzip
 import json
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from planlens.jobs import analyse, check, collect, flatten, follow, load
 from planlens.schemas import PLACE
+from planlens.sinks import files
 from planlens.sources.extraction import crawl, crawl_and_clean, crawl_status, extract, extract_place
 from planlens.sources.paging import FIRST_REQUEST, ClientTransport, fetch_pages, page_through
 from planlens.sources.replay import ReplayTransport
@@ -151,6 +153,18 @@ def test_the_summary_counts_the_rows_that_were_written(spark, odd_dir, out_dir):
         assert sorted(written) == counted
 
 
+def test_large_tables_are_compressed_and_keep_every_record(spark, odd_dir, tmp_path, monkeypatch):
+    collect.extract_plan_tables(spark, odd_dir, f"{tmp_path}/small")
+    monkeypatch.setattr(files, "MAX_PLAIN_SOURCE_BYTES", 1000)
+    collect.extract_plan_tables(spark, odd_dir, f"{tmp_path}/large")
+    for name in ("plans_df", "benefit_info", "deductibles_df"):
+        plain, packed = (list(tmp_path.glob(f"{run}/{name}/part-*")) for run in ("small", "large"))
+        assert 2 * sum(p.stat().st_size for p in packed) < sum(p.stat().st_size for p in plain)
+        for part in packed:
+            part.with_suffix("").write_bytes(gzip.decompress(part.read_bytes()))
+        assert read_csv(f"{tmp_path}/large/{name}") == read_csv(f"{tmp_path}/small/{name}")
+
+
 def test_an_extraction_gives_the_tables_that_its_landed_pages_export(spark, odd_dir, out_dir):
     searches, raw_pages = read_tables(spark, odd_dir, "searches", "raw_pages")
     done = extract(searches, ReplayTransport(raw_pages), out_dir)
