@@ -1,7 +1,8 @@
 """The archive: one set of stored tables for every search, in whichever form it was kept.
 
-Which origin a search takes, and which occurrence of each plan, is decided on narrow keys. The
-nested benefits and deductibles are decoded once and meet only that short list.
+Which origin a search takes, and which occurrence of each plan, is decided on narrow keys. Pages
+and files are decoded once. Only the rows of listings that may need mending are shuffled; all others
+go straight from where they lie into the archive.
 """
 
 from functools import partial, reduce
@@ -10,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlens.functions.json_text import string_value
-from planlens.operators.keyed import join_null_safe
+from planlens.operators.keyed import join_null_safe, split_by_keys
 from planlens.schemas import LISTING
 from planlens.session import run_together
 from planlens.sinks.files import write_parquet
-from planlens.sinks.stored import numbered_plans, write_stored_tables
+from planlens.sinks.stored import decoded_answers, numbered_plans, write_stored_tables
 from planlens.sources.flatten import benefit_rows, deductible_rows
 from planlens.sources.old_csv import read_whole_plans
-from planlens.sources.pages import split_error_pages
+from planlens.sources.pages import error_rows
 from planlens.sources.typed_tables import typed_plans
 from planlens.storage import measured
 
@@ -41,45 +42,53 @@ def backfill_plan_archive(
     ``quarantine`` with its ``search_id``, ``origin``, ``reason`` and ``content``.
     """
     spark = raw_pages.sparkSession
-    from_pages, records, (_, failed) = run_together(
+    decoded, records = run_together(
         spark,
-        lambda: measured(numbered_plans(raw_pages).withColumn("id", string_value(F.col("id")))),
+        partial(decoded_answers, raw_pages, string_value(F.col("id"))),
         lambda: measured(read_whole_plans(csv_files)),
-        partial(split_error_pages, raw_pages),
     )
+    # Within a search and origin, ``arrival`` orders the plans without having to count them.
+    position = F.col("plan_pos")
+    page_start = F.shiftleft(F.col("page_no").cast("long"), 32)
+    from_pages = decoded.withColumn("arrival", page_start + position)
     from_csv = records.where(F.isnull("problem")).withColumn("plan_pos", F.col("record_no") - 1)
-    nested = {PAGES: from_pages, CSV: from_csv}
-    listed = {origin: typed_plans(rows, *OCCURRENCE) for origin, rows in nested.items()}
-    occurrences = _stacked(listed | {STORED: plans.dropDuplicates(OCCURRENCE)})
-    chosen = measured(_first_occurrences(occurrences.where(_has_id())))
-
-    def taken(rows: DataFrame, origin: str, keys: list[str]) -> DataFrame:
-        return rows.join(chosen.where(F.col("origin") == origin), keys, "semi")
-
-    nested = {origin: taken(rows, origin, OCCURRENCE) for origin, rows in nested.items()}
-    headings = taken(plans, STORED, OCCURRENCE).select(*LISTING, "plan_name", "premium").distinct()
-    tables = [occurrences.join(chosen, ["origin", *OCCURRENCE], "semi")]
-    for unnest, stored_rows in (
-        (benefit_rows, benefits.drop("plan_name", "premium").join(headings, list(LISTING))),
-        (deductible_rows, taken(deductibles, STORED, list(LISTING))),
-    ):
+    from_csv = from_csv.withColumn("arrival", position)
+    listed = {
+        PAGES: typed_plans(numbered_plans(from_pages), *OCCURRENCE, "arrival"),
+        CSV: typed_plans(from_csv, *OCCURRENCE, "arrival"),
+        STORED: plans.withColumn("arrival", position),
+    }
+    occurrences = _stacked(listed)
+    contested = measured(_contested_listings(occurrences.where(_has_id())))
+    taken = {origin: _taken(rows, origin, contested) for origin, rows in listed.items()}
+    nested = {
+        origin: _taken(rows.withColumn("plan_id", F.col("id")), origin, contested)
+        for origin, rows in {PAGES: from_pages, CSV: from_csv}.items()
+    }
+
+    headings = measured(taken[STORED].select(*LISTING, "plan_name", "premium"))
+    identified = plans.where(_has_id()).select(*LISTING)
+    (own_benefits, lone_benefits), (own_deductibles, lone_deductibles) = run_together(
+        spark,
+        partial(_sort_out, benefits, headings, identified),
+        partial(_sort_out, deductibles, headings.select(*LISTING), identified),
+    )
+    tables = [_stacked(taken)]
+    for unnest, stored_rows in ((benefit_rows, own_benefits), (deductible_rows, own_deductibles)):
         unnested = {origin: unnest(rows, "search_id") for origin, rows in nested.items()}
-        tables.append(_stacked(unnested | {STORED: stored_rows.distinct()}))
+        tables.append(_stacked(unnested | {STORED: stored_rows}))
 
-    identified = plans.where(_has_id()).select(*LISTING)
-    dependent = {"benefit_of_no_plan": benefits, "deductible_of_no_plan": deductibles}
+    nameless = occurrences.where(~_has_id()).drop("arrival").dropDuplicates(["origin", *OCCURRENCE])
     unusable = [
-        _quarantined(failed, F.lit(PAGES), F.col("error_kind")),
+        _quarantined(error_rows(decoded), F.lit(PAGES), F.col("error_kind")),
         _quarantined(
             records.where(F.isnotnull("problem")).select("search_id", "problem", "record"),
             F.lit(CSV),
             F.col("problem"),
         ),
-        _quarantined(occurrences.where(~_has_id()), F.col("origin"), F.lit("no_plan_id")),
-        *(
-            _quarantined(rows.join(identified, list(LISTING), "anti"), F.lit(STORED), F.lit(reason))
-            for reason, rows in dependent.items()
-        ),
+        _quarantined(nameless, F.col("origin"), F.lit("no_plan_id")),
+        _quarantined(lone_benefits, F.lit(STORED), F.lit("benefit_of_no_plan")),
+        _quarantined(lone_deductibles, F.lit(STORED), F.lit("deductible_of_no_plan")),
     ]
     written, _ = run_together(
         spark,
@@ -98,12 +107,59 @@ def _stacked(by_origin: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
-def _first_occurrences(plans: DataFrame) -> DataFrame:
-    """Each plan's first ``plan_pos`` in the ``origin`` that its search takes."""
-    rank = F.array_position(F.lit(list(ORIGINS)), F.col("origin")).alias("origin_rank")
-    firsts = plans.groupBy(*LISTING, "origin", rank).agg(F.min("plan_pos").alias("plan_pos"))
-    best = firsts.groupBy("search_id").agg(F.min("origin_rank").alias("origin_rank"))
-    return join_null_safe(firsts, best, ["search_id", "origin_rank"], "semi").drop("origin_rank")
+def _contested_listings(plans: DataFrame) -> DataFrame:
+    """The listings that an ``origin`` repeats or that are ``overruled``, with their first arrival.
+
+    A listing is overruled if its search takes another origin.
+    """
+    rank = F.array_position(F.lit(list(ORIGINS)), F.col("origin"))
+    listings = plans.groupBy(*LISTING, "origin").agg(
+        F.min("arrival").alias("first_arrival"), F.count("*").alias("n")
+    )
+    best = listings.groupBy("search_id").agg(F.min(rank).alias("best_rank"))
+    return (
+        join_null_safe(listings, best, ["search_id"])
+        .withColumn("overruled", rank > F.col("best_rank"))
+        .where(F.col("overruled") | (F.col("n") > 1))
+        .drop("n", "best_rank")
+    )
+
+
+def _taken(plans: DataFrame, origin: str, contested: DataFrame) -> DataFrame:
+    """The first occurrences among one origin's plans, in the searches that take this origin."""
+    contested = contested.where(F.col("origin") == origin).drop("origin")
+    suspects, regular = split_by_keys(plans.where(_has_id()), contested.select(*LISTING))
+    counts = ~F.col("overruled") & (F.col("arrival") == F.col("first_arrival"))
+    firsts = suspects.join(contested, list(LISTING), "left").where(F.isnull("overruled") | counts)
+    return regular.unionByName(firsts.select(*plans.columns).dropDuplicates(list(LISTING)))
+
+
+def _sort_out(
+    rows: DataFrame, headings: DataFrame, identified: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct stored rows under their plan's ``headings``, and those of no identified plan.
+
+    Only listings that repeat a row or differ from their heading are shuffled whole. Hashes merely
+    point those out: rows are then compared in full, so a collision changes nothing.
+    """
+    listing = F.xxhash64(*LISTING).alias("listing")
+    terms = [name for name in rows.columns if name not in headings.columns]
+    named = rows.select(*headings.columns).distinct()
+    misnamed = join_null_safe(named, headings, headings.columns, "anti")
+    # Most rows are unique, so counting them before the shuffle would only fill the memory.
+    hashes = rows.select(listing, F.xxhash64(*terms).alias("terms")).repartition("listing")
+    repeats = hashes.groupBy("listing", "terms").count().where(F.col("count") > 1)
+    repeating, unmatched = run_together(
+        rows.sparkSession,
+        partial(measured, repeats.select("listing").distinct()),
+        partial(measured, misnamed.select(listing)),
+    )
+    keyed = rows.select("*", listing)
+    suspects, regular = split_by_keys(keyed, repeating.union(unmatched))
+    mended = suspects.select(*LISTING, *terms).distinct().join(headings, list(LISTING))
+    strays, _ = split_by_keys(keyed, unmatched)
+    lone = strays.drop("listing").join(identified, list(LISTING), "anti")
+    return regular.drop("listing").unionByName(mended), lone
 
 
 def _quarantined(rows: DataFrame, origin: Column, reason: Column) -> DataFrame:

@@ -3,30 +3,48 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlens.schemas import TABLES
+from planlens.schemas import PAGE, TABLES
 from planlens.session import run_together
 from planlens.sinks.files import write_parquet
-from planlens.sources.flatten import benefit_rows, deductible_rows, numbered_pages, plan_rows
+from planlens.sources.flatten import (
+    benefit_rows,
+    deductible_rows,
+    plan_or_page_rows,
+    with_n_before,
+    with_plans_before,
+)
+from planlens.sources.pages import distinct_pages
 from planlens.sources.tables import STORED_TABLES, table_path
 from planlens.sources.typed_tables import decode_plan_fields, typed_plans
 from planlens.storage import measured
 
 
-def numbered_plans(raw_pages: DataFrame) -> DataFrame:
-    """The plans of the distinct good pages, with ``plan_pos`` counting through their search."""
-    plans = plan_rows(decode_plan_fields(numbered_pages(raw_pages)), "n_before")
+def decoded_answers(raw_pages: DataFrame, plan_id: Column) -> DataFrame:
+    """:func:`plan_or_page_rows` of the distinct answers, stored so that none is parsed again.
+
+    ``plan_id`` says how the variant ``id`` becomes text.
+    """
+    pages = decode_plan_fields(distinct_pages(raw_pages))
+    return measured(plan_or_page_rows(pages, "page_offset", "n_plans").withColumn("id", plan_id))
+
+
+def numbered_plans(decoded: DataFrame) -> DataFrame:
+    """The plans among :func:`decoded_answers`, with ``plan_pos`` counting through their search."""
+    pages = decoded.where(F.col("plan_pos") == 0).select(*PAGE, "page_offset", "n_plans")
+    plans = with_n_before(decoded.where(F.isnotnull("plan_pos")), with_plans_before(pages, pages))
     position = (F.col("n_before") + F.col("plan_pos")).cast("int")
     return plans.withColumn("plan_pos", position).drop("page_no", "n_before")
 
 
 def store_plan_tables(raw_pages: DataFrame, data_dir: str) -> list[DataFrame]:
     """Write the ``STORED_TABLES`` of the good pages into a data folder, and return them."""
-    plans = measured(numbered_plans(raw_pages).withColumn("id", F.col("id").cast("string")))
-    nested = benefit_rows(plans, "search_id"), deductible_rows(plans, "search_id")
-    return write_stored_tables((typed_plans(plans, "search_id", "plan_pos"), *nested), data_dir)
+    decoded = decoded_answers(raw_pages, F.col("id").cast("string"))
+    plans = typed_plans(numbered_plans(decoded), "search_id", "plan_pos")
+    nested = benefit_rows(decoded, "search_id"), deductible_rows(decoded, "search_id")
+    return write_stored_tables((plans, *nested), data_dir)
 
 
 def write_stored_tables(tables: Sequence[DataFrame], data_dir: str, *extra: str) -> list[DataFrame]:

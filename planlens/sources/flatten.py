@@ -162,13 +162,18 @@ def with_plans_before(pages: DataFrame, raw_pages: DataFrame) -> DataFrame:
 
 
 def numbered_pages(raw_pages: DataFrame) -> DataFrame:
-    """:func:`distinct_pages` with ``n_before``: for a page with plans, how many came before.
+    """:func:`distinct_pages` with ``n_before``: for a page with plans, how many came before."""
+    counted = with_plans_before(page_facts(raw_pages).where(F.col("n_plans") > 0), raw_pages)
+    return with_n_before(distinct_pages(raw_pages), counted)
+
+
+def with_n_before(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Give wide ``rows`` the ``n_before`` that their page has in ``counted``.
 
     That is nearly always the page's offset, so only the exceptions go through a join.
     """
-    counted = with_plans_before(page_facts(raw_pages).where(F.col("n_plans") > 0), raw_pages)
     shifted = measured(counted.where("n_before != page_offset").select(*PAGE, "n_before"))
-    suspects, regular = split_by_keys(distinct_pages(raw_pages), shifted.select(*PAGE))
+    suspects, regular = split_by_keys(rows, shifted.select(*PAGE))
     return (
         suspects.join(shifted, list(PAGE), "left")
         .unionByName(regular, allowMissingColumns=True)

@@ -1,9 +1,13 @@
 """The archive against a plain reading of its sources. The broken records are made up."""
 
 import ast
+import re
 
 from planlens.jobs.load import backfill_plan_archive
 from planlens.schemas import NUMBER, TABLES
+from planlens.sinks import archive
+from planlens.sinks.stored import write_stored_tables
+from planlens.sources import pages
 from planlens.sources.tables import STORED_TABLES
 from tests.builders import body, page, plan, read_rows, rows_of, write_tables
 from tests.test_old_csv import as_csv, member, sound_records, typed
@@ -81,3 +85,43 @@ def test_tables_keep_the_stored_columns_and_the_unusable_is_quarantined(spark, t
         (3, "pages", "malformed"),
         (3, "stored", "benefit_of_no_plan"),
     ]
+
+
+def test_only_listings_that_need_mending_are_shuffled(
+    spark, tmp_path, as_on_a_cluster, monkeypatch, capsys
+):
+    def stored(plan_id: str, copay: int, name: str = "Oak") -> dict:
+        return {"search_id": 1, "plan_id": plan_id, "plan_name": name, "copay": copay}
+
+    def keep_and_write(tables, *arguments):
+        outputs.extend(tables)
+        return write_stored_tables(tables, *arguments)
+
+    outputs = []
+    monkeypatch.setattr(archive, "write_stored_tables", keep_and_write)
+    benefits = [stored("A", 1), stored("B", 1)] + [stored("C", copay) for copay in range(200)]
+    tables = {
+        "raw_pages": [page(2, 1, body([plan(f"P{n % 200}") for n in range(201)]))],
+        "stored_plans": [stored(name, 0) | {"plan_pos": n} for n, name in enumerate("ABC")],
+        "stored_benefits": [stored("A", 1), stored("B", 1, "Elm"), *benefits[2:], stored("A", 1)],
+    }
+    backfill_plan_archive(spark, write_tables(tmp_path, tables))
+    written = outputs[1].collect()
+    from_stored = [(r.plan_id, r.plan_name, r.copay) for r in written if r.origin == "stored"]
+    assert sorted(from_stored) == [(row["plan_id"], "Oak", row["copay"]) for row in benefits]
+    assert len(written) == len(benefits) + 200
+
+    outputs[1].explain("formatted")
+    tree, details = capsys.readouterr().out.split("\n\n", 1)
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\), Statistics\(.*rowCount=([\d.E+]+)", tree)
+    wide = re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput.*(?:copay|benefits|first)#", details)
+    assert 0 < sum(float(n_rows) for stage, n_rows in stages if stage in wide) < 10
+
+
+def test_pages_are_decoded_in_one_pass(spark, tmp_path, monkeypatch):
+    passes, parsed_body = [], pages._parsed_body
+    monkeypatch.setattr(pages, "_parsed_body", lambda kind: passes.append(1) or parsed_body(kind))
+    answers = [page(1, 1, body([plan("A")])), page(1, 2, "cut"), page(1, 3, body([plan("B")]), 25)]
+    backfill_plan_archive(spark, write_tables(tmp_path, {"raw_pages": answers}), f"{tmp_path}/out")
+    plans = spark.read.parquet(f"{tmp_path}/out/archive/stored_plans.parquet")
+    assert rows_of(plans, "plan_id", "plan_pos") == [("A", 0), ("B", 1)] and len(passes) == 1
